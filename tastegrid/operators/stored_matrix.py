@@ -1,0 +1,93 @@
+"""The play matrix as a stored table that takes in the live feed."""
+
+from dataclasses import asdict, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastegrid.operators.errors import sum_or_zero
+from tastegrid.operators.plays import PAIR, MatrixStats, keep_known, latest_counts, matrix_stats
+from tastegrid.runtime.scratch import materialize
+from tastegrid.sources.store import Store
+
+CELLS = "cells"
+
+# The running total is added up afresh once this many times its size has been subtracted from it,
+# before cancellation can cost it precision.
+_MAX_TURNOVER = 1_000.0
+
+
+class StoredMatrix:
+    """The ``cells`` table of a store, and the ``matrix`` facts that go with it.
+
+    A cell keeps its raw ``play_count``, and the ``played_at`` and ``update_id`` of the feed row
+    that set it. Weights are counts times the stored alpha, so a merge rescales all of them without
+    rewriting any. The caller commits the store.
+    """
+
+    def __init__(self, store: Store, listeners: DataFrame, songs: DataFrame):
+        self.store, self.listeners, self.songs = store, listeners, songs
+
+    @property
+    def cells(self) -> DataFrame:
+        return self.store.read(CELLS)
+
+    @property
+    def stats(self) -> MatrixStats:
+        return MatrixStats(**self.store.facts["matrix"])
+
+    @property
+    def history_stats(self) -> MatrixStats:
+        """The figures before any feed row was merged."""
+        return MatrixStats(**self.store.facts["history_matrix"])
+
+    def open(self, reports: DataFrame) -> bool:
+        """Fill a new table from play-count ``reports``. Returns false if it already existed."""
+        if CELLS in self.store:
+            shape = {"listeners": self.listeners.count(), "songs": self.songs.count()}
+            self.store.facts["matrix"].update(shape)
+            return False
+        cells = keep_known(latest_counts(reports), self.listeners, self.songs).withColumns(
+            {"update_id": F.lit(None).cast("bigint"), "played_at": F.lit(None).cast("timestamp_ntz")}
+        )
+        self.store.put(**{CELLS: cells})
+        self._recount()
+        self.store.facts["history_matrix"] = asdict(self.stats)
+        return True
+
+    def merge(self, latest: DataFrame) -> DataFrame | None:
+        """Upsert those of ``latest_updates`` that are later than the stored cell, and return them.
+
+        Returns ``None`` if there are none, as when a batch is applied for the second time.
+        """
+        latest = materialize(keep_known(latest, self.listeners, self.songs))
+        # Narrowing the table to the batch's pairs first spares it a shuffle when the batch is small.
+        stored = self.cells.join(latest.select(PAIR), PAIR, "left_semi").select(
+            *PAIR,
+            F.col("play_count").alias("old_count"),
+            F.struct("played_at", "update_id").alias("old_order"),
+        )
+        is_later = F.col("old_count").isNull() | (F.struct("played_at", "update_id") > F.col("old_order"))
+        changes = materialize(latest.join(stored, PAIR, "left").where(is_later).drop("old_order"))
+        changed, replaced, added, removed = changes.agg(
+            F.count("*"),
+            F.count("old_count"),
+            sum_or_zero(F.col("play_count")),
+            sum_or_zero(F.col("old_count")),
+        ).first()
+        if not changed:
+            return None
+
+        self.store.upsert(CELLS, changes.drop("old_count"), PAIR)
+        total = self.stats.total_count + added - removed
+        turnover = self.store.facts["turnover"] + removed
+        if turnover > _MAX_TURNOVER * total:
+            self._recount()
+        else:
+            stats = replace(self.stats, cells=self.stats.cells + changed - replaced, total_count=total)
+            self.store.facts.update(matrix=asdict(stats), turnover=turnover)
+        return changes
+
+    def _recount(self) -> None:
+        stats = matrix_stats(self.cells, self.listeners, self.songs)
+        self.store.facts.update(matrix=asdict(stats), turnover=0.0)
