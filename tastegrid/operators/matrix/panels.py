@@ -1,17 +1,16 @@
 """Panels: matrices with one row per song and few columns."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.functions.vectors import difference
-from tastegrid.kernels.batches import to_batch, to_matrix
-from tastegrid.operators.factors import gram_matrix, transform_factors
+from tastegrid.kernels.batches import Batches, to_batch, to_matrix
+from tastegrid.operators.factors import gram_matrix
 from tastegrid.operators.reduction import FACTOR_SCHEMA, reduce_batches
 from tastegrid.runtime.scratch import materialize
 
@@ -24,20 +23,8 @@ class Panel(ABC):
         """The panel as a factor table."""
 
     @abstractmethod
-    def __matmul__(self, coefficients: np.ndarray) -> Self:
-        """Linear combinations of the columns."""
-
-    @abstractmethod
-    def __sub__(self, other: Self) -> Self:
-        """The entry-by-entry difference."""
-
-    @abstractmethod
-    def scale_rows(self, column: Self) -> Self:
-        """Each row times that song's entry in a one-column panel."""
-
-    @abstractmethod
-    def beside(self, other: Self) -> Self:
-        """These columns followed by the other panel's."""
+    def map_rows(self, function: Callable[..., np.ndarray], *others: Self) -> Self:
+        """Apply ``function`` to the rows that this and the ``others`` hold for the same songs."""
 
     @abstractmethod
     def inner(self, other: Self) -> np.ndarray:
@@ -51,6 +38,20 @@ class Panel(ABC):
         """The same panel, computed once so that it is cheap to use repeatedly."""
         return self
 
+    def __matmul__(self, coefficients: np.ndarray) -> Self:
+        return self.map_rows(lambda rows: rows @ coefficients)
+
+    def __sub__(self, other: Self) -> Self:
+        return self.map_rows(np.subtract, other)
+
+    def scale_rows(self, column: Self) -> Self:
+        """Each row times that song's entry in a one-column panel."""
+        return self.map_rows(np.multiply, column)
+
+    def beside(self, other: Self) -> Self:
+        """These columns followed by the other panel's."""
+        return self.map_rows(lambda *parts: np.hstack(parts), other)
+
 
 @dataclass(frozen=True)
 class SmallPanel(Panel):
@@ -64,24 +65,12 @@ class SmallPanel(Panel):
         rows = pa.Table.from_batches([to_batch(id=self.ids, factors=self.values)])
         return self.spark.createDataFrame(rows, FACTOR_SCHEMA)
 
-    def __matmul__(self, coefficients: np.ndarray) -> Self:
-        return self._with(self.values @ coefficients)
-
-    def __sub__(self, other: Self) -> Self:
-        return self._with(self.values - other.values)
-
-    def scale_rows(self, column: Self) -> Self:
-        return self._with(self.values * column.values)
-
-    def beside(self, other: Self) -> Self:
-        return self._with(np.hstack([self.values, other.values]))
+    def map_rows(self, function: Callable[..., np.ndarray], *others: Self) -> Self:
+        return replace(self, values=function(self.values, *(other.values for other in others)))
 
     def inner(self, other: Self) -> np.ndarray:
         return self.values.T @ other.values
 
-    def _with(self, values: np.ndarray) -> Self:
-        return SmallPanel(self.spark, self.ids, values)
-
 
 @dataclass(frozen=True)
 class TablePanel(Panel):
@@ -93,34 +82,37 @@ class TablePanel(Panel):
     def to_frame(self) -> DataFrame:
         return self.rows
 
-    def __matmul__(self, coefficients: np.ndarray) -> Self:
-        return TablePanel(transform_factors(self.rows, coefficients), coefficients.shape[1])
+    def map_rows(self, function: Callable[..., np.ndarray], *others: Self) -> Self:
+        widths = [panel.width for panel in (self, *others)]
 
-    def __sub__(self, other: Self) -> Self:
-        return self._zip(other, difference(F.col("factors"), F.col("others")), self.width)
+        def apply(batches: Batches) -> Batches:
+            for batch in batches:
+                yield to_batch(id=batch["id"], factors=function(*_matrices(batch, widths)))
 
-    def scale_rows(self, column: Self) -> Self:
-        scaled = F.transform("factors", lambda entry: entry * F.col("others")[0])
-        return self._zip(column, scaled, self.width)
-
-    def beside(self, other: Self) -> Self:
-        return self._zip(other, F.concat("factors", "others"), self.width + other.width)
+        width = function(*(np.empty((0, width)) for width in widths)).shape[1]
+        return TablePanel(self._joined(*others).mapInArrow(apply, FACTOR_SCHEMA), width)
 
     def inner(self, other: Self) -> np.ndarray:
-        left, right = self.width, other.width
+        widths = [self.width, other.width]
 
         def products(batch: pa.RecordBatch) -> np.ndarray:
-            both = to_matrix(batch["factors"], left + right)
-            return both[:, :left].T @ both[:, left:]
+            left, right = _matrices(batch, widths)
+            return left.T @ right
 
-        return reduce_batches(self.beside(other).rows, np.zeros((left, right)), products)
+        return reduce_batches(self._joined(other), np.zeros(widths), products)
 
     def gram(self) -> np.ndarray:
         return gram_matrix(self.rows, self.width)
 
     def settled(self) -> Self:
-        return TablePanel(materialize(self.rows), self.width)
+        return replace(self, rows=materialize(self.rows))
+
+    def _joined(self, *others: Self) -> DataFrame:
+        rows = self.rows
+        for number, other in enumerate(others):
+            rows = rows.join(other.rows.toDF("id", f"factors_{number}"), "id")
+        return rows
+
 
-    def _zip(self, other: Self, factors: Column, width: int) -> Self:
-        both = self.rows.join(other.rows.toDF("id", "others"), "id")
-        return TablePanel(both.select("id", factors.alias("factors")), width)
+def _matrices(batch: pa.RecordBatch, widths: list[int]) -> list[np.ndarray]:
+    return [to_matrix(column, width) for column, width in zip(batch.columns[1:], widths)]

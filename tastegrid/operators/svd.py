@@ -74,9 +74,20 @@ def decompose(
         raise ArithmeticError(f"the decomposition did not converge in {_MAX_PASSES} passes")
 
     found = np.count_nonzero(squares[:rank] >= NEGLIGIBLE**2 * squares[0])
-    values = np.pad(np.sqrt(squares[:found]), (0, rank - found))
-    right = space.basis @ np.pad(axes[:, :found], [(0, 0), (0, rank - found)])
-    return Decomposition(matrix, values, right)
+    vectors = space.basis @ axes[:, :found]
+    right = vectors.map_rows(_without_noise, space.image @ (axes[:, :found] / squares[:found]))
+    padding = np.eye(found, rank)
+    return Decomposition(matrix, np.sqrt(squares[:found]) @ padding, (right @ padding).settled())
+
+
+def _without_noise(vectors: np.ndarray, echoes: np.ndarray) -> np.ndarray:
+    """Zero the rows that hardly exceed their own error, their distance from ``A'Av / s^2``.
+
+    A song that no listener links to the leading components has exact zeros. Left as noise they would
+    grow, within a few iterations of training, into a result that depends on the seed.
+    """
+    errors = np.linalg.norm(vectors - echoes, axis=1, keepdims=True)
+    return np.where(np.linalg.norm(vectors, axis=1, keepdims=True) > 5 * errors, vectors, 0.0)
 
 
 def _block_width(rank: int) -> int:

@@ -15,10 +15,12 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     ``line_id`` counts from 1 through the files in name order, however Spark splits them. Only a
     line feed ends a line.
     """
+    # Spark reports names as in a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(location, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_name").alias("file_name"),
+        name.alias("file_name"),
         F.col("value").alias("line"),
     )
     numbered = number_runs(lines, ["path", "split"], "line_id", first=1)
