@@ -1 +1 @@
-"""Column expressions made of Spark built-ins."""
+"""Column expressions."""

@@ -4,14 +4,17 @@
 or another cluster draws the same numbers.
 """
 
-import math
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_SEED = 42
+from tastegrid.kernels.batches import to_array, to_vectors
+from tastegrid.kernels.draws import normal_draws, uniform_draws
 
-_MANTISSA_BITS = 53
+DEFAULT_SEED = 42
 
 
 def random_bits(seed: int, *keys: Column) -> Column:
@@ -19,26 +22,20 @@ def random_bits(seed: int, *keys: Column) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), *keys)
 
 
-def uniform(seed: int, *keys: Column) -> Column:
-    """One draw from [0, 1)."""
-    bits = F.shiftrightunsigned(random_bits(seed, *keys), 64 - _MANTISSA_BITS)
-    return bits * 2.0**-_MANTISSA_BITS
-
-
 def uniform_vector(width: int, seed: int, *keys: Column) -> Column:
     """``width`` independent draws from [0, 1)."""
-    return F.transform(_positions(width), lambda i: uniform(seed, *keys, i))
+    return _expand(random_bits(seed, F.lit("uniform"), *keys), uniform_draws, width)
 
 
 def normal_vector(width: int, seed: int, *keys: Column) -> Column:
-    """``width`` independent standard normal draws, by the Box-Muller transform."""
-
-    def normal(i: Column) -> Column:
-        radius = F.sqrt(-2.0 * F.log(1.0 - uniform(seed, *keys, i, F.lit(1))))
-        return radius * F.cos(2.0 * math.pi * uniform(seed, *keys, i, F.lit(2)))
+    """``width`` independent standard normal draws."""
+    return _expand(random_bits(seed, F.lit("normal"), *keys), normal_draws, width)
 
-    return F.transform(_positions(width), normal)
 
+def _expand(bits: Column, draw: Callable[..., np.ndarray], width: int) -> Column:
+    # Spark interprets ``transform`` entry by entry, which takes several times as long as this.
+    @F.arrow_udf("array<double>")
+    def vectors(states: pa.Array) -> pa.Array:
+        return to_vectors(draw(to_array(states)[:, None], np.arange(width)))
 
-def _positions(width: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(width - 1))
+    return vectors(bits)

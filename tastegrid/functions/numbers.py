@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Spark's casts accept more than ASCII numbers (hex floats, "1d", other whitespace), so text is
 # matched first. Possessive quantifiers keep the match linear on very long fields.
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PADDING = " \t\r"
 
 
@@ -29,12 +29,24 @@ def strip_padding(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """Signed ASCII digits that fit 64 bits; null for anything else."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("bigint"))
 
 
 def parse_decimal(text: Column) -> Column:
     """An ASCII decimal number, which is infinite if it overflows; null for anything else."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A{_DECIMAL}\z"), text.try_cast("double"))
+
+
+def parse_decimal_list(text: Column) -> Column:
+    """Comma-separated, padded decimal numbers, with 0 for an empty field.
+
+    A bad field makes its entry null, or the whole list. The text is checked as a whole, which is
+    faster than a lambda over the fields: made of these characters, a field passes the cast only
+    if it is a padded decimal number.
+    """
+    filled = F.regexp_replace(F.concat(F.lit(","), text), f",[{_PADDING}]*+(?![^,])", ",0")
+    fields = F.split(F.substr(filled, F.lit(2)), ",")
+    return F.when(text.rlike(rf"\A[-+.,0-9eE{_PADDING}]*+\z"), fields.try_cast("array<double>"))
 
 
 def power_of_ten_below(count: Column) -> Column:

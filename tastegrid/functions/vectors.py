@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Longer unrolled sums make a generated method too large for the JVM to compile.
-_MAX_UNROLLED_WIDTH = 48
+from tastegrid.functions.numbers import is_finite
+
+# A longer chain of additions would nest too deeply for Spark's analyser.
+_MAX_UNROLLED_WIDTH = 128
 
 
 def zeros(width: int) -> Column:
@@ -17,15 +19,22 @@ def is_nonzero(vector: str) -> Column:
     return F.exists(vector, lambda entry: entry != 0)
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """The dot product, summed in index order so that equal vectors give equal results.
+def all_finite(vector: str) -> Column:
+    """True unless an entry is NaN or infinite. Null entries are passed over."""
+    return F.coalesce(is_finite(F.array_max(vector)) & is_finite(F.array_min(vector)), F.lit(True))
+
 
-    It is null if either vector is. Short products are unrolled to stay in generated code.
-    """
+def dot(left: str, right: str, width: int) -> Column:
+    """The dot product, or 0 if a vector is null. Equal vectors give exactly equal results."""
     if width > _MAX_UNROLLED_WIDTH:
-        return _total(F.zip_with(left, right, lambda a, b: a * b))
-    terms = "".join(f" + get(`{left}`, {i}) * get(`{right}`, {i})" for i in range(width))
-    return F.expr(f"0D{terms}")
+        products = F.zip_with(left, right, lambda a, b: a * b)
+        total = F.aggregate(products, F.lit(0.0), lambda so_far, entry: so_far + entry)
+    else:
+        terms = (f"get(`{left}`, {i}) * get(`{right}`, {i})" for i in range(width))
+        total = F.expr(" + ".join(["0D", *terms]))
+    # The lambda in the test for zeros also makes Spark compile the sum on its own. Fused with a join
+    # it gives a method too large for the JIT compiler, and runs some fifty times slower.
+    return F.coalesce(F.when(is_nonzero(left), total), F.lit(0.0))
 
 
 def length(vector: Column) -> Column:
@@ -33,21 +42,6 @@ def length(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, entry: total + entry * entry))
 
 
-def difference(left: Column, right: Column) -> Column:
-    """``left - right``, entry by entry."""
-    return F.zip_with(left, right, lambda a, b: a - b)
-
-
-def unit(vector: Column) -> Column:
-    """A non-zero vector scaled to length 1, even if its squares would overflow or vanish."""
-    bounded = _divide(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
-    return _divide(bounded, length(bounded))
-
-
-def _divide(vector: Column, divisor: Column) -> Column:
-    # Inside the lambda the divisor would be evaluated again for every entry.
-    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda a, b: a / b)
-
-
-def _total(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, entry: total + entry)
+def distance(left: Column, right: Column) -> Column:
+    """The Euclidean distance."""
+    return length(F.zip_with(left, right, lambda a, b: a - b))

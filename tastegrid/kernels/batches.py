@@ -37,8 +37,8 @@ def list_lengths(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def list_entries(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The entries of all lists, one list after another."""
-    return to_array(pc.list_flatten(column))
+    """The entries of all lists, one list after another; 0 for a null entry."""
+    return to_array(pc.list_flatten(column).fill_null(0))
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -66,13 +66,16 @@ def to_lists(lengths: np.ndarray, entries: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), entries.ravel())
 
 
+def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column of vectors."""
+    return to_lists(np.full(len(matrix), matrix.shape[1]), matrix)
+
+
 def to_batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """A batch of the named columns; a matrix becomes a column of vectors."""
 
     def convert(values: np.ndarray | pa.Array) -> np.ndarray | pa.Array:
-        if isinstance(values, np.ndarray) and values.ndim == 2:
-            return to_lists(np.full(len(values), values.shape[1]), values)
-        return values
+        return to_vectors(values) if getattr(values, "ndim", 1) == 2 else values
 
     return pa.record_batch({name: convert(values) for name, values in columns.items()})
 

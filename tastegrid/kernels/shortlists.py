@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tastegrid.kernels.centres import nearest_centres, seed_centres
+from tastegrid.kernels.centres import nearest_centres, seed_centres, unit_rows
 from tastegrid.kernels.ranking import Matches, best_matches
 from tastegrid.kernels.sparse import SparseRows
 
@@ -37,8 +37,7 @@ def near_best_matches(
     if not len(rest):
         return exact
 
-    directions = queries / np.abs(queries).max(axis=1, keepdims=True)
-    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    directions = unit_rows(queries)
     sample = directions[random.permutation(len(queries))[:_GROUPING_SAMPLE]]
     _, centres = seed_centres(sample, _GROUPS, _GROUPING_REFINEMENTS, random)
     groups = nearest_centres(directions, centres)[:, 0]

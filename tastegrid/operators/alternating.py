@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tastegrid.kernels.ridge import Loss
-from tastegrid.operators.matrix import FactorModel, Fit, Panel, SparseMatrix
+from tastegrid.operators.matrix import FactorModel, Fit, Panel, SparseMatrix, arrange
 
 
 def fit_factors(
@@ -44,5 +44,16 @@ def iterate_factors(
     yield _model(matrix, songs, loss), matrix.measure(songs, loss)
 
 
+def fold_in(
+    cells: DataFrame, users: DataFrame, songs: DataFrame, fixed: DataFrame, loss: Loss, rank: int
+) -> DataFrame:
+    """``id, cells, factors`` for some ``users``, against the ``fixed`` vectors of all ``songs``.
+
+    Only those users' rows of ``cells``, which have a ``weight``, are laid out and solved.
+    """
+    matrix = arrange(cells.join(users, "user_id", "left_semi"), "weight", users, songs, rank)
+    return matrix.solve_users(matrix.panel(fixed, rank), loss)
+
+
 def _model(matrix: SparseMatrix, songs: Panel, loss: Loss) -> FactorModel:
     return FactorModel(songs, partial(matrix.solve_users, songs, loss))

@@ -28,6 +28,7 @@ from tastegrid.kernels.batches import (
     windows,
 )
 from tastegrid.kernels.sparse import SparseRows
+from tastegrid.operators.lookups import look_up
 from tastegrid.runtime.limits import Limits, pieces
 from tastegrid.runtime.scratch import materialize
 
@@ -92,7 +93,7 @@ class Catalogue:
         query_blocks = pieces(queries.count(), self.limits.tile_rows)
         copies = queries.withColumn("block", every_block(F.lit(self.blocks)))
         if excluded is not None:
-            lists = self._exclusion_lists(excluded, self.rows.select("id"))
+            lists = self._exclusion_lists(excluded)
             copies = copies.join(lists.hint("merge"), ["id", "block"], "left")
         candidates = self.rows.select(
             "id",
@@ -115,13 +116,14 @@ class Catalogue:
             return _apply(kernel, batches, rank, *shared.value)
 
         if excluded is not None:
-            lists = self._exclusion_lists(excluded, F.broadcast(self.rows.select("id")))
+            lists = self._exclusion_lists(excluded)
             queries = queries.join(lists.drop("block").hint("merge"), "id", "left")
         return queries.mapInArrow(scan_batches, schema)
 
-    def _exclusion_lists(self, excluded: DataFrame, ids: DataFrame) -> DataFrame:
+    def _exclusion_lists(self, excluded: DataFrame) -> DataFrame:
         """One list per query and block. It holds ids of that block only, which bounds its length."""
-        pairs = excluded.toDF("id", "other_id").join(ids.toDF("other_id"), "other_id", "left_semi")
+        ids = self.rows.select(F.col("id").alias("other_id"))
+        pairs = look_up(excluded.toDF("id", "other_id"), ids, "other_id", "left_semi", self.size)
         pairs = pairs.withColumn("block", block_of("other_id", F.lit(self.blocks)))
         if self.blocks == 1:
             # Scoring costs far more per byte than adaptive execution assumes when it merges tasks.

@@ -16,6 +16,7 @@ from tastegrid.kernels.batches import list_entries, list_lengths, offsets_of, to
 from tastegrid.kernels.ranking import first_places, shortlist
 from tastegrid.kernels.sparse import SparseRows, run_starts
 from tastegrid.operators.catalogue import block_of
+from tastegrid.operators.lookups import look_up
 from tastegrid.operators.matching import first_per_group
 from tastegrid.operators.numbering import number_rows
 from tastegrid.runtime.limits import Limits, pieces
@@ -40,14 +41,13 @@ def co_listened(cells: DataFrame, listeners: int, count: int) -> DataFrame:
     lengths = cells.groupBy("song_id").agg(F.sqrt(F.sum(F.col("play_count") ** 2)).alias("length"))
     index = number_rows(lengths, ["song_id"], "index")
     songs = index.count()
-    index = limits.broadcast_if_small(index, songs)
 
     height = min(pieces(songs, limits.cores), _MAX_TILE_HEIGHT, limits.tile_rows)
     width = min(max(songs, 1), _MAX_TILE_WIDTH, limits.tile_rows)
     down, across = pieces(songs, height), pieces(songs, width)
     stripes = pieces(listeners, limits.listeners_per_task)
     share = F.coalesce(F.try_divide("play_count", "length"), F.lit(0.0))
-    shares = cells.join(index, "song_id").select("user_id", "index", share.alias("share"))
+    shares = look_up(cells, index, "song_id", size=songs).withColumn("share", share)
 
     def lists(name: str, size: int) -> DataFrame:
         entry = F.struct((F.col("index") % size).cast("int").alias("slot"), "share")
@@ -80,24 +80,23 @@ def co_listened(cells: DataFrame, listeners: int, count: int) -> DataFrame:
 
     stripe = block_of("user_id", F.lit(stripes)).cast("bigint")
     tile = (stripe * across + F.col("columns")) * down + F.col("rows")
+    tasks = limits.tile_tasks(down * across * stripes)
     sums = (
         lists("rows", height)
         .join(lists("columns", width).hint("merge"), "user_id")
-        .withColumn("tile", tile)
+        .withColumns({"tile": tile, "task": (tile % tasks).cast("int")})
         .drop("user_id", "rows", "columns")
-        .repartition(limits.tile_tasks(4 * down * across * stripes), "tile")
-        .groupBy("tile")
+        .repartitionById(tasks, "task")
+        .groupBy("tile", "task")
         .applyInArrow(add_up, _SUMS_SCHEMA)
     )
     if stripes > 1:
         sums = sums.groupBy("index", "other_index").sum("shared_listeners", "cosine").toDF(*sums.columns)
     order = [F.rint(F.col("cosine") * _PRECISION).desc(), "other_index"]
-    return (
-        first_per_group(sums, "index", order, count)
-        .join(index, "index")
-        .join(index.selectExpr("song_id AS other_song_id", "index AS other_index"), "other_index")
-        .select("song_id", "place", "other_song_id", "shared_listeners", "cosine")
-    )
+    nearest = look_up(first_per_group(sums, "index", order, count), index, "index", size=songs)
+    others = index.selectExpr("song_id AS other_song_id", "index AS other_index")
+    named = look_up(nearest, others, "other_index", size=songs)
+    return named.select("song_id", "place", "other_song_id", "shared_listeners", "cosine")
 
 
 def _tile_sums(

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import power_of_ten_below
+from tastegrid.operators.lookups import look_up_sides
 from tastegrid.operators.plays import confidence
+from tastegrid.runtime.scratch import materialize
 
 
 def cell_error(weight: Column, score: Column) -> Column:
@@ -26,15 +28,11 @@ def sum_or_zero(value: Column) -> Column:
 
 def error_by_band(scored: DataFrame, history: DataFrame) -> DataFrame:
     """The error of scored cells by how many ``history`` cells their listener and song have."""
-    banded = scored
-    for side in ("user", "song"):
-        activity = history.groupBy(f"{side}_id").agg(F.count("*").alias("activity"))
-        banded = (
-            banded.join(activity, f"{side}_id", "left")
-            .withColumn(f"{side}_band", power_of_ten_below(F.col("activity")))
-            .drop("activity")
-        )
-    return banded.groupBy("user_band", "song_band").agg(
+    users = history.groupBy("user_id").agg(F.count("*").alias("user_cells"))
+    songs = materialize(history.groupBy("song_id").agg(F.count("*").alias("song_cells")))
+    bands = [power_of_ten_below(F.col(f"{s}_cells")).alias(f"{s}_band") for s in ("user", "song")]
+    banded = look_up_sides(scored, users, songs, "left").groupBy(bands)
+    return banded.agg(
         F.count("*").alias("cells"),
         F.avg("score").alias("mean_score"),
         weighted_error(F.col("weight"), F.col("score")).alias("weighted_error"),

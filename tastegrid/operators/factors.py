@@ -1,14 +1,18 @@
 """Making, completing, summarising and applying factor tables."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import DEFAULT_SEED, normal_vector, uniform_vector
-from tastegrid.functions.vectors import dot, is_nonzero, unit, zeros
+from tastegrid.functions.vectors import dot, is_nonzero, zeros
 from tastegrid.kernels.batches import Batches, to_array, to_batch, to_matrix, windows
+from tastegrid.kernels.centres import unit_rows
 from tastegrid.kernels.sparse import SparseRows, group_cells
+from tastegrid.operators.lookups import look_up, look_up_sides
 from tastegrid.operators.reduction import FACTOR_SCHEMA, reduce_batches, sum_by_id
 
 OPPOSITE = {"user": "song", "song": "user"}
@@ -16,22 +20,14 @@ OPPOSITE = {"user": "song", "song": "user"}
 
 def normal_factors(ids: DataFrame, side: str, rank: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Repeatable standard normal vectors for a one-column table of ids."""
-    return ids.toDF("id").withColumn("factors", normal_start(F.lit(side), rank, seed))
+    vector = normal_vector(rank, seed, F.lit(side), F.col("id"))
+    return ids.toDF("id").withColumn("factors", vector)
 
 
 def uniform_factors(ids: DataFrame, side: str, rank: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Repeatable vectors of draws from [0, 1) for a one-column table of ids."""
-    return ids.toDF("id").withColumn("factors", uniform_start(F.lit(side), rank, seed))
-
-
-def normal_start(side: Column, rank: int, seed: int) -> Column:
-    """The standard normal start vector of a row's ``id``."""
-    return normal_vector(rank, seed, side, F.col("id"))
-
-
-def uniform_start(side: Column, rank: int, seed: int) -> Column:
-    """The uniform start vector of a row's ``id``."""
-    return uniform_vector(rank, seed, side, F.col("id"))
+    vector = uniform_vector(rank, seed, F.lit(side), F.col("id"))
+    return ids.toDF("id").withColumn("factors", vector)
 
 
 def restrict_to(factors: DataFrame, ids: DataFrame) -> DataFrame:
@@ -50,9 +46,9 @@ def nonzero_factors(factors: DataFrame) -> DataFrame:
     return factors.where(is_nonzero("factors"))
 
 
-def directions(factors: DataFrame) -> DataFrame:
+def directions(factors: DataFrame, rank: int) -> DataFrame:
     """The non-zero vectors scaled to length 1, so that their dot products are cosines."""
-    return nonzero_factors(factors).withColumn("factors", unit(F.col("factors")))
+    return map_factors(nonzero_factors(factors), unit_rows, rank)
 
 
 def stack_sides(users: DataFrame, songs: DataFrame) -> DataFrame:
@@ -60,15 +56,16 @@ def stack_sides(users: DataFrame, songs: DataFrame) -> DataFrame:
     return users.select(F.lit("user").alias("side"), "*").union(songs.select(F.lit("song"), "*"))
 
 
-def transform_factors(factors: DataFrame, coefficients: np.ndarray) -> DataFrame:
-    """Every vector times one small matrix."""
+def map_factors(
+    factors: DataFrame, function: Callable[[np.ndarray], np.ndarray], rank: int
+) -> DataFrame:
+    """Replace the vectors by a row-wise ``function`` of them, applied to a matrix at a time."""
 
-    def multiply(batches: Batches) -> Batches:
-        for batch in batches:
-            vectors = to_matrix(batch["factors"], len(coefficients))
-            yield to_batch(id=batch["id"], factors=vectors @ coefficients)
+    def apply(batches: Batches) -> Batches:
+        for batch in windows(batches):
+            yield to_batch(id=batch["id"], factors=function(to_matrix(batch["factors"], rank)))
 
-    return factors.mapInArrow(multiply, FACTOR_SCHEMA)
+    return factors.mapInArrow(apply, FACTOR_SCHEMA)
 
 
 def gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
@@ -84,7 +81,7 @@ def gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
 def attach_factors(cells: DataFrame, fixed: DataFrame, side: str) -> DataFrame:
     """Each cell as the ``id`` of its ``side``, its ``value`` and the ``factors`` opposite, if any."""
     opposite = f"{OPPOSITE[side]}_id"
-    joined = cells.join(fixed.select(F.col("id").alias(opposite), "factors"), opposite, "left")
+    joined = look_up(cells, fixed.select(F.col("id").alias(opposite), "factors"), opposite, "left")
     return joined.select(F.col(f"{side}_id").alias("id"), "value", "factors")
 
 
@@ -107,17 +104,18 @@ def multiply_factors(cells: DataFrame, fixed: DataFrame, side: str, rank: int) -
     return sum_by_id(attached.mapInArrow(partial_sums, FACTOR_SCHEMA), rank)
 
 
-def with_scores(pairs: DataFrame, users: DataFrame, songs: DataFrame, rank: int) -> DataFrame:
+def with_scores(
+    pairs: DataFrame, users: DataFrame, songs: DataFrame, rank: int, repeats: bool = False
+) -> DataFrame:
     """Add ``score``, the dot product of a pair's vectors or 0, and ``has_vectors``.
 
-    Listeners are joined first, so any shuffle of the pairs happens before they carry vectors.
+    Say if a pair ``repeats`` without bound. Listeners are joined first, so with a small catalogue
+    the pairs are never shuffled while they carry vectors.
     """
-    return (
-        pairs.join(users.selectExpr("id AS user_id", "factors AS _x"), "user_id", "left")
-        .join(songs.selectExpr("id AS song_id", "factors AS _y"), "song_id", "left")
-        .select(
-            *pairs.columns,
-            F.coalesce(dot("_x", "_y", rank), F.lit(0.0)).alias("score"),
-            (F.col("_x").isNotNull() & F.col("_y").isNotNull()).alias("has_vectors"),
-        )
+    x = users.selectExpr("id AS user_id", "factors AS _x")
+    y = songs.selectExpr("id AS song_id", "factors AS _y")
+    return look_up_sides(pairs, x, y, "left", repeats).select(
+        *pairs.columns,
+        dot("_x", "_y", rank).alias("score"),
+        (F.col("_x").isNotNull() & F.col("_y").isNotNull()).alias("has_vectors"),
     )

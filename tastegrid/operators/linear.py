@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import DEFAULT_SEED, random_bits
 from tastegrid.functions.numbers import is_finite
+from tastegrid.functions.vectors import all_finite
 from tastegrid.kernels.batches import to_array, to_matrix
+from tastegrid.kernels.draws import uniform_draws
 from tastegrid.operators.catalogue import Catalogue
 from tastegrid.operators.matching import all_scores
 from tastegrid.operators.reduction import MAX_COLLECTED_ARRAYS, reduce_batches
@@ -28,20 +30,12 @@ _RANK_TOLERANCE = 1e-11
 
 
 def usable_points(points: DataFrame, width: int) -> DataFrame:
-    """The points with ``width`` features and only finite numbers, with 0 in place of null."""
+    """The points with ``width`` features and no NaN or infinity.
 
-    def is_usable(value: Column) -> Column:
-        return value.isNull() | is_finite(value)
-
-    usable = points.where(
-        (F.size("features") == width) & is_usable(F.col("label")) & F.forall("features", is_usable)
-    )
-    return usable.withColumns(
-        {
-            "label": F.coalesce("label", F.lit(0.0)),
-            "features": F.transform("features", lambda value: F.coalesce(value, F.lit(0.0))),
-        }
-    )
+    A null label becomes 0. Null features stay, and every operator reads them as 0.
+    """
+    is_usable = (F.size("features") == width) & all_finite("features") & is_finite(F.col("label"))
+    return points.withColumn("label", F.coalesce("label", F.lit(0.0))).where(is_usable)
 
 
 def predict_linear(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
@@ -88,9 +82,7 @@ class Subsets(NamedTuple):
         """Independent samples, each holding any point with probability ``fraction``."""
 
         def select(bits: np.ndarray, index: int) -> np.ndarray:
-            # Multiply-shift hashing turns a point's random bits into one draw per sample.
-            multiplier = np.random.default_rng([seed, index]).integers(2**64, dtype=np.uint64) | 1
-            return bits.view(np.uint64) * multiplier <= fraction * 2.0**64
+            return uniform_draws(bits, np.array([index])) < fraction
 
         return cls(count, random_bits(seed, F.col("point_id")), select)
 

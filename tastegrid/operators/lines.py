@@ -7,9 +7,11 @@ from tastegrid.functions.numbers import (
     is_finite,
     is_positive,
     parse_decimal,
+    parse_decimal_list,
     parse_integer,
     strip_padding,
 )
+from tastegrid.functions.vectors import all_finite
 from tastegrid.operators.plays import mark_known
 
 # Lines that someone should look at. Blank lines and counts of zero are merely skipped.
@@ -46,7 +48,7 @@ def parse_play_lines(lines: DataFrame, listeners: DataFrame, songs: DataFrame) -
         .when(is_positive(F.col("play_count")), "ok")
         .otherwise("not_positive")
     )
-    checked = mark_known(typed.withColumn("flaw", flaw), listeners, songs)
+    checked = mark_known(typed.withColumn("flaw", flaw), listeners, songs, repeats=True)
     values = {name: F.col(name) for name in ("user_id", "song_id", "play_count")}
     return _with_status(checked, status, values)
 
@@ -57,17 +59,12 @@ def parse_point_lines(lines: DataFrame, width: int) -> DataFrame:
     ``status`` is the first of blank, wrong_width, not_numeric and ok that applies. ``label`` and
     ``features`` are set for ok lines only.
     """
-
-    def number(field: Column) -> Column:
-        return F.when(field == "", 0.0).otherwise(parse_decimal(field))
-
-    split = lines.withColumn("fields", F.split("line", ",", width + 2))
-    numbers = F.transform(F.transform("fields", strip_padding), number)
-    typed = split.withColumn("numbers", F.when(F.size("fields") == width + 1, numbers))
+    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+    typed = lines.withColumns({"fields": commas + 1, "numbers": parse_decimal_list(F.col("line"))})
     status = (
         F.when(strip_padding(F.col("line")) == "", "blank")
-        .when(F.col("numbers").isNull(), "wrong_width")
-        .when(F.forall("numbers", is_finite), "ok")
+        .when(F.col("fields") != width + 1, "wrong_width")
+        .when(F.forall("numbers", F.isnotnull) & all_finite("numbers"), "ok")
         .otherwise("not_numeric")
     )
     values = {"label": F.get("numbers", width), "features": F.slice("numbers", 1, width)}

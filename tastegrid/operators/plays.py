@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import is_finite, is_positive
+from tastegrid.operators.lookups import look_up_sides
 
 PAIR = ["user_id", "song_id"]
 
@@ -44,19 +45,19 @@ def keep_positive(reports: DataFrame) -> DataFrame:
     return reports.where(has_ids & is_positive(F.col("play_count")))
 
 
-def keep_known(rows: DataFrame, listeners: DataFrame, songs: DataFrame) -> DataFrame:
-    """The rows whose listener and song both belong to the matrix."""
-    known = rows.join(songs, "song_id", "left_semi").join(listeners, "user_id", "left_semi")
-    return known.select(rows.columns)
+def keep_known(cells: DataFrame, listeners: DataFrame, songs: DataFrame) -> DataFrame:
+    """The cells whose listener and song both belong to the matrix."""
+    return look_up_sides(cells, listeners, songs, "left_semi").select(cells.columns)
 
 
-def mark_known(rows: DataFrame, listeners: DataFrame, songs: DataFrame) -> DataFrame:
-    """Add the flags ``known_user`` and ``known_song``."""
-    return (
-        rows.join(songs.withColumn("known_song", F.lit(True)), "song_id", "left")
-        .join(listeners.withColumn("known_user", F.lit(True)), "user_id", "left")
-        .fillna(False, ["known_user", "known_song"])
-    )
+def mark_known(
+    rows: DataFrame, listeners: DataFrame, songs: DataFrame, repeats: bool = False
+) -> DataFrame:
+    """Add the flags ``known_user`` and ``known_song``; say if a pair ``repeats`` without bound."""
+    flagged_users = listeners.withColumn("known_user", F.lit(True))
+    flagged_songs = songs.withColumn("known_song", F.lit(True))
+    flagged = look_up_sides(rows, flagged_users, flagged_songs, "left", repeats)
+    return flagged.fillna(False, ["known_user", "known_song"])
 
 
 def latest_counts(reports: DataFrame) -> DataFrame:
@@ -79,6 +80,15 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+def overlay(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The cells of both tables, with the feed's ``play_count`` where a pair is in both."""
+    older, newer = (
+        cells.select(*PAIR, "play_count", F.lit(order).alias("line_id"))
+        for order, cells in enumerate([history, feed])
+    )
+    return latest_counts(older.union(newer))
+
+
 def heard_pairs(reports: DataFrame) -> DataFrame:
     """The distinct pairs that have any usable count."""
     return keep_positive(reports).select(PAIR).distinct()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.operators.lookups import look_up
 from tastegrid.operators.matching import first_per_group
 from tastegrid.operators.numbering import number_rows
 from tastegrid.runtime.limits import Limits
@@ -21,11 +22,10 @@ def popular_unheard(
     Someone who has heard h songs finds their list among the first h + count of the chart, so the
     work follows the number of heard pairs and not listeners times songs. Ties go to the lower id.
     """
-    limits = Limits.of(users.sparkSession)
     chart = number_rows(audiences, [F.desc("audience"), "song_id"], "position")
-    chart = limits.broadcast_if_small(chart, chart.count())
+    size = chart.count()
 
-    taken = heard.join(users, "user_id", "left_semi").join(chart, "song_id")
+    taken = look_up(heard, chart, "song_id", size=size).join(users, "user_id", "left_semi")
     depths = (
         taken.select("user_id")
         .union(users)
@@ -33,12 +33,13 @@ def popular_unheard(
         .agg((F.count("*") + count - 2).alias("last"))
     )
     # A heavy listener's positions are listed in bounded runs, which spread over the tasks.
-    run = F.lit(limits.tile_rows)
+    run = F.lit(Limits.of(users.sparkSession).tile_rows)
     runs = depths.withColumn("first", F.explode(F.sequence(F.lit(0), "last", run)))
     run_end = F.least(F.col("first") + run - 1, "last")
     positions = runs.repartition("user_id", "first").select(
         "user_id", F.explode(F.sequence("first", run_end)).alias("position")
     )
     free = positions.join(taken.hint("merge"), ["user_id", "position"], "left_anti")
-    lists = first_per_group(free, "user_id", ["position"], count).join(chart, "position")
-    return lists.select("user_id", "place", "song_id", "audience")
+    lists = first_per_group(free, "user_id", ["position"], count)
+    named = look_up(lists, chart, "position", size=size)
+    return named.select("user_id", "place", "song_id", "audience")

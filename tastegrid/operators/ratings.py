@@ -14,9 +14,9 @@ from tastegrid.functions.numbers import is_finite
 from tastegrid.operators.errors import sum_or_zero
 from tastegrid.operators.factors import (
     gram_matrix,
+    map_factors,
     multiply_factors,
     restrict_to,
-    transform_factors,
     with_scores,
 )
 from tastegrid.operators.matrix import FactorModel, SparseMatrix, arrange
@@ -88,7 +88,7 @@ def solve_rating_side(
     }[side]
     inverse = _inverse(gram_matrix(restrict_to(fixed, opposite), rank), reg * max(count, 1))
     cells = ratings.cells.withColumnRenamed("rating", "value")
-    return transform_factors(multiply_factors(cells, fixed, side, rank), inverse)
+    return map_factors(multiply_factors(cells, fixed, side, rank), lambda x: x @ inverse, rank)
 
 
 def iterate_rating_model(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import DEFAULT_SEED
 from tastegrid.operators.lines import format_play_lines
+from tastegrid.operators.lookups import look_up_sides
 from tastegrid.operators.numbering import number_rows
 from tastegrid.operators.plays import (
     PAIR,
@@ -24,7 +25,7 @@ from tastegrid.operators.plays import (
 from tastegrid.operators.splits import TRAIN_FOLD, hold_out
 from tastegrid.operators.stored_matrix import CELLS, StoredMatrix
 from tastegrid.plans.inputs import TRAIN_FRACTION, history_cells, open_matrix, weighted_history
-from tastegrid.runtime.scratch import scratch_path
+from tastegrid.runtime.scratch import materialize, scratch_path
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import Tables, small_table
@@ -87,25 +88,25 @@ def play_matrix_export(spark: SparkSession, folder: str, output: str | None = No
     """
     tables = Tables(spark, folder)
     output = output or scratch_path(spark)
-    listeners, songs = run_together(
+
+    def write_id_map(ids: DataFrame, index: str, name: str) -> DataFrame:
+        positions = number_rows(ids, ids.columns, index)
+        positions.write.parquet(f"{output}/{name}")
+        return spark.read.schema(positions.schema).parquet(f"{output}/{name}")
+
+    cells, listeners, songs = run_together(
         spark,
         [
-            partial(number_rows, tables.listeners, ["user_id"], "user_index"),
-            partial(number_rows, tables.songs, ["song_id"], "song_index"),
+            partial(materialize, history_cells(tables)),
+            partial(write_id_map, tables.listeners, "user_index", "listeners"),
+            partial(write_id_map, tables.songs, "song_index", "songs"),
         ],
     )
-    placed = history_cells(tables).join(songs, "song_id").join(listeners, "user_id")
+    placed = look_up_sides(cells, listeners, songs, "inner")
     placed = placed.select(*PAIR, "user_index", "song_index", "play_count")
-    cells = number_rows(placed, ["user_index", "song_index"], "line_number", first=1)
-    run_together(
-        spark,
-        [
-            partial(write_lines, format_play_lines(cells), f"{output}/lines"),
-            partial(listeners.write.parquet, f"{output}/listeners"),
-            partial(songs.write.parquet, f"{output}/songs"),
-        ],
-    )
-    return cells
+    numbered = number_rows(placed, ["user_index", "song_index"], "line_number", first=1)
+    write_lines(format_play_lines(numbered), f"{output}/lines")
+    return numbered
 
 
 def holdout_split(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.functions.vectors import difference, length
+from tastegrid.functions.vectors import distance, length
 from tastegrid.kernels.ridge import ImplicitLoss
-from tastegrid.operators.alternating import fit_factors
+from tastegrid.operators.alternating import fit_factors, fold_in
 from tastegrid.operators.matrix import arrange
-from tastegrid.operators.plays import PAIR
+from tastegrid.operators.plays import overlay, scale_counts
 from tastegrid.plans.inputs import ITERATIONS, LIST_LENGTH, PLAY_REG, feed_cells, weighted_history
 from tastegrid.plans.play_matrix import merge_feed
 from tastegrid.plans.recommendations import lists_from_model
@@ -69,28 +69,20 @@ def fold_in_listeners(
         spark,
         [lambda: weighted_history(tables), lambda: materialize(feed_cells(tables)), copy_vectors],
     )
-    cells = history.drop("weight").join(feed, PAIR, "left_anti").union(feed)
-    solved = materialize(fold_in(tables, cells, feed, stats.alpha, reg))
+    cells = scale_counts(overlay(history, feed), stats.scale)
+    users = materialize(feed.select("user_id").where(F.lit(stats.cells > 0)).distinct())
+    songs = tables.play_factors("song")
+    solved = fold_in(cells, users, tables.songs, songs, ImplicitLoss(reg), PLAY_RANK)
+    solved = materialize(solved.withColumnRenamed("id", "user_id"))
     _upsert_play_factors(store, solved)
     known = tables.read("user_vectors").select("user_id", F.lit(False).alias("is_new"))
     flagged = solved.join(known, "user_id", "left").fillna(True, "is_new")
     return flagged.select("user_id", "cells", "is_new", "factors")
 
 
-def fold_in(
-    tables: Tables, cells: DataFrame, touched: DataFrame, alpha: float | None, reg: float
-) -> DataFrame:
-    """``user_id, cells, factors`` for the listeners in ``touched``; nobody if alpha is unknown."""
-    users = materialize(touched.select("user_id").where(F.lit(alpha is not None)).distinct())
-    theirs = cells.join(users, "user_id", "left_semi")
-    matrix = arrange(theirs, "play_count", users, tables.songs, PLAY_RANK).scaled(alpha or 0.0)
-    songs = matrix.panel(tables.play_factors("song"), PLAY_RANK)
-    return matrix.solve_users(songs, ImplicitLoss(reg)).withColumnRenamed("id", "user_id")
-
-
 def _upsert_play_factors(store: Store, solved: DataFrame) -> None:
     new, old = F.col("factors"), F.col("play_factors")
-    has_moved = old.isNull() | (length(difference(new, old)) > _UNCHANGED * length(new))
+    has_moved = old.isNull() | (distance(new, old) > _UNCHANGED * length(new))
     changed = (
         solved.join(store.read("user_vectors"), "user_id", "left")
         .where(has_moved)

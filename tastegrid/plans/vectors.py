@@ -6,19 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.functions.draws import DEFAULT_SEED
-from tastegrid.operators.factors import (
-    OPPOSITE,
-    gram_matrix,
-    multiply_factors,
-    normal_start,
-    stack_sides,
-    uniform_start,
-    with_scores,
-)
+from tastegrid.functions.draws import DEFAULT_SEED, normal_vector, uniform_vector
+from tastegrid.operators.factors import OPPOSITE, gram_matrix, stack_sides, with_scores
+from tastegrid.operators.matrix import arrange
 from tastegrid.operators.plays import PAIR
 from tastegrid.plans.inputs import history_cells
-from tastegrid.runtime.scratch import materialize
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.tables import PLAY_RANK, RATING_RANK, Tables, small_table
 
@@ -31,8 +23,8 @@ def random_start_vectors(spark: SparkSession, folder: str, seed: int = DEFAULT_S
     tables = Tables(spark, folder)
     return stack_sides(tables.listeners.toDF("id"), tables.songs).withColumns(
         {
-            "normal_factors": normal_start(F.col("side"), PLAY_RANK, seed),
-            "uniform_factors": uniform_start(F.col("side"), RATING_RANK, seed),
+            "normal_factors": normal_vector(PLAY_RANK, seed, F.col("side"), F.col("id")),
+            "uniform_factors": uniform_vector(RATING_RANK, seed, F.col("side"), F.col("id")),
         }
     )
 
@@ -54,18 +46,28 @@ def factor_gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def project_play_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Sum the stored vectors by play count: a taste profile per listener, an audience per song."""
     tables = Tables(spark, folder)
-    cells = materialize(history_cells(tables)).withColumnRenamed("play_count", "value")
-
-    def profiles(side: str) -> DataFrame:
-        totals = cells.groupBy(f"{side}_id").sum("value").toDF("id", "total_count")
-        sums = multiply_factors(cells, tables.play_factors(OPPOSITE[side]), side, PLAY_RANK)
-        return sums.join(totals, "id", "left").selectExpr("id", "total_count", "factors profile")
-
-    return stack_sides(profiles("user"), profiles("song"))
+    matrix = arrange(history_cells(tables), "play_count", tables.listeners, tables.songs, PLAY_RANK)
+    songs, audiences, totals = run_together(
+        spark,
+        [
+            partial(matrix.panel, tables.play_factors("song"), PLAY_RANK),
+            partial(matrix.transposed_times, tables.play_factors("user"), PLAY_RANK),
+            partial(matrix.column_panel, F.sum("value")),
+        ],
+    )
+    # A last entry of 1 in every song's vector sums to the listener's total count.
+    tastes = matrix.times(songs.map_rows(lambda rows: np.column_stack([rows, np.ones(len(rows))])))
+    return (
+        stack_sides(tastes, audiences.beside(totals).to_frame())
+        .withColumn("total_count", F.get("factors", PLAY_RANK))
+        .where(F.col("total_count") > 0)
+        .select("side", "id", "total_count", F.slice("factors", 1, PLAY_RANK).alias("profile"))
+    )
 
 
 def score_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the stored model's preference for the pair of every distinct feed row."""
     tables = Tables(spark, folder)
     pairs = tables.read("play_updates").select("update_id", *PAIR).distinct()
-    return with_scores(pairs, tables.play_factors("user"), tables.play_factors("song"), PLAY_RANK)
+    users, songs = tables.play_factors("user"), tables.play_factors("song")
+    return with_scores(pairs, users, songs, PLAY_RANK, repeats=True)

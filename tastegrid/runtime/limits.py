@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The largest table of ids and vectors that may be broadcast.
 BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
@@ -45,11 +44,6 @@ class Limits:
         """How many rows of one id and ``width`` numbers may be broadcast."""
         return self.broadcast_bytes // (8 * (width + 1))
 
-    def broadcast_if_small(self, numbers: DataFrame, rows: int) -> DataFrame:
-        """Mark a table of plain numbers for a broadcast join if its ``rows`` fit the limit."""
-        fits = rows <= self.broadcast_rows(len(numbers.columns))
-        return F.broadcast(numbers) if fits else numbers
-
     def tasks(self, listeners: int) -> int:
         """Enough tasks to use every core and to bound each one's share of ``listeners``."""
         return max(self.cores, pieces(listeners, self.listeners_per_task))
@@ -59,6 +53,12 @@ class Limits:
         return max(self.cores, min(tiles, _MAX_TASKS_PER_CORE * self.cores))
 
 
+def is_broadcast_by_spark(table: DataFrame) -> bool:
+    """Whether a join will broadcast ``table``, by Spark's own size estimate and threshold."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def pieces(total: int, size: int) -> int:
     """The number of pieces of at most ``size`` that hold ``total``; at least one."""
     return max(1, -(-total // size))

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.ridge import ImplicitLoss
-from tastegrid.operators.factors import OPPOSITE, gram_matrix, restrict_to, stack_sides
+from tastegrid.operators.alternating import fold_in
+from tastegrid.operators.factors import gram_matrix, restrict_to, stack_sides
 from tastegrid.operators.least_squares import solve_side
-from tastegrid.operators.plays import latest_updates
+from tastegrid.operators.plays import latest_updates, scale_counts
 from tastegrid.plans.inputs import PLAY_REG, open_matrix
-from tastegrid.plans.refresh import fold_in
 from tastegrid.runtime.scratch import materialize
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
@@ -37,9 +37,12 @@ def stream_fold_in(
 
     def refresh(updates: DataFrame, _: int) -> None:
         changes = matrix.merge(latest_updates(updates))
-        if changes is not None:
-            solved = fold_in(tables, matrix.cells, changes, matrix.history_stats.alpha, reg)
-            store.upsert("vectors", solved, ["user_id"])
+        if changes is None or not matrix.history_stats.cells:
+            return
+        cells = scale_counts(matrix.cells, matrix.history_stats.scale)
+        users, songs = _touched(changes, "user_id"), tables.play_factors("song")
+        solved = fold_in(cells, users, tables.songs, songs, ImplicitLoss(reg), PLAY_RANK)
+        store.upsert("vectors", solved.withColumnRenamed("id", "user_id"), ["user_id"])
 
     follow(tables.stream("play_updates", files_per_batch), store, refresh, interval)
     return store.read_or_empty("vectors", "user_id bigint, cells bigint, factors array<double>")
@@ -56,7 +59,7 @@ def stream_model_refresh(
     """Keep both sides of the stored model fresh: re-solve the songs, then the listeners, of a batch.
 
     Each such vector is the exact minimiser over all of its cells at the current alpha, so a batch
-    never raises the loss. Both Gram matrices move with the changed vectors and are not recomputed.
+    never raises the loss. The listeners' Gram matrix is updated by the changed vectors alone.
     Returns the whole model, with the ``batch`` that last solved each vector, if any did.
     """
     tables, store = Tables(spark, folder), Store(spark, output)
@@ -66,38 +69,42 @@ def stream_model_refresh(
 
     def refresh(updates: DataFrame, batch: int) -> None:
         changes = matrix.merge(latest_updates(updates))
-        if changes is not None:
-            cells = matrix.cells.withColumn("value", F.col("play_count") * matrix.stats.scale)
-            for side in ("song", "user"):
-                touched = materialize(changes.select(f"{side}_id").distinct())
-                _solve_touched(store, cells, touched, side, ImplicitLoss(reg), batch)
+        if changes is None:
+            return
+        cells, loss = scale_counts(matrix.cells, matrix.stats.scale), ImplicitLoss(reg)
+        old_users, gram = store.read("users"), np.array(store.facts["user_gram"])
+        audiences = cells.join(_touched(changes, "song_id"), "song_id", "left_semi")
+        audiences = audiences.withColumnRenamed("weight", "value")
+        songs = solve_side(audiences, old_users, "song", loss, PLAY_RANK, gram)
+        store.upsert("songs", _solved_in(songs, batch), ["id"])
+
+        touched = _touched(changes, "user_id")
+        users = materialize(fold_in(cells, touched, tables.songs, store.read("songs"), loss, PLAY_RANK))
+        added, removed, _ = run_together(
+            spark,
+            [
+                partial(gram_matrix, users, PLAY_RANK),
+                partial(gram_matrix, restrict_to(old_users, touched), PLAY_RANK),
+                partial(store.upsert, "users", _solved_in(users, batch), ["id"]),
+            ],
+        )
+        store.facts["user_gram"] = (gram + added - removed).tolist()
 
     follow(tables.stream("play_updates", files_per_batch), store, refresh, interval)
     return stack_sides(store.read("users"), store.read("songs"))
 
 
 def _copy_model(tables: Tables, store: Store) -> None:
-    def vectors(side: str, ids: DataFrame) -> DataFrame:
-        known = restrict_to(tables.play_factors(side), ids)
-        return known.withColumn("batch", F.lit(None).cast("bigint"))
-
-    store.put(users=vectors("user", tables.listeners), songs=vectors("song", tables.songs))
-    user_gram, song_gram = _grams(store.read("users"), store.read("songs"))
-    store.commit(user_gram=user_gram.tolist(), song_gram=song_gram.tolist())
-
-
-def _solve_touched(
-    store: Store, cells: DataFrame, touched: DataFrame, side: str, loss: ImplicitLoss, batch: int
-) -> None:
-    fixed, fixed_gram = store.read(f"{OPPOSITE[side]}s"), store.facts[f"{OPPOSITE[side]}_gram"]
-    theirs = cells.join(touched, f"{side}_id", "left_semi")
-    solved = solve_side(theirs, fixed, side, loss, PLAY_RANK, np.array(fixed_gram))
-    solved = materialize(solved.select("id", "factors", F.lit(batch).cast("bigint").alias("batch")))
-    added, removed = _grams(solved, restrict_to(store.read(f"{side}s"), touched))
-    store.facts[f"{side}_gram"] = (store.facts[f"{side}_gram"] + added - removed).tolist()
-    store.upsert(f"{side}s", solved, ["id"])
-
-
-def _grams(*factor_tables: DataFrame) -> list[np.ndarray]:
-    spark = factor_tables[0].sparkSession
-    return run_together(spark, [partial(gram_matrix, rows, PLAY_RANK) for rows in factor_tables])
+    store.put(
+        users=_solved_in(restrict_to(tables.play_factors("user"), tables.listeners), None),
+        songs=_solved_in(restrict_to(tables.play_factors("song"), tables.songs), None),
+    )
+    store.commit(user_gram=gram_matrix(store.read("users"), PLAY_RANK).tolist())
+
+
+def _touched(changes: DataFrame, side: str) -> DataFrame:
+    return materialize(changes.select(side).distinct())
+
+
+def _solved_in(factors: DataFrame, batch: int | None) -> DataFrame:
+    return factors.select("id", "factors", F.lit(batch).cast("bigint").alias("batch"))

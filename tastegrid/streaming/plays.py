@@ -116,16 +116,20 @@ def stream_daily_error(
     users, songs = tables.play_factors("user"), tables.play_factors("song")
 
     def measure(updates: DataFrame, _: int) -> None:
-        known = keep_known(updates, tables.listeners, tables.songs)
+        # The error is linear in the count, so a pair's updates of one day are scored as one row.
         day = F.coalesce("played_at", "received_at").cast("date").alias("play_date")
+        pairs = updates.groupBy(*PAIR, day).agg(
+            F.count("*").alias("updates"), F.avg("play_count").alias("play_count")
+        )
+        known = keep_known(pairs, tables.listeners, tables.songs)
         error = cell_error(F.col("play_count") * store.facts["alpha"], F.col("score"))
         tallies = (
             with_scores(known, users, songs, PLAY_RANK)
-            .groupBy(day)
+            .groupBy("play_date")
             .agg(
-                F.count("*").alias("updates"),
-                F.count_if(~F.col("has_vectors")).alias("unscored"),
-                F.sum(error).alias("total_error"),
+                F.sum("updates").alias("updates"),
+                F.sum(F.when(F.col("has_vectors"), 0).otherwise(pairs.updates)).alias("unscored"),
+                F.sum(pairs.updates * error).alias("total_error"),
             )
         )
         days = add_totals(store, "days", tallies, "play_date")
