@@ -58,6 +58,29 @@ def solve_side(
     return normal_equations(attach_factors(cells, fixed, side), loss, rank, solve, SOLVED_SCHEMA)
 
 
+def describe_systems(
+    cells: DataFrame, fixed: DataFrame, side: str, loss: Loss, rank: int
+) -> DataFrame:
+    """The equations that ``solve_side`` would solve, by their spectrum and right-hand side."""
+    gram = gram_matrix(fixed, rank)
+
+    def describe(found: Equations) -> pa.RecordBatch:
+        spectrum = np.linalg.eigvalsh(found.systems(loss, gram))
+        return to_batch(
+            id=found.ids,
+            cells=found.cells.astype(np.int64),
+            condition_number=spectrum[:, -1] / spectrum[:, 0],
+            eigenvalues=spectrum,
+            right_hand_side=found.right,
+        )
+
+    schema = (
+        "id bigint, cells bigint, condition_number double, eigenvalues array<double>,"
+        " right_hand_side array<double>"
+    )
+    return normal_equations(attach_factors(cells, fixed, side), loss, rank, describe, schema)
+
+
 def ridge_per_group(points: DataFrame, group: str, width: int, reg: float) -> DataFrame:
     """For each ``group``, the weights minimising its mean squared error plus ``reg |w|^2``.
 

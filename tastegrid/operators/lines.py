@@ -20,11 +20,10 @@ QUARANTINED = ("malformed", "unknown_id", "wrong_width", "not_numeric")
 _SOURCE = ["line_id", "file_name"]
 
 
-def parse_play_lines(lines: DataFrame, listeners: DataFrame, songs: DataFrame) -> DataFrame:
-    """Parse ``user TAB song TAB count`` lines.
+def parse_play_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``user_id``, ``song_id`` and ``play_count`` of ``user TAB song TAB count`` lines.
 
-    ``status`` is the first of blank, malformed, unknown_id, not_positive and ok that applies.
-    ``user_id``, ``song_id`` and ``play_count`` are set for ok lines only.
+    They mean something only where ``flaw``, which is "blank" or "malformed", is null.
     """
     split = lines.withColumn("fields", F.split(strip_padding(F.col("line")), "\t", 4))
     user, song, count = (strip_padding(F.get("fields", i)) for i in range(3))
@@ -42,13 +41,22 @@ def parse_play_lines(lines: DataFrame, listeners: DataFrame, songs: DataFrame) -
         & (is_finite(F.col("play_count")) | count.rlike(r"\A(?i)nan\z"))
     )
     flaw = F.when(well_formed, None).when(user == "", "blank").otherwise("malformed")
+    return typed.withColumn("flaw", flaw).drop("fields")
+
+
+def parse_play_lines(lines: DataFrame, listeners: DataFrame, songs: DataFrame) -> DataFrame:
+    """Parse play-count lines and check their ids.
+
+    ``status`` is the first of blank, malformed, unknown_id, not_positive and ok that applies.
+    ``user_id``, ``song_id`` and ``play_count`` are set for ok lines only.
+    """
     status = (
         F.when(F.col("flaw").isNotNull(), F.col("flaw"))
         .when(~(F.col("known_user") & F.col("known_song")), "unknown_id")
         .when(is_positive(F.col("play_count")), "ok")
         .otherwise("not_positive")
     )
-    checked = mark_known(typed.withColumn("flaw", flaw), listeners, songs, repeats=True)
+    checked = mark_known(parse_play_fields(lines), listeners, songs, repeats=True)
     values = {name: F.col(name) for name in ("user_id", "song_id", "play_count")}
     return _with_status(checked, status, values)
 

@@ -89,6 +89,16 @@ def overlay(history: DataFrame, feed: DataFrame) -> DataFrame:
     return latest_counts(older.union(newer))
 
 
+def rebase_ids(cells: DataFrame, first_id: int = 1) -> DataFrame:
+    """Add ``user_index`` and ``song_index``: positions from 0, for ids that run from ``first_id``."""
+
+    def position(name: str) -> Column:
+        complaint = F.format_string(f"{name} %d lies below {first_id}", name)
+        return F.when(F.col(name) < first_id, F.raise_error(complaint)).otherwise(F.col(name) - first_id)
+
+    return cells.withColumns({"user_index": position("user_id"), "song_index": position("song_id")})
+
+
 def heard_pairs(reports: DataFrame) -> DataFrame:
     """The distinct pairs that have any usable count."""
     return keep_positive(reports).select(PAIR).distinct()
@@ -110,8 +120,13 @@ def scale_counts(cells: DataFrame, alpha: float) -> DataFrame:
     return cells.withColumn("weight", F.col("play_count") * alpha)
 
 
+def preference(play_count: Column) -> Column:
+    """The score that the model aims at: 1 for a pair that was played, 0 for any other."""
+    return F.when(is_positive(play_count), 1.0).otherwise(0.0)
+
+
 def confidence(weight: Column) -> Column:
-    """How much a cell's preference of 1 counts. An empty pair has preference 0 and confidence 1."""
+    """How much it matters to meet a pair's preference; 1 for an empty pair, whose weight is 0."""
     return 1.0 + weight
 
 

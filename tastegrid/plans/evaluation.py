@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.ridge import ImplicitLoss
+from tastegrid.operators.catalogue import Catalogue
 from tastegrid.operators.errors import error_by_band, error_quantiles, weighted_error
-from tastegrid.operators.factors import restrict_to, with_scores
+from tastegrid.operators.factors import fill_missing, restrict_to, with_scores
 from tastegrid.operators.list_quality import list_accuracy
 from tastegrid.operators.matching import percentile_ranks, top_matches
 from tastegrid.operators.plays import PAIR, latest_updates, scale_counts
-from tastegrid.operators.popularity import popular_unheard, song_audiences
+from tastegrid.operators.popularity import song_audiences
 from tastegrid.plans.inputs import (
     LIST_LENGTH,
     PLAY_REG,
@@ -79,17 +80,18 @@ def ranking_metrics(spark: SparkSession, folder: str, count: int = LIST_LENGTH)
     users, songs, heard = stored_model(tables)
     heard = materialize(heard)
     relevant = materialize(_discoveries(tables, users, heard).select(PAIR))
-    judged = relevant.select("user_id").distinct()
-    audiences = songs.rows.selectExpr("id song_id").join(song_audiences(heard), "song_id", "left")
-    lists = {
-        "model": top_matches(restrict_to(users, judged), songs, count, heard).toDF(*LIST_COLUMNS),
-        "popularity": popular_unheard(judged, audiences.fillna(0), heard, count),
-    }
-    model, popularity = (
-        list_accuracy(rows, relevant, count).select(F.lit(method).alias("method"), "*")
-        for method, rows in lists.items()
-    )
-    return model.union(popularity)
+    judged = restrict_to(users, relevant.select("user_id").distinct())
+    # The chart is a model of rank 1, in which every listener is [1] and every song [its audience].
+    audiences = song_audiences(heard).select("song_id", F.array(F.col("audience").cast("double")))
+    chart = fill_missing(audiences.toDF("id", "factors"), songs.rows.select("id"), 1)
+
+    def judge(method: str, queries: DataFrame, catalogue: Catalogue) -> DataFrame:
+        lists = top_matches(queries, catalogue, count, heard).toDF(*LIST_COLUMNS)
+        return list_accuracy(lists, relevant, count).select(F.lit(method).alias("method"), "*")
+
+    indifferent = judged.withColumn("factors", F.array(F.lit(1.0)))
+    popularity = judge("popularity", indifferent, Catalogue(materialize(chart), 1))
+    return judge("model", judged, songs).union(popularity)
 
 
 def mean_percentile_rank(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tastegrid.functions.draws import DEFAULT_SEED
 from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.alternating import fit_factors, iterate_factors
 from tastegrid.operators.factors import fill_missing, normal_factors, restrict_to
-from tastegrid.operators.least_squares import solve_side
+from tastegrid.operators.least_squares import describe_systems, solve_side
 from tastegrid.plans.inputs import ITERATIONS, PLAY_REG, weight_matrix, weighted_history
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import PLAY_RANK, Tables, small_table
@@ -19,13 +19,17 @@ from tastegrid.sources.tables import PLAY_RANK, Tables, small_table
 def implicit_solve_songs(spark: SparkSession, folder: str, reg: float = PLAY_REG) -> DataFrame:
     """Give every song its best vector against the stored listener vectors."""
     tables = Tables(spark, folder)
-    cells, _ = weighted_history(tables)
-    listeners = restrict_to(tables.play_factors("user"), tables.listeners)
-    weights = cells.withColumnRenamed("weight", "value")
-    solved = solve_side(weights, listeners, "song", ImplicitLoss(reg), PLAY_RANK)
+    solved = solve_side(*_audiences(tables), "song", ImplicitLoss(reg), PLAY_RANK)
     return fill_missing(solved, tables.songs, PLAY_RANK).withColumnRenamed("id", "song_id")
 
 
+def implicit_normal_equations(spark: SparkSession, folder: str, reg: float = PLAY_REG) -> DataFrame:
+    """Inspect each played song's linear system, to find those that a few huge counts make fragile."""
+    weights, listeners = _audiences(Tables(spark, folder))
+    systems = describe_systems(weights, listeners, "song", ImplicitLoss(reg), PLAY_RANK)
+    return systems.withColumnRenamed("id", "song_id")
+
+
 def implicit_solve_listeners(spark: SparkSession, folder: str, reg: float = PLAY_REG) -> DataFrame:
     """Give every listener their best vector against the stored song vectors."""
     tables = Tables(spark, folder)
@@ -87,3 +91,10 @@ def implicit_fit_to_convergence(
     store = Store(spark, output).put(users=model.users, songs=model.songs)
     store.commit(iterations=iteration, converged=converged, loss=fit.loss)
     return small_table(spark, rows, "iteration int, loss double, train_error double, converged boolean")
+
+
+def _audiences(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The cells with their weight as ``value``, and the stored vectors of the matrix's listeners."""
+    cells, _ = weighted_history(tables)
+    listeners = restrict_to(tables.play_factors("user"), tables.listeners)
+    return cells.withColumnRenamed("weight", "value"), listeners

@@ -16,14 +16,19 @@ from tastegrid.sources.tables import FEATURES, Tables
 
 
 def play_lines_ingest(
-    spark: SparkSession, folder: str, output: str | None = None, text: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    text: str | None = None,
+    shape: tuple[int, ...] = (),
 ) -> DataFrame:
     """Type the tab-separated play-count lines and give each one a status.
 
-    Reads the files at ``text``, or else the ``play_lines`` table. Writes ``accepted``, whose
-    ``line_id`` keeps the reading order, and ``quarantine``, with each bad line's text and reason.
+    Reads the files at ``text``, or else the ``play_lines`` table. Ids are those of the listener and
+    song tables, or run from 1 to the two sizes in ``shape``. Writes ``accepted``, whose ``line_id``
+    keeps the reading order, and ``quarantine``, with each bad line's text and reason.
     """
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, shape)
     lines = raw_lines(tables, "play_lines", text)
     return _publish(parse_play_lines(lines, tables.listeners, tables.songs), Store(spark, output))
 

@@ -4,8 +4,9 @@ _PADDING = "' ' || chr(9) || chr(13)"
 _INTEGER = "'[+-]?[0-9]+'"
 _DECIMAL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
-TYPED_PLAY_LINES = f"""
-WITH split AS (
+# Each play line with its ``fields``, and the numbers ``u``, ``s`` and ``c`` that they spell.
+PLAY_FIELDS = f"""
+split AS (
     SELECT *, [trim(f, {_PADDING}) FOR f IN string_split(trim(line, {_PADDING}), chr(9))] AS fields
     FROM play_lines
 ),
@@ -15,7 +16,11 @@ typed AS (
         if(regexp_full_match(fields[2], {_INTEGER}), try_cast(fields[2] AS BIGINT), NULL) AS s,
         if(regexp_full_match(fields[3], {_DECIMAL}), try_cast(fields[3] AS DOUBLE), NULL) AS c
     FROM split
-),
+)
+"""
+
+TYPED_PLAY_LINES = f"""
+WITH {PLAY_FIELDS},
 judged AS (
     SELECT *, CASE
         WHEN fields = [''] THEN 'blank'

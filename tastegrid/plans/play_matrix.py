@@ -11,20 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import DEFAULT_SEED
-from tastegrid.operators.lines import format_play_lines
+from tastegrid.operators.lines import format_play_lines, parse_play_fields
 from tastegrid.operators.lookups import look_up_sides
 from tastegrid.operators.numbering import number_rows
 from tastegrid.operators.plays import (
     PAIR,
+    MatrixStats,
     confidence,
     estimate_reach,
+    latest_counts,
     latest_updates,
     matrix_stats,
+    preference,
+    rebase_ids,
     scale_counts,
 )
 from tastegrid.operators.splits import TRAIN_FOLD, hold_out
 from tastegrid.operators.stored_matrix import CELLS, StoredMatrix
-from tastegrid.plans.inputs import TRAIN_FRACTION, history_cells, open_matrix, weighted_history
+from tastegrid.plans.inputs import (
+    TRAIN_FRACTION,
+    history_cells,
+    open_matrix,
+    raw_lines,
+    weighted_history,
+)
 from tastegrid.runtime.scratch import materialize, scratch_path
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
@@ -52,6 +62,32 @@ def play_matrix_build(spark: SparkSession, folder: str, output: str | None = Non
     return store.commit(alpha=stats.alpha, matrix=asdict(stats)).read("cells")
 
 
+def play_matrix_from_lines(
+    spark: SparkSession, folder: str, text: str | None = None, shape: tuple[int, ...] = ()
+) -> DataFrame:
+    """Load play-count lines whose ids are positions from 1, as an export's are, into a matrix.
+
+    Reads the files at ``text``, or else the ``play_lines`` table. Unless a ``shape`` is given, the
+    matrix reaches up to the highest listener and song id. Each cell comes with its position from 0,
+    and with the preference and confidence that training uses.
+    """
+    tables = Tables(spark, folder)
+    shape = shape or (_highest_id(tables.listeners), _highest_id(tables.songs))
+    parsed = parse_play_fields(raw_lines(tables, "play_lines", text))
+    is_inside = F.col("user_id").between(1, shape[0]) & F.col("song_id").between(1, shape[1])
+    reports = materialize(parsed.select("line_id", *PAIR, "play_count", "flaw"))
+    cells = materialize(latest_counts(reports.where(F.col("flaw").isNull() & is_inside)))
+    stats = MatrixStats(*shape, *cells.agg(F.count("*"), F.sum("play_count")).first())
+    return rebase_ids(scale_counts(cells, stats.scale)).select(
+        "user_index",
+        "song_index",
+        "play_count",
+        "weight",
+        preference(F.col("play_count")).alias("preference"),
+        confidence(F.col("weight")).alias("confidence"),
+    )
+
+
 def play_matrix_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the feed into the stored matrix, and show what that made of each cell of the history.
 
@@ -140,3 +176,7 @@ def approx_song_reach(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     history, feed = (tables.read(t).select(*PAIR, "play_count") for t in ("play_counts", "play_updates"))
     return estimate_reach(history.union(feed))
+
+
+def _highest_id(ids: DataFrame) -> int:
+    return ids.agg(F.max(ids[0])).first()[0] or 0

@@ -1,5 +1,6 @@
 """What the play-matrix jobs return, in DuckDB SQL."""
 
+from tastegrid.plans.ingest_sql import PLAY_FIELDS
 from tastegrid.plans.inputs_sql import HISTORY, MERGED, PAIRS
 
 MATRIX_FIGURES = f"""
@@ -12,6 +13,26 @@ FROM history
 
 WEIGHTED_CELLS = f"WITH {HISTORY} SELECT *, 1 + weight AS confidence FROM weighted"
 
+POSITIONAL_CELLS = f"""
+WITH {PLAY_FIELDS},
+shape AS (
+    SELECT (SELECT max(user_id) FROM listeners) AS height, (SELECT max(song_id) FROM songs) AS width
+),
+cells AS (
+    SELECT u - 1 AS user_index, s - 1 AS song_index, arg_max(c, line_id) AS play_count
+    FROM typed, shape
+    WHERE len(fields) = 3 AND isfinite(c) AND c > 0
+      AND u BETWEEN 1 AND height AND s BETWEEN 1 AND width
+    GROUP BY u, s
+),
+balance AS (
+    SELECT ((SELECT height::HUGEINT * width FROM shape) - count(*)) / sum(play_count) AS alpha
+    FROM cells
+)
+SELECT cells.*, play_count * alpha AS weight, 1::DOUBLE AS preference, 1 + weight AS confidence
+FROM cells, balance
+"""
+
 MERGED_CELLS = f"""
 WITH {MERGED}
 SELECT user_id, song_id, play_count,

@@ -38,6 +38,7 @@ def implicit_train_from_files(
     folder: str,
     output: str | None = None,
     text: str | None = None,
+    shape: tuple[int, ...] = (),
     rank: int = PLAY_RANK,
     iterations: int = ITERATIONS,
     reg: float = PLAY_REG,
@@ -46,11 +47,13 @@ def implicit_train_from_files(
 ) -> DataFrame:
     """Turn raw play-count lines into a stored model, and return its errors by iteration.
 
-    Reads the files at ``text``, or else the ``play_lines`` table. Holds out a random share of the
-    cells, starts from the rest's SVD (iteration 0) and refines it. Writes ``quarantine``, ``train``,
-    ``validation``, ``users``, ``songs`` and ``history``, which also has each iteration's seconds.
+    Reads the files at ``text``, or else the ``play_lines`` table. Ids are those of the listener and
+    song tables, or run from 1 to the two sizes in ``shape``. The job holds out a random share of
+    the cells, starts from the SVD of the rest (iteration 0) and refines that. It writes
+    ``quarantine``, ``train``, ``validation``, ``users``, ``songs`` and ``history``, which also has
+    each iteration's seconds.
     """
-    tables, store = Tables(spark, folder), Store(spark, output)
+    tables, store = Tables(spark, folder, shape), Store(spark, output)
     store.require_settings(rank=rank, reg=reg, train_fraction=train_fraction, seed=seed)
     if "train" not in store:
         _prepare_cells(tables, store, text, train_fraction, seed)

@@ -36,10 +36,18 @@ FEATURES = 32
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads the tables under ``folder`` with their declared schemas."""
+    """Reads the tables under ``folder`` with their declared schemas.
+
+    A ``shape`` of so many listeners and songs, numbered from 1, can stand in for those two tables.
+    """
 
     spark: SparkSession
     folder: str
+    shape: Sequence[int] = ()
+
+    def __post_init__(self) -> None:
+        if len(self.shape) not in (0, 2):
+            raise ValueError("a shape is a number of listeners and a number of songs")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -54,12 +62,12 @@ class Tables:
     @property
     def listeners(self) -> DataFrame:
         """The declared rows of the play matrix: ``user_id``."""
-        return self.read("listeners").select("user_id")
+        return self._ids("listeners", "user_id", axis=0)
 
     @property
     def songs(self) -> DataFrame:
         """The declared columns of the play matrix: ``song_id``."""
-        return self.read("songs").select("song_id")
+        return self._ids("songs", "song_id", axis=1)
 
     def play_factors(self, side: str) -> DataFrame:
         """The stored play model's vectors for side "user" or "song", as ``id, factors``."""
@@ -69,6 +77,11 @@ class Tables:
         """The stored rating model's vectors for side "user" or "song", as ``id, factors``."""
         return self._factors(side, "rating_factors").where(F.col("factors").isNotNull())
 
+    def _ids(self, name: str, column: str, axis: int) -> DataFrame:
+        if self.shape:
+            return self.spark.range(1, self.shape[axis] + 1).toDF(column)
+        return self.read(name).select(column)
+
     def _factors(self, side: str, column: str) -> DataFrame:
         return self.read(f"{side}_vectors").select(f"{side}_id", column).toDF("id", "factors")
 

@@ -184,11 +184,11 @@ def solve_ratings(ratings: np.ndarray, fixed: np.ndarray, reg: float = 0.01) ->
 
 
 def rating_steps(
-    ratings: np.ndarray, x: np.ndarray, iterations: int = 5
+    ratings: np.ndarray, x: np.ndarray, iterations: int = 5, reg: float = 0.01
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for _ in range(iterations):
-        y = solve_ratings(ratings.T, x)
-        x = solve_ratings(ratings, y)
+        y = solve_ratings(ratings.T, x, reg)
+        x = solve_ratings(ratings, y, reg)
         yield x, y
 
 

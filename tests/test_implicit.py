@@ -14,6 +14,17 @@ def test_solving_songs(spark, data):
     assert_rows(implicit.implicit_solve_songs(spark, data.folder), expected)
 
 
+def test_normal_equations(spark, data):
+    base, expected = data.x.T @ data.x + 0.8 * np.eye(40), []
+    for song, column in zip(data.songs, data.weights.T):
+        w, x = column[dense.has_cell(column)], data.x[dense.has_cell(column)]
+        if len(w):
+            system = base + (x.T * w) @ x
+            spectrum = (np.linalg.cond(system), np.linalg.eigvalsh(system))
+            expected.append((song, len(w), *spectrum, (1 + w) @ x))
+    assert_rows(implicit.implicit_normal_equations(spark, data.folder), expected)
+
+
 @pytest.mark.unbroadcast
 def test_solving_listeners(spark, data):
     cells = dense.has_cell(data.weights).sum(axis=1)

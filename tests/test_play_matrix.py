@@ -26,6 +26,22 @@ def test_build_stores_cells_with_alpha_and_shape(spark, data, output):
     assert facts["matrix"] == pytest.approx({name: expected[name] for name in facts["matrix"]})
 
 
+def test_matrix_from_lines(spark, data):
+    cells = play_matrix.play_matrix_from_lines(spark, data.folder)
+    assert_matches_sql(cells, data, play_matrix_sql.POSITIONAL_CELLS)
+
+
+def test_matrix_of_a_declared_shape_from_a_text_file(spark, tmp_path):
+    text = tmp_path / "plays.tsv"
+    lines = ["1 1 9", "1 1 2", "1 1 0", "1 2 1", "2 2 3", "3 1 1", "3 3 7", "4 1 -2", "5 1 1", "0 1 1"]
+    text.write_text("\n".join(lines).replace(" ", "\t"))
+    cells = play_matrix.play_matrix_from_lines(spark, str(tmp_path), str(text), shape=(4, 3))
+    assert_rows(
+        cells.select("user_index", "song_index", "weight"),
+        [(0, 0, 1.0), (0, 1, 0.5), (1, 1, 1.5), (2, 0, 0.5), (2, 2, 3.5)],
+    )
+
+
 @pytest.mark.unbroadcast
 def test_upsert(spark, data):
     merged = play_matrix.play_matrix_upsert(spark, data.folder)

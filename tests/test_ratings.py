@@ -3,7 +3,10 @@ import math
 import numpy as np
 import pytest
 
+from tastegrid.operators.catalogue import Catalogue
 from tastegrid.operators.factors import uniform_factors
+from tastegrid.operators.matching import all_scores
+from tastegrid.operators.ratings import Ratings, iterate_rating_model
 from tastegrid.plans import ratings, ratings_sql
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import small_table
@@ -38,6 +41,22 @@ def test_rank_sweep(spark, data):
     assert_rows(ratings.explicit_rank_sweep(spark, data.folder), expected)
 
 
+def test_a_low_rank_matrix_is_recovered_up_to_the_bias_of_the_penalty(spark):
+    users = uniform_factors(spark.range(500), "user", 10, seed=1)
+    songs = Catalogue(uniform_factors(spark.range(100), "song", 10, seed=1), 10)
+    entries = all_scores(users, songs).toDF("user_id", "song_id", "rating")
+    product = Ratings.from_entries(entries.selectExpr("*", "0 AS rating_id"))
+    start = uniform_factors(product.users, "user", 10, seed=2)
+    *_, fit = iterate_rating_model(product, product.arranged(10), start, 10, 1e-9, 3)
+    assert product.entries == product.rated == 50_000
+
+    ids = list(range(500))
+    matrix = matrix_of(users, ids, 10) @ matrix_of(songs.rows, ids[:100], 10).T
+    *_, last = dense.rating_steps(matrix, matrix_of(start, ids, 10), iterations=3, reg=1e-9)
+    assert fit.rmse == pytest.approx(figures(matrix, *last)[0], abs=1e-7)
+    assert fit.rmse < matrix.std() / 1_000
+
+
 def fit_from_seed(spark, data, rank):
     users, _, matrix = data.ratings
     start = uniform_factors(small_table(spark, zip(users), "id bigint"), "user", rank, 42)

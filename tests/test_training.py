@@ -37,6 +37,19 @@ def test_main_job_reads_text_files_and_resumes_after_stops(spark, quirky, tmp_pa
     assert Store(spark, output).version == store.version
 
 
+def test_main_job_needs_only_a_text_file_and_a_shape(spark, tmp_path, output):
+    text = tmp_path / "plays.tsv"
+    text.write_text("1\t1\t2\n1\t2\t1\n2\t2\t3\n2\t3\t0\n3\t1\t1\n3\t3\t7\n4\t1\t-2\n5\t1\t1\n")
+    history = training.implicit_train_from_files(
+        spark, str(tmp_path), output, str(text), shape=(4, 3), rank=2, iterations=1
+    )
+    sizes = history.select("iteration", "alpha", "train_cells", "validation_cells")
+    assert_rows(sizes, [(0, 0.5, 4, 1), (1, 0.5, 4, 1)])
+    store = Store(spark, output)
+    assert not matrix_of(store.read("users"), [1, 2, 3, 4], 2)[3].any()
+    assert_rows(store.read("quarantine"), [(8, "plays.tsv", "unknown_id", "5\t1\t1")])
+
+
 def assert_trained(history, store, data, rank, iterations):
     typed = data.sql(f"{ingest_sql.TYPED_PLAY_LINES} ORDER BY line_id").to_pylist()
     accepted = (row for row in typed if row["status"] == "ok")
