@@ -32,8 +32,8 @@ def dot(left: str, right: str, width: int) -> Column:
     else:
         terms = (f"get(`{left}`, {i}) * get(`{right}`, {i})" for i in range(width))
         total = F.expr(" + ".join(["0D", *terms]))
-    # The lambda in the test for zeros also makes Spark compile the sum on its own. Fused with a join
-    # it gives a method too large for the JIT compiler, and runs some fifty times slower.
+    # The lambda in the test for zeros also makes Spark compile the sum on its own. Fused with a
+    # join it gives a method too large for the JIT compiler, and runs over ten times slower.
     return F.coalesce(F.when(is_nonzero(left), total), F.lit(0.0))
 
 

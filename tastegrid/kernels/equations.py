@@ -20,7 +20,7 @@ from tastegrid.kernels.batches import (
     to_lists,
     to_matrix,
 )
-from tastegrid.kernels.ridge import Loss
+from tastegrid.kernels.ridge import Loss, solve_stack
 from tastegrid.kernels.sparse import SparseRows, join_runs, run_starts
 
 # ``sums`` holds the cell count, the sum of squared values and the right-hand side. The matrix
@@ -47,7 +47,7 @@ class Equations(NamedTuple):
 
     def solve(self, loss: Loss, gram: np.ndarray) -> np.ndarray:
         """Each id's minimiser."""
-        return np.linalg.solve(self.systems(loss, gram), self.right[:, :, None])[:, :, 0]
+        return solve_stack(self.systems(loss, gram), self.right[:, :, None])[:, :, 0]
 
 
 def condense(ids: np.ndarray, rows: SparseRows, fixed: np.ndarray, loss: Loss) -> pa.RecordBatch:
@@ -55,23 +55,27 @@ def condense(ids: np.ndarray, rows: SparseRows, fixed: np.ndarray, loss: Loss) -
     rank = fixed.shape[1]
     upper = np.triu_indices(rank)
     weights, targets = loss.terms(rows.values)
-    rooted = rows._replace(values=np.sqrt(weights))
     is_heavy = rows.lengths * rank > len(upper[0])
-    light = rooted.take(np.flatnonzero(~is_heavy))
-    heavy = rooted.take(np.flatnonzero(is_heavy))
-
-    triangles = np.empty((heavy.height, len(upper[0])))
-    for stack, cells in heavy.stacks(rank):
-        vectors = fixed[heavy.columns[cells]] * heavy.values[cells, None]
-        triangles[stack] = (vectors.mT @ vectors)[:, upper[0], upper[1]]
-    squares = np.bincount(rows.owners, rows.values**2, rows.height)
+    light_lengths = rows.lengths * ~is_heavy
+    triangle_at, vectors_at = offsets_of(is_heavy), offsets_of(light_lengths)
+
+    sums = np.zeros((rows.height, _SCALARS + rank))
+    sums[:, 0], sums[:, 1] = rows.lengths, np.bincount(rows.owners, rows.values**2, rows.height)
+    triangles = np.empty((triangle_at[-1], len(upper[0])))
+    vectors = np.empty((vectors_at[-1], rank))
+    for stack, cells in rows.stacks(rank):
+        gathered = fixed.take(rows.columns[cells], axis=0)
+        sums[stack, _SCALARS:] = (targets[cells][:, None] @ gathered)[:, 0]
+        gathered *= np.sqrt(weights[cells, None])
+        if is_heavy[stack[0]]:
+            triangles[triangle_at[stack]] = (gathered.mT @ gathered)[:, upper[0], upper[1]]
+        else:
+            vectors[vectors_at[stack, None] + np.arange(cells.shape[1])] = gathered
     return to_batch(
         id=ids,
-        sums=np.column_stack([rows.lengths, squares, rows._replace(values=targets).times(fixed)]),
+        sums=sums,
         triangle=to_lists(is_heavy * len(upper[0]), triangles),
-        vectors=to_lists(
-            ~is_heavy * rows.lengths * rank, fixed[light.columns] * light.values[:, None]
-        ),
+        vectors=to_lists(light_lengths * rank, vectors),
     )
 
 

@@ -46,13 +46,16 @@ def best_matches(
 ) -> Matches:
     """Each query's ``count`` best candidates; ties go to the earlier candidate.
 
-    A matrix product may give equal vectors scores that differ in the last bit. It therefore only
-    shortlists, with a margin for that error, and the shortlist is scored again pair by pair.
+    A matrix product may give equal vectors slightly different scores. It therefore only shortlists,
+    in single precision and with a margin for its error; the shortlist is then scored pair by pair.
     """
-    margin = 4 * queries.shape[1] * np.finfo(float).eps * np.abs(candidates).max(initial=0.0)
-    margins = margin * np.abs(queries).sum(axis=1)
+    tiny = np.finfo(float).tiny
+    rough_queries = np.float32(queries / np.abs(queries).max(axis=1, keepdims=True, initial=tiny))
+    rough_candidates = np.float32(candidates / np.abs(candidates).max(initial=tiny))
+    error = (queries.shape[1] + 4) * np.finfo(np.float32).eps
+    margins = error * np.abs(rough_queries).sum(axis=1)
     found = []
-    for block, scores in score_blocks(queries, candidates, excluded):
+    for block, scores in score_blocks(rough_queries, rough_candidates, excluded):
         rows, columns = shortlist(scores, count, margins[block])
         exact = (queries[block[rows]] * candidates[columns]).sum(axis=1) + 0.0
         found.append(first_places(block[rows], columns, exact, count))
@@ -64,7 +67,7 @@ def shortlist(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Positions that include every finite score within its row's margin of the best ``count``."""
     height, width = scores.shape
-    floor = np.full(height, np.finfo(float).min)
+    floor = np.full(height, np.finfo(scores.dtype).min)
     if width > count:
         # The count-th best of the lane maxima bounds the row's count-th best from below.
         lanes = min(width, _LANES_PER_PLACE * count)

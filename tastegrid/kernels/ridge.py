@@ -57,6 +57,14 @@ class ObservedLoss(Loss):
         return cells
 
 
+def solve_stack(systems: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Solve many systems, also if values so large that they drown the penalty make one singular."""
+    try:
+        return np.linalg.solve(systems, sides)
+    except np.linalg.LinAlgError:
+        return np.linalg.pinv(systems) @ sides
+
+
 def solve_rows(rows: SparseRows, fixed: np.ndarray, loss: Loss) -> np.ndarray:
     """The exact minimiser for every row, against all the ``fixed`` vectors.
 
@@ -72,14 +80,14 @@ def solve_rows(rows: SparseRows, fixed: np.ndarray, loss: Loss) -> np.ndarray:
 
     solved = np.zeros((rows.height, rank))
     for stack, cells in rows.stacks(rank):
-        vectors = whitened[rows.columns[cells]]
+        vectors = whitened.take(rows.columns[cells], axis=0)
         weighted = vectors * weights[cells, None]
         share, target = shares[stack[0]], targets[cells, None]
         if cells.shape[1] < rank:
             system = weighted @ vectors.mT + share * np.eye(cells.shape[1])
-            solution = vectors.mT @ np.linalg.solve(system, target)
+            solution = vectors.mT @ solve_stack(system, target)
         else:
             system = vectors.mT @ weighted + share * np.eye(rank)
-            solution = np.linalg.solve(system, vectors.mT @ target)
+            solution = solve_stack(system, vectors.mT @ target)
         solved[stack] = solution[:, :, 0]
     return solved @ whiten.T

@@ -33,7 +33,8 @@ def near_best_matches(
         return found._replace(rows=rows[found.rows], columns=columns[found.columns])
 
     everything = np.arange(len(candidates))
-    exact, rest = search(shuffled[:_CALIBRATION_QUERIES], everything), shuffled[_CALIBRATION_QUERIES:]
+    asked, rest = np.split(shuffled, [_CALIBRATION_QUERIES])
+    exact = search(asked, everything)
     if not len(rest):
         return exact
 

@@ -66,15 +66,16 @@ class SparseRows(NamedTuple):
         """The product with a matrix that has one row per column."""
         product = np.zeros((self.height, dense.shape[1]))
         for rows, cells in self.stacks(dense.shape[1]):
-            product[rows] = (self.values[cells][:, None, :] @ dense[self.columns[cells]])[:, 0]
+            vectors = dense.take(self.columns[cells], axis=0)
+            product[rows] = (self.values[cells][:, None] @ vectors)[:, 0]
         return product
 
     def scores(self, row_vectors: np.ndarray, column_vectors: np.ndarray) -> np.ndarray:
         """For each cell, the dot product of its row's and its column's vector."""
         scores = np.empty(len(self.values))
         for rows, cells in self.stacks(row_vectors.shape[1]):
-            products = column_vectors[self.columns[cells]] @ row_vectors[rows, :, None]
-            scores[cells] = products[:, :, 0]
+            vectors = column_vectors.take(self.columns[cells], axis=0)
+            scores[cells] = (vectors @ row_vectors[rows, :, None])[:, :, 0]
         return scores
 
 

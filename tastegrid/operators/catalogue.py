@@ -5,7 +5,7 @@ catalogue within the broadcast limit goes to the queries. A larger one is cut in
 block meets each block of queries in a tile of bounded size.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -121,14 +121,13 @@ class Catalogue:
         return queries.mapInArrow(scan_batches, schema)
 
     def _exclusion_lists(self, excluded: DataFrame) -> DataFrame:
-        """One list per query and block. It holds ids of that block only, which bounds its length."""
+        """One list per query and block. A list is never longer than its block."""
         ids = self.rows.select(F.col("id").alias("other_id"))
         pairs = look_up(excluded.toDF("id", "other_id"), ids, "other_id", "left_semi", self.size)
         pairs = pairs.withColumn("block", block_of("other_id", F.lit(self.blocks)))
-        if self.blocks == 1:
-            # Scoring costs far more per byte than adaptive execution assumes when it merges tasks.
-            pairs = pairs.repartition(self.limits.shuffle_tasks, "id")
-        return pairs.groupBy("id", "block").agg(F.collect_list("other_id").alias("excluded"))
+        # Lists do not shrink when built before the shuffle, so the plain pairs are shuffled.
+        placed = pairs.repartition("id") if self.is_small else pairs.repartition("id", "block")
+        return placed.groupBy("id", "block").agg(F.collect_list("other_id").alias("excluded"))
 
 
 def scan_tiles(
@@ -140,13 +139,13 @@ def scan_tiles(
     kernel: Kernel,
     schema: str,
 ) -> DataFrame:
-    """Apply ``kernel`` to the queries and candidates that share ``keys``, in about ``tiles`` groups.
+    """Apply ``kernel`` to the queries and candidates that share ``keys``.
 
-    The caller bounds the size of a group, with ``block_of`` on one side and ``every_block`` on the
-    other.
+    There are about ``tiles`` such groups. The caller bounds their size, with ``block_of`` on one
+    side and ``every_block`` on the other.
     """
 
-    def scan_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan_group(batches: Batches) -> Batches:
         rows = pa.Table.from_batches(batches)
         others = to_sorted_vectors(rows.filter(pc.invert(rows["is_query"])), rank)
         yield from _apply(kernel, rows.filter(rows["is_query"]).to_batches(), rank, *others)

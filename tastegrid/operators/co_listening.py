@@ -5,14 +5,14 @@ its rows and one for its columns, and adds their products into a dense array. Pa
 become rows before they have been summed over listeners.
 """
 
-from collections.abc import Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.batches import list_entries, list_lengths, offsets_of, to_batch
+from tastegrid.kernels.batches import Batches, list_entries, list_lengths, offsets_of, to_batch
 from tastegrid.kernels.ranking import first_places, shortlist
 from tastegrid.kernels.sparse import SparseRows, run_starts
 from tastegrid.operators.catalogue import block_of
@@ -20,6 +20,7 @@ from tastegrid.operators.lookups import look_up
 from tastegrid.operators.matching import first_per_group
 from tastegrid.operators.numbering import number_rows
 from tastegrid.runtime.limits import Limits, pieces
+from tastegrid.runtime.scratch import materialize
 
 _MAX_TILE_HEIGHT = 640
 _MAX_TILE_WIDTH = 8_192
@@ -30,42 +31,92 @@ _PRECISION = 1e9
 _SUMS_SCHEMA = "index bigint, other_index bigint, shared_listeners bigint, cosine double"
 
 
+class _Grid(NamedTuple):
+    """Tiles of ``height`` by ``width`` songs, so many ``down`` and ``across``.
+
+    Each stripe of listeners has its own copy of them, so a hit song's tile is not one long task.
+    """
+
+    height: int
+    width: int
+    down: int
+    across: int
+    stripes: int
+
+    @classmethod
+    def covering(cls, songs: int, listeners: int, limits: Limits) -> Self:
+        height = min(pieces(songs, limits.cores), _MAX_TILE_HEIGHT, limits.tile_rows)
+        width = min(max(songs, 1), _MAX_TILE_WIDTH, limits.tile_rows)
+        stripes = pieces(listeners, limits.listeners_per_task)
+        return cls(height, width, pieces(songs, height), pieces(songs, width), stripes)
+
+    @property
+    def tiles(self) -> int:
+        return self.down * self.across * self.stripes
+
+    def tile_number(self) -> Column:
+        stripe = block_of("user_id", F.lit(self.stripes)).cast("bigint")
+        return (stripe * self.across + F.col("column_block")) * self.down + F.col("row_block")
+
+    def corner(self, tile: int) -> tuple[int, int]:
+        column_block, row_block = divmod(tile % (self.down * self.across), self.down)
+        return row_block * self.height, column_block * self.width
+
+
 def co_listened(cells: DataFrame, listeners: int, count: int) -> DataFrame:
     """Each song's ``count`` nearest others among those that share a listener with it.
 
-    Returns ``song_id, place, other_song_id, shared_listeners, cosine``. ``cells`` is read several
-    times. So many ``listeners`` are cut into stripes, which keeps a hit song's tile from becoming
-    one long task.
+    ``cells`` belong to at most so many ``listeners``, and are read several times. Returns
+    ``song_id, place, other_song_id, shared_listeners, cosine``.
     """
-    limits = Limits.of(cells.sparkSession)
     lengths = cells.groupBy("song_id").agg(F.sqrt(F.sum(F.col("play_count") ** 2)).alias("length"))
     index = number_rows(lengths, ["song_id"], "index")
     songs = index.count()
+    grid = _Grid.covering(songs, listeners, Limits.of(cells.sparkSession))
 
-    height = min(pieces(songs, limits.cores), _MAX_TILE_HEIGHT, limits.tile_rows)
-    width = min(max(songs, 1), _MAX_TILE_WIDTH, limits.tile_rows)
-    down, across = pieces(songs, height), pieces(songs, width)
-    stripes = pieces(listeners, limits.listeners_per_task)
-    share = F.coalesce(F.try_divide("play_count", "length"), F.lit(0.0))
-    shares = look_up(cells, index, "song_id", size=songs).withColumn("share", share)
+    share = F.coalesce(F.try_divide("play_count", "length"), F.lit(0.0)).alias("share")
+    shares = look_up(cells, index, "song_id", size=songs).select("user_id", "index", share)
+    sums = _pair_sums(_tile_lists(shares, grid), grid, count)
 
-    def lists(name: str, size: int) -> DataFrame:
-        entry = F.struct((F.col("index") % size).cast("int").alias("slot"), "share")
-        return (
-            shares.groupBy("user_id", F.expr(f"index DIV {size}"))
-            .agg(F.collect_list(entry))
-            .toDF("user_id", name, "entries")
-            .selectExpr("user_id", name, f"entries.slot {name}_slots", f"entries.share {name}_shares")
-        )
+    order = [F.rint(F.col("cosine") * _PRECISION).desc(), "other_index"]
+    nearest = materialize(first_per_group(sums, "index", order, count))
+    others = index.selectExpr("song_id AS other_song_id", "index AS other_index")
+    named = look_up(nearest, others, "other_index", size=songs)
+    named = look_up(named, index, "index", size=songs)
+    return named.select("song_id", "place", "other_song_id", "shared_listeners", "cosine")
+
+
+def _tile_lists(shares: DataFrame, grid: _Grid) -> DataFrame:
+    """One row per listener and tile that they touch, with their songs along both of its edges."""
 
-    def add_up(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        column_block, row_block = divmod(key[0].as_py() % (down * across), down)
-        top, left = row_block * height, column_block * width
-        cosines, shared = _tile_sums(batches, height, width)
-        is_pair = (shared > 0) & (np.arange(height)[:, None] + top != np.arange(width) + left)
-        if stripes == 1:
+    def lists(cells: DataFrame, edge: str, size: int, *keys: str) -> DataFrame:
+        entry = F.struct((F.col("index") % size).cast("int").alias("slot"), "share")
+        block = F.expr(f"index DIV {size}").alias(f"{edge}_block")
+        listed = cells.groupBy("user_id", block, *keys).agg(F.collect_list(entry).alias("list"))
+        arrays = {f"{edge}_slots": F.col("list.slot"), f"{edge}_shares": F.col("list.share")}
+        return listed.withColumns(arrays).drop("list")
+
+    columns = lists(shares, "column", grid.width)
+    if grid.across == 1:
+        both = lists(shares, "row", grid.height).join(columns.hint("merge"), "user_id")
+    else:
+        # Joining per block spreads a listener who has heard much of a large catalogue over tasks.
+        touched = columns.groupBy("user_id").agg(F.collect_list("column_block").alias("blocks"))
+        copies = look_up(shares, touched, "user_id").withColumn("column_block", F.explode("blocks"))
+        rows = lists(copies, "row", grid.height, "column_block")
+        both = rows.join(columns.hint("merge"), ["user_id", "column_block"])
+    return both.withColumn("tile", grid.tile_number()).drop("user_id", "row_block", "column_block")
+
+
+def _pair_sums(lists: DataFrame, grid: _Grid, count: int) -> DataFrame:
+    """The cosine and shared listeners of at least each song's ``count`` best partners."""
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        top, left = grid.corner(key[0].as_py())
+        cosines, shared = _tile_sums(batches, grid.height, grid.width)
+        is_other = np.arange(grid.height)[:, None] + top != np.arange(grid.width) + left
+        is_pair = is_other & (shared > 0)
+        if grid.stripes == 1:
             compared = np.where(is_pair, np.rint(cosines * _PRECISION), -np.inf)
             best = shortlist(compared, count)
             rows, columns, *_ = first_places(*best, compared[best], count)
@@ -78,33 +129,23 @@ def co_listened(cells: DataFrame, listeners: int, count: int) -> DataFrame:
             cosine=cosines[rows, columns],
         )
 
-    stripe = block_of("user_id", F.lit(stripes)).cast("bigint")
-    tile = (stripe * across + F.col("columns")) * down + F.col("rows")
-    tasks = limits.tile_tasks(down * across * stripes)
+    tasks = Limits.of(lists.sparkSession).tile_tasks(grid.tiles)
     sums = (
-        lists("rows", height)
-        .join(lists("columns", width).hint("merge"), "user_id")
-        .withColumns({"tile": tile, "task": (tile % tasks).cast("int")})
-        .drop("user_id", "rows", "columns")
+        lists.withColumn("task", (F.col("tile") % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("tile", "task")
         .applyInArrow(add_up, _SUMS_SCHEMA)
     )
-    if stripes > 1:
-        sums = sums.groupBy("index", "other_index").sum("shared_listeners", "cosine").toDF(*sums.columns)
-    order = [F.rint(F.col("cosine") * _PRECISION).desc(), "other_index"]
-    nearest = look_up(first_per_group(sums, "index", order, count), index, "index", size=songs)
-    others = index.selectExpr("song_id AS other_song_id", "index AS other_index")
-    named = look_up(nearest, others, "other_index", size=songs)
-    return named.select("song_id", "place", "other_song_id", "shared_listeners", "cosine")
+    if grid.stripes == 1:
+        return sums
+    totals = sums.groupBy("index", "other_index").sum("shared_listeners", "cosine")
+    return totals.toDF(*sums.columns)
 
 
-def _tile_sums(
-    batches: Iterator[pa.RecordBatch], height: int, width: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _tile_sums(batches: Batches, height: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     cosines, shared = np.zeros(height * width), np.zeros(height * width, dtype=np.int64)
     for batch in batches:
-        rows, columns = (_to_rows(batch, name) for name in ("rows", "columns"))
+        rows, columns = _edge(batch, "row"), _edge(batch, "column")
         listeners = rows.owners
         steps = np.cumsum(columns.lengths[listeners]) // _PRODUCTS_PER_STEP
         for cells in np.split(np.arange(len(listeners)), run_starts(steps))[1:]:
@@ -116,7 +157,7 @@ def _tile_sums(
     return cosines.reshape(height, width), shared.reshape(height, width)
 
 
-def _to_rows(batch: pa.RecordBatch, name: str) -> SparseRows:
-    slots, shares = batch[f"{name}_slots"], batch[f"{name}_shares"]
+def _edge(batch: pa.RecordBatch, edge: str) -> SparseRows:
+    slots, shares = batch[f"{edge}_slots"], batch[f"{edge}_shares"]
     positions = list_entries(slots).astype(np.intp)
     return SparseRows(offsets_of(list_lengths(slots)), positions, list_entries(shares))

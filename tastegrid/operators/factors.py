@@ -79,7 +79,7 @@ def gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
 
 
 def attach_factors(cells: DataFrame, fixed: DataFrame, side: str) -> DataFrame:
-    """Each cell as the ``id`` of its ``side``, its ``value`` and the ``factors`` opposite, if any."""
+    """Each cell as the ``id`` of its ``side``, its ``value`` and any ``factors`` opposite."""
     opposite = f"{OPPOSITE[side]}_id"
     joined = look_up(cells, fixed.select(F.col("id").alias(opposite), "factors"), opposite, "left")
     return joined.select(F.col(f"{side}_id").alias("id"), "value", "factors")

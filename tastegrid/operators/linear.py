@@ -119,7 +119,8 @@ class PointSummary:
         return float(residual @ residual / max(self.points, 1))
 
     def gradient(self, weights: np.ndarray) -> np.ndarray:
-        return self.factor[:, :-1].T @ (self.factor @ np.append(weights, -1.0)) / max(self.points, 1)
+        residual = self.factor @ np.append(weights, -1.0)
+        return residual @ self.factor[:, :-1] / max(self.points, 1)
 
     def solve(self, reg: float = 0.0) -> np.ndarray:
         """The shortest weights that minimise the mean squared error plus ``reg |w|^2``."""

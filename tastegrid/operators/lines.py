@@ -1,4 +1,4 @@
-"""Raw text lines to typed rows. No line is lost: each gets a status, and bad ones keep their text."""
+"""Raw text lines to typed rows. Every line gets a status, and bad ones keep their text."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.limits import Limits, is_broadcast_by_spark
-from tastegrid.sources.tables import small_table
+from tastegrid.runtime.scratch import materialize
 
 _SAMPLE_FRACTION = 0.01
 # A key with fewer sampled rows than this is no burden on a task, whatever its share.
@@ -32,7 +33,8 @@ def look_up(
         is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
         return side.join(F.broadcast(hot_keys), is_hot, "left").fillna(1, "_salts")
 
-    salt = F.pmod(F.hash(*rows.columns), "_salts")
+    # Only ids go into the salt: a retried task may compute a double to a different last bit.
+    salt = F.pmod(F.hash(*(name for name, kind in rows.dtypes if kind == "bigint")), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted = with_salts(rows).select(*rows.columns, salt.alias("_salt"))
     repeated = with_salts(table).select(*table.columns, every_salt.alias("_salt"))
@@ -55,13 +57,13 @@ def look_up_sides(
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys that exceed a quarter of a task's fair share, with how many salts bring them below."""
-    shares = 4 * Limits.of(rows.sparkSession).shuffle_tasks
-    sample = rows.select(key).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + shares)
-    if not largest:
-        return None
-    allowed = max(largest[0].rows / shares, _MIN_SAMPLED_ROWS)
-    hot = [(row[key], math.ceil(row.rows / allowed)) for row in largest[1:] if row.rows > allowed]
+    """The keys with over a quarter of a task's fair share, and how many salts each needs.
+
+    There can be at most four such keys per task, which bounds what is collected and broadcast.
+    """
+    sample = materialize(rows.select(key).sample(_SAMPLE_FRACTION, seed=0))
+    fair_share = sample.count() / Limits.of(rows.sparkSession).shuffle_tasks
+    allowed = max(fair_share / 4, _MIN_SAMPLED_ROWS)
+    counts = sample.groupBy(key).count().where(F.col("count") > allowed)
+    hot = [(value, math.ceil(count / allowed)) for value, count in counts.collect()]
     return small_table(rows.sparkSession, hot, "_hot_key bigint, _salts int") if hot else None

@@ -8,6 +8,7 @@ from tastegrid.operators.matrix.histories import HistoryMatrix
 from tastegrid.operators.matrix.joined import JoinedMatrix
 from tastegrid.operators.matrix.panels import Panel
 from tastegrid.runtime.limits import Limits
+from tastegrid.runtime.threads import run_together
 
 __all__ = ["FactorModel", "Fit", "Panel", "SparseMatrix", "arrange"]
 
@@ -25,6 +26,8 @@ def arrange(
     """
     fold = F.col("fold") if "fold" in cells.columns else F.lit(1)
     cells = cells.select("user_id", "song_id", F.col(value).alias("value"), fold.alias("fold"))
-    fits = songs.count() <= Limits.of(cells.sparkSession).broadcast_rows(width)
-    layout = HistoryMatrix if fits else JoinedMatrix
-    return layout.build(cells, users.toDF("id"), songs.toDF("id"))
+    users, songs, limits = users.toDF("id"), songs.toDF("id"), Limits.of(cells.sparkSession)
+    user_count, song_count = run_together(cells.sparkSession, [users.count, songs.count])
+    if song_count <= limits.broadcast_rows(width):
+        return HistoryMatrix.build(cells, users, songs, limits.tasks(user_count))
+    return JoinedMatrix.build(cells, users, songs)

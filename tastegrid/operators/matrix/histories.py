@@ -7,6 +7,7 @@ them into per-song sums. Only those sums are shuffled; cells and listener vector
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -36,6 +37,7 @@ from tastegrid.operators.matrix.panels import SmallPanel
 from tastegrid.operators.reduction import FACTOR_SCHEMA, reduce_batches, sum_by_id
 from tastegrid.runtime.limits import Limits, pieces
 from tastegrid.runtime.scratch import materialize
+from tastegrid.runtime.threads import run_together
 
 # A pass's totals are the sums that a ``Fit`` needs, followed by the listeners' Gram matrix.
 _FIT_SUMS = 5
@@ -50,18 +52,21 @@ class HistoryMatrix(SparseMatrix):
     song_ids: np.ndarray
 
     @classmethod
-    def build(cls, cells: DataFrame, users: DataFrame, songs: DataFrame) -> Self:
+    def build(cls, cells: DataFrame, users: DataFrame, songs: DataFrame, tasks: int) -> Self:
         entries = cells.select("user_id", F.struct("song_id", "value", "fold")).toDF("id", "cell")
         histories = (
             entries.unionByName(users, allowMissingColumns=True)
-            .repartition(Limits.of(cells.sparkSession).tasks(users.count()), "id")
+            .repartition(tasks, "id")
             .groupBy("id")
             .agg(F.collect_list("cell").alias("cells"))
             .select("id", "cells.song_id", "cells.value", "cells.fold")
             .toDF("id", "songs", "values", "folds")
         )
-        song_ids = np.sort(to_array(songs.toArrow()["id"]))
-        return cls(histories=materialize(histories), song_ids=song_ids, users=users, songs=songs)
+        stored, catalogue = run_together(
+            cells.sparkSession, [partial(materialize, histories), songs.toArrow]
+        )
+        song_ids = np.sort(to_array(catalogue["id"]))
+        return cls(histories=stored, song_ids=song_ids, users=users, songs=songs)
 
     def panel(self, factors: DataFrame, width: int) -> SmallPanel:
         return self._collect(restrict_to(factors.select("id", "factors"), self.songs), width)

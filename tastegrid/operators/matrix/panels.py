@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.kernels.batches import Batches, to_batch, to_matrix
 from tastegrid.operators.factors import gram_matrix
 from tastegrid.operators.reduction import FACTOR_SCHEMA, reduce_batches
+from tastegrid.runtime.limits import Limits, pieces
 from tastegrid.runtime.scratch import materialize
 
 
@@ -63,7 +64,8 @@ class SmallPanel(Panel):
 
     def to_frame(self) -> DataFrame:
         rows = pa.Table.from_batches([to_batch(id=self.ids, factors=self.values)])
-        return self.spark.createDataFrame(rows, FACTOR_SCHEMA)
+        tasks = pieces(len(self.ids), Limits.of(self.spark).tile_rows)
+        return self.spark.createDataFrame(rows, FACTOR_SCHEMA).coalesce(tasks)
 
     def map_rows(self, function: Callable[..., np.ndarray], *others: Self) -> Self:
         return replace(self, values=function(self.values, *(other.values for other in others)))

@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.scratch import freeze_partitions
-from tastegrid.sources.tables import small_table
 
 
 def number_rows(

@@ -90,11 +90,12 @@ def overlay(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def rebase_ids(cells: DataFrame, first_id: int = 1) -> DataFrame:
-    """Add ``user_index`` and ``song_index``: positions from 0, for ids that run from ``first_id``."""
+    """Add ``user_index`` and ``song_index``: positions from 0, for ids from ``first_id`` up."""
 
     def position(name: str) -> Column:
         complaint = F.format_string(f"{name} %d lies below {first_id}", name)
-        return F.when(F.col(name) < first_id, F.raise_error(complaint)).otherwise(F.col(name) - first_id)
+        index = F.col(name) - first_id
+        return F.when(index < 0, F.raise_error(complaint)).otherwise(index)
 
     return cells.withColumns({"user_index": position("user_id"), "song_index": position("song_id")})
 

@@ -35,6 +35,8 @@ class Ratings:
     """Each pair's latest rating, spanning the users and songs that have one."""
 
     cells: DataFrame
+    users: DataFrame
+    songs: DataFrame
     user_count: int
     song_count: int
     rated: int
@@ -45,21 +47,16 @@ class Ratings:
         """Keep each pair's usable ``rating`` with the highest ``rating_id``."""
         latest = F.max_by("rating", "rating_id").alias("rating")
         cells = materialize(entries.where(is_usable_rating()).groupBy(PAIR).agg(latest))
-        totals = cells.agg(
-            F.count_distinct("user_id"),
-            F.count_distinct("song_id"),
-            F.count("*"),
-            sum_or_zero(F.col("rating") ** 2),
-        )
-        return cls(cells, *totals.first())
 
-    @property
-    def users(self) -> DataFrame:
-        return self.cells.select("user_id").distinct()
+        def side(name: str) -> tuple[DataFrame, int]:
+            ids = materialize(cells.select(name).distinct())
+            return ids, ids.count()
 
-    @property
-    def songs(self) -> DataFrame:
-        return self.cells.select("song_id").distinct()
+        totals = cells.agg(F.count("*"), sum_or_zero(F.col("rating") ** 2))
+        (users, user_count), (songs, song_count), (rated, squares) = run_together(
+            entries.sparkSession, [partial(side, "user_id"), partial(side, "song_id"), totals.first]
+        )
+        return cls(cells, users, songs, user_count, song_count, rated, squares)
 
     @property
     def entries(self) -> int:

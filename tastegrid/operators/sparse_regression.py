@@ -48,13 +48,18 @@ def fit_sparse_ridge(
     weights, loss = pull @ np.zeros((1, 1)), label_squares
     space = Subspace(features)
 
+    def residual(target: np.ndarray, image: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+        return target - image - penalty * fitted
+
     for _ in range(_MAX_PASSES):
         if not (space.extend(residuals.scale_rows(damping)) or space.extend(residuals)):
             break
         projected_targets = space.basis.inner(targets)
-        solution = np.linalg.solve(space.projected + penalty * np.eye(space.size), projected_targets)
-        residuals = (targets - space.image @ solution - space.basis @ (penalty * solution)).settled()
-        weights = space.basis @ solution[:, :1]
+        system = space.projected + penalty * np.eye(space.size)
+        solution = np.linalg.solve(system, projected_targets)
+        fitted = space.basis @ solution
+        residuals = targets.map_rows(residual, space.image @ solution, fitted).settled()
+        weights = fitted.map_rows(lambda rows: rows[:, :1])
         loss = label_squares - projected_targets[:, 0] @ solution[:, 0]
         possible_gain = residuals.gram()[0, 0] / penalty
         if possible_gain <= tolerance * (loss - possible_gain):

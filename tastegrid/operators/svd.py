@@ -83,8 +83,8 @@ def decompose(
 def _without_noise(vectors: np.ndarray, echoes: np.ndarray) -> np.ndarray:
     """Zero the rows that hardly exceed their own error, their distance from ``A'Av / s^2``.
 
-    A song that no listener links to the leading components has exact zeros. Left as noise they would
-    grow, within a few iterations of training, into a result that depends on the seed.
+    A song that no listener links to the leading components has exact zeros. Left as noise they
+    would grow, within a few iterations of training, into a result that depends on the seed.
     """
     errors = np.linalg.norm(vectors - echoes, axis=1, keepdims=True)
     return np.where(np.linalg.norm(vectors, axis=1, keepdims=True) > 5 * errors, vectors, 0.0)

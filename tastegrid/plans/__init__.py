@@ -1,6 +1,6 @@
 """Batch jobs: each takes a session and the folder of input tables, and returns a DataFrame.
 
-Jobs that write take an ``output`` location for a ``Store``. Without one they write to scratch space,
-which lasts as long as the application. A ``*_sql`` module states in DuckDB SQL what the jobs beside
-it return, where SQL can; the tests hold the jobs to those statements.
+Jobs that write take an ``output`` location for a ``Store``. Without one they write to scratch
+space, which lasts as long as the application. A ``*_sql`` module states in DuckDB SQL what the jobs
+beside it return, where SQL can; the tests hold the jobs to those statements.
 """

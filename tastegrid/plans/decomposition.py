@@ -10,9 +10,10 @@ from tastegrid.operators.errors import sum_or_zero
 from tastegrid.operators.factors import stack_sides
 from tastegrid.operators.svd import decompose, working_width
 from tastegrid.plans.inputs import weight_matrix
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import PLAY_RANK, Tables, small_table
+from tastegrid.sources.tables import PLAY_RANK, Tables
 
 
 def truncated_svd(spark: SparkSession, folder: str, rank: int = PLAY_RANK) -> DataFrame:
@@ -42,7 +43,7 @@ def approx_svd(
 def svd_start_vectors(
     spark: SparkSession, folder: str, output: str | None = None, rank: int = PLAY_RANK
 ) -> DataFrame:
-    """Store the decomposition as a model: orthonormal ``users``, and ``songs`` with all the scale."""
+    """Store the decomposition as a model: ``users`` are U, and ``songs`` carry the scale."""
     matrix, _ = weight_matrix(Tables(spark, folder), working_width(rank))
     found = decompose(matrix, rank)
     model = found.as_model()

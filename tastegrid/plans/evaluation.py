@@ -19,12 +19,13 @@ from tastegrid.plans.inputs import (
     weighted_history,
 )
 from tastegrid.plans.recommendations import LIST_COLUMNS, stored_model
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.scratch import materialize
-from tastegrid.sources.tables import PLAY_RANK, Tables, small_table
+from tastegrid.sources.tables import PLAY_RANK, Tables
 
 
 def implicit_weighted_error(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure the weighted error on the history and on the feed's new pairs, beside a zero model."""
+    """Measure the weighted error on the history and the feed's new pairs, beside a zero model."""
     tables = Tables(spark, folder)
     history, stats = weighted_history(tables)
     later = scale_counts(later_cells(tables, history), stats.scale)
@@ -95,7 +96,7 @@ def ranking_metrics(spark: SparkSession, folder: str, count: int = LIST_LENGTH)
 
 
 def mean_percentile_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Per listener, how far down the model's ranking their later plays stood: 0 is best, 1 worst."""
+    """Find how far down the model's ranking each listener's later plays stood, from 0 to 1."""
     tables = Tables(spark, folder)
     users, songs, heard = stored_model(tables)
     heard = materialize(heard)

@@ -12,8 +12,9 @@ from tastegrid.operators.alternating import fit_factors, iterate_factors
 from tastegrid.operators.factors import fill_missing, normal_factors, restrict_to
 from tastegrid.operators.least_squares import describe_systems, solve_side
 from tastegrid.plans.inputs import ITERATIONS, PLAY_REG, weight_matrix, weighted_history
+from tastegrid.runtime.frames import small_table
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import PLAY_RANK, Tables, small_table
+from tastegrid.sources.tables import PLAY_RANK, Tables
 
 
 def implicit_solve_songs(spark: SparkSession, folder: str, reg: float = PLAY_REG) -> DataFrame:
@@ -24,7 +25,7 @@ def implicit_solve_songs(spark: SparkSession, folder: str, reg: float = PLAY_REG
 
 
 def implicit_normal_equations(spark: SparkSession, folder: str, reg: float = PLAY_REG) -> DataFrame:
-    """Inspect each played song's linear system, to find those that a few huge counts make fragile."""
+    """Inspect each played song's linear system, to find those that huge counts make fragile."""
     weights, listeners = _audiences(Tables(spark, folder))
     systems = describe_systems(weights, listeners, "song", ImplicitLoss(reg), PLAY_RANK)
     return systems.withColumnRenamed("id", "song_id")
@@ -73,7 +74,7 @@ def implicit_fit_to_convergence(
 ) -> DataFrame:
     """Train until an iteration cuts the loss by at most the share ``min_gain``; store the model.
 
-    Starts from the stored listener vectors, writes ``users`` and ``songs``, and returns the history.
+    Starts from the stored listener vectors, writes ``users`` and ``songs``, and returns the trace.
     """
     if max_iterations < 1:
         raise ValueError("training needs at least one iteration")
@@ -90,11 +91,12 @@ def implicit_fit_to_convergence(
         previous = fit
     store = Store(spark, output).put(users=model.users, songs=model.songs)
     store.commit(iterations=iteration, converged=converged, loss=fit.loss)
-    return small_table(spark, rows, "iteration int, loss double, train_error double, converged boolean")
+    schema = "iteration int, loss double, train_error double, converged boolean"
+    return small_table(spark, rows, schema)
 
 
 def _audiences(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """The cells with their weight as ``value``, and the stored vectors of the matrix's listeners."""
+    """The cells with their weight as ``value``, and the known listeners' stored vectors."""
     cells, _ = weighted_history(tables)
     listeners = restrict_to(tables.play_factors("user"), tables.listeners)
     return cells.withColumnRenamed("weight", "value"), listeners

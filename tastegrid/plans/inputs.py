@@ -12,9 +12,9 @@ from tastegrid.operators.plays import (
     matrix_stats,
     scale_counts,
 )
-from tastegrid.operators.stored_matrix import StoredMatrix
 from tastegrid.runtime.scratch import materialize
 from tastegrid.sources.store import Store
+from tastegrid.sources.stored_matrix import StoredMatrix
 from tastegrid.sources.tables import Tables
 from tastegrid.sources.text import read_lines
 

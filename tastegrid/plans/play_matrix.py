@@ -27,7 +27,6 @@ from tastegrid.operators.plays import (
     scale_counts,
 )
 from tastegrid.operators.splits import TRAIN_FOLD, hold_out
-from tastegrid.operators.stored_matrix import CELLS, StoredMatrix
 from tastegrid.plans.inputs import (
     TRAIN_FRACTION,
     history_cells,
@@ -35,10 +34,12 @@ from tastegrid.plans.inputs import (
     raw_lines,
     weighted_history,
 )
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.scratch import materialize, scratch_path
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import Tables, small_table
+from tastegrid.sources.stored_matrix import CELLS, StoredMatrix
+from tastegrid.sources.tables import Tables
 from tastegrid.sources.text import write_lines
 
 
@@ -159,8 +160,8 @@ def holdout_split(
     cells, stats = weighted_history(Tables(spark, folder))
     dealt = hold_out(cells.drop("play_count"), stats.cells, train_fraction, seed)
     store = put_split(Store(spark, output), dealt).commit(alpha=stats.alpha, seed=seed)
-    train, validation = (store.read(s).withColumn("split", F.lit(s)) for s in ("train", "validation"))
-    return train.union(validation)
+    train = store.read("train").withColumn("split", F.lit("train"))
+    return train.union(store.read("validation").withColumn("split", F.lit("validation")))
 
 
 def put_split(store: Store, dealt: DataFrame) -> Store:
@@ -174,8 +175,8 @@ def put_split(store: Store, dealt: DataFrame) -> Store:
 def approx_song_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each song's distinct listeners over history and feed, in fixed memory per song."""
     tables = Tables(spark, folder)
-    history, feed = (tables.read(t).select(*PAIR, "play_count") for t in ("play_counts", "play_updates"))
-    return estimate_reach(history.union(feed))
+    history, feed = tables.read("play_counts"), tables.read("play_updates")
+    return estimate_reach(history.unionByName(feed, allowMissingColumns=True))
 
 
 def _highest_id(ids: DataFrame) -> int:

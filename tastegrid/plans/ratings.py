@@ -23,10 +23,11 @@ from tastegrid.operators.ratings import (
     solve_rating_side,
 )
 from tastegrid.plans.inputs import ITERATIONS, RATING_REG
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.log import log
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import RATING_RANK, Tables, small_table
+from tastegrid.sources.tables import RATING_RANK, Tables
 
 
 def explicit_train_from_ratings(
@@ -44,9 +45,9 @@ def explicit_train_from_ratings(
     rating replaced, is logged and committed with them.
     """
     entries = Tables(spark, folder).read("ratings")
+    valid = entries.where(is_usable_rating())
     ratings, rows, usable = run_together(
-        spark,
-        [partial(Ratings.from_entries, entries), entries.count, entries.where(is_usable_rating()).count],
+        spark, [partial(Ratings.from_entries, entries), entries.count, valid.count]
     )
     ignored = {"invalid_rows": rows - usable, "replaced_rows": usable - ratings.rated}
     log.info("kept %d ratings, ignored %s", ratings.rated, ignored)
@@ -141,4 +142,5 @@ def rating_completion(
     matrix, start = ratings.arranged(RATING_RANK), tables.rating_factors("user")
     model = fit_factors(matrix, start, ObservedLoss(reg), RATING_RANK, iterations)
     songs = Catalogue(model.songs, RATING_RANK)
-    return all_scores(model.users, songs, ratings.cells.select(PAIR)).toDF(*PAIR, "predicted_rating")
+    skipped = all_scores(model.users, songs, excluded=ratings.cells.select(PAIR))
+    return skipped.toDF(*PAIR, "predicted_rating")

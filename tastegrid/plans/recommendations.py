@@ -119,4 +119,5 @@ def lists_from_model(
     """A freshly trained model's lists, over the listeners and songs that it had ``cells`` for."""
     active = restrict_to(users, cells.select("user_id").distinct())
     played = materialize(restrict_to(songs, cells.select("song_id").distinct()))
-    return top_matches(active, Catalogue(played, rank), count, cells.select(PAIR)).toDF(*LIST_COLUMNS)
+    lists = top_matches(active, Catalogue(played, rank), count, excluded=cells.select(PAIR))
+    return lists.toDF(*LIST_COLUMNS)

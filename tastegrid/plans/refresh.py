@@ -30,9 +30,10 @@ def recommendation_refresh(
 ) -> DataFrame:
     """Merge the feed, retrain, and publish new vectors and recommendation lists together.
 
-    ``output/matrix`` stores the cells. ``output/model`` gets one version of ``users``, ``songs`` and
-    ``lists`` per state of those cells, trained from the version before or at first from the stored
-    listener vectors. Readers see the old version until then, and a rerun publishes nothing twice.
+    The store ``output/matrix`` holds the cells. For each state of them, ``output/model`` gets one
+    version of ``users``, ``songs`` and ``lists``, trained from the version before or at first from
+    the stored listener vectors. Readers see the old version until the new one is complete, and a
+    rerun publishes nothing twice.
     """
     tables = Tables(spark, folder)
     output = output or scratch_path(spark)

@@ -35,11 +35,12 @@ from tastegrid.operators.numbering import number_rows
 from tastegrid.operators.popularity import song_audiences
 from tastegrid.operators.sparse_regression import WORKING_WIDTH, fit_sparse_ridge
 from tastegrid.plans.inputs import history_cells, raw_lines
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.log import log
 from tastegrid.runtime.scratch import materialize, scratch_path
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import FEATURES, Tables, small_table
+from tastegrid.sources.tables import FEATURES, Tables
 
 WEIGHT_SCHEMA = "feature int, weight double, points bigint, mse double"
 
@@ -96,16 +97,17 @@ def linear_descent_checkpointed(
     store.require_settings(width=width, step_size=step_size)
     trace, run = store.facts.get("trace", []), store.facts.get("run", 0) + 1
     step = Step.from_json(store.facts["step"]) if trace else Step.origin(width)
-    if step.iteration < iterations and not step.has_converged():
+    is_over = step.iteration >= iterations or step.has_converged()
+    if not is_over or store.facts.get("model_iteration") != step.iteration:
         error = squared_error(_points(spark, folder, width), width)
-        for following in descend(error, step, iterations if error.points else 0, step_size):
-            if step.iteration % save_every == 0 and trace and trace[-1][1] == run:
-                store.commit(run=run, step=step.to_json(), trace=trace)
-            step = following
+        steps = descend(error, step, iterations if error.points else 0, step_size)
+        for step in steps:
             figures = (error.mse(step.weights), step.weight_length, step.move_length)
-            trace = [*trace, (step.iteration, run, *figures)]
+            trace.append((step.iteration, run, *figures))
+            if step.iteration % save_every == 0:
+                store.commit(run=run, step=step.to_json(), trace=trace)
         store.put(model=weight_table(spark, error, step.weights))
-        store.commit(run=run, step=step.to_json(), trace=trace)
+        store.commit(run=run, step=step.to_json(), trace=trace, model_iteration=step.iteration)
     return small_table(spark, trace, _TRACE_SCHEMA)
 
 
@@ -160,14 +162,18 @@ def linear_cross_validation(
     parts = summarise_subsets(_points(spark, folder, width), width, Subsets.folds(folds))
     total = sum(part.points for part in parts)
     others = [sum(parts[:i] + parts[i + 1 :], PointSummary.empty(width)) for i in range(folds)]
-    errors = {
-        reg: sum(held.points * held.mse(rest.solve(reg)) for held, rest in zip(parts, others)) / total
-        for reg in sorted(regs)
-        if total
-    }
-    best = min(errors, key=errors.get, default=None)
-    rows = ((reg, total, error, reg == best) for reg, error in errors.items())
-    return small_table(spark, rows, "reg double, points bigint, validation_mse double, is_best boolean")
+
+    def validation_mse(reg: float) -> float:
+        errors = (held.points * held.mse(rest.solve(reg)) for held, rest in zip(parts, others))
+        return sum(errors) / total
+
+    results = {reg: validation_mse(reg) for reg in sorted(regs) if total}
+    best = min(results, key=results.get, default=None)
+    return small_table(
+        spark,
+        ((reg, total, error, reg == best) for reg, error in results.items()),
+        "reg double, points bigint, validation_mse double, is_best boolean",
+    )
 
 
 def linear_fit_per_song(
@@ -209,8 +215,8 @@ def song_count_regression(spark: SparkSession, folder: str, reg: float = 0.01) -
     target = F.lit(hit.song_id if hit else None).cast("bigint")
     is_target = F.col("song_id") == target
 
-    others = audiences.where(~is_target).select("song_id")
-    features = arrange(cells.where(~is_target), "play_count", tables.listeners, others, WORKING_WIDTH)
+    others, their_cells = audiences.where(~is_target).select("song_id"), cells.where(~is_target)
+    features = arrange(their_cells, "play_count", tables.listeners, others, WORKING_WIDTH)
     labels = cells.where(is_target).select("user_id", "play_count").toDF("id", "label")
     weights, loss = fit_sparse_ridge(features, labels, reg)
     return weights.to_frame().select(

@@ -22,10 +22,11 @@ from tastegrid.operators.splits import TRAIN_FOLD, VALIDATION_FOLD, hold_out
 from tastegrid.operators.svd import decompose, working_width
 from tastegrid.plans.inputs import ITERATIONS, PLAY_REG, TRAIN_FRACTION, raw_lines, weight_matrix
 from tastegrid.plans.play_matrix import put_split
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.log import log
 from tastegrid.runtime.scratch import materialize, scratch_path
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import PLAY_RANK, Tables, small_table
+from tastegrid.sources.tables import PLAY_RANK, Tables
 
 _HISTORY_SCHEMA = (
     "iteration int, run int, alpha double, train_cells bigint, validation_cells bigint,"

@@ -24,9 +24,10 @@ from tastegrid.plans.inputs import (
     weight_matrix,
     weighted_history,
 )
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import PLAY_RANK, Tables, small_table
+from tastegrid.sources.tables import PLAY_RANK, Tables
 
 
 def implicit_start_comparison(
@@ -86,7 +87,10 @@ def implicit_grid_search(
     best = min(grid, key=lambda point: fits[point].validation_error)
     return small_table(
         spark,
-        ((*point, fit.train_error, fit.validation_error, point == best) for point, fit in fits.items()),
+        (
+            (*point, fit.train_error, fit.validation_error, point == best)
+            for point, fit in fits.items()
+        ),
         "factor_rank int, reg double, train_error double, validation_error double, is_best boolean",
     )
 

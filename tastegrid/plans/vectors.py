@@ -11,8 +11,9 @@ from tastegrid.operators.factors import OPPOSITE, gram_matrix, stack_sides, with
 from tastegrid.operators.matrix import arrange
 from tastegrid.operators.plays import PAIR
 from tastegrid.plans.inputs import history_cells
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.threads import run_together
-from tastegrid.sources.tables import PLAY_RANK, RATING_RANK, Tables, small_table
+from tastegrid.sources.tables import PLAY_RANK, RATING_RANK, Tables
 
 
 def random_start_vectors(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:

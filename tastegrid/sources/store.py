@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.runtime.files import Files
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.scratch import scratch_path
 from tastegrid.runtime.threads import run_together
-from tastegrid.sources.tables import small_table
 
 # This many additions of like size are rewritten as one, so a table keeps few folders.
 _FOLDERS_PER_REWRITE = 8

@@ -47,8 +47,8 @@ class StoredMatrix:
             shape = {"listeners": self.listeners.count(), "songs": self.songs.count()}
             self.store.facts["matrix"].update(shape)
             return False
-        cells = keep_known(latest_counts(reports), self.listeners, self.songs).withColumns(
-            {"update_id": F.lit(None).cast("bigint"), "played_at": F.lit(None).cast("timestamp_ntz")}
+        cells = keep_known(latest_counts(reports), self.listeners, self.songs).selectExpr(
+            "*", "CAST(NULL AS BIGINT) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS played_at"
         )
         self.store.put(**{CELLS: cells})
         self._recount()
@@ -61,13 +61,14 @@ class StoredMatrix:
         Returns ``None`` if there are none, as when a batch is applied for the second time.
         """
         latest = materialize(keep_known(latest, self.listeners, self.songs))
-        # Narrowing the table to the batch's pairs first spares it a shuffle when the batch is small.
+        order = F.struct("played_at", "update_id")
+        # Narrowing the table to the batch's pairs spares it a shuffle if the batch is small.
         stored = self.cells.join(latest.select(PAIR), PAIR, "left_semi").select(
             *PAIR,
             F.col("play_count").alias("old_count"),
-            F.struct("played_at", "update_id").alias("old_order"),
+            order.alias("old_order"),
         )
-        is_later = F.col("old_count").isNull() | (F.struct("played_at", "update_id") > F.col("old_order"))
+        is_later = F.col("old_count").isNull() | (order > F.col("old_order"))
         changes = materialize(latest.join(stored, PAIR, "left").where(is_later).drop("old_order"))
         changed, replaced, added, removed = changes.agg(
             F.count("*"),
@@ -84,7 +85,8 @@ class StoredMatrix:
         if turnover > _MAX_TURNOVER * total:
             self._recount()
         else:
-            stats = replace(self.stats, cells=self.stats.cells + changed - replaced, total_count=total)
+            cells = self.stats.cells + changed - replaced
+            stats = replace(self.stats, cells=cells, total_count=total)
             self.store.facts.update(matrix=asdict(stats), turnover=turnover)
         return changes
 

@@ -1,6 +1,6 @@
 """Streaming jobs: each follows one input table as its files land, and keeps a ``Store`` current.
 
-By default a job takes in every file that is there, stops and returns its result; run it again on the
-same ``output`` to take in the files that have landed since. With an ``interval`` such as
+By default a job takes in every file that is there, stops and returns its result; run it again on
+the same ``output`` to take in the files that have landed since. With an ``interval`` such as
 "1 minute" it keeps running instead. No row is ever dropped for being late.
 """

@@ -25,8 +25,8 @@ def follow(
 
     def commit_batch(rows: DataFrame, batch: int) -> None:
         with scratch_scope(store.spark):
-            # This runs the stream's stateful steps once, even for a skipped batch. It also moves the
-            # rows to the store's session, where joins may adapt to their size and skew.
+            # This runs the stream's stateful steps once, even for a skipped batch. It also moves
+            # the rows to the store's session, where joins may adapt to their size and skew.
             rows = materialize(rows, store.spark)
             if batch > store.facts.get("batch", -1):
                 apply(rows, batch)
@@ -48,7 +48,7 @@ def follow(
 
 
 def add_totals(store: Store, name: str, increments: DataFrame, key: str) -> DataFrame:
-    """The new totals for the keys of ``increments``: their columns plus those in the named table."""
+    """For each key of ``increments``, its figures plus those already in the named table."""
     if name not in store:
         return increments
     earlier = store.read(name).join(increments, key, "left_semi").select(increments.columns)

@@ -10,6 +10,7 @@ from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.alternating import fold_in
 from tastegrid.operators.factors import gram_matrix, restrict_to, stack_sides
 from tastegrid.operators.least_squares import solve_side
+from tastegrid.operators.lookups import look_up
 from tastegrid.operators.plays import latest_updates, scale_counts
 from tastegrid.plans.inputs import PLAY_REG, open_matrix
 from tastegrid.runtime.scratch import materialize
@@ -56,9 +57,9 @@ def stream_model_refresh(
     files_per_batch: int = FILES_PER_BATCH,
     reg: float = PLAY_REG,
 ) -> DataFrame:
-    """Keep both sides of the stored model fresh: re-solve the songs, then the listeners, of a batch.
+    """Keep the whole stored model fresh: re-solve a batch's songs, and then its listeners.
 
-    Each such vector is the exact minimiser over all of its cells at the current alpha, so a batch
+    Each such vector is the exact minimiser over all of its cells at the current alpha, so solving
     never raises the loss. The listeners' Gram matrix is updated by the changed vectors alone.
     Returns the whole model, with the ``batch`` that last solved each vector, if any did.
     """
@@ -73,13 +74,13 @@ def stream_model_refresh(
             return
         cells, loss = scale_counts(matrix.cells, matrix.stats.scale), ImplicitLoss(reg)
         old_users, gram = store.read("users"), np.array(store.facts["user_gram"])
-        audiences = cells.join(_touched(changes, "song_id"), "song_id", "left_semi")
+        audiences = look_up(cells, _touched(changes, "song_id"), "song_id", "left_semi")
         audiences = audiences.withColumnRenamed("weight", "value")
         songs = solve_side(audiences, old_users, "song", loss, PLAY_RANK, gram)
         store.upsert("songs", _solved_in(songs, batch), ["id"])
 
-        touched = _touched(changes, "user_id")
-        users = materialize(fold_in(cells, touched, tables.songs, store.read("songs"), loss, PLAY_RANK))
+        touched, new_songs = _touched(changes, "user_id"), store.read("songs")
+        users = materialize(fold_in(cells, touched, tables.songs, new_songs, loss, PLAY_RANK))
         added, removed, _ = run_together(
             spark,
             [

@@ -8,9 +8,10 @@ from tastegrid.operators.factors import with_scores
 from tastegrid.operators.lines import accepted_rows, parse_play_lines, quarantined_lines
 from tastegrid.operators.plays import PAIR, keep_known, keep_positive, latest_updates, matrix_stats
 from tastegrid.plans.inputs import history_cells, open_matrix
+from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.scratch import materialize
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import PLAY_RANK, Tables, small_table
+from tastegrid.sources.tables import PLAY_RANK, Tables
 from tastegrid.streaming.batches import FILES_PER_BATCH, add_totals, follow
 
 _REPORT_SCHEMA = (
@@ -107,12 +108,13 @@ def stream_daily_error(
 ) -> DataFrame:
     """Track the stored model's weighted error on the feed by day of play, to see when to retrain.
 
-    Each ``update_id`` counts once, under the day it was played or else received. Alpha is taken from
-    the history when the job first runs. The table ``days`` holds the figures.
+    Each ``update_id`` counts once, under the day it was played or else received. Alpha is taken
+    from the history when the job first runs. The table ``days`` holds the figures.
     """
     tables, store = Tables(spark, folder), Store(spark, output)
     if "alpha" not in store.facts:
-        store.commit(alpha=matrix_stats(history_cells(tables), tables.listeners, tables.songs).scale)
+        stats = matrix_stats(history_cells(tables), tables.listeners, tables.songs)
+        store.commit(alpha=stats.scale)
     users, songs = tables.play_factors("user"), tables.play_factors("song")
 
     def measure(updates: DataFrame, _: int) -> None:

@@ -4,10 +4,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators.descent import STEP_SIZE, Step
-from tastegrid.operators.linear import PointSummary, Subsets, squared_errors, summarise, usable_points
+from tastegrid.operators.linear import (
+    PointSummary,
+    Subsets,
+    squared_errors,
+    summarise,
+    usable_points,
+)
 from tastegrid.plans.regression import WEIGHT_SCHEMA, weight_table
+from tastegrid.runtime.frames import small_table
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import FEATURES, Tables, small_table
+from tastegrid.sources.tables import FEATURES, Tables
 from tastegrid.streaming.batches import FILES_PER_BATCH, follow
 
 _PROGRESS_SCHEMA = (

@@ -39,14 +39,14 @@ def pytest_generate_tests(metafunc):
         names = ["sf0.001", "quirky", "unusable"]
         if metafunc.definition.get_closest_marker("unbroadcast"):
             names.append("quirky-unbroadcast")
-        metafunc.parametrize("data", metafunc.config.getoption("data", None) or names, indirect=True)
+        chosen = metafunc.config.getoption("data", None)
+        metafunc.parametrize("data", chosen or names, indirect=True)
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

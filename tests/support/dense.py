@@ -168,7 +168,7 @@ def implicit_loss(weights: np.ndarray, x: np.ndarray, y: np.ndarray, reg: float
 def svd(weights: np.ndarray, rank: int = 40) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """U, the singular values and V, padded with zeros beyond the matrix's rank."""
     u, values, vt = np.linalg.svd(np.nan_to_num(weights), full_matrices=False)
-    # LAPACK leaves about 1e-16 where an isolated listener has exact zeros; training would amplify it.
+    # LAPACK leaves about 1e-16 where an isolated listener has zeros, and training amplifies that.
     u[np.abs(u) < 1e-14] = 0.0
     kept = min(rank, np.count_nonzero(values > 1e-6 * values.max(initial=0)))
     pad = [(0, 0), (0, rank - kept)]

@@ -1,4 +1,4 @@
-"""A small set of tables full of odd rows. All of it, corrupted lines included, is made up for tests."""
+"""Small tables full of odd rows. All of it, corrupted lines included, is made up for the tests."""
 
 import math
 from datetime import datetime, timedelta
@@ -77,7 +77,7 @@ def to_arrow(name: str, rows: list[tuple]) -> pa.Table:
 
 
 def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
-    """Extreme ids, a hit song with a third of the rows, repeats, ties, nulls and non-finite numbers."""
+    """Extreme ids, a hit song with a third of the rows, repeats, ties, nulls, NaN and infinity."""
     random = np.random.default_rng(seed)
     plays = [f"{user}\t{song}\t{count}" for user, song, count in _reports(random, 1_200)]
     tables = {
@@ -176,8 +176,9 @@ def _vectors(random: np.random.Generator, ids: list[int]) -> list[tuple]:
 
 
 def _clean_points(random: np.random.Generator, count: int) -> list[tuple[float, list]]:
-    """Feature 5 is never set and feature 7 repeats feature 6, so the best weights are not unique."""
-    features = random.normal(0, 0.8, (count, FEATURES)).round(3) * (random.random((count, FEATURES)) < 0.5)
+    """Feature 5 is never set and feature 7 repeats feature 6, so the best fit is not unique."""
+    features = random.normal(0, 0.8, (count, FEATURES)).round(3)
+    features[random.random(features.shape) >= 0.5] = 0.0
     features[:, 5], features[:, 7] = 0.0, features[:, 6]
     labels = features @ random.normal(0, 0.4, FEATURES) + random.normal(0, 0.6, count)
     return [(y, [x or None for x in row]) for y, row in zip(labels.tolist(), features.tolist())]

@@ -25,7 +25,8 @@ def test_options_follow_the_jobs_parameters():
 def test_the_help_and_the_readme_list_every_job():
     readme = (Path(tastegrid.__file__).parent.parent / "README.md").read_text()
     usage = cli.build_parser().format_help()
-    assert [name for name in cli.find_jobs() if f"`{name}`" not in readme or name not in usage] == []
+    for name in cli.find_jobs():
+        assert name in usage and f"`{name}`" in readme
 
 
 def test_a_job_runs_where_executors_cannot_import_the_package(spark, quirky, tmp_path, output):

@@ -4,8 +4,8 @@ import pytest
 from tastegrid.operators.matrix import arrange
 from tastegrid.operators.svd import decompose, working_width
 from tastegrid.plans import decomposition
+from tastegrid.runtime.frames import small_table
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import small_table
 from tests.support import dense
 from tests.support.compare import assert_rows, matrix_of, rows_of, sides_of
 

@@ -85,7 +85,8 @@ def test_best_matches_equal_a_full_sort_and_copies_tie(random, size, count):
 def test_shortlists_keep_their_recall_and_fill_every_list(spread):
     random = np.random.default_rng(0)
     tastes = random.normal(size=(8, 16))[random.integers(8, size=3_000)]
-    queries, candidates = tastes + spread * random.normal(size=tastes.shape), random.normal(size=(400, 16))
+    queries = tastes + spread * random.normal(size=tastes.shape)
+    candidates = random.normal(size=(400, 16))
     heard = random.random((3_000, 400)) < np.where(np.arange(3_000) % 100, 0.02, 0.98)[:, None]
     barred = sparse_rows(np.where(heard, 1.0, np.nan))
     exact = best_matches(queries, candidates, 10, barred)

@@ -11,9 +11,10 @@ from tastegrid.operators.lookups import look_up
 from tastegrid.operators.numbering import number_rows
 from tastegrid.operators.plays import latest_updates, rebase_ids
 from tastegrid.operators.splits import deal
-from tastegrid.operators.stored_matrix import StoredMatrix
+from tastegrid.runtime.frames import small_table
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import SCHEMAS, small_table
+from tastegrid.sources.stored_matrix import StoredMatrix
+from tastegrid.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows, rows_of
 
 NO_HELP_FROM_SPARK = {

@@ -33,10 +33,10 @@ def test_songs_are_broadcast_only_within_the_limit_and_then_nothing_is_shuffled(
     spark, quirky, configured
 ):
     tables = Tables(spark, quirky.folder)
-    needed = len(quirky.songs) * (40 + 1) * 8
+    cells, needed = history_cells(tables), len(quirky.songs) * (40 + 1) * 8
     for limit, shuffles in ((needed, False), (needed - 1, True)):
         with configured({BROADCAST_BYTES: str(limit)}):
-            matrix = arrange(history_cells(tables), "play_count", tables.listeners, tables.songs, 40)
+            matrix = arrange(cells, "play_count", tables.listeners, tables.songs, 40)
         songs = matrix.panel(tables.play_factors("song"), 40)
         assert ("Exchange" in plan_of(matrix.solve_users(songs, ImplicitLoss(0.8)))) == shuffles
 

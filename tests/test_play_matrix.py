@@ -33,8 +33,8 @@ def test_matrix_from_lines(spark, data):
 
 def test_matrix_of_a_declared_shape_from_a_text_file(spark, tmp_path):
     text = tmp_path / "plays.tsv"
-    lines = ["1 1 9", "1 1 2", "1 1 0", "1 2 1", "2 2 3", "3 1 1", "3 3 7", "4 1 -2", "5 1 1", "0 1 1"]
-    text.write_text("\n".join(lines).replace(" ", "\t"))
+    lines = "1 1 9\n1 1 2\n1 1 0\n1 2 1\n2 2 3\n3 1 1\n3 3 7\n4 1 -2\n5 1 1\n0 1 1"
+    text.write_text(lines.replace(" ", "\t"))
     cells = play_matrix.play_matrix_from_lines(spark, str(tmp_path), str(text), shape=(4, 3))
     assert_rows(
         cells.select("user_index", "song_index", "weight"),
@@ -98,8 +98,8 @@ def test_holdout_depends_on_the_seed_but_not_on_row_order(spark, quirky, tmp_pat
     def split(folder, seed):
         return cells_of(play_matrix.holdout_split(spark, folder, seed=seed), "split")
 
-    reversed_folder = write_tables(tmp_path, {name: rows[::-1] for name, rows in odd_rows().items()})
-    assert split(quirky.folder, 1) == split(reversed_folder, 1) != split(quirky.folder, 2)
+    backwards = write_tables(tmp_path, {name: rows[::-1] for name, rows in odd_rows().items()})
+    assert split(quirky.folder, 1) == split(backwards, 1) != split(quirky.folder, 2)
 
 
 def test_reach_is_close_to_the_distinct_listeners(spark, data):

@@ -8,8 +8,8 @@ from tastegrid.operators.factors import uniform_factors
 from tastegrid.operators.matching import all_scores
 from tastegrid.operators.ratings import Ratings, iterate_rating_model
 from tastegrid.plans import ratings, ratings_sql
+from tastegrid.runtime.frames import small_table
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import small_table
 from tests.support import dense
 from tests.support.compare import assert_matches_sql, assert_rows, matrix_of, stacked_rows
 
@@ -77,7 +77,8 @@ def test_warm_start(spark, data):
     users, songs, matrix = data.ratings
     start = data.vectors("user", users, "rating_factors")
     *_, (x, y) = dense.rating_steps(np.nan_to_num(matrix), start)
-    assert_rows(ratings.explicit_fit_warm_start(spark, data.folder), stacked_rows(users, x, songs, y))
+    expected = stacked_rows(users, x, songs, y)
+    assert_rows(ratings.explicit_fit_warm_start(spark, data.folder), expected)
 
 
 def test_half_steps_both_use_the_stored_vectors(spark, data):

@@ -16,7 +16,7 @@ def test_refresh_publishes_the_retrained_model_and_its_lists(spark, data, output
     assert_refreshed(lists, Store(spark, f"{output}/model"), data, data.x, iterations=5)
 
 
-def test_readers_keep_the_old_version_until_the_new_one_is_complete(spark, quirky, tmp_path, output):
+def test_readers_keep_the_old_version_until_the_next_is_complete(spark, quirky, tmp_path, output):
     def run(data):
         return refresh.recommendation_refresh(spark, data.folder, output, iterations=1)
 

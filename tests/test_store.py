@@ -2,8 +2,8 @@ import os
 
 import pytest
 
+from tastegrid.runtime.frames import small_table
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import small_table
 from tests.support.compare import assert_rows
 
 
@@ -37,8 +37,8 @@ def test_many_upserts_and_appends_keep_every_row_in_few_folders(spark, output, t
     keyed, log = {}, []
     for version in range(1, 20):
         rows = [(version % 5, f"v{version}"), (100 + version, None)]
-        store = Store(spark, output).upsert("keyed", table(*rows), ["id"]).append("log", table(*rows))
-        assert store.commit().version == version
+        store = Store(spark, output).upsert("keyed", table(*rows), ["id"])
+        assert store.append("log", table(*rows)).commit().version == version
         keyed.update(rows)
         log += rows
     assert_rows(store.read("keyed"), keyed.items())

@@ -92,7 +92,8 @@ def test_fold_in_despite_stops(spark, quirky, tmp_path, output):
 
 
 def test_model_refresh(spark, data):
-    assert_refreshed(models.stream_model_refresh(spark, data.folder), data, [data.rows("play_updates")])
+    model = models.stream_model_refresh(spark, data.folder)
+    assert_refreshed(model, data, [data.rows("play_updates")])
 
 
 def test_model_refresh_despite_stops(spark, quirky, tmp_path, output):
@@ -108,7 +109,8 @@ def assert_refreshed(model, data, deliveries):
         earlier, winners = winners, dense.winning_updates(arrived)
         changed = data.matrix({pair: 1.0 for pair in winners if winners[pair] != earlier.get(pair)})
         users, songs = (np.unique(side) for side in np.nonzero(dense.has_cell(changed)))
-        counts = data.matrix(data.heard | {pair: row["play_count"] for pair, row in winners.items()})
+        feed = {pair: row["play_count"] for pair, row in winners.items()}
+        counts = data.matrix(data.heard | feed)
         weights = counts * dense.alpha(counts)
         before = dense.implicit_loss(weights, x, y)
         y[songs] = dense.solve_implicit(weights.T[songs], x)

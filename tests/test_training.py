@@ -67,12 +67,13 @@ def assert_trained(history, store, data, rank, iterations):
         return
 
     u, values, v = dense.svd(train, rank)
-    expected = []
-    for iteration, (x, y) in enumerate([(u, v * values), *dense.implicit_steps(train, u, iterations)]):
+    steps, expected = [(u, v * values), *dense.implicit_steps(train, u, iterations)], []
+    for iteration, (x, y) in enumerate(steps):
         errors = (dense.weighted_error(train, x, y), dense.weighted_error(held, x, y))
         expected.append((iteration, alpha, *sizes, *errors, dense.implicit_loss(train, x, y)))
     assert_rows(history, expected, tolerance=1e-5)
-    assert_rows(store.read("history").where("seconds > 0").select(history.columns), rows_of(history))
+    timed = store.read("history").where("seconds > 0")
+    assert_rows(timed.select(history.columns), rows_of(history))
     users = matrix_of(store.read("users"), data.users, rank)
     songs = matrix_of(store.read("songs"), data.songs, rank)
     np.testing.assert_allclose(users @ songs.T, x @ y.T, atol=1e-3)

@@ -46,7 +46,9 @@ def test_cross_validation_matches_its_written_folds(spark, data, output):
 
 def test_cross_validation_without_broadcast(spark, quirky, configured, output):
     with configured({"spark.tastegrid.broadcastBytes": "0"}):
-        result = tuning.implicit_cross_validation(spark, quirky.folder, output, folds=2, iterations=2)
+        result = tuning.implicit_cross_validation(
+            spark, quirky.folder, output, folds=2, iterations=2
+        )
     assert_cross_validated(result, Store(spark, output), quirky, count=2, iterations=2)
 
 

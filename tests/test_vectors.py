@@ -24,7 +24,9 @@ def test_scores(spark, data):
 
 
 @pytest.mark.parametrize(
-    ("column", "width", "cdf"), [(2, 40, NormalDist().cdf), (3, 10, float)], ids=["normal", "uniform"]
+    ("column", "width", "cdf"),
+    [(2, 40, NormalDist().cdf), (3, 10, float)],
+    ids=["normal", "uniform"],
 )
 def test_start_vectors_are_independent_draws(spark, datasets, column, width, cdf):
     data = datasets("sf0.01")
