@@ -123,7 +123,7 @@ def _add_runs(batch: pa.RecordBatch, rank: int) -> tuple[np.ndarray, np.ndarray]
     def by_id(name: str, width: int) -> tuple[SparseRows, np.ndarray]:
         entries = list_entries(batch[name]).reshape(-1, width)
         offsets = offsets_of(np.add.reduceat(list_lengths(batch[name]) // width, starts))
-        return SparseRows(offsets, np.arange(len(entries)), np.ones(len(entries))), entries
+        return SparseRows.summing(offsets), entries
 
     unpack = np.empty((rank, rank), dtype=np.intp)
     unpack[upper] = unpack.T[upper] = np.arange(len(upper[0]))

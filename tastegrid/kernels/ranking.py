@@ -1,14 +1,14 @@
 """Best matches by dot product within one tile of queries and candidates."""
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
 from tastegrid.kernels.sparse import SparseRows
 
-# Blocks of about this many scores stay in a core's cache.
-_BLOCK_SCORES = 1 << 18
+# Blocks of about this many numbers stay in a core's cache.
+_BLOCK_ENTRIES = 1 << 18
 _MIN_BLOCK_ROWS = 16
 _LANES_PER_PLACE = 16
 
@@ -22,33 +22,26 @@ class Matches(NamedTuple):
     places: np.ndarray
 
     @classmethod
-    def concatenate(cls, parts: Iterable["Matches"]) -> "Matches":
+    def concatenate(cls, parts: Iterable[Self]) -> Self:
         return cls(*map(np.concatenate, zip(*parts)))
 
 
-def score_blocks(
-    queries: np.ndarray, candidates: np.ndarray, excluded: SparseRows | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of query rows with their scores for all candidates; excluded ones score -infinity."""
-    step = max(_MIN_BLOCK_ROWS, _BLOCK_SCORES // max(len(candidates), 1))
-    across = np.ascontiguousarray(candidates.T)
-    for start in range(0, len(queries), step):
-        rows = np.arange(start, min(start + step, len(queries)))
-        scores = queries[rows] @ across
-        if excluded is not None:
-            barred = excluded.take(rows)
-            scores[barred.owners, barred.columns] = -np.inf
-        yield rows, scores
-
-
 def best_matches(
-    queries: np.ndarray, candidates: np.ndarray, count: int, excluded: SparseRows | None = None
+    queries: np.ndarray,
+    candidates: np.ndarray,
+    count: int,
+    excluded: SparseRows | None = None,
+    among: np.ndarray | None = None,
 ) -> Matches:
-    """Each query's ``count`` best candidates; ties go to the earlier candidate.
+    """Each query's ``count`` best candidates, of all or ``among`` some; ties go to the earlier.
 
     A matrix product may give equal vectors slightly different scores. It therefore only shortlists,
     in single precision and with a margin for its error; the shortlist is then scored pair by pair.
     """
+    excluded = SparseRows.empty(len(queries)) if excluded is None else excluded
+    among = _without_spare_copies(candidates, count, excluded) if among is None else among
+    candidates, excluded = candidates[among], excluded.keep_columns(among, len(candidates))
+
     tiny = np.finfo(float).tiny
     rough_queries = np.float32(queries / np.abs(queries).max(axis=1, keepdims=True, initial=tiny))
     rough_candidates = np.float32(candidates / np.abs(candidates).max(initial=tiny))
@@ -57,11 +50,24 @@ def best_matches(
     found = []
     for block, scores in score_blocks(rough_queries, rough_candidates, excluded):
         rows, columns = shortlist(scores, count, margins[block])
-        exact = (queries[block[rows]] * candidates[columns]).sum(axis=1) + 0.0
-        found.append(first_places(block[rows], columns, exact, count))
+        exact = _pair_scores(queries, block[rows], candidates, columns)
+        found.append(first_places(block[rows], among[columns], exact, count))
     return Matches.concatenate(found)
 
 
+def score_blocks(
+    queries: np.ndarray, candidates: np.ndarray, excluded: SparseRows
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of query rows with their scores for all candidates; excluded ones score -infinity."""
+    step = max(_MIN_BLOCK_ROWS, _BLOCK_ENTRIES // max(len(candidates), 1))
+    across = np.ascontiguousarray(candidates.T)
+    for start in range(0, len(queries), step):
+        rows = np.arange(start, min(start + step, len(queries)))
+        scores, barred = queries[rows] @ across, excluded.take(rows)
+        scores[barred.owners, barred.columns] = -np.inf
+        yield rows, scores
+
+
 def shortlist(
     scores: np.ndarray, count: int, margins: np.ndarray | float = 0.0
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -84,3 +90,32 @@ def first_places(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, coun
     return Matches(
         rows[chosen], columns[chosen], scores[chosen], places[places <= count].astype(np.int32)
     )
+
+
+def _pair_scores(
+    queries: np.ndarray, rows: np.ndarray, candidates: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    scores, step = np.zeros(len(rows)), max(1, _BLOCK_ENTRIES // queries.shape[1])
+    for start in range(0, len(rows), step):
+        part = slice(start, start + step)
+        products = queries.take(rows[part], axis=0) * candidates.take(columns[part], axis=0)
+        scores[part] += products.sum(axis=1)
+    return scores
+
+
+def _without_spare_copies(candidates: np.ndarray, count: int, excluded: SparseRows) -> np.ndarray:
+    """The candidates that can win: of identical ones, enough to fill any list despite exclusions.
+
+    A crowd of copies ties for every query, and would otherwise be shortlisted whole each time.
+    """
+    order = np.argsort(candidates.sum(axis=1), kind="stable")
+    groups = np.cumsum(np.diff(candidates[order], axis=0, prepend=np.nan).any(axis=1))
+    copy_number, crowd = np.empty_like(order), np.empty_like(order)
+    copy_number[order] = np.arange(len(order)) - np.searchsorted(groups, groups)
+    crowd[order] = np.bincount(groups)[groups]
+    limit = count
+    while True:
+        stands_for_more = (copy_number < limit) & (crowd > limit)
+        if excluded.where(stands_for_more[excluded.columns]).lengths.max() + count <= limit:
+            return np.flatnonzero(copy_number < limit)
+        limit *= 2

@@ -1,5 +1,6 @@
 """The losses that alternating least squares minimises, and the solve for rows held whole."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,7 @@ from tastegrid.kernels.sparse import SparseRows
 
 
 @dataclass(frozen=True)
-class Loss:
+class Loss(ABC):
     """A loss that is quadratic in one vector ``x`` while the vectors ``f`` opposite are fixed.
 
     Its minimiser solves ``(share * base + sum(weight * f f')) x = sum(target * f)``, where the
@@ -21,9 +22,9 @@ class Loss:
         if not self.reg > 0:
             raise ValueError("reg must be positive, or the minimiser is not unique")
 
+    @abstractmethod
     def terms(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each cell's weight, which is never negative, and its target."""
-        raise NotImplementedError
 
     def base(self, gram: np.ndarray) -> np.ndarray:
         """The matrix that all systems have in common, given the fixed side's Gram matrix."""

@@ -23,18 +23,12 @@ def near_best_matches(
     random = np.random.default_rng(0)
     shuffled = random.permutation(len(queries))
 
-    def search(rows: np.ndarray, columns: np.ndarray) -> Matches:
-        slots = np.full(len(candidates), -1)
-        slots[columns] = np.arange(len(columns))
-        barred = excluded.take(rows)
-        barred = barred._replace(columns=slots[barred.columns])
-        barred = barred.where(barred.columns >= 0)
-        found = best_matches(queries[rows], candidates[columns], count, barred)
-        return found._replace(rows=rows[found.rows], columns=columns[found.columns])
-
-    everything = np.arange(len(candidates))
+    def search(rows: np.ndarray, among: np.ndarray | None = None) -> Matches:
+        found = best_matches(queries[rows], candidates, count, excluded.take(rows), among)
+        return found._replace(rows=rows[found.rows])
+
     asked, rest = np.split(shuffled, [_CALIBRATION_QUERIES])
-    exact = search(asked, everything)
+    exact = search(asked)
     if not len(rest):
         return exact
 
@@ -54,5 +48,5 @@ def near_best_matches(
         is_short = np.bincount(near.rows, minlength=len(queries)) < expected
         found.append(Matches(*(field[~is_short[near.rows]] for field in near)))
         if is_short[members].any():
-            found.append(search(members[is_short[members]], everything))
+            found.append(search(members[is_short[members]]))
     return Matches.concatenate(found)

@@ -1,11 +1,12 @@
 """A batch of sparse matrix rows."""
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 
-from tastegrid.kernels.batches import offsets_of
+from tastegrid.kernels.batches import list_entries, list_lengths, offsets_of
 
 # Stacks of about this many doubles stay in a core's cache.
 _STACK_ENTRIES = 1 << 16
@@ -18,6 +19,22 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def empty(cls, height: int) -> Self:
+        return cls(np.zeros(height + 1, dtype=np.intp), np.zeros(0, dtype=np.intp), np.zeros(0))
+
+    @classmethod
+    def from_lists(cls, columns: pa.Array, values: pa.Array | None = None) -> Self:
+        """Rows from Arrow lists of columns, and of values unless those are all 1."""
+        entries = list_entries(columns)
+        cells = np.ones(len(entries)) if values is None else list_entries(values)
+        return cls(offsets_of(list_lengths(columns)), entries, cells)
+
+    @classmethod
+    def summing(cls, offsets: np.ndarray) -> Self:
+        """The matrix whose product adds up each run of rows between two ``offsets``."""
+        return cls(offsets, np.arange(offsets[-1]), np.ones(offsets[-1]))
+
     @property
     def height(self) -> int:
         return len(self.offsets) - 1
@@ -31,18 +48,25 @@ class SparseRows(NamedTuple):
         """The row of each cell."""
         return np.repeat(np.arange(self.height), self.lengths)
 
-    def where(self, keep: np.ndarray) -> "SparseRows":
+    def where(self, keep: np.ndarray) -> Self:
         """The same rows with only the marked cells."""
         return SparseRows(offsets_of(keep)[self.offsets], self.columns[keep], self.values[keep])
 
-    def take(self, rows: np.ndarray) -> "SparseRows":
+    def take(self, rows: np.ndarray) -> Self:
         """The given rows, in the given order."""
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         offsets = offsets_of(lengths)
         cells = np.arange(offsets[-1]) + np.repeat(self.offsets[rows] - offsets[:-1], lengths)
         return SparseRows(offsets, self.columns[cells], self.values[cells])
 
-    def transposed(self) -> tuple[np.ndarray, "SparseRows"]:
+    def keep_columns(self, kept: np.ndarray, width: int) -> Self:
+        """Only the ``kept`` of so many columns, renumbered from 0."""
+        positions = np.full(width, -1)
+        positions[kept] = np.arange(len(kept))
+        moved = self._replace(columns=positions[self.columns])
+        return moved.where(moved.columns >= 0)
+
+    def transposed(self) -> tuple[np.ndarray, Self]:
         """The columns that have cells, in ascending order, and those columns as rows."""
         return group_cells(self.columns, self.owners, self.values)
 

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tastegrid.kernels.ridge import Loss
+from tastegrid.kernels.ridge import ImplicitLoss, Loss
 from tastegrid.operators.matrix import FactorModel, Fit, Panel, SparseMatrix, arrange
 
 
@@ -23,12 +23,12 @@ def fit_factors(
         raise ValueError("training needs at least one iteration")
     songs = matrix.solve_songs(start, loss, rank)
     for _ in range(iterations - 1):
-        _, songs = matrix.sweep(songs, loss)
+        songs = matrix.advance(songs, loss)
     return _model(matrix, songs, loss)
 
 
 def iterate_factors(
-    matrix: SparseMatrix, start: DataFrame, loss: Loss, rank: int, iterations: int
+    matrix: SparseMatrix, start: DataFrame, loss: ImplicitLoss, rank: int, iterations: int
 ) -> Iterator[tuple[FactorModel, Fit]]:
     """The model and its fit after each iteration; stop reading to stop training.
 
@@ -38,7 +38,7 @@ def iterate_factors(
         return
     songs = matrix.solve_songs(start, loss, rank)
     for _ in range(iterations - 1):
-        fit, following = matrix.sweep(songs, loss)
+        fit, following = matrix.measure_and_advance(songs, loss)
         yield _model(matrix, songs, loss), fit
         songs = following
     yield _model(matrix, songs, loss), matrix.measure(songs, loss)

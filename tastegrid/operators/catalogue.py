@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels.batches import (
     Batches,
-    list_entries,
-    list_lengths,
-    offsets_of,
     positions_in,
     to_array,
     to_matrix,
@@ -45,10 +42,10 @@ class Tile(NamedTuple):
     @property
     def excluded(self) -> SparseRows:
         """For each query, the positions of the catalogue rows that it must not be matched with."""
-        lists = self.batch["excluded"]
-        ids = list_entries(lists)
-        barred = SparseRows(offsets_of(list_lengths(lists)), ids, ids)
-        barred = barred.where(np.isin(ids, self.other_ids))
+        if "excluded" not in self.batch.schema.names:
+            return SparseRows.empty(len(self.ids))
+        barred = SparseRows.from_lists(self.batch["excluded"])
+        barred = barred.where(np.isin(barred.columns, self.other_ids))
         return barred._replace(columns=positions_in(self.other_ids, barred.columns))
 
 

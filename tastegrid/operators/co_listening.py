@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.batches import Batches, list_entries, list_lengths, offsets_of, to_batch
+from tastegrid.kernels.batches import Batches, to_batch
 from tastegrid.kernels.ranking import first_places, shortlist
 from tastegrid.kernels.sparse import SparseRows, run_starts
 from tastegrid.operators.catalogue import block_of
@@ -145,7 +145,8 @@ def _pair_sums(lists: DataFrame, grid: _Grid, count: int) -> DataFrame:
 def _tile_sums(batches: Batches, height: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     cosines, shared = np.zeros(height * width), np.zeros(height * width, dtype=np.int64)
     for batch in batches:
-        rows, columns = _edge(batch, "row"), _edge(batch, "column")
+        rows = SparseRows.from_lists(batch["row_slots"], batch["row_shares"])
+        columns = SparseRows.from_lists(batch["column_slots"], batch["column_shares"])
         listeners = rows.owners
         steps = np.cumsum(columns.lengths[listeners]) // _PRODUCTS_PER_STEP
         for cells in np.split(np.arange(len(listeners)), run_starts(steps))[1:]:
@@ -155,9 +156,3 @@ def _tile_sums(batches: Batches, height: int, width: int) -> tuple[np.ndarray, n
             np.add.at(cosines, slots, products)
             np.add.at(shared, slots, 1)
     return cosines.reshape(height, width), shared.reshape(height, width)
-
-
-def _edge(batch: pa.RecordBatch, edge: str) -> SparseRows:
-    slots, shares = batch[f"{edge}_slots"], batch[f"{edge}_shares"]
-    positions = list_entries(slots).astype(np.intp)
-    return SparseRows(offsets_of(list_lengths(slots)), positions, list_entries(shares))

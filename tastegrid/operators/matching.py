@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.batches import Batches, list_entries, list_lengths, offsets_of, to_batch
+from tastegrid.kernels.batches import Batches, offsets_of, to_batch
 from tastegrid.kernels.ranking import Matches, best_matches, score_blocks
 from tastegrid.kernels.sparse import SparseRows
 from tastegrid.operators.catalogue import Catalogue, Kernel, Tile, block_of
@@ -56,12 +56,13 @@ def all_scores(
 ) -> DataFrame:
     """The full product of two factor tables: ``id, other_id, score`` and the ``carry`` columns."""
     carried = "".join(f", {name} {queries.schema[name].dataType.simpleString()}" for name in carry)
-    has_exclusions = excluded is not None
 
     def multiply(tile: Tile) -> Batches:
-        barred = tile.excluded if has_exclusions else None
+        barred = tile.excluded
         for block, scores in score_blocks(tile.vectors, tile.other_vectors, barred):
-            rows, columns = np.nonzero((scores != -np.inf) | (not has_exclusions))
+            is_wanted, unwanted = np.ones(scores.shape, dtype=bool), barred.take(block)
+            is_wanted[unwanted.owners, unwanted.columns] = False
+            rows, columns = np.nonzero(is_wanted)
             yield to_batch(
                 id=tile.ids[block[rows]],
                 other_id=tile.other_ids[columns],
@@ -83,9 +84,8 @@ def percentile_ranks(
     """
 
     def count_ahead(tile: Tile) -> Batches:
-        lists = tile.batch["scores"]
-        own_scores, barred = list_entries(lists), tile.excluded
-        picks = SparseRows(offsets_of(list_lengths(lists)), own_scores, own_scores)
+        picks = SparseRows.from_lists(tile.batch["scores"], tile.batch["weights"])
+        own_scores, barred = picks.columns, tile.excluded
         ahead = np.empty(len(own_scores))
         for block, scores in score_blocks(tile.vectors, tile.other_vectors, barred):
             for row, ranked in zip(block, np.sort(scores, axis=1)):
@@ -93,11 +93,10 @@ def percentile_ranks(
                 lower = ranked.searchsorted(own_scores[span] - _SAME_SCORE, side="left")
                 not_higher = ranked.searchsorted(own_scores[span] + _SAME_SCORE, side="right")
                 ahead[span] = len(ranked) - (lower + not_higher) / 2
-        weights = list_entries(tile.batch["weights"])
-        total_weights = np.bincount(picks.owners, weights)
+        total_weights = np.bincount(picks.owners, picks.values)
         yield to_batch(
             id=tile.ids,
-            ahead=np.bincount(picks.owners, weights * ahead),
+            ahead=np.bincount(picks.owners, picks.values * ahead),
             field=total_weights * (len(tile.other_ids) - barred.lengths),
         )
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.ridge import Loss
+from tastegrid.kernels.ridge import ImplicitLoss, Loss
 from tastegrid.operators.factors import normal_factors, stack_sides
 from tastegrid.operators.matrix.panels import Panel
 
@@ -151,12 +151,16 @@ class SparseMatrix(ABC):
         """Every song's best vector while the listeners' are fixed."""
 
     @abstractmethod
-    def measure(self, songs: Panel, loss: Loss, users: DataFrame | None = None) -> Fit:
+    def measure(self, songs: Panel, loss: ImplicitLoss, users: DataFrame | None = None) -> Fit:
         """The fit of ``songs`` with ``users``, or else with the listeners' best vectors."""
 
     @abstractmethod
-    def sweep(self, songs: Panel, loss: Loss) -> tuple[Fit, Panel]:
-        """Solve the listeners against ``songs``; return that fit and the songs solved in turn."""
+    def advance(self, songs: Panel, loss: Loss) -> Panel:
+        """``solve_songs(solve_users(songs))``: the song vectors one iteration later."""
+
+    @abstractmethod
+    def measure_and_advance(self, songs: Panel, loss: ImplicitLoss) -> tuple[Fit, Panel]:
+        """``measure`` and ``advance``, with the listeners solved once for both."""
 
     @abstractmethod
     def _stored_cells(self) -> DataFrame:

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from tastegrid.kernels.batches import (
     Batches,
     list_entries,
-    list_lengths,
-    offsets_of,
     positions_in,
     to_array,
     to_batch,
@@ -28,7 +26,7 @@ from tastegrid.kernels.batches import (
     windows,
 )
 from tastegrid.kernels.equations import PARTIAL_SCHEMA, combine, condense, merge, sums_only
-from tastegrid.kernels.ridge import Loss, solve_rows
+from tastegrid.kernels.ridge import ImplicitLoss, Loss, solve_rows
 from tastegrid.kernels.sparse import SparseRows
 from tastegrid.operators.factors import restrict_to
 from tastegrid.operators.least_squares import SOLVED_SCHEMA
@@ -101,13 +99,19 @@ class HistoryMatrix(SparseMatrix):
     def solve_songs(self, users: DataFrame, loss: Loss, rank: int) -> SmallPanel:
         return self._solve_per_song(*self._scan(users=users, loss=loss, width=rank))[1]
 
-    def measure(self, songs: SmallPanel, loss: Loss, users: DataFrame | None = None) -> Fit:
+    def measure(self, songs: SmallPanel, loss: ImplicitLoss, users: DataFrame | None = None) -> Fit:
         frame, reader = self._scan(songs=songs, users=users, loss=loss)
-        zero = _no_totals(reader.width)
-        return _fit(reduce_batches(frame, zero, lambda b: reader.block(b).totals()), songs, loss)
 
-    def sweep(self, songs: SmallPanel, loss: Loss) -> tuple[Fit, SmallPanel]:
-        totals, solved = self._solve_per_song(*self._scan(songs=songs, loss=loss))
+        def add_up(batch: pa.RecordBatch) -> np.ndarray:
+            return reader.block(batch).totals(measured=True)
+
+        return _fit(reduce_batches(frame, _no_totals(reader.width), add_up), songs, loss)
+
+    def advance(self, songs: SmallPanel, loss: Loss) -> SmallPanel:
+        return self._solve_per_song(*self._scan(songs=songs, loss=loss))[1]
+
+    def measure_and_advance(self, songs: SmallPanel, loss: ImplicitLoss) -> tuple[Fit, SmallPanel]:
+        totals, solved = self._solve_per_song(*self._scan(songs=songs, loss=loss), measured=True)
         return _fit(totals, songs, loss), solved
 
     def _stored_cells(self) -> DataFrame:
@@ -138,7 +142,9 @@ class HistoryMatrix(SparseMatrix):
         sums = sum_by_id(frame.mapInArrow(partial_sums, FACTOR_SCHEMA), reader.width)
         return self._collect(sums, reader.width)
 
-    def _solve_per_song(self, frame: DataFrame, reader: "_Reader") -> tuple[np.ndarray, SmallPanel]:
+    def _solve_per_song(
+        self, frame: DataFrame, reader: "_Reader", measured: bool = False
+    ) -> tuple[np.ndarray, SmallPanel]:
         """The totals of a pass and the songs solved in it, from a single job.
 
         Songs are keyed by catalogue position. Every reducer also needs the listeners' Gram matrix,
@@ -153,7 +159,7 @@ class HistoryMatrix(SparseMatrix):
 
             def partials() -> Batches:
                 for block in reader.blocks(batches):
-                    totals[:] += block.totals()
+                    totals[:] += block.totals(measured)
                     yield condense(*block.train.transposed(), block.users, loss)
 
             yield from combine(partials(), rank)
@@ -209,17 +215,20 @@ class _Block(NamedTuple):
     song_ids: np.ndarray
     songs: np.ndarray
 
-    def totals(self) -> np.ndarray:
+    def totals(self, measured: bool) -> np.ndarray:
+        sums = self._fit_sums() if measured else np.zeros(_FIT_SUMS)
+        return np.concatenate([sums, (self.users.T @ self.users).ravel()])
+
+    def _fit_sums(self) -> list[float]:
         scores = self.train.scores(self.users, self.songs)
         held_scores = self.held_out.scores(self.users, self.songs)
-        sums = [
+        return [
             len(scores),
             len(held_scores),
             (1 + self.train.values) @ (1 - scores) ** 2,
             (1 + self.held_out.values) @ (1 - held_scores) ** 2,
             scores @ scores,
         ]
-        return np.concatenate([sums, (self.users.T @ self.users).ravel()])
 
 
 class _Reader(NamedTuple):
@@ -240,11 +249,9 @@ class _Reader(NamedTuple):
 
     def block(self, batch: pa.RecordBatch) -> _Block:
         song_ids, songs = self.catalogue.value
-        cells = SparseRows(
-            offsets_of(list_lengths(batch["songs"])),
-            positions_in(song_ids, list_entries(batch["songs"])),
-            list_entries(batch["values"]) * self.scale,
-        )
+        cells = SparseRows.from_lists(batch["songs"], batch["values"])
+        positions = positions_in(song_ids, cells.columns)
+        cells = SparseRows(cells.offsets, positions, cells.values * self.scale)
         if self.held_out is None:
             is_held_out = np.zeros(len(cells.values), dtype=bool)
         else:

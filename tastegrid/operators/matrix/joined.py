@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.ridge import Loss
+from tastegrid.kernels.ridge import ImplicitLoss, Loss
 from tastegrid.operators.errors import cell_error, sum_or_zero
 from tastegrid.operators.factors import (
     fill_missing,
@@ -55,13 +55,17 @@ class JoinedMatrix(SparseMatrix):
         fixed = restrict_to(users, self.users)
         return self.panel(solve_side(self.cells, fixed, "song", loss, rank), rank)
 
-    def measure(self, songs: TablePanel, loss: Loss, users: DataFrame | None = None) -> Fit:
+    def measure(self, songs: TablePanel, loss: ImplicitLoss, users: DataFrame | None = None) -> Fit:
         if users is None:
             users = self._best_users(songs, loss)
         user_gram = gram_matrix(restrict_to(users, self.users), songs.width)
         return self._fit(users, user_gram, songs, loss)
 
-    def sweep(self, songs: TablePanel, loss: Loss) -> tuple[Fit, TablePanel]:
+    def advance(self, songs: TablePanel, loss: Loss) -> TablePanel:
+        solved = solve_side(self.cells, self._best_users(songs, loss), "song", loss, songs.width)
+        return self.panel(solved, songs.width)
+
+    def measure_and_advance(self, songs: TablePanel, loss: ImplicitLoss) -> tuple[Fit, TablePanel]:
         users = self._best_users(songs, loss)
         user_gram = gram_matrix(users, songs.width)
         solved = solve_side(self.cells, users, "song", loss, songs.width, user_gram)

@@ -58,7 +58,7 @@ def sum_by_id(partial_sums: DataFrame, width: int) -> DataFrame:
     def add_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         ids = to_array(batch["id"])
         starts = run_starts(ids)
-        runs = SparseRows(np.append(starts, len(ids)), np.arange(len(ids)), np.ones(len(ids)))
+        runs = SparseRows.summing(np.append(starts, len(ids)))
         return ids[starts], runs.times(to_matrix(batch["factors"], width))
 
     def add(batches: Batches) -> Batches:

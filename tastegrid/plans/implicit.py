@@ -4,15 +4,19 @@ The model wants a score of 1 for each cell, with confidence 1 + weight, and 0 fo
 with confidence 1. A penalty of ``reg`` applies to every squared vector entry.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import DEFAULT_SEED
 from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.alternating import fit_factors, iterate_factors
-from tastegrid.operators.factors import fill_missing, normal_factors, restrict_to
-from tastegrid.operators.least_squares import describe_systems, solve_side
+from tastegrid.operators.factors import normal_factors, restrict_to
+from tastegrid.operators.least_squares import describe_systems
 from tastegrid.plans.inputs import ITERATIONS, PLAY_REG, weight_matrix, weighted_history
 from tastegrid.runtime.frames import small_table
+from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import PLAY_RANK, Tables
 
@@ -20,13 +24,27 @@ from tastegrid.sources.tables import PLAY_RANK, Tables
 def implicit_solve_songs(spark: SparkSession, folder: str, reg: float = PLAY_REG) -> DataFrame:
     """Give every song its best vector against the stored listener vectors."""
     tables = Tables(spark, folder)
-    solved = solve_side(*_audiences(tables), "song", ImplicitLoss(reg), PLAY_RANK)
-    return fill_missing(solved, tables.songs, PLAY_RANK).withColumnRenamed("id", "song_id")
+    matrix, _ = weight_matrix(tables, PLAY_RANK)
+    counts, solved = run_together(
+        spark,
+        [
+            partial(matrix.column_panel, F.count("*").cast("double")),
+            partial(matrix.solve_songs, tables.play_factors("user"), ImplicitLoss(reg), PLAY_RANK),
+        ],
+    )
+    rows = solved.beside(counts).to_frame()
+    return rows.select(
+        F.col("id").alias("song_id"),
+        F.get("factors", PLAY_RANK).cast("bigint").alias("cells"),
+        F.slice("factors", 1, PLAY_RANK).alias("factors"),
+    )
 
 
 def implicit_normal_equations(spark: SparkSession, folder: str, reg: float = PLAY_REG) -> DataFrame:
     """Inspect each played song's linear system, to find those that huge counts make fragile."""
-    weights, listeners = _audiences(Tables(spark, folder))
+    tables = Tables(spark, folder)
+    weights = weighted_history(tables)[0].withColumnRenamed("weight", "value")
+    listeners = restrict_to(tables.play_factors("user"), tables.listeners)
     systems = describe_systems(weights, listeners, "song", ImplicitLoss(reg), PLAY_RANK)
     return systems.withColumnRenamed("id", "song_id")
 
@@ -93,10 +111,3 @@ def implicit_fit_to_convergence(
     store.commit(iterations=iteration, converged=converged, loss=fit.loss)
     schema = "iteration int, loss double, train_error double, converged boolean"
     return small_table(spark, rows, schema)
-
-
-def _audiences(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """The cells with their weight as ``value``, and the known listeners' stored vectors."""
-    cells, _ = weighted_history(tables)
-    listeners = restrict_to(tables.play_factors("user"), tables.listeners)
-    return cells.withColumnRenamed("weight", "value"), listeners

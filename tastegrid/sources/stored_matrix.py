@@ -18,7 +18,7 @@ _MAX_TURNOVER = 1_000.0
 
 
 class StoredMatrix:
-    """The ``cells`` table of a store, and the ``matrix`` facts that go with it.
+    """The ``cells`` table of a store, with the facts ``matrix`` and ``alpha``.
 
     A cell keeps its raw ``play_count``, and the ``played_at`` and ``update_id`` of the feed row
     that set it. Weights are counts times the stored alpha, so a merge rescales all of them without
@@ -44,8 +44,8 @@ class StoredMatrix:
     def open(self, reports: DataFrame) -> bool:
         """Fill a new table from play-count ``reports``. Returns false if it already existed."""
         if CELLS in self.store:
-            shape = {"listeners": self.listeners.count(), "songs": self.songs.count()}
-            self.store.facts["matrix"].update(shape)
+            grown = replace(self.stats, listeners=self.listeners.count(), songs=self.songs.count())
+            self._record(grown, self.store.facts["turnover"])
             return False
         cells = keep_known(latest_counts(reports), self.listeners, self.songs).selectExpr(
             "*", "CAST(NULL AS BIGINT) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS played_at"
@@ -86,10 +86,11 @@ class StoredMatrix:
             self._recount()
         else:
             cells = self.stats.cells + changed - replaced
-            stats = replace(self.stats, cells=cells, total_count=total)
-            self.store.facts.update(matrix=asdict(stats), turnover=turnover)
+            self._record(replace(self.stats, cells=cells, total_count=total), turnover)
         return changes
 
     def _recount(self) -> None:
-        stats = matrix_stats(self.cells, self.listeners, self.songs)
-        self.store.facts.update(matrix=asdict(stats), turnover=0.0)
+        self._record(matrix_stats(self.cells, self.listeners, self.songs), turnover=0.0)
+
+    def _record(self, stats: MatrixStats, turnover: float) -> None:
+        self.store.facts.update(matrix=asdict(stats), alpha=stats.alpha, turnover=turnover)

@@ -1,20 +1,16 @@
 """Streaming jobs that keep factor vectors current between full trainings."""
 
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.alternating import fold_in
-from tastegrid.operators.factors import gram_matrix, restrict_to, stack_sides
-from tastegrid.operators.least_squares import solve_side
+from tastegrid.operators.factors import restrict_to, stack_sides
 from tastegrid.operators.lookups import look_up
+from tastegrid.operators.matrix import arrange
 from tastegrid.operators.plays import latest_updates, scale_counts
 from tastegrid.plans.inputs import PLAY_REG, open_matrix
 from tastegrid.runtime.scratch import materialize
-from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import PLAY_RANK, Tables
 from tastegrid.streaming.batches import FILES_PER_BATCH, follow
@@ -60,8 +56,8 @@ def stream_model_refresh(
     """Keep the whole stored model fresh: re-solve a batch's songs, and then its listeners.
 
     Each such vector is the exact minimiser over all of its cells at the current alpha, so solving
-    never raises the loss. The listeners' Gram matrix is updated by the changed vectors alone.
-    Returns the whole model, with the ``batch`` that last solved each vector, if any did.
+    never raises the loss. Returns the whole model, with the ``batch`` that last solved each vector,
+    if any did.
     """
     tables, store = Tables(spark, folder), Store(spark, output)
     matrix = open_matrix(tables, store)
@@ -73,34 +69,24 @@ def stream_model_refresh(
         if changes is None:
             return
         cells, loss = scale_counts(matrix.cells, matrix.stats.scale), ImplicitLoss(reg)
-        old_users, gram = store.read("users"), np.array(store.facts["user_gram"])
-        audiences = look_up(cells, _touched(changes, "song_id"), "song_id", "left_semi")
-        audiences = audiences.withColumnRenamed("weight", "value")
-        songs = solve_side(audiences, old_users, "song", loss, PLAY_RANK, gram)
-        store.upsert("songs", _solved_in(songs, batch), ["id"])
-
-        touched, new_songs = _touched(changes, "user_id"), store.read("songs")
-        users = materialize(fold_in(cells, touched, tables.songs, new_songs, loss, PLAY_RANK))
-        added, removed, _ = run_together(
-            spark,
-            [
-                partial(gram_matrix, users, PLAY_RANK),
-                partial(gram_matrix, restrict_to(old_users, touched), PLAY_RANK),
-                partial(store.upsert, "users", _solved_in(users, batch), ["id"]),
-            ],
-        )
-        store.facts["user_gram"] = (gram + added - removed).tolist()
+        songs = _touched(changes, "song_id")
+        audiences = look_up(cells, songs, "song_id", "left_semi")
+        columns = arrange(audiences, "weight", tables.listeners, songs, PLAY_RANK)
+        solved = columns.solve_songs(store.read("users"), loss, PLAY_RANK).to_frame()
+        store.upsert("songs", _solved_in(solved, batch), ["id"])
+
+        users = _touched(changes, "user_id")
+        solved = fold_in(cells, users, tables.songs, store.read("songs"), loss, PLAY_RANK)
+        store.upsert("users", _solved_in(solved, batch), ["id"])
 
     follow(tables.stream("play_updates", files_per_batch), store, refresh, interval)
     return stack_sides(store.read("users"), store.read("songs"))
 
 
 def _copy_model(tables: Tables, store: Store) -> None:
-    store.put(
-        users=_solved_in(restrict_to(tables.play_factors("user"), tables.listeners), None),
-        songs=_solved_in(restrict_to(tables.play_factors("song"), tables.songs), None),
-    )
-    store.commit(user_gram=gram_matrix(store.read("users"), PLAY_RANK).tolist())
+    users = restrict_to(tables.play_factors("user"), tables.listeners)
+    songs = restrict_to(tables.play_factors("song"), tables.songs)
+    store.put(users=_solved_in(users, None), songs=_solved_in(songs, None)).commit()
 
 
 def _touched(changes: DataFrame, side: str) -> DataFrame:

@@ -68,11 +68,11 @@ def _with_cells(merged):
 
 
 @examples
-@given(generators, st.integers(1, 700), st.integers(1, 12))
-def test_best_matches_equal_a_full_sort_and_copies_tie(random, size, count):
+@given(generators, st.integers(1, 700), st.integers(1, 12), st.sampled_from([3, 200]))
+def test_best_matches_equal_a_full_sort_and_copies_tie(random, size, count, copies):
     queries = random.normal(size=(20, 7)) * (np.arange(20) > 0)[:, None]
-    candidates = random.normal(size=(size, 7))[random.integers(1 + size // 3, size=size)]
-    barred = random_cells(random, 20, size)
+    candidates = random.normal(size=(size, 7))[random.integers(1 + size // copies, size=size)]
+    barred = random_cells(random, random.choice([20, 80]), size)[:20]
     found = best_matches(queries, candidates, count, sparse_rows(barred))
     for row, query in enumerate(queries):
         order = np.argsort(-(query * candidates).sum(axis=1), kind="stable")
