@@ -6,19 +6,11 @@ from functools import cache
 
 import pytest
 
-from tastegrid.runtime import limits
+from tastegrid.kernels import batches
 from tastegrid.runtime.session import build_session
 from tests.support.dense import Dataset
 from tests.support.odd_tables import odd_rows, unusable_rows, write_tables
-
-# Nothing fits a broadcast, and tiles and Arrow batches are tiny: the paths of very large inputs.
-NO_BROADCAST = {
-    limits.BROADCAST_BYTES: "0",
-    limits.TILE_ROWS: "24",
-    limits.LISTENERS_PER_TASK: "40",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-}
+from tests.support.settings import NO_BROADCAST
 
 
 def pytest_addoption(parser):
@@ -92,9 +84,14 @@ def datasets(tmp_path_factory):
 
 
 @pytest.fixture
-def data(request, datasets, configured):
+def data(request, datasets, configured, monkeypatch):
+    """A data set. The quirky one reaches Python in tiny batches, so groups straddle them."""
     name = request.param.removesuffix("-unbroadcast")
-    with configured({} if name == request.param else NO_BROADCAST):
+    settings = {} if name == request.param else dict(NO_BROADCAST)
+    if name == "quirky":
+        settings["spark.sql.execution.arrow.maxRecordsPerBatch"] = "5"
+        monkeypatch.setattr(batches, "_WINDOW_ROWS", 10)
+    with configured(settings):
         yield datasets(name)
 
 

@@ -6,9 +6,9 @@ from contextlib import contextmanager
 import pytest
 
 from tastegrid.plans import implicit, play_matrix, play_matrix_sql, vectors, vectors_sql
-from tests.conftest import NO_BROADCAST
 from tests.support import dense
 from tests.support.compare import assert_matches_sql, assert_rows, stacked_rows
+from tests.support.settings import NO_BROADCAST
 
 
 @contextmanager

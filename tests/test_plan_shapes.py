@@ -12,7 +12,7 @@ from tastegrid.plans import recommendations, similarity
 from tastegrid.plans.inputs import history_cells
 from tastegrid.runtime.limits import BROADCAST_BYTES
 from tastegrid.sources.tables import Tables
-from tests.conftest import NO_BROADCAST
+from tests.support.settings import NO_BROADCAST
 
 
 def plan_of(frame):
