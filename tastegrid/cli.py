@@ -49,6 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument("--result", help="a new folder for the returned rows, as Parquet")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -56,9 +59,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    result = job(build_session(f"tastegrid {job.__name__}"), **options)
+    result = job(build_session(f"tastegrid {job.__name__}", settings), **options)
     if destination:
         result.write.parquet(destination)
     else:

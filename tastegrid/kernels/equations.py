@@ -18,16 +18,14 @@ from tastegrid.kernels.batches import (
     to_array,
     to_batch,
     to_lists,
-    to_matrix,
 )
 from tastegrid.kernels.ridge import Loss, solve_stack
 from tastegrid.kernels.sparse import SparseRows, join_runs, run_starts
 
-# ``sums`` holds the cell count, the sum of squared values and the right-hand side. The matrix
-# travels in whichever form is smaller: its upper ``triangle``, or the weighted ``vectors``.
-PARTIAL_SCHEMA = "id bigint, sums array<double>, triangle array<double>, vectors array<double>"
+# A partial row fills whichever array is shorter. ``cells`` has each cell's vector and value.
+# ``sums`` has the fields of ``Equations`` in order, with only the upper triangle of ``left``.
+PARTIAL_SCHEMA = "id bigint, sums array<double>, cells array<double>"
 
-_SCALARS = 2
 _MERGE_ENTRIES = 1 << 23
 _BUFFER_BYTES = 96 << 20
 
@@ -53,39 +51,24 @@ class Equations(NamedTuple):
 def condense(ids: np.ndarray, rows: SparseRows, fixed: np.ndarray, loss: Loss) -> pa.RecordBatch:
     """One partial row for each of ``ids``, from its row of cells."""
     rank = fixed.shape[1]
-    upper = np.triu_indices(rank)
-    weights, targets = loss.terms(rows.values)
-    is_heavy = rows.lengths * rank > len(upper[0])
-    light_lengths = rows.lengths * ~is_heavy
-    triangle_at, vectors_at = offsets_of(is_heavy), offsets_of(light_lengths)
-
-    sums = np.zeros((rows.height, _SCALARS + rank))
-    sums[:, 0], sums[:, 1] = rows.lengths, np.bincount(rows.owners, rows.values**2, rows.height)
-    triangles = np.empty((triangle_at[-1], len(upper[0])))
-    vectors = np.empty((vectors_at[-1], rank))
-    for stack, cells in rows.stacks(rank):
-        gathered = fixed.take(rows.columns[cells], axis=0)
-        sums[stack, _SCALARS:] = (targets[cells][:, None] @ gathered)[:, 0]
-        gathered *= np.sqrt(weights[cells, None])
-        if is_heavy[stack[0]]:
-            triangles[triangle_at[stack]] = (gathered.mT @ gathered)[:, upper[0], upper[1]]
-        else:
-            vectors[vectors_at[stack, None] + np.arange(cells.shape[1])] = gathered
+    cell_lengths = rows.lengths * (rank + 1)
+    is_heavy = cell_lengths > _sums_width(rank)
+    light = rows.take(np.flatnonzero(~is_heavy))
+    sums = _add_cells(rows.take(np.flatnonzero(is_heavy)), fixed, loss)
+    cells = np.column_stack([fixed.take(light.columns, axis=0), light.values])
     return to_batch(
         id=ids,
-        sums=sums,
-        triangle=to_lists(is_heavy * len(upper[0]), triangles),
-        vectors=to_lists(light_lengths * rank, vectors),
+        sums=to_lists(is_heavy * _sums_width(rank), sums),
+        cells=to_lists(~is_heavy * cell_lengths, cells),
     )
 
 
 def sums_only(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    """Partial rows that carry no matrix."""
-    nothing = np.empty((len(ids), 0))
-    return to_batch(id=ids, sums=sums, triangle=nothing, vectors=nothing)
+    """Partial rows without single cells."""
+    return to_batch(id=ids, sums=sums, cells=np.empty((len(ids), 0)))
 
 
-def combine(partials: Iterable[pa.RecordBatch], rank: int) -> Batches:
+def combine(partials: Iterable[pa.RecordBatch], rank: int, loss: Loss) -> Batches:
     """Merge one task's partial rows by id, for as long as that keeps them in a bounded buffer."""
     held: list[pa.RecordBatch] = []
     for partial in partials:
@@ -93,55 +76,62 @@ def combine(partials: Iterable[pa.RecordBatch], rank: int) -> Batches:
         table = pa.Table.from_batches(held)
         if table.nbytes < _BUFFER_BYTES:
             continue
-        merged_bytes = len(table["id"].unique()) * 8 * (_SCALARS + rank * (rank + 3) // 2)
+        merged_bytes = len(table["id"].unique()) * _sums_width(rank) * 8
         if 2 * merged_bytes < _BUFFER_BYTES:
-            held = [_as_partial(found) for found in merge(table.sort_by("id").to_batches(), rank)]
+            by_id = table.sort_by("id").to_batches()
+            held = [sums_only(*merged) for merged in _add_partials(by_id, rank, loss)]
         else:
             yield from held
             held = []
     yield from held
 
 
-def merge(partials: Iterable[pa.RecordBatch], rank: int) -> Iterator[Equations]:
+def merge(partials: Iterable[pa.RecordBatch], rank: int, loss: Loss) -> Iterator[Equations]:
     """Add up partial rows that arrive sorted by id, a bounded number of ids at a time."""
-    step = max(1, _MERGE_ENTRIES // rank**2)
-    pieces = (
-        _add_runs(batch.slice(start, step), rank)
-        for batch in partials
-        for start in range(0, batch.num_rows, step)
-    )
-    for ids, sums in join_runs(pieces):
-        right, left = np.split(sums[:, _SCALARS:], [rank], axis=1)
-        yield Equations(ids, sums[:, 0], sums[:, 1], right, left.reshape(-1, rank, rank))
+    upper = np.triu_indices(rank)
+    positions = np.empty((rank, rank), dtype=np.intp)
+    positions[upper] = positions.T[upper] = np.arange(2 + rank, _sums_width(rank))
+    for ids, sums in _add_partials(partials, rank, loss):
+        cells, squares, right = sums[:, 0].astype(np.int64), sums[:, 1], sums[:, 2 : 2 + rank]
+        yield Equations(ids, cells, squares, right, sums.take(positions, axis=1))
 
 
-def _add_runs(batch: pa.RecordBatch, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    ids = to_array(batch["id"])
-    starts = run_starts(ids)
-    upper = np.triu_indices(rank)
+def _sums_width(rank: int) -> int:
+    return 2 + rank + rank * (rank + 1) // 2
 
-    def by_id(name: str, width: int) -> tuple[SparseRows, np.ndarray]:
-        entries = list_entries(batch[name]).reshape(-1, width)
-        offsets = offsets_of(np.add.reduceat(list_lengths(batch[name]) // width, starts))
-        return SparseRows.summing(offsets), entries
-
-    unpack = np.empty((rank, rank), dtype=np.intp)
-    unpack[upper] = unpack.T[upper] = np.arange(len(upper[0]))
-    runs, triangles = by_id("triangle", len(upper[0]))
-    left = runs.times(triangles).take(unpack, axis=1)
-    runs, vectors = by_id("vectors", rank)
-    for stack, cells in runs.stacks(rank):
-        gathered = vectors[cells]
-        left[stack] += gathered.mT @ gathered
-    sums = np.add.reduceat(to_matrix(batch["sums"], _SCALARS + rank), starts)
-    return ids[starts], np.hstack([sums, left.reshape(len(starts), -1)])
-
-
-def _as_partial(equations: Equations) -> pa.RecordBatch:
-    upper = np.triu_indices(equations.right.shape[1])
-    return to_batch(
-        id=equations.ids,
-        sums=np.column_stack([equations.cells, equations.squares, equations.right]),
-        triangle=equations.left[:, upper[0], upper[1]],
-        vectors=np.empty((len(equations.ids), 0)),
-    )
+
+def _add_cells(rows: SparseRows, fixed: np.ndarray, loss: Loss) -> np.ndarray:
+    rank = fixed.shape[1]
+    upper = np.ravel_multi_index(np.triu_indices(rank), (rank, rank))
+    weights, targets = loss.terms(rows.values)
+    sums = np.zeros((rows.height, _sums_width(rank)))
+    sums[:, 0], sums[:, 1] = rows.lengths, np.bincount(rows.owners, rows.values**2, rows.height)
+    for stack, cells in rows.stacks(rank):
+        vectors = fixed[rows.columns[cells]]
+        sums[stack, 2 : 2 + rank] = (targets[cells][:, None] @ vectors)[:, 0]
+        left = vectors.mT @ (vectors * weights[cells, None])
+        sums[stack, 2 + rank :] = left.reshape(len(stack), -1).take(upper, axis=1)
+    return sums
+
+
+def _add_partials(
+    partials: Iterable[pa.RecordBatch], rank: int, loss: Loss
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def add_runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        ids = to_array(batch["id"])
+        starts = run_starts(ids)
+        sum_runs, sums = _entries_by_run(batch["sums"], starts, _sums_width(rank))
+        cell_runs, cells = _entries_by_run(batch["cells"], starts, rank + 1)
+        added = _add_cells(cell_runs._replace(values=cells[:, -1]), cells[:, :-1], loss)
+        return ids[starts], added + sum_runs.times(sums)
+
+    step = max(1, _MERGE_ENTRIES // rank**2)
+    slices = (batch.slice(i, step) for batch in partials for i in range(0, batch.num_rows, step))
+    return join_runs(map(add_runs, slices))
+
+
+def _entries_by_run(
+    column: pa.Array, starts: np.ndarray, width: int
+) -> tuple[SparseRows, np.ndarray]:
+    lengths = np.add.reduceat(list_lengths(column) // width, starts)
+    return SparseRows.summing(offsets_of(lengths)), list_entries(column).reshape(-1, width)

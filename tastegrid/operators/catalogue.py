@@ -1,4 +1,4 @@
-"""Confront query vectors with a catalogue of vectors, without a row for each pair.
+"""Score query vectors against a catalogue of vectors, without a row for each pair.
 
 Pairs exist only as entries of a matrix product inside a task, which reduces them on the spot. A
 catalogue within the broadcast limit goes to the queries. A larger one is cut into blocks, and each

@@ -28,10 +28,10 @@ def normal_equations(
 
     def condense_rows(batches: Batches) -> Batches:
         partials = (condense(*group_attached(batch, rank), loss) for batch in windows(batches))
-        return combine(partials, rank)
+        return combine(partials, rank, loss)
 
     def finish_ids(batches: Batches) -> Batches:
-        return map(finish, merge(batches, rank))
+        return map(finish, merge(batches, rank, loss))
 
     partials = rows.select("id", "value", "factors").mapInArrow(condense_rows, PARTIAL_SCHEMA)
     return partials.repartition("id").sortWithinPartitions("id").mapInArrow(finish_ids, schema)
@@ -52,8 +52,7 @@ def solve_side(
     gram = gram_matrix(fixed, rank) if gram is None else gram
 
     def solve(found: Equations) -> pa.RecordBatch:
-        counts = found.cells.astype(np.int64)
-        return to_batch(id=found.ids, cells=counts, factors=found.solve(loss, gram))
+        return to_batch(id=found.ids, cells=found.cells, factors=found.solve(loss, gram))
 
     return normal_equations(attach_factors(cells, fixed, side), loss, rank, solve, SOLVED_SCHEMA)
 
@@ -68,7 +67,7 @@ def describe_systems(
         spectrum = np.linalg.eigvalsh(found.systems(loss, gram))
         return to_batch(
             id=found.ids,
-            cells=found.cells.astype(np.int64),
+            cells=found.cells,
             condition_number=spectrum[:, -1] / spectrum[:, 0],
             eigenvalues=spectrum,
             right_hand_side=found.right,
@@ -91,9 +90,8 @@ def ridge_per_group(points: DataFrame, group: str, width: int, reg: float) -> Da
     def fit(found: Equations) -> pa.RecordBatch:
         weights = found.solve(loss, np.zeros((width, width)))
         pull = (found.left @ weights[:, :, None])[:, :, 0] - 2 * found.right
-        squared_error = np.maximum(found.squares + (weights * pull).sum(axis=1), 0.0)
-        counts = found.cells.astype(np.int64)
-        return to_batch(id=found.ids, points=counts, weights=weights, mse=squared_error / counts)
+        mse = np.maximum(found.squares + (weights * pull).sum(axis=1), 0.0) / found.cells
+        return to_batch(id=found.ids, points=found.cells, weights=weights, mse=mse)
 
     rows = points.select(group, "label", "features").toDF("id", "value", "factors")
     schema = "id bigint, points bigint, weights array<double>, mse double"

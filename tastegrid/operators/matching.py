@@ -11,9 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.batches import Batches, offsets_of, to_batch
+from tastegrid.kernels.batches import Batches, list_entries, list_lengths, offsets_of, to_batch
 from tastegrid.kernels.ranking import Matches, best_matches, score_blocks
-from tastegrid.kernels.sparse import SparseRows
 from tastegrid.operators.catalogue import Catalogue, Kernel, Tile, block_of
 
 MATCH_SCHEMA = "id bigint, place int, other_id bigint, score double"
@@ -23,7 +22,7 @@ _SAME_SCORE = 1e-9
 
 
 def top_matches(
-    queries: DataFrame, catalogue: Catalogue, count: int, excluded: DataFrame
+    queries: DataFrame, catalogue: Catalogue, count: int, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Each query's ``count`` best catalogue rows outside the ``excluded`` pairs."""
     found = catalogue.scan(queries, best_in_tile(count), MATCH_SCHEMA, excluded)
@@ -84,19 +83,19 @@ def percentile_ranks(
     """
 
     def count_ahead(tile: Tile) -> Batches:
-        picks = SparseRows.from_lists(tile.batch["scores"], tile.batch["weights"])
-        own_scores, barred = picks.columns, tile.excluded
-        ahead = np.empty(len(own_scores))
+        picked, weights = list_entries(tile.batch["scores"]), list_entries(tile.batch["weights"])
+        offsets, barred = offsets_of(list_lengths(tile.batch["scores"])), tile.excluded
+        ahead = np.empty(len(picked))
         for block, scores in score_blocks(tile.vectors, tile.other_vectors, barred):
             for row, ranked in zip(block, np.sort(scores, axis=1)):
-                span = slice(picks.offsets[row], picks.offsets[row + 1])
-                lower = ranked.searchsorted(own_scores[span] - _SAME_SCORE, side="left")
-                not_higher = ranked.searchsorted(own_scores[span] + _SAME_SCORE, side="right")
+                span = slice(offsets[row], offsets[row + 1])
+                lower = ranked.searchsorted(picked[span] - _SAME_SCORE, side="left")
+                not_higher = ranked.searchsorted(picked[span] + _SAME_SCORE, side="right")
                 ahead[span] = len(ranked) - (lower + not_higher) / 2
-        total_weights = np.bincount(picks.owners, picks.values)
+        total_weights = np.add.reduceat(weights, offsets[:-1])
         yield to_batch(
             id=tile.ids,
-            ahead=np.bincount(picks.owners, picks.values * ahead),
+            ahead=np.add.reduceat(weights * ahead, offsets[:-1]),
             field=total_weights * (len(tile.other_ids) - barred.lengths),
         )
 

@@ -162,7 +162,7 @@ class HistoryMatrix(SparseMatrix):
                     totals[:] += block.totals(measured)
                     yield condense(*block.train.transposed(), block.users, loss)
 
-            yield from combine(partials(), rank)
+            yield from combine(partials(), rank, loss)
             yield sums_only(-1 - np.arange(reducers), np.tile(totals, (reducers, 1)))
 
         def solve(batches: Batches) -> Batches:
@@ -174,7 +174,7 @@ class HistoryMatrix(SparseMatrix):
                     totals[:] += to_matrix(batch["sums"][:leading], len(totals)).sum(axis=0)
                     yield batch.slice(leading)
 
-            for found in merge(partials(), rank):
+            for found in merge(partials(), rank, loss):
                 yield to_batch(id=found.ids, factors=found.solve(loss, _user_gram(totals, rank)))
             yield to_batch(id=np.array([-1]), factors=totals[None])
 

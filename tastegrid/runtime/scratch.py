@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A result that is read more than once, or that ends an iteration, is written there. That keeps plans
-short, and a lost executor costs only its running tasks.
+short, and a lost executor costs only its share of the current step.
 """
 
 import tempfile

@@ -19,6 +19,7 @@ def test_options_follow_the_jobs_parameters():
         "regs": (0.8, 8.0, 80.0),
         "iterations": 2,
         "result": None,
+        "conf": [],
     }
 
 

@@ -56,8 +56,8 @@ def test_partial_equations_add_up_however_the_cells_are_divided(random, rank, lo
     partials = (equations.condense(np.arange(9), rows, fixed, loss) for rows in parts)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(equations, "_BUFFER_BYTES", int(random.integers(500, 12_000)))
-        shuffled = pa.Table.from_batches(equations.combine(partials, rank)).sort_by("id")
-    merged = equations.merge(shuffled.to_batches(max_chunksize=5), rank)
+        shuffled = pa.Table.from_batches(equations.combine(partials, rank, loss)).sort_by("id")
+    merged = equations.merge(shuffled.to_batches(max_chunksize=5), rank, loss)
     solved = np.vstack([found.solve(loss, fixed.T @ fixed) for found in _with_cells(merged)])
     expected = solve_rows(sparse_rows(cells), fixed, loss)[dense.has_cell(cells).any(axis=1)]
     np.testing.assert_allclose(solved, expected, rtol=1e-7, atol=1e-9)
