@@ -19,8 +19,7 @@ def fit_factors(
     matrix: SparseMatrix, start: DataFrame, loss: Loss, rank: int, iterations: int
 ) -> FactorModel:
     """The model after ``iterations``, from the listener vectors ``start``."""
-    if iterations < 1:
-        raise ValueError("training needs at least one iteration")
+    require_iterations(iterations)
     songs = matrix.solve_songs(start, loss, rank)
     for _ in range(iterations - 1):
         songs = matrix.advance(songs, loss)
@@ -34,8 +33,7 @@ def iterate_factors(
 
     Measuring takes no pass of its own: the pass that begins an iteration measures the one before.
     """
-    if iterations < 1:
-        return
+    require_iterations(iterations)
     songs = matrix.solve_songs(start, loss, rank)
     for _ in range(iterations - 1):
         fit, following = matrix.measure_and_advance(songs, loss)
@@ -55,5 +53,11 @@ def fold_in(
     return matrix.solve_users(matrix.panel(fixed, rank), loss)
 
 
+def require_iterations(iterations: int) -> None:
+    """Refuse to train without an iteration, as there would be no song vectors."""
+    if iterations < 1:
+        raise ValueError("training needs at least one iteration")
+
+
 def _model(matrix: SparseMatrix, songs: Panel, loss: Loss) -> FactorModel:
     return FactorModel(songs, partial(matrix.solve_users, songs, loss))

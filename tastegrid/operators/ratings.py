@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import is_finite
+from tastegrid.operators.alternating import require_iterations
 from tastegrid.operators.errors import sum_or_zero
 from tastegrid.operators.factors import (
     gram_matrix,
@@ -97,6 +98,7 @@ def iterate_rating_model(
     per iteration gives their product with the matrix, and with it their Gram matrix and the error.
     Nothing is yielded without ratings.
     """
+    require_iterations(iterations)
     if not ratings.rated:
         return
     user_gram, rated_users = run_together(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.draws import DEFAULT_SEED
 from tastegrid.operators.matrix import FactorModel, Panel, SparseMatrix
 from tastegrid.operators.subspace import Subspace
+from tastegrid.runtime.log import log
 
 # Singular values below this share of the largest count as zero.
 NEGLIGIBLE = 1e-6
@@ -74,6 +75,7 @@ def decompose(
         raise ArithmeticError(f"the decomposition did not converge in {_MAX_PASSES} passes")
 
     found = np.count_nonzero(squares[:rank] >= NEGLIGIBLE**2 * squares[0])
+    log.info("found %d components in %d passes", found, passes)
     vectors = space.basis @ axes[:, :found]
     right = vectors.map_rows(_without_noise, space.image @ (axes[:, :found] / squares[:found]))
     padding = np.eye(found, rank)

@@ -94,8 +94,6 @@ def implicit_fit_to_convergence(
 
     Starts from the stored listener vectors, writes ``users`` and ``songs``, and returns the trace.
     """
-    if max_iterations < 1:
-        raise ValueError("training needs at least one iteration")
     tables = Tables(spark, folder)
     matrix, _ = weight_matrix(tables, PLAY_RANK)
     start = tables.play_factors("user")

@@ -229,11 +229,14 @@ def song_count_regression(spark: SparkSession, folder: str, reg: float = 0.01) -
 
 def weight_table(spark: SparkSession, error: SquaredError, weights: np.ndarray) -> DataFrame:
     """A model as one row per feature. It has no rows without points or with unusable weights."""
-    if not np.isfinite(weights).all():
+    rows = []
+    if not error.points:
+        log.warning("no usable points: each needs exactly %d finite features", len(weights))
+    elif not np.isfinite(weights).all():
         log.warning("the weights diverged: scale the features or lower the step size")
-        return small_table(spark, [], WEIGHT_SCHEMA)
-    mse = error.mse(weights)
-    rows = ((i, weight, error.points, mse) for i, weight in enumerate(weights) if error.points)
+    else:
+        mse = error.mse(weights)
+        rows = [(feature, weight, error.points, mse) for feature, weight in enumerate(weights)]
     return small_table(spark, rows, WEIGHT_SCHEMA)
 
 

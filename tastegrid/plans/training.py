@@ -139,6 +139,8 @@ class _Run:
         self, matrix: SparseMatrix, start: DataFrame, loss: ImplicitLoss, rank: int, until: int
     ) -> None:
         done = max(self.last_iteration, 0)
+        if done == until:
+            return
         steps = iterate_factors(matrix, start, loss, rank, until - done)
         for iteration, (model, fit) in enumerate(steps, done + 1):
             self.write(model)

@@ -41,14 +41,12 @@ def implicit_start_comparison(
     """Show loss and error by iteration from an SVD start beside those from a random start."""
     tables = Tables(spark, folder)
     matrix, stats = weight_matrix(tables, working_width(rank))
-    fits = partial(_fits, matrix, rank=rank, reg=reg, iterations=iterations if stats.cells else 0)
-    runs = run_together(
-        spark,
-        [
-            lambda: fits(decompose(matrix, rank).as_model().users),
-            lambda: fits(normal_factors(tables.listeners, "user", rank, seed)),
-        ],
-    )
+    fits = partial(_fits, matrix, rank=rank, reg=reg, iterations=iterations)
+    starts = [
+        lambda: fits(decompose(matrix, rank).as_model().users),
+        lambda: fits(normal_factors(tables.listeners, "user", rank, seed)),
+    ]
+    runs = run_together(spark, starts) if stats.cells else []
     return small_table(
         spark,
         (
