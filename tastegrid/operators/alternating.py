@@ -47,9 +47,9 @@ def fold_in(
 ) -> DataFrame:
     """``id, cells, factors`` for some ``users``, against the ``fixed`` vectors of all ``songs``.
 
-    Only those users' rows of ``cells``, which have a ``weight``, are laid out and solved.
+    ``cells`` are all the cells of those users and no others, each with its ``weight``.
     """
-    matrix = arrange(cells.join(users, "user_id", "left_semi"), "weight", users, songs, rank)
+    matrix = arrange(cells, "weight", users, songs, rank)
     return matrix.solve_users(matrix.panel(fixed, rank), loss)
 
 

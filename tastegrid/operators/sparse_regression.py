@@ -45,7 +45,7 @@ def fit_sparse_ridge(
     # The first column is the real right-hand side; the others only widen the search.
     extra = features.random_panel(_BLOCK_WIDTH - 1, seed).scale_rows(pull)
     residuals = targets = pull.beside(extra).settled()
-    weights, loss = pull @ np.zeros((1, 1)), label_squares
+    weights = pull @ np.zeros((1, 1))
     space = Subspace(features)
 
     def residual(target: np.ndarray, image: np.ndarray, fitted: np.ndarray) -> np.ndarray:
@@ -68,4 +68,8 @@ def fit_sparse_ridge(
             space.shrink(np.linalg.qr(solution).Q)
     else:
         raise ArithmeticError(f"the regression did not converge in {_MAX_PASSES} passes")
-    return weights, float(loss / max(points, 1))
+
+    # The running loss is a difference of large sums, so the reported one is measured afresh.
+    predictions = features.times(weights).join(labels, "id", "left").fillna(0.0, "label")
+    (error,) = predictions.agg(sum_or_zero((F.col("label") - F.col("factors")[0]) ** 2)).first()
+    return weights, float(error + penalty * weights.gram()[0, 0]) / max(points, 1)

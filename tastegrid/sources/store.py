@@ -9,7 +9,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from functools import partial, reduce
-from typing import Any
+from typing import Any, Self, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,21 @@ from tastegrid.runtime.threads import run_together
 _FOLDERS_PER_REWRITE = 8
 
 
+class _Part(TypedDict):
+    """A folder of a table, and how many writes went into it."""
+
+    folder: str
+    additions: int
+
+
+class _Table(TypedDict):
+    """A table's folders, oldest first. With a ``key``, later rows replace earlier ones."""
+
+    schema: dict[str, Any]
+    key: list[str]
+    parts: list[_Part]
+
+
 class Store:
     """The latest or a given version of the output at ``location``.
 
@@ -38,7 +53,7 @@ class Store:
         self._files = Files(spark, self.location)
         self.version = self._latest_version() if version is None else version
         self.facts: dict[str, Any] = {}
-        self._tables: dict[str, dict[str, Any]] = {}
+        self._tables: dict[str, _Table] = {}
         if self.version:
             commit = json.loads(self._files.read_text(self._commit_path(self.version)))
             self.facts, self._tables = commit["facts"], commit["tables"]
@@ -46,33 +61,36 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or those ``matching`` some values of its key columns.
+
+        Matching comes first, so a few keys cost a scan of the table but no shuffle of it.
+        """
         table = self._tables[name]
         first, *later = table["parts"]
         if not (table["key"] and later):
-            return self._scan(name, table["parts"])
+            return self._scan(name, table["parts"], matching)
         # The first folder is by far the largest, so it is filtered instead of regrouped.
-        replaced = self._scan(name, later).select(table["key"])
-        kept = self._scan(name, [first]).join(replaced, table["key"], "left_anti")
-        return kept.unionByName(self._newest(name, later))
+        replaced = self._scan(name, later, matching).select(table["key"])
+        kept = self._scan(name, [first], matching).join(replaced, table["key"], "left_anti")
+        return self._newest(name, later, matching).unionByName(kept)
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """The table's current rows, or none if nothing was written to it yet."""
         return self.read(name) if name in self else small_table(self.spark, [], schema)
 
-    def put(self, **tables: DataFrame) -> "Store":
+    def put(self, **tables: DataFrame) -> Self:
         """Replace the named tables."""
         writes = [partial(self._write, name, frame) for name, frame in tables.items()]
         for (name, frame), part in zip(tables.items(), run_together(self.spark, writes)):
             self._tables[name] = {"schema": frame.schema.jsonValue(), "key": [], "parts": [part]}
         return self
 
-    def append(self, name: str, rows: DataFrame) -> "Store":
+    def append(self, name: str, rows: DataFrame) -> Self:
         """Add ``rows`` to a table."""
         return self.upsert(name, rows, key=())
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> "Store":
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> Self:
         """Add ``rows``, one per ``key``, in place of earlier rows with that key.
 
         Only the new rows are written, so the cost follows their number and not the table's size.
@@ -85,7 +103,7 @@ class Store:
         self._rewrite_small_parts(name)
         return self
 
-    def commit(self, **facts: Any) -> "Store":
+    def commit(self, **facts: Any) -> Self:
         """Publish all writes so far, with ``facts`` added, as the next version."""
         merged = {**self.facts, **facts}
         text = json.dumps({"facts": merged, "tables": self._tables})
@@ -99,25 +117,30 @@ class Store:
         if saved != settings:
             raise ValueError(f"{self.location} was started with {saved}, not {settings}")
 
-    def _write(self, name: str, frame: DataFrame, additions: int = 1) -> dict[str, Any]:
+    def _write(self, name: str, frame: DataFrame, additions: int = 1) -> _Part:
         folder = f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         frame.write.parquet(f"{self.location}/{folder}")
         return {"folder": folder, "additions": additions}
 
-    def _scan(self, name: str, parts: list[dict[str, Any]]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
-        return reader.parquet(*(f"{self.location}/{part['folder']}" for part in parts))
+    def _scan(self, name: str, parts: list[_Part], matching: DataFrame | None) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        folders = (f"{self.location}/{part['folder']}" for part in parts)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        if matching is None:
+            return rows
+        return rows.join(matching, matching.columns, "left_semi").select(schema.names)
 
-    def _newest(self, name: str, parts: list[dict[str, Any]]) -> DataFrame:
+    def _newest(self, name: str, parts: list[_Part], matching: DataFrame | None) -> DataFrame:
         key = self._tables[name]["key"]
         if not key or len(parts) == 1:
-            return self._scan(name, parts)
+            return self._scan(name, parts, matching)
+        scans = (self._scan(name, [part], matching) for part in parts)
         numbered = (
-            self._scan(name, [part]).select(*key, F.struct("*").alias("row"), F.lit(n).alias("n"))
-            for n, part in enumerate(parts)
+            rows.select(*key, F.struct("*").alias("row"), F.lit(order).alias("order"))
+            for order, rows in enumerate(scans)
         )
-        newest = reduce(DataFrame.union, numbered).groupBy(key)
-        return newest.agg(F.max_by("row", "n").alias("row")).select("row.*")
+        versions = reduce(DataFrame.union, numbered).groupBy(key)
+        return versions.agg(F.max_by("row", "order").alias("row")).select("row.*")
 
     def _rewrite_small_parts(self, name: str) -> None:
         parts = self._tables[name]["parts"]
@@ -126,7 +149,7 @@ class Store:
             if tail[0]["additions"] != tail[-1]["additions"]:
                 return
             additions = sum(part["additions"] for part in tail)
-            parts[-len(tail) :] = [self._write(name, self._newest(name, tail), additions)]
+            parts[-len(tail) :] = [self._write(name, self._newest(name, tail, None), additions)]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:012d}.json"

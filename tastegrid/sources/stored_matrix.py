@@ -41,6 +41,10 @@ class StoredMatrix:
         """The figures before any feed row was merged."""
         return MatrixStats(**self.store.facts["history_matrix"])
 
+    def cells_of(self, keys: DataFrame) -> DataFrame:
+        """The cells of some listeners, songs or pairs."""
+        return self.store.read(CELLS, matching=keys)
+
     def open(self, reports: DataFrame) -> bool:
         """Fill a new table from play-count ``reports``. Returns false if it already existed."""
         if CELLS in self.store:
@@ -62,8 +66,7 @@ class StoredMatrix:
         """
         latest = materialize(keep_known(latest, self.listeners, self.songs))
         order = F.struct("played_at", "update_id")
-        # Narrowing the table to the batch's pairs spares it a shuffle if the batch is small.
-        stored = self.cells.join(latest.select(PAIR), PAIR, "left_semi").select(
+        stored = self.cells_of(latest.select(PAIR)).select(
             *PAIR,
             F.col("play_count").alias("old_count"),
             order.alias("old_order"),

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.alternating import fold_in
 from tastegrid.operators.factors import restrict_to, stack_sides
-from tastegrid.operators.lookups import look_up
 from tastegrid.operators.matrix import arrange
 from tastegrid.operators.plays import latest_updates, scale_counts
 from tastegrid.plans.inputs import PLAY_REG, open_matrix
@@ -36,8 +35,8 @@ def stream_fold_in(
         changes = matrix.merge(latest_updates(updates))
         if changes is None or not matrix.history_stats.cells:
             return
-        cells = scale_counts(matrix.cells, matrix.history_stats.scale)
         users, songs = _touched(changes, "user_id"), tables.play_factors("song")
+        cells = scale_counts(matrix.cells_of(users), matrix.history_stats.scale)
         solved = fold_in(cells, users, tables.songs, songs, ImplicitLoss(reg), PLAY_RANK)
         store.upsert("vectors", solved.withColumnRenamed("id", "user_id"), ["user_id"])
 
@@ -68,14 +67,15 @@ def stream_model_refresh(
         changes = matrix.merge(latest_updates(updates))
         if changes is None:
             return
-        cells, loss = scale_counts(matrix.cells, matrix.stats.scale), ImplicitLoss(reg)
+        alpha, loss = matrix.stats.scale, ImplicitLoss(reg)
         songs = _touched(changes, "song_id")
-        audiences = look_up(cells, songs, "song_id", "left_semi")
+        audiences = scale_counts(matrix.cells_of(songs), alpha)
         columns = arrange(audiences, "weight", tables.listeners, songs, PLAY_RANK)
         solved = columns.solve_songs(store.read("users"), loss, PLAY_RANK).to_frame()
         store.upsert("songs", _solved_in(solved, batch), ["id"])
 
         users = _touched(changes, "user_id")
+        cells = scale_counts(matrix.cells_of(users), alpha)
         solved = fold_in(cells, users, tables.songs, store.read("songs"), loss, PLAY_RANK)
         store.upsert("users", _solved_in(solved, batch), ["id"])
 

@@ -12,7 +12,7 @@ from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.scratch import materialize
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import PLAY_RANK, Tables
-from tastegrid.streaming.batches import FILES_PER_BATCH, add_totals, follow
+from tastegrid.streaming.batches import FILES_PER_BATCH, add_totals, first_deliveries, follow
 
 _REPORT_SCHEMA = (
     "file_name string, accepted bigint, blank bigint, malformed bigint, unknown_id bigint,"
@@ -139,5 +139,5 @@ def stream_daily_error(
         store.upsert("days", days.withColumn("weighted_error", mean), ["play_date"])
 
     feed = keep_positive(tables.stream("play_updates", files_per_batch))
-    follow(feed.dropDuplicates(["update_id"]), store, measure, interval)
+    follow(first_deliveries(feed, "update_id"), store, measure, interval)
     return store.read_or_empty("days", _DAYS_SCHEMA).drop("total_error")

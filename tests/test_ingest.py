@@ -1,6 +1,15 @@
+import random
+
 import pytest
 
+from tastegrid.functions.numbers import (
+    parse_decimal,
+    parse_decimal_list,
+    parse_integer,
+    strip_padding,
+)
 from tastegrid.plans import ingest, ingest_sql
+from tastegrid.runtime.frames import small_table
 from tastegrid.sources.store import Store
 from tastegrid.sources.text import read_lines
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
@@ -66,6 +75,30 @@ def test_point_lines_of_any_width_come_from_text_files(spark, quirky, tmp_path):
     )
 
 
+def test_fields_are_read_as_python_reads_plain_ascii_numbers(spark):
+    # Random scraps of numbers, made up for this test.
+    scraps = [*"0011579.+-eE \r", "e30", "9" * 18, "d", "f", "x", "_", "\x0b", "\u00a0", "inf", "１"]
+    generator = random.Random(0)
+    fields = {"".join(generator.choices(scraps, k=generator.randint(0, 6))) for _ in range(30_000)}
+
+    def read(kind, text):
+        try:
+            return kind(text) if set(text) <= set("0123456789.+-eE") else None
+        except ValueError:
+            return None
+
+    def expected(field):
+        text = field.strip(" \r")
+        integer, decimal = read(int, text), read(float, text)
+        fits = integer is not None and -(2**63) <= integer < 2**63
+        return field, integer if fits else None, decimal, decimal if text else 0.0
+
+    table = small_table(spark, zip(fields), "field string")
+    text = strip_padding(table.field)
+    parsed = (parse_integer(text), parse_decimal(text), parse_decimal_list(table.field)[0])
+    assert set(rows_of(table.select("field", *parsed))) == set(map(expected, fields))
+
+
 def test_line_ids_follow_reading_order_across_file_splits(spark, configured, tmp_path):
     files = {"a 1+2%.txt": range(1, 40), "b.txt": range(40, 3_000), "c.txt": range(3_000, 3_500)}
     for name, numbers in files.items():

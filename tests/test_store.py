@@ -42,5 +42,7 @@ def test_many_upserts_and_appends_keep_every_row_in_few_folders(spark, output, t
         keyed.update(rows)
         log += rows
     assert_rows(store.read("keyed"), keyed.items())
+    some = store.read("keyed", matching=spark.range(1, 103, 50))
+    assert_rows(some, [(1, keyed[1]), (101, None)])
     assert_rows(store.read("log"), log)
     assert len({os.path.dirname(path) for path in store.read("log").inputFiles()}) == 5
