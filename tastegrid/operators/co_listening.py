@@ -96,11 +96,14 @@ def _tile_lists(shares: DataFrame, grid: _Grid) -> DataFrame:
         arrays = {f"{edge}_slots": F.col("list.slot"), f"{edge}_shares": F.col("list.share")}
         return listed.withColumns(arrays).drop("list")
 
-    columns = lists(shares, "column", grid.width)
     if grid.across == 1:
+        # Nobody has more cells than a tile is wide, so one shuffle by listener serves all steps.
+        shares = shares.repartition("user_id")
+        columns = lists(shares, "column", grid.width)
         both = lists(shares, "row", grid.height).join(columns.hint("merge"), "user_id")
     else:
         # Joining per block spreads a listener who has heard much of a large catalogue over tasks.
+        columns = lists(shares, "column", grid.width)
         touched = columns.groupBy("user_id").agg(F.collect_list("column_block").alias("blocks"))
         copies = look_up(shares, touched, "user_id").withColumn("column_block", F.explode("blocks"))
         rows = lists(copies, "row", grid.height, "column_block")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tastegrid.kernels.ridge import ImplicitLoss, Loss
 from tastegrid.operators.catalogue import Catalogue
 from tastegrid.operators.factors import nonzero_factors, restrict_to, with_scores
+from tastegrid.operators.lookups import look_up
 from tastegrid.operators.matching import first_per_group, top_matches
 from tastegrid.operators.matrix import SparseMatrix, arrange
 from tastegrid.operators.plays import PAIR, confidence
@@ -36,12 +37,13 @@ def explain_top_song(
     all have zero vectors get no rows.
     """
     panel = matrix.panel(song_factors, rank)
-    songs, cells = panel.to_frame(), matrix.cells
+    users, heard = matrix.as_queries(matrix.solve_users(panel, ImplicitLoss(reg)).drop("cells"))
+    best = top_matches(users, Catalogue(panel.to_frame(), rank), 1, heard)
+
+    cells = matrix.cells
     informative = nonzero_factors(song_factors).select(F.col("id").alias("song_id"))
-    served = cells.join(informative, "song_id", "left_semi").select("user_id").distinct()
-    users = restrict_to(matrix.solve_users(panel, ImplicitLoss(reg)).drop("cells"), served)
-    best = top_matches(users, Catalogue(songs, rank), 1, cells.select(PAIR))
-    best = materialize(best.select("id", "other_id", "score").toDF(*PAIR, "score"))
+    served = look_up(cells, informative, "song_id", "left_semi").select("user_id").distinct()
+    best = materialize(restrict_to(best, served).drop("place").toDF(*PAIR, "score"))
 
     probed = cells.union(best.select(*PAIR, F.lit(_RECOMMENDED)))
     probe = arrange(probed, "value", matrix.users, matrix.songs, rank)

@@ -81,24 +81,6 @@ def percentile_ranks(
     ``chosen`` has ``id, other_id, score, weight`` for pairs that are not excluded. Returns ``id``,
     the number ``chosen``, their ``total_weight`` and their weighted ``mean_percentile``.
     """
-
-    def count_ahead(tile: Tile) -> Batches:
-        picked, weights = list_entries(tile.batch["scores"]), list_entries(tile.batch["weights"])
-        offsets, barred = offsets_of(list_lengths(tile.batch["scores"])), tile.excluded
-        ahead = np.empty(len(picked))
-        for block, scores in score_blocks(tile.vectors, tile.other_vectors, barred):
-            for row, ranked in zip(block, np.sort(scores, axis=1)):
-                span = slice(offsets[row], offsets[row + 1])
-                lower = ranked.searchsorted(picked[span] - _SAME_SCORE, side="left")
-                not_higher = ranked.searchsorted(picked[span] + _SAME_SCORE, side="right")
-                ahead[span] = len(ranked) - (lower + not_higher) / 2
-        total_weights = np.add.reduceat(weights, offsets[:-1])
-        yield to_batch(
-            id=tile.ids,
-            ahead=np.add.reduceat(weights * ahead, offsets[:-1]),
-            field=total_weights * (len(tile.other_ids) - barred.lengths),
-        )
-
     # Like exclusions, a query's chosen rows are listed per block, which bounds a list's length.
     lists = (
         chosen.groupBy("id", block_of("other_id", F.lit(catalogue.blocks)))
@@ -107,7 +89,7 @@ def percentile_ranks(
     )
     schema = "id bigint, ahead double, field double"
     sums = (
-        catalogue.scan(queries.join(lists.hint("merge"), "id"), count_ahead, schema, excluded)
+        catalogue.scan(queries.join(lists.hint("merge"), "id"), _count_ahead, schema, excluded)
         .groupBy("id")
         .agg(F.sum("ahead").alias("ahead"), F.sum("field").alias("field"))
     )
@@ -160,3 +142,21 @@ def first_per_group(
 def self_pairs(factors: DataFrame) -> DataFrame:
     """The exclusions that keep a row from being its own neighbour."""
     return factors.select("id", F.col("id").alias("other_id"))
+
+
+def _count_ahead(tile: Tile) -> Batches:
+    """Weighted counts of the candidates ahead of a query's chosen rows (ties half), and of all."""
+    picked, weights = list_entries(tile.batch["scores"]), list_entries(tile.batch["weights"])
+    offsets, barred = offsets_of(list_lengths(tile.batch["scores"])), tile.excluded
+    ahead = np.empty(len(picked))
+    for block, scores in score_blocks(tile.vectors, tile.other_vectors, barred):
+        for row, ranked in zip(block, np.sort(scores, axis=1)):
+            span = slice(offsets[row], offsets[row + 1])
+            lower = ranked.searchsorted(picked[span] - _SAME_SCORE, side="left")
+            not_higher = ranked.searchsorted(picked[span] + _SAME_SCORE, side="right")
+            ahead[span] = len(ranked) - (lower + not_higher) / 2
+    yield to_batch(
+        id=tile.ids,
+        ahead=np.add.reduceat(weights * ahead, offsets[:-1]),
+        field=np.add.reduceat(weights, offsets[:-1]) * (len(tile.other_ids) - barred.lengths),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.ridge import ImplicitLoss, Loss
-from tastegrid.operators.factors import normal_factors, stack_sides
+from tastegrid.operators.factors import normal_factors, restrict_to, stack_sides
 from tastegrid.operators.matrix.panels import Panel
 
 
@@ -126,6 +126,11 @@ class SparseMatrix(ABC):
         """A panel of standard normal draws."""
         return self.panel(normal_factors(self.songs, "song", width, seed), width)
 
+    def as_queries(self, users: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The ``users`` that have cells, and what a catalogue search needs to skip their songs."""
+        pairs = self.all_cells.select("user_id", "song_id")
+        return restrict_to(users, pairs.select("user_id").distinct()), pairs
+
     @abstractmethod
     def panel(self, factors: DataFrame, width: int) -> Panel:
         """A factor table as a panel: other ids are ignored and missing songs get zeros."""

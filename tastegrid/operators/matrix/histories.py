@@ -72,6 +72,10 @@ class HistoryMatrix(SparseMatrix):
     def random_panel(self, width: int, seed: int) -> SmallPanel:
         return self._panel_of(np.random.default_rng(seed).normal(size=(len(self.song_ids), width)))
 
+    def as_queries(self, users: DataFrame) -> tuple[DataFrame, None]:
+        heard = self.histories.where(F.size("songs") > 0).selectExpr("id", "songs AS excluded")
+        return users.join(heard.hint("merge"), "id"), None
+
     def times(self, songs: SmallPanel) -> DataFrame:
         frame, reader = self._scan(songs=songs)
 
@@ -150,39 +154,13 @@ class HistoryMatrix(SparseMatrix):
         Songs are keyed by catalogue position. Every reducer also needs the listeners' Gram matrix,
         so each task sends each reducer its totals under a negative key, which sorts first.
         """
-        rank, loss = reader.width, reader.loss
-        cores = Limits.of(frame.sparkSession).cores
+        rank, cores = reader.width, Limits.of(frame.sparkSession).cores
         reducers = min(cores, pieces(len(self.song_ids), _MIN_SONGS_PER_REDUCER))
-
-        def condense_songs(batches: Batches) -> Batches:
-            totals = _no_totals(rank)
-
-            def partials() -> Batches:
-                for block in reader.blocks(batches):
-                    totals[:] += block.totals(measured)
-                    yield condense(*block.train.transposed(), block.users, loss)
-
-            yield from combine(partials(), rank, loss)
-            yield sums_only(-1 - np.arange(reducers), np.tile(totals, (reducers, 1)))
-
-        def solve(batches: Batches) -> Batches:
-            totals = _no_totals(rank)
-
-            def partials() -> Batches:
-                for batch in batches:
-                    leading = np.count_nonzero(to_array(batch["id"]) < 0)
-                    totals[:] += to_matrix(batch["sums"][:leading], len(totals)).sum(axis=0)
-                    yield batch.slice(leading)
-
-            for found in merge(partials(), rank, loss):
-                yield to_batch(id=found.ids, factors=found.solve(loss, _user_gram(totals, rank)))
-            yield to_batch(id=np.array([-1]), factors=totals[None])
-
         rows = (
-            frame.mapInArrow(condense_songs, PARTIAL_SCHEMA)
+            frame.mapInArrow(partial(_condense_songs, reader, reducers, measured), PARTIAL_SCHEMA)
             .repartitionById(reducers, F.pmod("id", F.lit(reducers)).cast("int"))
             .sortWithinPartitions("id")
-            .mapInArrow(solve, FACTOR_SCHEMA)
+            .mapInArrow(partial(_solve_condensed, rank, reader.loss), FACTOR_SCHEMA)
             .toArrow()
         )
         positions = to_array(rows["id"])
@@ -266,6 +244,32 @@ class _Reader(NamedTuple):
         return _Block(batch["id"], train, cells.where(is_held_out), users, song_ids, songs)
 
 
+def _condense_songs(reader: _Reader, reducers: int, measured: bool, batches: Batches) -> Batches:
+    totals = _no_totals(reader.width)
+
+    def partials() -> Batches:
+        for block in reader.blocks(batches):
+            totals[:] += block.totals(measured)
+            yield condense(*block.train.transposed(), block.users, reader.loss)
+
+    yield from combine(partials(), reader.width, reader.loss)
+    yield sums_only(-1 - np.arange(reducers), np.tile(totals, (reducers, 1)))
+
+
+def _solve_condensed(rank: int, loss: Loss, batches: Batches) -> Batches:
+    totals = _no_totals(rank)
+
+    def partials() -> Batches:
+        for batch in batches:
+            leading = np.count_nonzero(to_array(batch["id"]) < 0)
+            totals[:] += to_matrix(batch["sums"][:leading], len(totals)).sum(axis=0)
+            yield batch.slice(leading)
+
+    for found in merge(partials(), rank, loss):
+        yield to_batch(id=found.ids, factors=found.solve(loss, _user_gram(totals, rank)))
+    yield to_batch(id=np.array([-1]), factors=totals[None])
+
+
 def _no_totals(rank: int) -> np.ndarray:
     return np.zeros(_FIT_SUMS + rank**2)
 

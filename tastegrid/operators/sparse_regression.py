@@ -68,8 +68,11 @@ def fit_sparse_ridge(
             space.shrink(np.linalg.qr(solution).Q)
     else:
         raise ArithmeticError(f"the regression did not converge in {_MAX_PASSES} passes")
-
     # The running loss is a difference of large sums, so the reported one is measured afresh.
+    return weights, _total_loss(features, labels, weights, penalty) / max(points, 1)
+
+
+def _total_loss(features: SparseMatrix, labels: DataFrame, weights: Panel, penalty: float) -> float:
     predictions = features.times(weights).join(labels, "id", "left").fillna(0.0, "label")
     (error,) = predictions.agg(sum_or_zero((F.col("label") - F.col("factors")[0]) ** 2)).first()
-    return weights, float(error + penalty * weights.gram()[0, 0]) / max(points, 1)
+    return float(error + penalty * weights.gram()[0, 0])

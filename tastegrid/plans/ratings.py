@@ -141,6 +141,6 @@ def rating_completion(
     ratings = Ratings.from_entries(tables.read("ratings"))
     matrix, start = ratings.arranged(RATING_RANK), tables.rating_factors("user")
     model = fit_factors(matrix, start, ObservedLoss(reg), RATING_RANK, iterations)
-    songs = Catalogue(model.songs, RATING_RANK)
-    skipped = all_scores(model.users, songs, excluded=ratings.cells.select(PAIR))
+    users, rated = matrix.as_queries(model.users)
+    skipped = all_scores(users, Catalogue(model.songs, RATING_RANK), rated)
     return skipped.toDF(*PAIR, "predicted_rating")

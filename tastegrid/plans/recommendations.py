@@ -12,7 +12,7 @@ from tastegrid.operators.explanations import explain_top_song
 from tastegrid.operators.factors import nonzero_factors, normal_factors, restrict_to
 from tastegrid.operators.list_quality import list_exposure, mark_hits
 from tastegrid.operators.matching import top_matches, top_queries
-from tastegrid.operators.matrix import arrange
+from tastegrid.operators.matrix import SparseMatrix, arrange
 from tastegrid.operators.plays import PAIR, heard_pairs
 from tastegrid.operators.popularity import popular_unheard, song_audiences
 from tastegrid.plans.inputs import ITERATIONS, LIST_LENGTH, PLAY_REG, history_cells, weight_matrix
@@ -94,7 +94,7 @@ def recommend_learned(
     matrix = arrange(cells, "weight", tables.listeners, tables.songs, rank)
     start = normal_factors(tables.listeners, "user", rank, seed)
     model = fit_factors(matrix, start, ImplicitLoss(reg), rank, iterations)
-    lists = lists_from_model(model.users, model.songs, matrix.cells, rank, count)
+    lists = lists_from_model(matrix, model.users, model.songs, rank, count)
     return mark_hits(lists, heard_pairs(tables.read("play_updates")))
 
 
@@ -114,10 +114,9 @@ def stored_model_lists(tables: Tables, count: int) -> DataFrame:
 
 
 def lists_from_model(
-    users: DataFrame, songs: DataFrame, cells: DataFrame, rank: int, count: int
+    matrix: SparseMatrix, users: DataFrame, songs: DataFrame, rank: int, count: int
 ) -> DataFrame:
-    """A freshly trained model's lists, over the listeners and songs that it had ``cells`` for."""
-    active = restrict_to(users, cells.select("user_id").distinct())
-    played = materialize(restrict_to(songs, cells.select("song_id").distinct()))
-    lists = top_matches(active, Catalogue(played, rank), count, excluded=cells.select(PAIR))
-    return lists.toDF(*LIST_COLUMNS)
+    """The lists of a model of ``matrix``, over the listeners and songs that have cells."""
+    active, heard = matrix.as_queries(users)
+    played = materialize(restrict_to(songs, matrix.cells.select("song_id").distinct()))
+    return top_matches(active, Catalogue(played, rank), count, heard).toDF(*LIST_COLUMNS)

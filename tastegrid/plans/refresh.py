@@ -47,7 +47,7 @@ def recommendation_refresh(
         model = fit_factors(matrix, start, ImplicitLoss(reg), PLAY_RANK, iterations)
         store.put(users=model.users, songs=model.songs)
         users, songs = store.read("users"), store.read("songs")
-        store.put(lists=lists_from_model(users, songs, matrix.cells, PLAY_RANK, count))
+        store.put(lists=lists_from_model(matrix, users, songs, PLAY_RANK, count))
         store.commit(recipe=recipe, alpha=stored.stats.alpha)
     return store.read("lists")
 

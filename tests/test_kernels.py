@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tastegrid.kernels import equations
 from tastegrid.kernels.batches import offsets_of, to_matrix
 from tastegrid.kernels.ranking import best_matches
-from tastegrid.kernels.ridge import ImplicitLoss, ObservedLoss, solve_rows
+from tastegrid.kernels.ridge import ImplicitLoss, ObservedLoss, solve_rows, solve_stack
 from tastegrid.kernels.shortlists import near_best_matches
 from tastegrid.kernels.sparse import SparseRows
 from tests.support import dense
@@ -96,6 +96,12 @@ def test_shortlists_keep_their_recall_and_fill_every_list(spread):
     assert np.isin(near.rows * 400 + near.columns, exact.rows * 400 + exact.columns).mean() > 0.94
 
 
+def test_one_singular_system_does_not_stop_the_others():
+    systems = np.array([np.full((2, 2), 1e20) + 0.01 * np.eye(2), 2 * np.eye(2)])
+    sides = np.array([[[1e20], [1e20]], [[2.0], [6.0]]])
+    np.testing.assert_allclose(solve_stack(systems, sides)[:, :, 0], [[0.5, 0.5], [1, 3]])
+
+
 def test_vectors_of_the_wrong_width_are_refused():
     with pytest.raises(ValueError, match="2 entries"):
         to_matrix(pa.array([[1.0], [1.0, 2.0, 3.0]]), 2)

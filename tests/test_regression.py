@@ -1,7 +1,11 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
+from tastegrid.operators import sparse_regression
 from tastegrid.operators.linear import Subsets, squared_errors, usable_points
+from tastegrid.operators.subspace import Subspace
 from tastegrid.plans import ingest_sql, regression, regression_sql
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import Tables
@@ -160,6 +164,18 @@ def test_model_ranking(spark, data):
 
 @pytest.mark.unbroadcast
 def test_song_count_regression_is_within_a_thousandth_of_the_best_loss(spark, data):
+    assert_nearly_lowest_loss(spark, data)
+
+
+def test_song_count_regression_gets_there_across_restarts(spark, quirky, monkeypatch):
+    monkeypatch.setattr(sparse_regression, "_BLOCK_WIDTH", 10)
+    monkeypatch.setattr(sparse_regression, "WORKING_WIDTH", 25)
+    with patch.object(Subspace, "shrink", autospec=True, side_effect=Subspace.shrink) as restart:
+        assert_nearly_lowest_loss(spark, quirky)
+    assert restart.called
+
+
+def assert_nearly_lowest_loss(spark, data):
     rows = sorted(rows_of(regression.song_count_regression(spark, data.folder)))
     audiences = dense.has_cell(data.counts).sum(axis=0)
     if np.count_nonzero(audiences) < 2:
