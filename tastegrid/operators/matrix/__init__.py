@@ -1,5 +1,7 @@
 """A listener-by-song matrix, laid out for the many passes that a factorisation makes over it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,13 @@ __all__ = ["FactorModel", "Fit", "Panel", "SparseMatrix", "arrange"]
 
 
 def arrange(
-    cells: DataFrame, value: str, users: DataFrame, songs: DataFrame, width: int
+    cells: DataFrame, value: str, users: DataFrame, songs: DataFrame, width: int, fits: int = 1
 ) -> SparseMatrix:
     """Lay out the cells' ``value`` column for passes that use ``width`` numbers per song.
 
     ``users`` and ``songs`` are one-column tables of all ids, and every cell lies within them. A
-    ``fold`` column is kept, so that a fold can be held out later.
+    ``fold`` column is kept, so that a fold can be held out later. If several ``fits`` will run side
+    by side, each gets fewer and larger tasks, which have less to shuffle.
 
     Listeners are always distributed. If the songs are few enough to broadcast, a pass needs no
     join at all; otherwise both sides are tables and passes join them to the cells.
@@ -29,5 +32,6 @@ def arrange(
     users, songs, limits = users.toDF("id"), songs.toDF("id"), Limits.of(cells.sparkSession)
     user_count, song_count = run_together(cells.sparkSession, [users.count, songs.count])
     if song_count <= limits.broadcast_rows(width):
-        return HistoryMatrix.build(cells, users, songs, limits.tasks(user_count))
+        matrix = HistoryMatrix.build(cells, users, songs, limits.tasks(user_count))
+        return replace(matrix, tasks=limits.tasks(user_count, fits))
     return JoinedMatrix.build(cells, users, songs)

@@ -44,10 +44,14 @@ _MIN_SONGS_PER_REDUCER = 8
 
 @dataclass(frozen=True, kw_only=True)
 class HistoryMatrix(SparseMatrix):
-    """``histories`` has ``id, songs, values, folds``; ``song_ids`` is the sorted catalogue."""
+    """``histories`` has ``id, songs, values, folds``; ``song_ids`` is the sorted catalogue.
+
+    A pass runs as at most so many ``tasks``.
+    """
 
     histories: DataFrame
     song_ids: np.ndarray
+    tasks: int
 
     @classmethod
     def build(cls, cells: DataFrame, users: DataFrame, songs: DataFrame, tasks: int) -> Self:
@@ -64,7 +68,7 @@ class HistoryMatrix(SparseMatrix):
             cells.sparkSession, [partial(materialize, histories), songs.toArrow]
         )
         song_ids = np.sort(to_array(catalogue["id"]))
-        return cls(histories=stored, song_ids=song_ids, users=users, songs=songs)
+        return cls(histories=stored, song_ids=song_ids, tasks=tasks, users=users, songs=songs)
 
     def panel(self, factors: DataFrame, width: int) -> SmallPanel:
         return self._collect(restrict_to(factors.select("id", "factors"), self.songs), width)
@@ -135,7 +139,8 @@ class HistoryMatrix(SparseMatrix):
             frame = frame.join(users.select("id", "factors").hint("merge"), "id", "left")
         vectors = np.zeros((len(self.song_ids), width)) if songs is None else songs.values
         shared = frame.sparkSession.sparkContext.broadcast((self.song_ids, vectors))
-        return frame, _Reader(shared, vectors.shape[1], self.scale, self.held_out, loss)
+        reader = _Reader(shared, vectors.shape[1], self.scale, self.held_out, loss)
+        return frame.coalesce(self.tasks), reader
 
     def _sum_per_song(self, frame: DataFrame, reader: "_Reader") -> SmallPanel:
         def partial_sums(batches: Batches) -> Batches:
@@ -155,7 +160,7 @@ class HistoryMatrix(SparseMatrix):
         so each task sends each reducer its totals under a negative key, which sorts first.
         """
         rank, cores = reader.width, Limits.of(frame.sparkSession).cores
-        reducers = min(cores, pieces(len(self.song_ids), _MIN_SONGS_PER_REDUCER))
+        reducers = min(cores, self.tasks, pieces(len(self.song_ids), _MIN_SONGS_PER_REDUCER))
         rows = (
             frame.mapInArrow(partial(_condense_songs, reader, reducers, measured), PARTIAL_SCHEMA)
             .repartitionById(reducers, F.pmod("id", F.lit(reducers)).cast("int"))

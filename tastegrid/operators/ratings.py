@@ -63,9 +63,9 @@ class Ratings:
     def entries(self) -> int:
         return self.user_count * self.song_count
 
-    def arranged(self, rank: int) -> SparseMatrix:
-        """The matrix laid out for fits of up to ``rank``."""
-        return arrange(self.cells, "rating", self.users, self.songs, rank)
+    def arranged(self, rank: int, fits: int = 1) -> SparseMatrix:
+        """The matrix laid out for so many concurrent ``fits`` of up to ``rank``."""
+        return arrange(self.cells, "rating", self.users, self.songs, rank, fits)
 
 
 class RatingFit(NamedTuple):

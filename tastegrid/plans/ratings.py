@@ -22,6 +22,7 @@ from tastegrid.operators.ratings import (
     rating_errors,
     solve_rating_side,
 )
+from tastegrid.operators.reduction import FACTOR_SCHEMA
 from tastegrid.plans.inputs import ITERATIONS, RATING_REG
 from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.log import log
@@ -60,9 +61,10 @@ def explicit_train_from_ratings(
         ((iteration, *shape, fit.rmse, fit.loss) for iteration, fit in enumerate(fits, 1)),
         "iteration int, users bigint, songs bigint, rmse double, loss double",
     )
-    vectors = {"users": fits[-1].model.users, "songs": fits[-1].model.songs} if fits else {}
-    settings = {"rank": rank, "reg": reg, "seed": seed}
-    Store(spark, output).put(history=history, **vectors).commit(settings=settings, **ignored)
+    nobody = small_table(spark, [], FACTOR_SCHEMA)
+    users, songs = (fits[-1].model.users, fits[-1].model.songs) if fits else (nobody, nobody)
+    store = Store(spark, output).put(users=users, songs=songs, history=history)
+    store.commit(settings={"rank": rank, "reg": reg, "seed": seed}, **ignored)
     return history
 
 
@@ -101,7 +103,7 @@ def explicit_rank_sweep(
 ) -> DataFrame:
     """Fit the rating model at several ranks, to see where more factors stop paying off."""
     ratings = Ratings.from_entries(Tables(spark, folder).read("ratings"))
-    matrix = ratings.arranged(max(ranks))
+    matrix = ratings.arranged(max(ranks), fits=len(ranks))
 
     def fit(rank: int) -> tuple[int, int, float, float]:
         start = uniform_factors(ratings.users, "user", rank, seed)

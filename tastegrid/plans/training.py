@@ -55,7 +55,9 @@ def implicit_train_from_files(
     each iteration's seconds.
     """
     tables, store = Tables(spark, folder, shape), Store(spark, output)
-    store.require_settings(rank=rank, reg=reg, train_fraction=train_fraction, seed=seed)
+    store.require_settings(
+        text=text, shape=list(shape), rank=rank, reg=reg, train_fraction=train_fraction, seed=seed
+    )
     if "train" not in store:
         _prepare_cells(tables, store, text, train_fraction, seed)
 

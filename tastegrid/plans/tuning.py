@@ -74,13 +74,13 @@ def implicit_grid_search(
     cells = history.withColumn("fold", F.lit(TRAIN_FOLD)).union(
         later.withColumn("fold", F.lit(VALIDATION_FOLD))
     )
-    matrix = arrange(cells, "weight", tables.listeners, tables.songs, max(ranks))
+    grid = sorted(product(ranks, regs))
+    matrix = arrange(cells, "weight", tables.listeners, tables.songs, max(ranks), fits=len(grid))
 
     def final_fit(rank: int, reg: float) -> Fit:
         start = tables.play_factors("user").withColumn("factors", F.slice("factors", 1, rank))
         return _fits(matrix.holding_out(VALIDATION_FOLD), start, rank, reg, iterations)[-1]
 
-    grid = sorted(product(ranks, regs))
     fits = dict(zip(grid, run_together(spark, [partial(final_fit, *point) for point in grid])))
     best = min(grid, key=lambda point: fits[point].validation_error)
     return small_table(
@@ -109,8 +109,8 @@ def implicit_cross_validation(
     tables = Tables(spark, folder)
     cells, stats = weighted_history(tables)
     store = Store(spark, output).put(folds=equal_folds(cells, stats.cells, folds, seed))
-    store.commit(alpha=stats.alpha, seed=seed)
-    matrix = arrange(store.read("folds"), "weight", tables.listeners, tables.songs, PLAY_RANK)
+    dealt = store.commit(alpha=stats.alpha, seed=seed).read("folds")
+    matrix = arrange(dealt, "weight", tables.listeners, tables.songs, PLAY_RANK, fits=folds)
 
     def validate(fold: int) -> tuple[int, int, int, float, float]:
         start = tables.play_factors("user")

@@ -44,9 +44,9 @@ class Limits:
         """How many rows of one id and ``width`` numbers may be broadcast."""
         return self.broadcast_bytes // (8 * (width + 1))
 
-    def tasks(self, listeners: int) -> int:
-        """Enough tasks to use every core and to bound each one's share of ``listeners``."""
-        return max(self.cores, pieces(listeners, self.listeners_per_task))
+    def tasks(self, listeners: int, jobs: int = 1) -> int:
+        """Tasks of bounded size, and enough of them for so many ``jobs`` to fill the cores."""
+        return max(2, pieces(self.cores, jobs), pieces(listeners, self.listeners_per_task))
 
     def tile_tasks(self, tiles: int) -> int:
         """About one task per tile, within a bound on the tasks per core."""
