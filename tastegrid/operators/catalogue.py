@@ -147,7 +147,8 @@ def scan_tiles(
         others = to_sorted_vectors(rows.filter(pc.invert(rows["is_query"])), rank)
         yield from _apply(kernel, rows.filter(rows["is_query"]).to_batches(), rank, *others)
 
-    tasks = Limits.of(queries.sparkSession).tile_tasks(tiles)
+    # Empty tasks cost next to nothing, and spare ones keep two tiles from hashing to the same task.
+    tasks = Limits.of(queries.sparkSession).tile_tasks(8 * tiles)
     return (
         queries.withColumn("is_query", F.lit(True))
         .unionByName(candidates.withColumn("is_query", F.lit(False)), allowMissingColumns=True)

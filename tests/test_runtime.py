@@ -2,6 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from tastegrid.runtime.limits import is_broadcast_by_spark
 from tastegrid.runtime.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from tastegrid.runtime.threads import run_together
 
@@ -34,6 +35,11 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
         inner.count()
 
 
+@pytest.mark.parametrize(("rows", "fits"), [(1_000, True), (10**9, False), (2**62, False)])
+def test_size_estimates_are_read_right_even_beyond_64_bits(spark, rows, fits):
+    assert is_broadcast_by_spark(spark.range(rows)) == fits
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(size).count for size in range(9)]) == list(range(9))
     with pytest.raises(ZeroDivisionError):
