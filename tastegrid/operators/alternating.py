@@ -47,7 +47,7 @@ def fold_in(
 ) -> DataFrame:
     """``id, cells, factors`` for some ``users``, against the ``fixed`` vectors of all ``songs``.
 
-    ``cells`` are all the cells of those users and no others, each with its ``weight``.
+    ``cells`` must include all the cells of those users, each with its ``weight``.
     """
     matrix = arrange(cells, "weight", users, songs, rank)
     return matrix.solve_users(matrix.panel(fixed, rank), loss)

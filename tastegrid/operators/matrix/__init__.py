@@ -20,9 +20,10 @@ def arrange(
 ) -> SparseMatrix:
     """Lay out the cells' ``value`` column for passes that use ``width`` numbers per song.
 
-    ``users`` and ``songs`` are one-column tables of all ids, and every cell lies within them. A
-    ``fold`` column is kept, so that a fold can be held out later. If several ``fits`` will run side
-    by side, each gets fewer and larger tasks, which have less to shuffle.
+    ``users`` and ``songs`` are one-column tables of all ids. Every cell's song must be among them,
+    while cells of other listeners are left out. A ``fold`` column is kept, so that a fold can be
+    held out later. If several ``fits`` will run side by side, each gets fewer and larger tasks,
+    which have less to shuffle.
 
     Listeners are always distributed. If the songs are few enough to broadcast, a pass needs no
     join at all; otherwise both sides are tables and passes join them to the cells.

@@ -55,12 +55,15 @@ class HistoryMatrix(SparseMatrix):
 
     @classmethod
     def build(cls, cells: DataFrame, users: DataFrame, songs: DataFrame, tasks: int) -> Self:
+        # Each of ``users`` joins the shuffle as a row without a cell. That keeps listeners who have
+        # no cells and tells known ones from unknown ones, with no join.
         entries = cells.select("user_id", F.struct("song_id", "value", "fold")).toDF("id", "cell")
         histories = (
             entries.unionByName(users, allowMissingColumns=True)
             .repartition(tasks, "id")
             .groupBy("id")
-            .agg(F.collect_list("cell").alias("cells"))
+            .agg(F.collect_list("cell").alias("cells"), F.count("*").alias("rows"))
+            .where(F.col("rows") > F.size("cells"))
             .select("id", "cells.song_id", "cells.value", "cells.fold")
             .toDF("id", "songs", "values", "folds")
         )

@@ -17,6 +17,7 @@ from tastegrid.operators.factors import (
     with_scores,
 )
 from tastegrid.operators.least_squares import solve_side
+from tastegrid.operators.lookups import look_up
 from tastegrid.operators.matrix.base import Fit, SparseMatrix
 from tastegrid.operators.matrix.panels import TablePanel
 from tastegrid.runtime.scratch import materialize
@@ -30,7 +31,8 @@ class JoinedMatrix(SparseMatrix):
 
     @classmethod
     def build(cls, cells: DataFrame, users: DataFrame, songs: DataFrame) -> Self:
-        return cls(stored=materialize(cells), users=users, songs=songs)
+        known = look_up(cells, users.toDF("user_id"), "user_id", "left_semi").select(cells.columns)
+        return cls(stored=materialize(known), users=users, songs=songs)
 
     def panel(self, factors: DataFrame, width: int) -> TablePanel:
         complete = fill_missing(factors.select("id", "factors"), self.songs, width)

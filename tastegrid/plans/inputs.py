@@ -1,7 +1,9 @@
 """The views of the input tables, and the default settings, that several jobs share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tastegrid.operators.lookups import look_up
 from tastegrid.operators.matrix import SparseMatrix, arrange
 from tastegrid.operators.plays import (
     PAIR,
@@ -35,6 +37,13 @@ def history_cells(tables: Tables) -> DataFrame:
     return keep_known(latest_counts(tables.read("play_counts")), tables.listeners, tables.songs)
 
 
+def history_matrix(tables: Tables, value: Column, width: int) -> SparseMatrix:
+    """The history laid out for passes, each cell holding a ``value`` of its ``play_count``."""
+    # The layout leaves out unknown listeners by itself, which saves a shuffle of the cells.
+    cells = look_up(latest_counts(tables.read("play_counts")), tables.songs, "song_id", "left_semi")
+    return arrange(cells.withColumn("value", value), "value", tables.listeners, tables.songs, width)
+
+
 def feed_cells(tables: Tables) -> DataFrame:
     """The cells that ``play_updates`` alone gives: ``user_id, song_id, play_count``."""
     latest = latest_updates(tables.read("play_updates")).select(*PAIR, "play_count")
@@ -55,7 +64,7 @@ def weighted_history(tables: Tables) -> tuple[DataFrame, MatrixStats]:
 
 def weight_matrix(tables: Tables, width: int) -> tuple[SparseMatrix, MatrixStats]:
     """The history's matrix of confidence weights, laid out for passes, and its figures."""
-    counts = arrange(history_cells(tables), "play_count", tables.listeners, tables.songs, width)
+    counts = history_matrix(tables, F.col("play_count"), width)
     stored = counts.cells.withColumnRenamed("value", "play_count")
     stats = matrix_stats(stored, tables.listeners, tables.songs)
     return counts.scaled(stats.scale), stats

@@ -12,10 +12,17 @@ from tastegrid.operators.explanations import explain_top_song
 from tastegrid.operators.factors import nonzero_factors, normal_factors, restrict_to
 from tastegrid.operators.list_quality import list_exposure, mark_hits
 from tastegrid.operators.matching import top_matches, top_queries
-from tastegrid.operators.matrix import SparseMatrix, arrange
+from tastegrid.operators.matrix import SparseMatrix
 from tastegrid.operators.plays import PAIR, heard_pairs
 from tastegrid.operators.popularity import popular_unheard, song_audiences
-from tastegrid.plans.inputs import ITERATIONS, LIST_LENGTH, PLAY_REG, history_cells, weight_matrix
+from tastegrid.plans.inputs import (
+    ITERATIONS,
+    LIST_LENGTH,
+    PLAY_REG,
+    history_cells,
+    history_matrix,
+    weight_matrix,
+)
 from tastegrid.runtime.scratch import materialize
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import PLAY_RANK, Tables
@@ -90,8 +97,7 @@ def recommend_learned(
     the logarithm of the count and a firm penalty generalise much better.
     """
     tables = Tables(spark, folder)
-    cells = history_cells(tables).withColumn("weight", confidence_scale * F.log1p("play_count"))
-    matrix = arrange(cells, "weight", tables.listeners, tables.songs, rank)
+    matrix = history_matrix(tables, confidence_scale * F.log1p("play_count"), rank)
     start = normal_factors(tables.listeners, "user", rank, seed)
     model = fit_factors(matrix, start, ImplicitLoss(reg), rank, iterations)
     lists = lists_from_model(matrix, model.users, model.songs, rank, count)

@@ -71,8 +71,7 @@ def fold_in_listeners(
         [lambda: weighted_history(tables), lambda: materialize(feed_cells(tables)), copy_vectors],
     )
     users = materialize(feed.select("user_id").where(F.lit(stats.cells > 0)).distinct())
-    theirs = overlay(history, feed).join(users, "user_id", "left_semi")
-    cells, songs = scale_counts(theirs, stats.scale), tables.play_factors("song")
+    cells, songs = scale_counts(overlay(history, feed), stats.scale), tables.play_factors("song")
     solved = fold_in(cells, users, tables.songs, songs, ImplicitLoss(reg), PLAY_RANK)
     solved = materialize(solved.withColumnRenamed("id", "user_id"))
     _upsert_play_factors(store, solved)

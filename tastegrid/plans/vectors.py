@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import DEFAULT_SEED, normal_vector, uniform_vector
 from tastegrid.operators.factors import OPPOSITE, gram_matrix, stack_sides, with_scores
-from tastegrid.operators.matrix import arrange
 from tastegrid.operators.plays import PAIR
-from tastegrid.plans.inputs import history_cells
+from tastegrid.plans.inputs import history_matrix
 from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.tables import PLAY_RANK, RATING_RANK, Tables
@@ -47,7 +46,7 @@ def factor_gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def project_play_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Sum the stored vectors by play count: a taste profile per listener, an audience per song."""
     tables = Tables(spark, folder)
-    matrix = arrange(history_cells(tables), "play_count", tables.listeners, tables.songs, PLAY_RANK)
+    matrix = history_matrix(tables, F.col("play_count"), PLAY_RANK)
     songs, audiences, totals = run_together(
         spark,
         [
