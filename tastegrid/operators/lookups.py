@@ -1,40 +1,76 @@
 """Joins of many rows to a table with one row per key, where one key may hold most of the rows."""
 
 import math
+import re
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.runtime.frames import small_table
-from tastegrid.runtime.limits import Limits, is_broadcast_by_spark
-from tastegrid.runtime.scratch import materialize
+from tastegrid.runtime.limits import Limits, is_broadcast_by_spark, is_plain_scan
+from tastegrid.runtime.scratch import materialize, scratch_scope
 
 _SAMPLE_FRACTION = 0.01
 # A key with fewer sampled rows than this is no burden on a task, whatever its share.
 _MIN_SAMPLED_ROWS = 3
+# What a row costs in a broadcast hash table besides its values, in words of eight bytes.
+_ROW_OVERHEAD = 8
+# Types that cannot be hashed, or that a retried task may compute to other bits or in another order.
+_UNFIT_FOR_SALT = re.compile("double|float|array|map|variant")
+
+
+class HotKeys:
+    """The values of ``key``, null included, that hold over a quarter of a task's fair share.
+
+    A sample of ``rows`` finds them when they are first needed. There can be at most four per task,
+    which bounds what is collected and broadcast. They steer the plan of a join, never its result.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._hashes = rows.select(F.xxhash64(key).alias("_hot_hash"))
+
+    @cached_property
+    def salts(self) -> DataFrame | None:
+        """The hash of each hot key and the number of salts that it needs, if there are any."""
+        spark = self._hashes.sparkSession
+        with scratch_scope(spark):
+            sample = materialize(self._hashes.sample(_SAMPLE_FRACTION, seed=0))
+            fair_share = sample.count() / Limits.of(spark).shuffle_tasks
+            allowed = max(fair_share / 4, _MIN_SAMPLED_ROWS)
+            counts = sample.groupBy("_hot_hash").count().where(F.col("count") > allowed).collect()
+        hot = [(value, math.ceil(count / allowed)) for value, count in counts]
+        return small_table(spark, hot, "_hot_hash bigint, _salts int") if hot else None
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", size: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    size: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` without sending a hot key to a single task.
 
-    A small table is broadcast; for one of plain numbers, its ``size`` in rows can show that it is.
-    Otherwise a sample finds the hot keys, null included. Their rows are salted, and their rows of
-    the table are repeated for each salt.
+    A small table is broadcast; for one of fixed width, its ``size`` in rows can show that it is.
+    Otherwise the rows of hot keys are salted, and their rows of the table are repeated for each
+    salt. Finding those keys runs the steps before ``rows`` once more. Where that is dear, or the
+    join is repeated, pass the ``hot`` keys of a stored table with like keys.
     """
-    if size is not None and size <= Limits.of(rows.sparkSession).broadcast_rows(len(table.columns)):
+    fitting_rows = Limits.of(rows.sparkSession).broadcast_rows(len(table.columns) + _ROW_OVERHEAD)
+    if size is not None and size <= fitting_rows:
         return rows.join(F.broadcast(table), key, how)
-    hot_keys = None if is_broadcast_by_spark(table) else _hot_keys(rows, key)
-    if hot_keys is None:
+    salts = None if is_broadcast_by_spark(table) else (hot or HotKeys(rows, key)).salts
+    if salts is None:
         return rows.join(table, key, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
-        is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-        return side.join(F.broadcast(hot_keys), is_hot, "left").fillna(1, "_salts")
+        is_hot = F.xxhash64(F.col(key).cast(dict(rows.dtypes)[key])) == F.col("_hot_hash")
+        return side.join(F.broadcast(salts), is_hot, "left").fillna(1, "_salts")
 
-    # Only ids go into the salt: a retried task may compute a double to a different last bit.
-    salt = F.pmod(F.hash(*(name for name, kind in rows.dtypes if kind == "bigint")), "_salts")
+    steady = [name for name, kind in rows.dtypes if not _UNFIT_FOR_SALT.search(kind)]
+    salt = F.when(F.col("_salts") > 1, F.pmod(F.hash(*steady), "_salts")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted = with_salts(rows).select(*rows.columns, salt.alias("_salt"))
     repeated = with_salts(table).select(*table.columns, every_salt.alias("_salt"))
@@ -47,23 +83,12 @@ def look_up_sides(
     """Join a table by ``user_id`` and then one by ``song_id``; say if a pair ``repeats``.
 
     Among distinct pairs a listener has at most one row per song, so with a small catalogue no
-    listener can be hot and none is looked for.
-    """
-    if repeats or not is_broadcast_by_spark(songs):
-        with_users = look_up(pairs, users, "user_id", how)
-    else:
-        with_users = pairs.join(users, "user_id", how)
-    return look_up(with_users, songs, "song_id", how)
-
-
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys with over a quarter of a task's fair share, and how many salts each needs.
-
-    There can be at most four such keys per task, which bounds what is collected and broadcast.
+    listener can be hot and none is looked for. Pairs that have to be sampled are stored first, so
+    that the steps before them run only once.
     """
-    sample = materialize(rows.select(key).sample(_SAMPLE_FRACTION, seed=0))
-    fair_share = sample.count() / Limits.of(rows.sparkSession).shuffle_tasks
-    allowed = max(fair_share / 4, _MIN_SAMPLED_ROWS)
-    counts = sample.groupBy(key).count().where(F.col("count") > allowed)
-    hot = [(value, math.ceil(count / allowed)) for value, count in counts.collect()]
-    return small_table(rows.sparkSession, hot, "_hot_key bigint, _salts int") if hot else None
+    few_songs = is_broadcast_by_spark(songs)
+    if few_songs and (not repeats or is_broadcast_by_spark(users)):
+        return pairs.join(users, "user_id", how).join(songs, "song_id", how)
+    pairs = pairs if is_plain_scan(pairs) else materialize(pairs)
+    with_users = look_up(pairs, users, "user_id", how)
+    return look_up(with_users, songs, "song_id", how, hot=HotKeys(pairs, "song_id"))

@@ -15,6 +15,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The full URI of ``path``, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -59,6 +59,14 @@ def is_broadcast_by_spark(table: DataFrame) -> bool:
     return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_plain_scan(frame: DataFrame) -> bool:
+    """Whether ``frame`` only picks rows and columns of a stored table, so is cheap to read twice."""
+    node = frame._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter") and node.outputSet().subsetOf(node.inputSet()):
+        node = node.child()
+    return node.children().isEmpty()
+
+
 def pieces(total: int, size: int) -> int:
     """The number of pieces of at most ``size`` that hold ``total``; at least one."""
     return max(1, -(-total // size))

@@ -7,7 +7,7 @@ short, and a lost executor costs only its share of the current step.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -58,9 +58,14 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     Later plans prune the table's columns and choose their joins by its true size.
     """
     spark = spark or frame.sparkSession
+    return _stored(frame, spark, scratch_path(spark))
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the table that ``steps`` end in, and remove the scratch tables made on the way."""
     path = scratch_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored(steps(), spark, path)
 
 
 def freeze_partitions(frame: DataFrame) -> DataFrame:
@@ -72,6 +77,11 @@ def freeze_partitions(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _stored(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> OwnFolder:
     with _application_folders_lock:
         parent = shared_folder(spark)

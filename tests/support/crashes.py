@@ -1,7 +1,8 @@
 """Stop a job at the worst possible moments."""
 
+import threading
 from collections.abc import Callable
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from unittest.mock import patch
 
@@ -34,3 +35,24 @@ def _crash(is_due: Callable[[dict], bool], after: bool) -> AbstractContextManage
         raise Crash
 
     return patch.object(Store, "commit", failing)
+
+
+@contextmanager
+def losing_executors(spark):
+    """Make Spark forget all shuffle output as if an executor died, at growing intervals."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    done = threading.Event()
+
+    def lose():
+        pause = 0.05
+        while not done.wait(pause):
+            pause *= 1.15
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

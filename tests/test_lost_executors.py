@@ -1,37 +1,14 @@
 """Jobs give the same results when Spark has to recompute the shuffle output of a lost executor."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from tastegrid.plans import implicit, play_matrix, play_matrix_sql, vectors, vectors_sql
 from tests.support import dense
 from tests.support.compare import assert_matches_sql, assert_rows, stacked_rows
+from tests.support.crashes import losing_executors
 from tests.support.settings import NO_BROADCAST
 
 
-@contextmanager
-def losing_executors(spark):
-    """Make Spark forget all shuffle output as if an executor died, at growing intervals."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    done = threading.Event()
-
-    def lose():
-        pause = 0.05
-        while not done.wait(pause):
-            pause *= 1.15
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
-
-
 def test_training(spark, quirky):
     *_, (x, y) = dense.implicit_steps(quirky.weights, quirky.x)
     with losing_executors(spark):
