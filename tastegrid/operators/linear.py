@@ -25,8 +25,10 @@ from tastegrid.operators.matching import all_scores
 from tastegrid.operators.reduction import MAX_COLLECTED_ARRAYS, reduce_batches
 from tastegrid.runtime.limits import Limits
 
-# Directions in which the features vary less than this share of the most count as constant.
-_RANK_TOLERANCE = 1e-11
+# Features of equal size are collinear if a combination of them is below this share of that size.
+_RANK_TOLERANCE = 1e-13
+# A smaller part that a feature takes in such a combination is rounding noise.
+_NO_PART = 1e-10
 
 
 def usable_points(points: DataFrame, width: int) -> DataFrame:
@@ -128,11 +130,10 @@ class PointSummary:
         is_used = features.any(axis=0)
         ridge = np.sqrt(reg * self.points) * np.eye(is_used.sum())
         weights = np.zeros(len(is_used))
-        weights[is_used] = np.linalg.lstsq(
-            np.vstack([features[:, is_used], ridge]),
-            np.pad(labels, (0, len(ridge))),
-            rcond=_RANK_TOLERANCE,
-        )[0]
+        if is_used.any():
+            system = np.vstack([features[:, is_used], ridge])
+            sides = np.pad(labels, (0, len(ridge)))
+            weights[is_used] = _shortest_solution(system, sides, 0.0 if reg else _RANK_TOLERANCE)
         return weights
 
 
@@ -208,6 +209,17 @@ def squared_errors(points: DataFrame, width: int, subsets: Subsets) -> list[Squa
     return [ScannedPoints(points, width, subsets, index) for index in range(subsets.count)]
 
 
+def _shortest_solution(system: np.ndarray, sides: np.ndarray, tolerance: float) -> np.ndarray:
+    """Rank is judged on columns of equal size, so a large feature cannot hide a small one."""
+    sizes = np.abs(system).max(axis=0)
+    left, spread, right = np.linalg.svd(system / sizes, full_matrices=False)
+    is_real = spread > tolerance * spread[0]
+    solution = (sides @ left[:, is_real] / spread[is_real]) @ right[is_real] / sizes
+    # Moving along the other directions changes no prediction, so that part is taken out.
+    free = np.where(np.abs(right) > _NO_PART, right, 0.0)[~is_real] / sizes
+    return solution - np.linalg.lstsq(free.T, solution)[0] @ free
+
+
 def _keyed(points: DataFrame, subsets: Subsets) -> DataFrame:
     return points.select("label", "features", subsets.key.alias("key"))
 
