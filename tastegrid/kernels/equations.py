@@ -68,22 +68,39 @@ def sums_only(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
     return to_batch(id=ids, sums=sums, cells=np.empty((len(ids), 0)))
 
 
+class Combiner:
+    """A bounded buffer in which a task merges its partial rows by id.
+
+    When it is full, the ids that take most room become one row each and stay. The others, which
+    merging would hardly shrink, are passed on.
+    """
+
+    def __init__(self, rank: int, loss: Loss):
+        self._rank, self._loss = rank, loss
+        self.held: list[pa.RecordBatch] = []
+
+    def add(self, partial: pa.RecordBatch) -> list[pa.RecordBatch]:
+        """Take in more rows, and return those that have to leave."""
+        self.held.append(partial)
+        table = pa.Table.from_batches(self.held)
+        if table.nbytes < _BUFFER_BYTES:
+            return []
+        width = _sums_width(self._rank)
+        _, owners = np.unique(to_array(table["id"]), return_inverse=True)
+        entries = np.bincount(owners, list_lengths(table["sums"]) + list_lengths(table["cells"]))
+        heaviest = np.argsort(-entries)[: _BUFFER_BYTES // (2 * 8 * width)]
+        stays = np.isin(owners, heaviest[entries[heaviest] >= width])
+        by_id = table.filter(stays).sort_by("id").to_batches()
+        self.held = [sums_only(*merged) for merged in _add_partials(by_id, self._rank, self._loss)]
+        return table.filter(~stays).to_batches()
+
+
 def combine(partials: Iterable[pa.RecordBatch], rank: int, loss: Loss) -> Batches:
-    """Merge one task's partial rows by id, for as long as that keeps them in a bounded buffer."""
-    held: list[pa.RecordBatch] = []
+    """One task's partial rows, after a ``Combiner``."""
+    buffer = Combiner(rank, loss)
     for partial in partials:
-        held.append(partial)
-        table = pa.Table.from_batches(held)
-        if table.nbytes < _BUFFER_BYTES:
-            continue
-        merged_bytes = len(table["id"].unique()) * _sums_width(rank) * 8
-        if 2 * merged_bytes < _BUFFER_BYTES:
-            by_id = table.sort_by("id").to_batches()
-            held = [sums_only(*merged) for merged in _add_partials(by_id, rank, loss)]
-        else:
-            yield from held
-            held = []
-    yield from held
+        yield from buffer.add(partial)
+    yield from buffer.held
 
 
 def merge(partials: Iterable[pa.RecordBatch], rank: int, loss: Loss) -> Iterator[Equations]:

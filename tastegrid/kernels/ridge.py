@@ -66,14 +66,16 @@ def solve_stack(systems: np.ndarray, sides: np.ndarray) -> np.ndarray:
         return np.linalg.pinv(systems) @ sides
 
 
-def solve_rows(rows: SparseRows, fixed: np.ndarray, loss: Loss) -> np.ndarray:
-    """The exact minimiser for every row, against all the ``fixed`` vectors.
+def solve_rows(
+    rows: SparseRows, fixed: np.ndarray, loss: Loss, gram: np.ndarray | None = None
+) -> np.ndarray:
+    """The exact minimiser for every row. If ``fixed`` is only part of a side, pass its ``gram``.
 
     In coordinates where the base is the identity, a row with fewer cells than the rank needs only
     a cells-by-cells system (the Woodbury identity). Most listeners are that light.
     """
     rank = fixed.shape[1]
-    spread, axes = np.linalg.eigh(loss.base(fixed.T @ fixed))
+    spread, axes = np.linalg.eigh(loss.base(fixed.T @ fixed if gram is None else gram))
     whiten = axes / np.sqrt(np.maximum(spread, loss.reg))
     whitened = fixed @ whiten
     weights, targets = loss.terms(rows.values)

@@ -1,4 +1,7 @@
-"""Nearly the best matches of a tile, from one shortlist per group of like-minded queries."""
+"""Groups of like-minded queries, each with a shortlist of the candidates worth scoring."""
+
+from collections.abc import Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -7,46 +10,55 @@ from tastegrid.kernels.ranking import Matches, best_matches
 from tastegrid.kernels.sparse import SparseRows
 
 _GROUPS = 48
-_GROUPING_SAMPLE = 2_048
-_GROUPING_REFINEMENTS = 3
-_CALIBRATION_QUERIES = 256
-
-
-def near_best_matches(
-    queries: np.ndarray, candidates: np.ndarray, count: int, excluded: SparseRows, recall: float
-) -> Matches:
-    """Like ``best_matches`` for non-zero queries, but only about ``recall`` of them are the best.
-
-    A group's shortlist holds the candidates that score highest for its centre. How deep that must
-    go is measured, by answering a few random queries exactly.
-    """
-    random = np.random.default_rng(0)
-    shuffled = random.permutation(len(queries))
-
-    def search(rows: np.ndarray, among: np.ndarray | None = None) -> Matches:
-        found = best_matches(queries[rows], candidates, count, excluded.take(rows), among)
-        return found._replace(rows=rows[found.rows])
-
-    asked, rest = np.split(shuffled, [_CALIBRATION_QUERIES])
-    exact = search(asked)
-    if not len(rest):
-        return exact
-
-    directions = unit_rows(queries)
-    sample = directions[random.permutation(len(queries))[:_GROUPING_SAMPLE]]
-    _, centres = seed_centres(sample, _GROUPS, _GROUPING_REFINEMENTS, random)
-    groups = nearest_centres(directions, centres)[:, 0]
-    depths = np.argsort(np.argsort(-(centres @ candidates.T), axis=1), axis=1)
-    needed = depths[groups[exact.rows], exact.columns]
-    depth = np.quantile(needed, recall) if len(needed) else len(candidates)
-
-    found = [exact]
-    expected = np.minimum(count, len(candidates) - excluded.lengths)
-    for group in np.unique(groups[rest]):
-        members = rest[groups[rest] == group]
-        near = search(members, np.flatnonzero(depths[group] <= depth))
-        is_short = np.bincount(near.rows, minlength=len(queries)) < expected
-        found.append(Matches(*(field[~is_short[near.rows]] for field in near)))
-        if is_short[members].any():
-            found.append(search(members[is_short[members]]))
-    return Matches.concatenate(found)
+_QUERIES_PER_GROUP = 40
+_GROUPING_REFINEMENTS = 5
+# A group with fewer known answers than this cannot be calibrated, and is given up.
+_MIN_ANSWERS = 100
+# Keeps a candidate on the border of a shortlist inside it, whatever the order of summation.
+_SLACK = 1e-9
+
+
+class Shortlists(NamedTuple):
+    """A group's shortlist holds the candidates that score at least its floor for its centre."""
+
+    centres: np.ndarray
+    floors: np.ndarray
+
+    @classmethod
+    def calibrated(
+        cls, sample: np.ndarray, askers: np.ndarray, answers: np.ndarray, recall: float, seed: int
+    ) -> Self:
+        """Group a ``sample`` of queries, and set floors that keep ``recall`` of known best matches.
+
+        Those are pairs of vectors: the ``askers``, from outside the sample, and their ``answers``.
+        """
+        count = min(_GROUPS, max(1, len(sample) // _QUERIES_PER_GROUP))
+        random = np.random.default_rng(seed)
+        _, centres = seed_centres(unit_rows(sample), count, _GROUPING_REFINEMENTS, random)
+        floors = np.full(len(centres), -np.inf)
+        if len(askers) < _MIN_ANSWERS:
+            return cls(centres, floors)
+        asked = np.bincount(cls(centres, floors).groups_of(askers), minlength=len(centres))
+        centres = centres[asked >= min(_MIN_ANSWERS, asked.max())]
+        groups = cls(centres, floors).groups_of(askers)
+        scores = (centres[groups] * answers).sum(axis=1)
+        floors = np.array([np.quantile(scores[groups == g], 1 - recall) for g in np.unique(groups)])
+        return cls(centres, floors - _SLACK * np.abs(scores).max())
+
+    def groups_of(self, queries: np.ndarray) -> np.ndarray:
+        return nearest_centres(unit_rows(queries), self.centres)[:, 0]
+
+    def listed(self, candidates: np.ndarray) -> np.ndarray:
+        """For each group, which of the candidates are on its shortlist."""
+        return self.centres @ candidates.T >= self.floors[:, None]
+
+    def search(
+        self, queries: np.ndarray, candidates: np.ndarray, count: int, excluded: SparseRows
+    ) -> Iterator[Matches]:
+        """The ``best_matches`` of non-zero queries within their shortlists, a group at a time."""
+        groups = self.groups_of(queries)
+        for group, is_listed in enumerate(self.listed(candidates)):
+            rows, among = np.flatnonzero(groups == group), np.flatnonzero(is_listed)
+            if len(rows) and len(among):
+                found = best_matches(queries[rows], candidates, count, excluded.take(rows), among)
+                yield found._replace(rows=rows[found.rows])

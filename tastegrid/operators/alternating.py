@@ -6,7 +6,7 @@ need a start. MLlib's ALS cannot stand in: it takes no start vectors, works in s
 scales the implicit penalty by each id's number of cells.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,19 +27,25 @@ def fit_factors(
 
 
 def iterate_factors(
-    matrix: SparseMatrix, start: DataFrame, loss: ImplicitLoss, rank: int, iterations: int
+    matrix: SparseMatrix,
+    start: DataFrame,
+    loss: ImplicitLoss,
+    rank: int,
+    iterations: int,
+    save: Callable[[Panel, DataFrame], None] | None = None,
 ) -> Iterator[tuple[FactorModel, Fit]]:
     """The model and its fit after each iteration; stop reading to stop training.
 
     Measuring takes no pass of its own: the pass that begins an iteration measures the one before.
+    That pass also hands the songs and listeners to ``save``, so these are not solved again for it.
     """
     require_iterations(iterations)
     songs = matrix.solve_songs(start, loss, rank)
-    for _ in range(iterations - 1):
-        fit, following = matrix.measure_and_advance(songs, loss)
+    for left in reversed(range(iterations)):
+        save_users = save and partial(save, songs)
+        fit, following = matrix.measure_and_advance(songs, loss, save_users, is_last=not left)
         yield _model(matrix, songs, loss), fit
         songs = following
-    yield _model(matrix, songs, loss), matrix.measure(songs, loss)
 
 
 def fold_in(

@@ -16,14 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.batches import (
-    Batches,
-    positions_in,
-    to_array,
-    to_matrix,
-    to_sorted_vectors,
-    windows,
-)
+from tastegrid.kernels.batches import Batches, positions_in, to_array, to_matrix, windows
 from tastegrid.kernels.sparse import SparseRows
 from tastegrid.operators.lookups import look_up
 from tastegrid.runtime.limits import Limits, pieces
@@ -36,6 +29,7 @@ class Tile(NamedTuple):
     batch: pa.RecordBatch
     ids: np.ndarray
     vectors: np.ndarray
+    others: pa.Table
     other_ids: np.ndarray
     other_vectors: np.ndarray
 
@@ -106,11 +100,11 @@ class Catalogue:
         self, queries: DataFrame, kernel: Kernel, schema: str, excluded: DataFrame | None
     ) -> DataFrame:
         rank = self.rank
-        catalogue = to_sorted_vectors(self.rows.select("id", "factors").toArrow(), rank)
+        catalogue = self.rows.select("id", "factors").toArrow().sort_by("id")
         shared = queries.sparkSession.sparkContext.broadcast(catalogue)
 
         def scan_batches(batches: Batches) -> Batches:
-            return _apply(kernel, batches, rank, *shared.value)
+            return _apply(kernel, batches, rank, shared.value)
 
         if excluded is not None:
             lists = self._exclusion_lists(excluded)
@@ -144,8 +138,8 @@ def scan_tiles(
 
     def scan_group(batches: Batches) -> Batches:
         rows = pa.Table.from_batches(batches)
-        others = to_sorted_vectors(rows.filter(pc.invert(rows["is_query"])), rank)
-        yield from _apply(kernel, rows.filter(rows["is_query"]).to_batches(), rank, *others)
+        others = rows.filter(pc.invert(rows["is_query"])).sort_by("id")
+        yield from _apply(kernel, rows.filter(rows["is_query"]).to_batches(), rank, others)
 
     # Empty tasks cost next to nothing, and spare ones keep two tiles from hashing to the same task.
     tasks = Limits.of(queries.sparkSession).tile_tasks(8 * tiles)
@@ -169,13 +163,10 @@ def every_block(blocks: Column) -> Column:
 
 
 def _apply(
-    kernel: Kernel,
-    batches: Iterable[pa.RecordBatch],
-    rank: int,
-    other_ids: np.ndarray,
-    other_vectors: np.ndarray,
+    kernel: Kernel, batches: Iterable[pa.RecordBatch], rank: int, others: pa.Table
 ) -> Batches:
+    catalogue = others, to_array(others["id"]), to_matrix(others["factors"], rank)
     for batch in windows(batches):
-        if len(other_ids):
-            vectors = to_matrix(batch["factors"], rank)
-            yield from kernel(Tile(batch, to_array(batch["id"]), vectors, other_ids, other_vectors))
+        if others.num_rows:
+            queries = batch, to_array(batch["id"]), to_matrix(batch["factors"], rank)
+            yield from kernel(Tile(*queries, *catalogue))

@@ -2,9 +2,11 @@
 
 The song-by-song product is computed in tiles. A tile receives, per listener, one list of songs for
 its rows and one for its columns, and adds their products into a dense array. Pairs of songs never
-become rows before they have been summed over listeners.
+become rows: stripes of listeners pass on one packed row per song and column block, and only the
+best partners are listed once those are added up.
 """
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -12,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.batches import Batches, to_batch
+from tastegrid.kernels.batches import Batches, list_entries, to_array, to_batch, to_lists
 from tastegrid.kernels.ranking import first_places, shortlist
-from tastegrid.kernels.sparse import SparseRows, run_starts
+from tastegrid.kernels.sparse import SparseRows, join_runs, run_starts
 from tastegrid.operators.catalogue import block_of
 from tastegrid.operators.lookups import look_up
 from tastegrid.operators.matching import first_per_group
@@ -24,11 +26,13 @@ from tastegrid.runtime.scratch import materialize
 
 _MAX_TILE_HEIGHT = 640
 _MAX_TILE_WIDTH = 8_192
+_MIN_STRIPE_LISTENERS = 10_000
 _PRODUCTS_PER_STEP = 1 << 18
 # Cosines are compared at nine decimals, so the order of summation cannot break a tie.
 _PRECISION = 1e9
 
 _SUMS_SCHEMA = "index bigint, other_index bigint, shared_listeners bigint, cosine double"
+_PACKED_SCHEMA = "strip bigint, slots array<short>, shared array<int>, cosines array<double>"
 
 
 class _Grid(NamedTuple):
@@ -45,10 +49,13 @@ class _Grid(NamedTuple):
 
     @classmethod
     def covering(cls, songs: int, listeners: int, limits: Limits) -> Self:
-        height = min(pieces(songs, limits.cores), _MAX_TILE_HEIGHT, limits.tile_rows)
+        height = min(max(songs, 1), _MAX_TILE_HEIGHT, limits.tile_rows)
         width = min(max(songs, 1), _MAX_TILE_WIDTH, limits.tile_rows)
-        stripes = pieces(listeners, limits.listeners_per_task)
-        return cls(height, width, pieces(songs, height), pieces(songs, width), stripes)
+        down, across = pieces(songs, height), pieces(songs, width)
+        worthwhile = pieces(listeners, _MIN_STRIPE_LISTENERS)
+        to_fill_cores = min(limits.cores // (down * across), worthwhile)
+        stripes = max(pieces(listeners, limits.listeners_per_task), to_fill_cores)
+        return cls(height, width, down, across, stripes)
 
     @property
     def tiles(self) -> int:
@@ -58,9 +65,10 @@ class _Grid(NamedTuple):
         stripe = block_of("user_id", F.lit(self.stripes)).cast("bigint")
         return (stripe * self.across + F.col("column_block")) * self.down + F.col("row_block")
 
-    def corner(self, tile: int) -> tuple[int, int]:
+    def strips(self, tile: int) -> np.ndarray:
+        """A number for each row of a tile, made of its song and column block."""
         column_block, row_block = divmod(tile % (self.down * self.across), self.down)
-        return row_block * self.height, column_block * self.width
+        return (row_block * self.height + np.arange(self.height)) * self.across + column_block
 
 
 def co_listened(cells: DataFrame, listeners: int, count: int) -> DataFrame:
@@ -114,35 +122,70 @@ def _tile_lists(shares: DataFrame, grid: _Grid) -> DataFrame:
 def _pair_sums(lists: DataFrame, grid: _Grid, count: int) -> DataFrame:
     """The cosine and shared listeners of at least each song's ``count`` best partners."""
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        top, left = grid.corner(key[0].as_py())
-        cosines, shared = _tile_sums(batches, grid.height, grid.width)
-        is_other = np.arange(grid.height)[:, None] + top != np.arange(grid.width) + left
-        is_pair = is_other & (shared > 0)
-        if grid.stripes == 1:
-            compared = np.where(is_pair, np.rint(cosines * _PRECISION), -np.inf)
-            best = shortlist(compared, count)
-            rows, columns, *_ = first_places(*best, compared[best], count)
-        else:
-            rows, columns = np.nonzero(is_pair)
-        yield to_batch(
-            index=rows + top,
-            other_index=columns + left,
-            shared_listeners=shared[rows, columns],
+    def best_partners(
+        strips: np.ndarray, cosines: np.ndarray, shared: np.ndarray
+    ) -> pa.RecordBatch:
+        songs, column_blocks = np.divmod(strips, grid.across)
+        lefts = column_blocks * grid.width
+        is_pair = (shared > 0) & ((songs - lefts)[:, None] != np.arange(grid.width))
+        compared = np.where(is_pair, np.rint(cosines * _PRECISION), -np.inf)
+        best = shortlist(compared, count)
+        rows, columns, *_ = first_places(*best, compared[best], count)
+        return to_batch(
+            index=songs[rows],
+            other_index=lefts[rows] + columns,
+            shared_listeners=shared[rows, columns].astype(np.int64),
             cosine=cosines[rows, columns],
         )
 
+    def add_stripes(batches: Batches) -> Batches:
+        for strips, sums in join_runs(_unpacked(batches, grid)):
+            yield best_partners(strips, *np.hsplit(sums, 2))
+
+    if grid.stripes == 1:
+        return _map_tiles(lists, grid, best_partners, _SUMS_SCHEMA)
+    packed = _map_tiles(lists, grid, _packed, _PACKED_SCHEMA)
+    by_strip = packed.repartition("strip").sortWithinPartitions("strip")
+    return by_strip.mapInArrow(add_stripes, _SUMS_SCHEMA)
+
+
+def _map_tiles(
+    lists: DataFrame, grid: _Grid, finish: Callable[..., pa.RecordBatch], schema: str
+) -> DataFrame:
+    def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        yield finish(grid.strips(key[0].as_py()), *_tile_sums(batches, grid.height, grid.width))
+
     tasks = Limits.of(lists.sparkSession).tile_tasks(grid.tiles)
-    sums = (
+    return (
         lists.withColumn("task", (F.col("tile") % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("tile", "task")
-        .applyInArrow(add_up, _SUMS_SCHEMA)
+        .applyInArrow(add_up, schema)
     )
-    if grid.stripes == 1:
-        return sums
-    totals = sums.groupBy("index", "other_index").sum("shared_listeners", "cosine")
-    return totals.toDF(*sums.columns)
+
+
+def _packed(strips: np.ndarray, cosines: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+    is_pair = shared > 0
+    lengths = is_pair.sum(axis=1)
+    used = lengths[lengths > 0]
+    return to_batch(
+        strip=strips[lengths > 0],
+        slots=to_lists(used, np.nonzero(is_pair)[1].astype(np.int16)),
+        shared=to_lists(used, shared[is_pair].astype(np.int32)),
+        cosines=to_lists(used, cosines[is_pair]),
+    )
+
+
+def _unpacked(batches: Batches, grid: _Grid) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted packed rows added up by strip, a tile's height at a time: cosines, then listeners."""
+    for batch in batches:
+        for rows in (batch.slice(at, grid.height) for at in range(0, batch.num_rows, grid.height)):
+            strips, numbers = np.unique(to_array(rows["strip"]), return_inverse=True)
+            pairs = SparseRows.from_lists(rows["slots"], rows["cosines"])
+            slots = numbers[pairs.owners] * grid.width + pairs.columns
+            addends = pairs.values, list_entries(rows["shared"])
+            sums = (np.bincount(slots, each, len(strips) * grid.width) for each in addends)
+            yield strips, np.hstack([each.reshape(len(strips), -1) for each in sums])
 
 
 def _tile_sums(batches: Batches, height: int, width: int) -> tuple[np.ndarray, np.ndarray]:

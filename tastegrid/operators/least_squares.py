@@ -25,16 +25,7 @@ def normal_equations(
 
     No task ever holds an id's rows: it adds up at most about one partial row per earlier task.
     """
-
-    def condense_rows(batches: Batches) -> Batches:
-        partials = (condense(*group_attached(batch, rank), loss) for batch in windows(batches))
-        return combine(partials, rank, loss)
-
-    def finish_ids(batches: Batches) -> Batches:
-        return map(finish, merge(batches, rank, loss))
-
-    partials = rows.select("id", "value", "factors").mapInArrow(condense_rows, PARTIAL_SCHEMA)
-    return partials.repartition("id").sortWithinPartitions("id").mapInArrow(finish_ids, schema)
+    return _finish_partials(_partials(rows, loss, rank), loss, rank, finish, schema)
 
 
 def solve_side(
@@ -50,11 +41,16 @@ def solve_side(
     ``fixed`` holds the vectors of the whole opposite side. Pass its ``gram`` matrix if it is known.
     """
     gram = gram_matrix(fixed, rank) if gram is None else gram
+    return solve_partials(_partials(attach_factors(cells, fixed, side), loss, rank), loss, gram)
+
+
+def solve_partials(partials: DataFrame, loss: Loss, gram: np.ndarray) -> DataFrame:
+    """``id, cells, factors`` from condensed rows, and the Gram matrix of the side held fixed."""
 
     def solve(found: Equations) -> pa.RecordBatch:
         return to_batch(id=found.ids, cells=found.cells, factors=found.solve(loss, gram))
 
-    return normal_equations(attach_factors(cells, fixed, side), loss, rank, solve, SOLVED_SCHEMA)
+    return _finish_partials(partials, loss, len(gram), solve, SOLVED_SCHEMA)
 
 
 def describe_systems(
@@ -96,3 +92,24 @@ def ridge_per_group(points: DataFrame, group: str, width: int, reg: float) -> Da
     rows = points.select(group, "label", "features").toDF("id", "value", "factors")
     schema = "id bigint, points bigint, weights array<double>, mse double"
     return normal_equations(rows, loss, width, fit, schema).withColumnRenamed("id", group)
+
+
+def _partials(rows: DataFrame, loss: Loss, rank: int) -> DataFrame:
+    def condense_rows(batches: Batches) -> Batches:
+        partials = (condense(*group_attached(batch, rank), loss) for batch in windows(batches))
+        return combine(partials, rank, loss)
+
+    return rows.select("id", "value", "factors").mapInArrow(condense_rows, PARTIAL_SCHEMA)
+
+
+def _finish_partials(
+    partials: DataFrame,
+    loss: Loss,
+    rank: int,
+    finish: Callable[[Equations], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    def finish_ids(batches: Batches) -> Batches:
+        return map(finish, merge(batches, rank, loss))
+
+    return partials.repartition("id").sortWithinPartitions("id").mapInArrow(finish_ids, schema)

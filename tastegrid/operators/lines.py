@@ -1,5 +1,7 @@
 """Raw text lines to typed rows. Every line gets a status, and bad ones keep their text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tastegrid.functions.numbers import (
     strip_padding,
 )
 from tastegrid.functions.vectors import all_finite
+from tastegrid.operators.lookups import SAMPLE_FRACTION, HotKeys
 from tastegrid.operators.plays import mark_known
 
 # Lines that someone should look at. Blank lines and counts of zero are merely skipped.
@@ -50,15 +53,23 @@ def parse_play_lines(lines: DataFrame, listeners: DataFrame, songs: DataFrame) -
     ``status`` is the first of blank, malformed, unknown_id, not_positive and ok that applies.
     ``user_id``, ``song_id`` and ``play_count`` are set for ok lines only.
     """
-    status = (
-        F.when(F.col("flaw").isNotNull(), F.col("flaw"))
-        .when(~(F.col("known_user") & F.col("known_song")), "unknown_id")
-        .when(is_positive(F.col("play_count")), "ok")
-        .otherwise("not_positive")
-    )
-    checked = mark_known(parse_play_fields(lines), listeners, songs, repeats=True)
-    values = {name: F.col(name) for name in ("user_id", "song_id", "play_count")}
-    return _with_status(checked, status, values)
+    hot = HotKeys.of_sides(parse_play_fields(lines.sample(SAMPLE_FRACTION, seed=0)), fraction=1.0)
+    return _with_play_status(mark_known(parse_play_fields(lines), listeners, songs, True, hot))
+
+
+def parse_position_lines(lines: DataFrame, shape: Sequence[int]) -> DataFrame:
+    """Like ``parse_play_lines``, for ids that run from 1 to the two sizes in ``shape``."""
+    is_inside = {
+        "known_user": F.col("user_id").between(1, shape[0]),
+        "known_song": F.col("song_id").between(1, shape[1]),
+    }
+    return _with_play_status(parse_play_fields(lines).withColumns(is_inside))
+
+
+def usual_width(lines: DataFrame) -> int:
+    """The number of features that most lines with a comma have, the smaller on a tie; else 1."""
+    commas = _commas()
+    return lines.where(commas > 0).agg(F.mode(commas, deterministic=True)).first()[0] or 1
 
 
 def parse_point_lines(lines: DataFrame, width: int) -> DataFrame:
@@ -67,11 +78,10 @@ def parse_point_lines(lines: DataFrame, width: int) -> DataFrame:
     ``status`` is the first of blank, wrong_width, not_numeric and ok that applies. ``label`` and
     ``features`` are set for ok lines only.
     """
-    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
-    typed = lines.withColumns({"fields": commas + 1, "numbers": parse_decimal_list(F.col("line"))})
+    typed = lines.withColumns({"commas": _commas(), "numbers": parse_decimal_list(F.col("line"))})
     status = (
         F.when(strip_padding(F.col("line")) == "", "blank")
-        .when(F.col("fields") != width + 1, "wrong_width")
+        .when(F.col("commas") != width, "wrong_width")
         .when(F.forall("numbers", F.isnotnull) & all_finite("numbers"), "ok")
         .otherwise("not_numeric")
     )
@@ -96,6 +106,21 @@ def format_play_lines(cells: DataFrame) -> DataFrame:
     return cells.select(F.concat_ws("\t", *fields).alias("line"))
 
 
+def _commas() -> Column:
+    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+
+
+def _with_play_status(checked: DataFrame) -> DataFrame:
+    status = (
+        F.when(F.col("flaw").isNotNull(), F.col("flaw"))
+        .when(~(F.col("known_user") & F.col("known_song")), "unknown_id")
+        .when(is_positive(F.col("play_count")), "ok")
+        .otherwise("not_positive")
+    )
+    values = {name: F.col(name) for name in ("user_id", "song_id", "play_count")}
+    return _with_status(checked, status, values)
+
+
 def _with_status(lines: DataFrame, status: Column, values: dict[str, Column]) -> DataFrame:
     is_ok = F.col("status") == "ok"
     return lines.withColumn("status", status).select(

@@ -2,7 +2,9 @@
 
 import math
 import re
+from collections.abc import Mapping
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.limits import Limits, is_broadcast_by_spark, is_plain_scan
 from tastegrid.runtime.scratch import materialize, scratch_scope
 
-_SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = 0.01
+
 # A key with fewer sampled rows than this is no burden on a task, whatever its share.
 _MIN_SAMPLED_ROWS = 3
 # What a row costs in a broadcast hash table besides its values, in words of eight bytes.
@@ -27,15 +30,21 @@ class HotKeys:
     which bounds what is collected and broadcast. They steer the plan of a join, never its result.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._hashes = rows.select(F.xxhash64(key).alias("_hot_hash"))
+    def __init__(self, rows: DataFrame, key: str, fraction: float = SAMPLE_FRACTION):
+        self._rows, self._key, self._fraction = rows, key, fraction
+
+    @classmethod
+    def of_sides(cls, pairs: DataFrame, fraction: float = SAMPLE_FRACTION) -> dict[str, Self]:
+        """The hot listeners and the hot songs, by column name."""
+        return {key: cls(pairs, key, fraction) for key in ("user_id", "song_id")}
 
     @cached_property
     def salts(self) -> DataFrame | None:
         """The hash of each hot key and the number of salts that it needs, if there are any."""
-        spark = self._hashes.sparkSession
+        spark = self._rows.sparkSession
+        hashes = self._rows.select(F.xxhash64(self._key).alias("_hot_hash"))
         with scratch_scope(spark):
-            sample = materialize(self._hashes.sample(_SAMPLE_FRACTION, seed=0))
+            sample = materialize(hashes.sample(self._fraction, seed=0))
             fair_share = sample.count() / Limits.of(spark).shuffle_tasks
             allowed = max(fair_share / 4, _MIN_SAMPLED_ROWS)
             counts = sample.groupBy("_hot_hash").count().where(F.col("count") > allowed).collect()
@@ -78,17 +87,24 @@ def look_up(
 
 
 def look_up_sides(
-    pairs: DataFrame, users: DataFrame, songs: DataFrame, how: str, repeats: bool = False
+    pairs: DataFrame,
+    users: DataFrame,
+    songs: DataFrame,
+    how: str,
+    repeats: bool = False,
+    hot: Mapping[str, HotKeys] | None = None,
 ) -> DataFrame:
     """Join a table by ``user_id`` and then one by ``song_id``; say if a pair ``repeats``.
 
     Among distinct pairs a listener has at most one row per song, so with a small catalogue no
-    listener can be hot and none is looked for. Pairs that have to be sampled are stored first, so
-    that the steps before them run only once.
+    listener can be hot and none is looked for. Without given ``hot`` keys, pairs that have to be
+    sampled are stored first, so that the steps before them run only once.
     """
     few_songs = is_broadcast_by_spark(songs)
     if few_songs and (not repeats or is_broadcast_by_spark(users)):
         return pairs.join(users, "user_id", how).join(songs, "song_id", how)
-    pairs = pairs if is_plain_scan(pairs) else materialize(pairs)
-    with_users = look_up(pairs, users, "user_id", how)
-    return look_up(with_users, songs, "song_id", how, hot=HotKeys(pairs, "song_id"))
+    if hot is None:
+        pairs = pairs if is_plain_scan(pairs) else materialize(pairs)
+        hot = HotKeys.of_sides(pairs)
+    with_users = look_up(pairs, users, "user_id", how, hot=hot["user_id"])
+    return look_up(with_users, songs, "song_id", how, hot=hot["song_id"])

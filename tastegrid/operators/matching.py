@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels.batches import Batches, list_entries, list_lengths, offsets_of, to_batch
 from tastegrid.kernels.ranking import Matches, best_matches, score_blocks
+from tastegrid.kernels.sparse import SparseRows
 from tastegrid.operators.catalogue import Catalogue, Kernel, Tile, block_of
 
 MATCH_SCHEMA = "id bigint, place int, other_id bigint, score double"
@@ -25,7 +26,7 @@ def top_matches(
     queries: DataFrame, catalogue: Catalogue, count: int, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Each query's ``count`` best catalogue rows outside the ``excluded`` pairs."""
-    found = catalogue.scan(queries, best_in_tile(count), MATCH_SCHEMA, excluded)
+    found = catalogue.scan(queries, _best_in_tile(count), MATCH_SCHEMA, excluded)
     return found if catalogue.blocks == 1 else merge_matches(found, count)
 
 
@@ -103,7 +104,7 @@ def percentile_ranks(
     return totals.join(sums, "id").select(*totals.columns, percentile.alias("mean_percentile"))
 
 
-def best_in_tile(count: int) -> Kernel:
+def _best_in_tile(count: int) -> Kernel:
     """The kernel that finds each query's best matches within one tile."""
 
     def search(tile: Tile) -> Batches:
@@ -148,13 +149,14 @@ def _count_ahead(tile: Tile) -> Batches:
     """Weighted counts of the candidates ahead of a query's chosen rows (ties half), and of all."""
     picked, weights = list_entries(tile.batch["scores"]), list_entries(tile.batch["weights"])
     offsets, barred = offsets_of(list_lengths(tile.batch["scores"])), tile.excluded
-    ahead = np.empty(len(picked))
+    owners, ahead = SparseRows.summing(offsets).owners, np.empty(len(picked))
     for block, scores in score_blocks(tile.vectors, tile.other_vectors, barred):
-        for row, ranked in zip(block, np.sort(scores, axis=1)):
-            span = slice(offsets[row], offsets[row + 1])
-            lower = ranked.searchsorted(picked[span] - _SAME_SCORE, side="left")
-            not_higher = ranked.searchsorted(picked[span] + _SAME_SCORE, side="right")
-            ahead[span] = len(ranked) - (lower + not_higher) / 2
+        end = offsets[block[-1] + 1]
+        for start in range(offsets[block[0]], end, len(block)):
+            picks = slice(start, min(start + len(block), end))
+            rivals, own = scores[owners[picks] - block[0]], picked[picks, None]
+            halves = (rivals > own + _SAME_SCORE).view(np.uint8) + (rivals >= own - _SAME_SCORE)
+            ahead[picks] = halves.sum(axis=1, dtype=np.uint32) / 2
     yield to_batch(
         id=tile.ids,
         ahead=np.add.reduceat(weights * ahead, offsets[:-1]),

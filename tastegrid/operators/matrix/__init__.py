@@ -12,7 +12,7 @@ from tastegrid.operators.matrix.panels import Panel
 from tastegrid.runtime.limits import Limits
 from tastegrid.runtime.threads import run_together
 
-__all__ = ["FactorModel", "Fit", "Panel", "SparseMatrix", "arrange"]
+__all__ = ["FactorModel", "Fit", "Panel", "SparseMatrix", "arrange", "narrowed"]
 
 
 def arrange(
@@ -36,3 +36,12 @@ def arrange(
         matrix = HistoryMatrix.build(cells, users, songs, limits.tasks(user_count))
         return replace(matrix, tasks=limits.tasks(user_count, fits))
     return JoinedMatrix.build(cells, users, songs)
+
+
+def narrowed(matrix: SparseMatrix, width: int) -> SparseMatrix:
+    """The same matrix for passes of a smaller ``width``, at which its songs may fit a broadcast."""
+    limits = Limits.of(matrix.spark)
+    if not isinstance(matrix, JoinedMatrix) or matrix.songs.count() > limits.broadcast_rows(width):
+        return matrix
+    rebuilt = arrange(matrix.stored, "value", matrix.users, matrix.songs, width)
+    return replace(rebuilt, scale=matrix.scale, held_out=matrix.held_out)

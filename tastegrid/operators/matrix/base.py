@@ -7,13 +7,27 @@ from functools import cached_property
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.ridge import ImplicitLoss, Loss
+from tastegrid.kernels.sparse import SparseRows
 from tastegrid.operators.factors import normal_factors, restrict_to, stack_sides
 from tastegrid.operators.matrix.panels import Panel
 
+SaveUsers = Callable[[DataFrame], None]
+
+FIT_SUMS = 5
+
+
+def fit_sums(
+    train: SparseRows, held_out: SparseRows, users: np.ndarray, songs: np.ndarray
+) -> np.ndarray:
+    """Some listeners' share of the sums that ``Fit.from_sums`` takes."""
+    scores, held_scores = train.scores(users, songs), held_out.scores(users, songs)
+    losses = (1 + train.values) @ (1 - scores) ** 2, (1 + held_out.values) @ (1 - held_scores) ** 2
+    return np.array([len(scores), len(held_scores), *losses, scores @ scores])
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -94,6 +108,10 @@ class SparseMatrix(ABC):
     scale: float = 1.0
     held_out: int | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.users.sparkSession
+
     def scaled(self, factor: float) -> Self:
         """A view with every value multiplied by ``factor``."""
         return replace(self, scale=self.scale * factor)
@@ -105,25 +123,24 @@ class SparseMatrix(ABC):
     @property
     def all_cells(self) -> DataFrame:
         """``user_id, song_id, value, is_held_out``."""
-        return self._stored_cells().select(
-            "user_id",
-            "song_id",
-            (F.col("value") * self.scale).alias("value"),
-            F.col("fold").eqNullSafe(F.lit(self.held_out)).alias("is_held_out"),
-        )
+        return self._valued(self._stored_cells())
 
     @property
     def cells(self) -> DataFrame:
         """The training cells: ``user_id, song_id, value``."""
         return self.all_cells.where(~F.col("is_held_out")).drop("is_held_out")
 
-    def column_panel(self, aggregate: Column) -> Panel:
-        """An aggregate of each song's ``value``s as a one-column panel; 0 without cells."""
-        columns = self.cells.groupBy("song_id").agg(F.array(aggregate))
-        return self.panel(columns.toDF("id", "factors"), 1)
+    def column_panel(self, *aggregates: Column) -> Panel:
+        """Aggregates of each song's ``value``s as the columns of a panel; 0 without cells."""
+        columns = self.cells.groupBy("song_id").agg(F.array(*aggregates))
+        return self.panel(columns.toDF("id", "factors"), len(aggregates))
+
+    def played_songs(self) -> DataFrame:
+        """The ids of the songs that have cells."""
+        return self._stored_cells().select("song_id").distinct()
 
     def random_panel(self, width: int, seed: int) -> Panel:
-        """A panel of standard normal draws."""
+        """A panel of standard normal draws, which depend only on the seed and the song ids."""
         return self.panel(normal_factors(self.songs, "song", width, seed), width)
 
     def as_queries(self, users: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -131,6 +148,12 @@ class SparseMatrix(ABC):
         pairs = self.all_cells.select("user_id", "song_id")
         return restrict_to(users, pairs.select("user_id").distinct()), pairs
 
+    def _valued(self, stored: DataFrame) -> DataFrame:
+        """Stored cells as this view sees them: scaled, and with ``is_held_out`` for their fold."""
+        is_held_out = F.col("fold").eqNullSafe(F.lit(self.held_out))
+        changes = {"value": F.col("value") * self.scale, "is_held_out": is_held_out}
+        return stored.withColumns(changes).drop("fold")
+
     @abstractmethod
     def panel(self, factors: DataFrame, width: int) -> Panel:
         """A factor table as a panel: other ids are ignored and missing songs get zeros."""
@@ -164,8 +187,13 @@ class SparseMatrix(ABC):
         """``solve_songs(solve_users(songs))``: the song vectors one iteration later."""
 
     @abstractmethod
-    def measure_and_advance(self, songs: Panel, loss: ImplicitLoss) -> tuple[Fit, Panel]:
-        """``measure`` and ``advance``, with the listeners solved once for both."""
+    def measure_and_advance(
+        self, songs: Panel, loss: ImplicitLoss, save: SaveUsers | None = None, is_last: bool = False
+    ) -> tuple[Fit, Panel]:
+        """``measure``, ``save`` the listeners and ``advance``, with the listeners solved once.
+
+        If it ``is_last``, the songs stay as they are.
+        """
 
     @abstractmethod
     def _stored_cells(self) -> DataFrame:

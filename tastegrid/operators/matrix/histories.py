@@ -6,6 +6,7 @@ them into per-song sums. Only those sums are shuffled; cells and listener vector
 """
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -25,23 +26,29 @@ from tastegrid.kernels.batches import (
     to_matrix,
     windows,
 )
-from tastegrid.kernels.equations import PARTIAL_SCHEMA, combine, condense, merge, sums_only
+from tastegrid.kernels.equations import PARTIAL_SCHEMA, Combiner, condense, merge, sums_only
 from tastegrid.kernels.ridge import ImplicitLoss, Loss, solve_rows
 from tastegrid.kernels.sparse import SparseRows
 from tastegrid.operators.factors import restrict_to
 from tastegrid.operators.least_squares import SOLVED_SCHEMA
-from tastegrid.operators.matrix.base import Fit, SparseMatrix
+from tastegrid.operators.matrix.base import FIT_SUMS, Fit, SaveUsers, SparseMatrix, fit_sums
 from tastegrid.operators.matrix.panels import SmallPanel
 from tastegrid.operators.reduction import FACTOR_SCHEMA, reduce_batches, sum_by_id
 from tastegrid.runtime.limits import Limits, pieces
 from tastegrid.runtime.scratch import materialize
 from tastegrid.runtime.threads import run_together
 
-# A pass's totals are the sums that a ``Fit`` needs, followed by the listeners' Gram matrix.
-_FIT_SUMS = 5
 _MIN_SONGS_PER_REDUCER = 8
 
 
+class _Wanted(NamedTuple):
+    """What a pass gives besides the listeners' Gram matrix."""
+
+    fit: bool = False
+    songs: bool = True
+    users: bool = False
+
+
 @dataclass(frozen=True, kw_only=True)
 class HistoryMatrix(SparseMatrix):
     """``histories`` has ``id, songs, values, folds``; ``song_ids`` is the sorted catalogue.
@@ -76,8 +83,8 @@ class HistoryMatrix(SparseMatrix):
     def panel(self, factors: DataFrame, width: int) -> SmallPanel:
         return self._collect(restrict_to(factors.select("id", "factors"), self.songs), width)
 
-    def random_panel(self, width: int, seed: int) -> SmallPanel:
-        return self._panel_of(np.random.default_rng(seed).normal(size=(len(self.song_ids), width)))
+    def played_songs(self) -> DataFrame:
+        return self.histories.select(F.explode("songs").alias("song_id")).distinct()
 
     def as_queries(self, users: DataFrame) -> tuple[DataFrame, None]:
         heard = self.histories.where(F.size("songs") > 0).selectExpr("id", "songs AS excluded")
@@ -116,14 +123,22 @@ class HistoryMatrix(SparseMatrix):
         def add_up(batch: pa.RecordBatch) -> np.ndarray:
             return reader.block(batch).totals(measured=True)
 
-        return _fit(reduce_batches(frame, _no_totals(reader.width), add_up), songs, loss)
+        with closing(reader):
+            return _fit(reduce_batches(frame, _no_totals(reader.width), add_up), songs, loss)
 
     def advance(self, songs: SmallPanel, loss: Loss) -> SmallPanel:
         return self._solve_per_song(*self._scan(songs=songs, loss=loss))[1]
 
-    def measure_and_advance(self, songs: SmallPanel, loss: ImplicitLoss) -> tuple[Fit, SmallPanel]:
-        totals, solved = self._solve_per_song(*self._scan(songs=songs, loss=loss), measured=True)
-        return _fit(totals, songs, loss), solved
+    def measure_and_advance(
+        self,
+        songs: SmallPanel,
+        loss: ImplicitLoss,
+        save: SaveUsers | None = None,
+        is_last: bool = False,
+    ) -> tuple[Fit, SmallPanel]:
+        wanted = _Wanted(fit=True, songs=not is_last, users=save is not None)
+        totals, solved = self._solve_per_song(*self._scan(songs=songs, loss=loss), wanted, save)
+        return _fit(totals, songs, loss), songs if is_last else solved
 
     def _stored_cells(self) -> DataFrame:
         cells = self.histories.select("id", F.inline(F.arrays_zip("songs", "values", "folds")))
@@ -152,31 +167,44 @@ class HistoryMatrix(SparseMatrix):
                 yield to_batch(id=block.song_ids[positions], factors=by_song.times(block.users))
 
         sums = sum_by_id(frame.mapInArrow(partial_sums, FACTOR_SCHEMA), reader.width)
-        return self._collect(sums, reader.width)
+        with closing(reader):
+            return self._collect(sums, reader.width)
 
     def _solve_per_song(
-        self, frame: DataFrame, reader: "_Reader", measured: bool = False
+        self,
+        frame: DataFrame,
+        reader: "_Reader",
+        wanted: _Wanted = _Wanted(),
+        save: SaveUsers | None = None,
     ) -> tuple[np.ndarray, SmallPanel]:
         """The totals of a pass and the songs solved in it, from a single job.
 
         Songs are keyed by catalogue position. Every reducer also needs the listeners' Gram matrix,
-        so each task sends each reducer its totals under a negative key, which sorts first.
+        so each task sends each reducer its totals under a negative key, which sorts first. To
+        ``save`` the listeners, the pass's rows are cached until both readers have had them.
         """
         rank, cores = reader.width, Limits.of(frame.sparkSession).cores
         reducers = min(cores, self.tasks, pieces(len(self.song_ids), _MIN_SONGS_PER_REDUCER))
-        rows = (
-            frame.mapInArrow(partial(_condense_songs, reader, reducers, measured), PARTIAL_SCHEMA)
-            .repartitionById(reducers, F.pmod("id", F.lit(reducers)).cast("int"))
-            .sortWithinPartitions("id")
-            .mapInArrow(partial(_solve_condensed, rank, reader.loss), FACTOR_SCHEMA)
-            .toArrow()
-        )
+        condensed = frame.mapInArrow(partial(_condense, reader, reducers, wanted), PARTIAL_SCHEMA)
+        try:
+            if save:
+                save(condensed.cache().where("cells IS NULL").selectExpr("id", "sums AS factors"))
+            rows = (
+                condensed.where("cells IS NOT NULL")
+                .repartitionById(reducers, F.pmod("id", F.lit(reducers)).cast("int"))
+                .sortWithinPartitions("id")
+                .mapInArrow(partial(_solve_condensed, rank, reader.loss), FACTOR_SCHEMA)
+                .toArrow()
+            )
+        finally:
+            condensed.unpersist()
+            reader.close()
         positions = to_array(rows["id"])
         is_song = positions >= 0
         vectors = np.zeros((len(self.song_ids), rank))
         vectors[positions[is_song]] = to_matrix(rows["factors"].filter(is_song), rank)
         # All reducers report the same totals; there are none if the matrix has no rows.
-        totals = to_matrix(rows["factors"].filter(~is_song)[:1], _FIT_SUMS + rank**2).sum(axis=0)
+        totals = to_matrix(rows["factors"].filter(~is_song)[:1], FIT_SUMS + rank**2).sum(axis=0)
         return totals, self._panel_of(vectors)
 
     def _collect(self, factors: DataFrame, width: int) -> SmallPanel:
@@ -202,20 +230,12 @@ class _Block(NamedTuple):
     songs: np.ndarray
 
     def totals(self, measured: bool) -> np.ndarray:
-        sums = self._fit_sums() if measured else np.zeros(_FIT_SUMS)
+        """The sums that a ``Fit`` needs, followed by the listeners' Gram matrix."""
+        sums = np.zeros(FIT_SUMS)
+        if measured:
+            sums = fit_sums(self.train, self.held_out, self.users, self.songs)
         return np.concatenate([sums, (self.users.T @ self.users).ravel()])
 
-    def _fit_sums(self) -> list[float]:
-        scores = self.train.scores(self.users, self.songs)
-        held_scores = self.held_out.scores(self.users, self.songs)
-        return [
-            len(scores),
-            len(held_scores),
-            (1 + self.train.values) @ (1 - scores) ** 2,
-            (1 + self.held_out.values) @ (1 - held_scores) ** 2,
-            scores @ scores,
-        ]
-
 
 class _Reader(NamedTuple):
     """Turns history rows into blocks inside a task.
@@ -230,6 +250,10 @@ class _Reader(NamedTuple):
     held_out: int | None
     loss: Loss | None
 
+    def close(self) -> None:
+        """Free the broadcast song vectors, once the pass has run."""
+        self.catalogue.destroy()
+
     def blocks(self, batches: Batches) -> Iterator[_Block]:
         return map(self.block, windows(batches))
 
@@ -252,15 +276,17 @@ class _Reader(NamedTuple):
         return _Block(batch["id"], train, cells.where(is_held_out), users, song_ids, songs)
 
 
-def _condense_songs(reader: _Reader, reducers: int, measured: bool, batches: Batches) -> Batches:
-    totals = _no_totals(reader.width)
-
-    def partials() -> Batches:
-        for block in reader.blocks(batches):
-            totals[:] += block.totals(measured)
-            yield condense(*block.train.transposed(), block.users, reader.loss)
-
-    yield from combine(partials(), reader.width, reader.loss)
+def _condense(reader: _Reader, reducers: int, wanted: _Wanted, batches: Batches) -> Batches:
+    """Partial rows of songs and totals. A listener's vector goes out as ``sums``, cells null."""
+    totals, buffer = _no_totals(reader.width), Combiner(reader.width, reader.loss)
+    for block in reader.blocks(batches):
+        totals += block.totals(wanted.fit)
+        if wanted.users:
+            no_cells = pa.nulls(len(block.ids), pa.list_(pa.float64()))
+            yield to_batch(id=block.ids, sums=block.users, cells=no_cells)
+        if wanted.songs:
+            yield from buffer.add(condense(*block.train.transposed(), block.users, reader.loss))
+    yield from buffer.held
     yield sums_only(-1 - np.arange(reducers), np.tile(totals, (reducers, 1)))
 
 
@@ -279,13 +305,13 @@ def _solve_condensed(rank: int, loss: Loss, batches: Batches) -> Batches:
 
 
 def _no_totals(rank: int) -> np.ndarray:
-    return np.zeros(_FIT_SUMS + rank**2)
+    return np.zeros(FIT_SUMS + rank**2)
 
 
 def _user_gram(totals: np.ndarray, rank: int) -> np.ndarray:
-    return totals[_FIT_SUMS:].reshape(rank, rank)
+    return totals[FIT_SUMS:].reshape(rank, rank)
 
 
 def _fit(totals: np.ndarray, songs: SmallPanel, loss: Loss) -> Fit:
     user_gram = _user_gram(totals, songs.values.shape[1])
-    return Fit.from_sums(totals[:_FIT_SUMS], user_gram, songs.gram(), loss.reg)
+    return Fit.from_sums(totals[:FIT_SUMS], user_gram, songs.gram(), loss.reg)

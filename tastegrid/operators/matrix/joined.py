@@ -1,92 +1,218 @@
-"""The layout for catalogues of any size: a flat cell table that each pass joins to one side."""
+"""The layout for catalogues of any size: blocks of listeners, which vectors are routed to.
 
+A pass sends a song's vector once to each block that has played the song, not once per cell. Nearly
+every listener lies whole in one block and is finished there. The few with too many cells for that
+are dealt over all blocks, and go through partial sums as the songs do.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Self
+from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.ridge import ImplicitLoss, Loss
-from tastegrid.operators.errors import cell_error, sum_or_zero
+from tastegrid.kernels.batches import Batches, positions_in, to_array, to_batch, to_matrix
+from tastegrid.kernels.equations import PARTIAL_SCHEMA, condense
+from tastegrid.kernels.ridge import ImplicitLoss, Loss, solve_rows
+from tastegrid.kernels.sparse import SparseRows, group_cells
 from tastegrid.operators.factors import (
+    OPPOSITE,
     fill_missing,
     gram_matrix,
-    multiply_factors,
     restrict_to,
-    with_scores,
+    stack_sides,
 )
-from tastegrid.operators.least_squares import solve_side
+from tastegrid.operators.least_squares import SOLVED_SCHEMA, solve_partials
 from tastegrid.operators.lookups import look_up
-from tastegrid.operators.matrix.base import Fit, SparseMatrix
+from tastegrid.operators.matrix.base import FIT_SUMS, Fit, SaveUsers, SparseMatrix, fit_sums
 from tastegrid.operators.matrix.panels import TablePanel
-from tastegrid.runtime.scratch import materialize
+from tastegrid.operators.reduction import FACTOR_SCHEMA, sum_by_id
+from tastegrid.runtime.limits import Limits, is_plain_scan, pieces
+from tastegrid.runtime.scratch import materialize, materialize_outcome, scratch_scope
+
+# A block has the cells for about so many tiles of vectors, should all its songs be different.
+_TILES_PER_BLOCK = 8
+
+
+class _Block(NamedTuple):
+    """The ``ids`` of one side in a block, their cells, and the vectors opposite by position."""
+
+    ids: np.ndarray
+    rows: SparseRows
+    fixed: np.ndarray
 
 
 @dataclass(frozen=True, kw_only=True)
 class JoinedMatrix(SparseMatrix):
-    """Nothing but rank-sized arrays is ever collected or broadcast."""
+    """Nothing but rank-sized arrays is ever collected or broadcast.
+
+    ``stored`` has each cell's ``block``, which is negative for the heavy listeners. ``routes`` has
+    for each side the distinct pairs of an ``id`` and a block.
+    """
 
     stored: DataFrame
+    routes: dict[str, DataFrame]
+    has_heavy_users: bool
 
     @classmethod
     def build(cls, cells: DataFrame, users: DataFrame, songs: DataFrame) -> Self:
-        known = look_up(cells, users.toDF("user_id"), "user_id", "left_semi").select(cells.columns)
-        return cls(stored=materialize(known), users=users, songs=songs)
+        stored = materialize_outcome(cells.sparkSession, partial(_in_blocks, cells, users))
+        pairs = {side: stored.selectExpr(f"{side}_id AS id", "block") for side in OPPOSITE}
+        return cls(
+            stored=stored,
+            routes={side: materialize(rows.distinct()) for side, rows in pairs.items()},
+            has_heavy_users=not stored.where("block < 0").isEmpty(),
+            users=users,
+            songs=songs,
+        )
 
     def panel(self, factors: DataFrame, width: int) -> TablePanel:
         complete = fill_missing(factors.select("id", "factors"), self.songs, width)
         return TablePanel(complete, width).settled()
 
     def times(self, songs: TablePanel) -> DataFrame:
-        products = multiply_factors(self.cells, songs.rows, "user", songs.width)
+        products = self._multiply("user", songs.rows, songs.width)
         return fill_missing(products, self.users, songs.width)
 
     def transposed_times(self, users: DataFrame, width: int) -> TablePanel:
-        return self.panel(multiply_factors(self.cells, users, "song", width), width)
+        return self.panel(self._multiply("song", users, width), width)
 
     def there_and_back(self, songs: TablePanel) -> TablePanel:
-        users = materialize(multiply_factors(self.cells, songs.rows, "user", songs.width))
-        return self.transposed_times(users, songs.width)
+        return self.transposed_times(self._multiply("user", songs.rows, songs.width), songs.width)
 
     def solve_users(self, songs: TablePanel, loss: Loss) -> DataFrame:
-        solved = solve_side(self.cells, songs.rows, "user", loss, songs.width)
-        return fill_missing(solved, self.users, songs.width)
+        return fill_missing(self._best_users(songs, loss), self.users, songs.width)
 
     def solve_songs(self, users: DataFrame, loss: Loss, rank: int) -> TablePanel:
-        fixed = restrict_to(users, self.users)
-        return self.panel(solve_side(self.cells, fixed, "song", loss, rank), rank)
+        gram = gram_matrix(restrict_to(users, self.users), rank)
+        return self.panel(self._solve_in_parts("song", users, loss, gram), rank)
 
     def measure(self, songs: TablePanel, loss: ImplicitLoss, users: DataFrame | None = None) -> Fit:
         if users is None:
-            users = self._best_users(songs, loss)
+            return self.measure_and_advance(songs, loss, is_last=True)[0]
         user_gram = gram_matrix(restrict_to(users, self.users), songs.width)
         return self._fit(users, user_gram, songs, loss)
 
     def advance(self, songs: TablePanel, loss: Loss) -> TablePanel:
-        solved = solve_side(self.cells, self._best_users(songs, loss), "song", loss, songs.width)
-        return self.panel(solved, songs.width)
-
-    def measure_and_advance(self, songs: TablePanel, loss: ImplicitLoss) -> tuple[Fit, TablePanel]:
-        users = self._best_users(songs, loss)
-        user_gram = gram_matrix(users, songs.width)
-        solved = solve_side(self.cells, users, "song", loss, songs.width, user_gram)
-        return self._fit(users, user_gram, songs, loss), self.panel(solved, songs.width)
+        with scratch_scope(self.spark) as keep:
+            users = materialize(self._best_users(songs, loss))
+            solved = self._solve_in_parts("song", users, loss, gram_matrix(users, songs.width))
+            return keep(self.panel, solved, songs.width)
+
+    def measure_and_advance(
+        self,
+        songs: TablePanel,
+        loss: ImplicitLoss,
+        save: SaveUsers | None = None,
+        is_last: bool = False,
+    ) -> tuple[Fit, TablePanel]:
+        with scratch_scope(self.spark) as keep:
+            users = materialize(self._best_users(songs, loss).drop("cells"))
+            if save:
+                save(fill_missing(users, self.users, songs.width))
+            user_gram = gram_matrix(users, songs.width)
+            fit = self._fit(users, user_gram, songs, loss)
+            if is_last:
+                return fit, songs
+            solved = self._solve_in_parts("song", users, loss, user_gram)
+            return fit, keep(self.panel, solved, songs.width)
 
     def _stored_cells(self) -> DataFrame:
-        return self.stored
+        return self.stored.drop("block")
+
+    def _multiply(self, side: str, fixed: DataFrame, width: int) -> DataFrame:
+        def multiply(block: _Block) -> pa.RecordBatch:
+            return to_batch(id=block.ids, factors=block.rows.times(block.fixed))
+
+        return sum_by_id(self._map_blocks(side, fixed, width, multiply, FACTOR_SCHEMA), width)
 
     def _best_users(self, songs: TablePanel, loss: Loss) -> DataFrame:
-        return materialize(solve_side(self.cells, songs.rows, "user", loss, songs.width))
+        gram = songs.gram()
+
+        def solve(block: _Block) -> pa.RecordBatch:
+            solved = solve_rows(block.rows, block.fixed, loss, gram)
+            return to_batch(id=block.ids, cells=block.rows.lengths, factors=solved)
+
+        light = self._map_blocks("user", songs.rows, len(gram), solve, SOLVED_SCHEMA, "block >= 0")
+        if not self.has_heavy_users:
+            return light
+        return light.union(self._solve_in_parts("user", songs.rows, loss, gram, "block < 0"))
+
+    def _solve_in_parts(
+        self, side: str, fixed: DataFrame, loss: Loss, gram: np.ndarray, blocks: str = "true"
+    ) -> DataFrame:
+        def partials(block: _Block) -> pa.RecordBatch:
+            return condense(*block, loss)
+
+        rows = self._map_blocks(side, fixed, len(gram), partials, PARTIAL_SCHEMA, blocks)
+        return solve_partials(rows, loss, gram)
+
+    def _map_blocks(
+        self,
+        side: str,
+        fixed: DataFrame,
+        width: int,
+        kernel: Callable[[_Block], pa.RecordBatch],
+        schema: str,
+        blocks: str = "true",
+    ) -> DataFrame:
+        """Apply ``kernel`` to each of the ``blocks``, with the ``fixed`` vectors that it needs."""
+        opposite = OPPOSITE[side]
+
+        def apply(batches: Batches) -> Batches:
+            rows = pa.Table.from_batches(batches)
+            cells, vectors = rows.filter(rows["own"].is_valid()), rows.filter(rows["own"].is_null())
+            positions = positions_in(to_array(vectors["id"]), to_array(cells["id"]))
+            grouped = group_cells(to_array(cells["own"]), positions, to_array(cells["value"]))
+            yield kernel(_Block(*grouped, to_matrix(vectors["factors"], width)))
+
+        training = self._valued(self.stored).where("NOT is_held_out")
+        cells = training.selectExpr("block", f"{opposite}_id AS id", f"{side}_id AS own", "value")
+        both = cells.unionByName(self._routed(opposite, fixed), allowMissingColumns=True)
+        return both.where(blocks).groupBy("block").applyInArrow(apply, schema)
+
+    def _routed(self, side: str, factors: DataFrame) -> DataFrame:
+        """``id, block, factors``: each vector, or null, once for every block that needs it."""
+        return self.routes[side].join(factors.select("id", "factors"), "id", "left")
 
     def _fit(self, users: DataFrame, user_gram: np.ndarray, songs: TablePanel, loss: Loss) -> Fit:
-        held, score = F.col("is_held_out"), F.col("score")
-        error = cell_error(F.col("value"), score)
-        sums = with_scores(self.all_cells, users, songs.rows, songs.width).agg(
-            F.count_if(~held),
-            F.count_if(held),
-            sum_or_zero(F.when(~held, error)),
-            sum_or_zero(F.when(held, error)),
-            sum_or_zero(F.when(~held, score * score)),
-        )
-        return Fit.from_sums(sums.first(), user_gram, songs.gram(), loss.reg)
+        width = songs.width
+
+        def add_up(batches: Batches) -> Batches:
+            rows = pa.Table.from_batches(batches)
+            cells, x, y = (rows.filter(pc.field("side") == side) for side in ("", *OPPOSITE))
+            owners = positions_in(to_array(x["id"]), to_array(cells["user_id"]))
+            columns = positions_in(to_array(y["id"]), to_array(cells["song_id"]))
+            _, ordered = group_cells(owners, columns, np.arange(cells.num_rows))
+            by_user = ordered._replace(values=to_array(cells["value"])[ordered.values])
+            is_held_out = to_array(cells["is_held_out"])[ordered.values]
+            vectors = (to_matrix(side["factors"], width) for side in (x, y))
+            sums = fit_sums(by_user.where(~is_held_out), by_user.where(is_held_out), *vectors)
+            yield to_batch(part=np.arange(len(sums)), sum=sums)
+
+        rows = self._valued(self.stored).withColumn("side", F.lit(""))
+        vectors = stack_sides(self._routed("user", users), self._routed("song", songs.rows))
+        blocks = rows.unionByName(vectors, allowMissingColumns=True).groupBy("block")
+        parts = blocks.applyInArrow(add_up, "part bigint, sum double").groupBy("part").sum("sum")
+        totals = dict(parts.collect())
+        sums = [totals.get(part, 0.0) for part in range(FIT_SUMS)]
+        return Fit.from_sums(sums, user_gram, songs.gram(), loss.reg)
+
+
+def _in_blocks(cells: DataFrame, users: DataFrame) -> DataFrame:
+    """The cells of the known listeners, each with its block."""
+    cells = cells if is_plain_scan(cells) else materialize(cells)
+    limits, total = Limits.of(cells.sparkSession), cells.count()
+    blocks = max(limits.cores, pieces(total, _TILES_PER_BLOCK * limits.tile_rows))
+    is_heavy = (F.count("*") > pieces(total, 4 * blocks)).alias("is_heavy")
+    listeners = cells.groupBy("user_id").agg(is_heavy)
+    known = listeners.join(users.toDF("user_id"), "user_id", "left_semi")
+    own = F.pmod(F.xxhash64("user_id"), F.lit(blocks))
+    dealt = -1 - F.pmod(F.xxhash64("song_id"), F.lit(blocks))
+    block = F.when(F.col("is_heavy"), dealt).otherwise(own).alias("block")
+    return look_up(cells, materialize(known), "user_id").select(*cells.columns, block)

@@ -7,31 +7,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.runtime.frames import small_table
+from tastegrid.runtime.limits import Limits
 from tastegrid.runtime.scratch import freeze_partitions
 
+# Spark numbers part files with five digits; more files than that no longer sort by name.
+_MAX_RANGES = 100_000
+
 
 def number_rows(
     frame: DataFrame, order: Sequence[Column | str], name: str, first: int = 0
 ) -> DataFrame:
-    """Add ``name``, counting from ``first`` in the given order. The result is in that order."""
-    ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    marked = ranged.withColumn("_range", F.spark_partition_id())
-    return number_runs(marked, ["_range"], name, first).drop("_range")
+    """Add ``name``, counting from ``first`` in the given order.
+
+    The result is in that order, and so are the names of files written from it.
+    """
+    ranges = [_MAX_RANGES] if Limits.of(frame.sparkSession).shuffle_tasks > _MAX_RANGES else []
+    ranged = frame.repartitionByRange(*ranges, *order).sortWithinPartitions(*order)
+    place = F.struct(F.spark_partition_id().alias("run"), row_in_task())
+    return number_runs(freeze_partitions(ranged.withColumn(name, place)), name, first)
+
+
+def row_in_task() -> Column:
+    """``row``: consecutive numbers for the rows of a task, from an arbitrary start."""
+    return F.monotonically_increasing_id().alias("row")
 
 
-def number_runs(frame: DataFrame, run: list[str], name: str, first: int = 0) -> DataFrame:
-    """Number rows that lie in runs: stretches of one partition that share the ``run`` columns.
+def number_runs(stored: DataFrame, name: str, first: int = 0) -> DataFrame:
+    """Turn the column ``name`` of a stored table from a struct of ``run, row`` into a row number.
 
-    Runs are taken in ascending order and rows as they lie. Only one offset per run is collected
-    and broadcast, so runs must be few, like partitions or file splits.
+    A run is a stretch of one task's rows. Runs are taken in ascending order and rows as they lay.
+    Only one offset per run is collected and broadcast, so runs must be few, like file splits.
     """
-    frozen = freeze_partitions(frame.withColumn("_row", F.monotonically_increasing_id()))
-    runs = sorted(frozen.groupBy(run).agg(F.min("_row"), F.count("*")).collect())
+    run, row = F.col(name)["run"], F.col(name)["row"]
+    runs = sorted(stored.groupBy(run).agg(F.min(row), F.count("*")).collect())
     starts = accumulate((size for *_, size in runs), initial=first)
     shifts = small_table(
-        frame.sparkSession,
-        ((*key, start - lowest) for (*key, lowest, _), start in zip(runs, starts)),
-        f"{frame.select(run).schema.toDDL()}, _shift bigint",
+        stored.sparkSession,
+        ((key, start - lowest) for (key, lowest, _), start in zip(runs, starts)),
+        f"_run {stored.select(run).dtypes[0][1]}, _shift bigint",
     )
-    number = F.col("_row") + F.col("_shift")
-    return frozen.join(F.broadcast(shifts), run).select(*frame.columns, number.alias(name))
+    shifted = stored.join(F.broadcast(shifts), run == F.col("_run"))
+    return shifted.withColumn(name, row + F.col("_shift")).select(stored.columns)

@@ -1,12 +1,13 @@
 """From play-count reports to the cells of the confidence-weighted play matrix."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import is_finite, is_positive
-from tastegrid.operators.lookups import look_up_sides
+from tastegrid.operators.lookups import HotKeys, look_up_sides
 
 PAIR = ["user_id", "song_id"]
 
@@ -51,12 +52,16 @@ def keep_known(cells: DataFrame, listeners: DataFrame, songs: DataFrame) -> Data
 
 
 def mark_known(
-    rows: DataFrame, listeners: DataFrame, songs: DataFrame, repeats: bool = False
+    rows: DataFrame,
+    listeners: DataFrame,
+    songs: DataFrame,
+    repeats: bool = False,
+    hot: Mapping[str, HotKeys] | None = None,
 ) -> DataFrame:
     """Add the flags ``known_user`` and ``known_song``; say if a pair ``repeats`` without bound."""
     flagged_users = listeners.withColumn("known_user", F.lit(True))
     flagged_songs = songs.withColumn("known_song", F.lit(True))
-    flagged = look_up_sides(rows, flagged_users, flagged_songs, "left", repeats)
+    flagged = look_up_sides(rows, flagged_users, flagged_songs, "left", repeats, hot)
     return flagged.fillna(False, ["known_user", "known_song"])
 
 

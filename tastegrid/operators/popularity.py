@@ -7,6 +7,7 @@ from tastegrid.operators.lookups import look_up
 from tastegrid.operators.matching import first_per_group
 from tastegrid.operators.numbering import number_rows
 from tastegrid.runtime.limits import Limits
+from tastegrid.runtime.scratch import materialize
 
 
 def song_audiences(pairs: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ def popular_unheard(
     chart = number_rows(audiences, [F.desc("audience"), "song_id"], "position")
     size = chart.count()
 
-    taken = look_up(heard, chart, "song_id", size=size).join(users, "user_id", "left_semi")
+    theirs = materialize(look_up(heard, users, "user_id", "left_semi"))
+    taken = look_up(theirs, chart, "song_id", size=size)
     depths = (
         taken.select("user_id")
         .union(users)

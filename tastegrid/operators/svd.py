@@ -5,7 +5,7 @@ subspace iteration when the singular values lie close together. Each new block i
 current estimates' residuals, so the stopping rule rests on measured errors.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,6 +15,8 @@ from tastegrid.functions.draws import DEFAULT_SEED
 from tastegrid.operators.matrix import FactorModel, Panel, SparseMatrix
 from tastegrid.operators.subspace import Subspace
 from tastegrid.runtime.log import log
+from tastegrid.runtime.scratch import scratch_scope
+from tastegrid.runtime.threads import run_together
 
 # Singular values below this share of the largest count as zero.
 NEGLIGIBLE = 1e-6
@@ -23,15 +25,21 @@ _BLOCKS_BEFORE_RESTART = 8
 _MIN_PASSES = 3
 _MAX_PASSES = 200
 _NOISE = 1e-15
+# The most that zeroing a row of noise may add to a component's relative residual.
+_HARMLESS = 1e-5
 
 
 @dataclass(frozen=True)
 class Decomposition:
-    """Singular ``values`` in falling order, padded with zeros, and the ``right`` vectors."""
+    """Singular ``values`` in falling order, padded with zeros, and the ``right`` vectors.
+
+    ``energy`` is the sum of the matrix's squared entries, which all squared values add up to.
+    """
 
     matrix: SparseMatrix
     values: np.ndarray
     right: Panel
+    energy: float
 
     def as_model(self) -> FactorModel:
         """Listener vectors U and song vectors V times the singular values."""
@@ -49,13 +57,24 @@ def decompose(
     matrix: SparseMatrix, rank: int, tolerance: float = 1e-6, seed: int = DEFAULT_SEED
 ) -> Decomposition:
     """The ``rank`` leading components, each with ``|A'Av - s^2 v|`` below ``tolerance * s^2``."""
+    with scratch_scope(matrix.spark) as keep:
+        found = _decompose(matrix, rank, tolerance, seed)
+        return replace(found, right=keep(found.right.settled))
+
+
+def _decompose(matrix: SparseMatrix, rank: int, tolerance: float, seed: int) -> Decomposition:
     width = _block_width(rank)
+    norms = F.sqrt(F.sum(F.abs("value"))), F.sqrt(F.sum(F.col("value") ** 2))
+    sizes, draws = run_together(
+        matrix.spark,
+        [partial(matrix.column_panel, *norms), partial(matrix.random_panel, width, seed)],
+    )
+    emphasis, energy = sizes @ np.eye(2, 1), float(sizes.gram()[1, 1])
     # The start leans towards heavy songs, and is exactly zero for songs without cells.
-    emphasis = matrix.column_panel(F.sqrt(F.sum(F.abs("value"))))
-    residuals = matrix.random_panel(width, seed).scale_rows(emphasis).settled()
+    residuals = draws.scale_rows(emphasis).settled()
     space = Subspace(matrix)
     if not space.extend(residuals):
-        return Decomposition(matrix, np.zeros(rank), emphasis @ np.zeros((1, rank)))
+        return Decomposition(matrix, np.zeros(rank), emphasis @ np.zeros((1, rank)), energy)
 
     for passes in range(1, _MAX_PASSES + 1):
         squares, axes = np.linalg.eigh(space.projected)
@@ -77,19 +96,23 @@ def decompose(
     found = np.count_nonzero(squares[:rank] >= NEGLIGIBLE**2 * squares[0])
     log.info("found %d components in %d passes", found, passes)
     vectors = space.basis @ axes[:, :found]
-    right = vectors.map_rows(_without_noise, space.image @ (axes[:, :found] / squares[:found]))
+    right = vectors.map_rows(partial(_without_noise, squares[:found]), space.image @ axes)
     padding = np.eye(found, rank)
-    return Decomposition(matrix, np.sqrt(squares[:found]) @ padding, (right @ padding).settled())
+    return Decomposition(matrix, np.sqrt(squares[:found]) @ padding, right @ padding, energy)
 
 
-def _without_noise(vectors: np.ndarray, echoes: np.ndarray) -> np.ndarray:
+def _without_noise(squares: np.ndarray, vectors: np.ndarray, images: np.ndarray) -> np.ndarray:
     """Zero the rows that hardly exceed their own error, their distance from ``A'Av / s^2``.
 
     A song that no listener links to the leading components has exact zeros. Left as noise they
-    would grow, within a few iterations of training, into a result that depends on the seed.
+    would grow, within a few iterations of training, into a result that depends on the seed. Beside
+    a huge count even a tiny row matters, so a row stays unless the residuals can do without it.
     """
-    errors = np.linalg.norm(vectors - echoes, axis=1, keepdims=True)
-    return np.where(np.linalg.norm(vectors, axis=1, keepdims=True) > 5 * errors, vectors, 0.0)
+    errors = np.linalg.norm(vectors - images[:, : len(squares)] / squares, axis=1)
+    leverage = 1 + np.linalg.norm(images, axis=1, keepdims=True) / squares
+    is_harmless = np.all(np.abs(vectors) * leverage <= _HARMLESS, axis=1)
+    is_noise = is_harmless & (np.linalg.norm(vectors, axis=1) <= 5 * errors)
+    return np.where(is_noise[:, None], 0.0, vectors)
 
 
 def _block_width(rank: int) -> int:

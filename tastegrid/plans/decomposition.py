@@ -1,17 +1,12 @@
 """Jobs on the singular value decomposition of the weighted play matrix."""
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tastegrid.operators.errors import sum_or_zero
 from tastegrid.operators.factors import stack_sides
 from tastegrid.operators.svd import decompose, working_width
 from tastegrid.plans.inputs import weight_matrix
 from tastegrid.runtime.frames import small_table
-from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import PLAY_RANK, Tables
 
@@ -19,10 +14,9 @@ from tastegrid.sources.tables import PLAY_RANK, Tables
 def truncated_svd(spark: SparkSession, folder: str, rank: int = PLAY_RANK) -> DataFrame:
     """List the largest singular values, with the share of the squared weights explained so far."""
     matrix, _ = weight_matrix(Tables(spark, folder), working_width(rank))
-    squares = matrix.cells.agg(sum_or_zero(F.col("value") ** 2))
-    found, (energy,) = run_together(spark, [partial(decompose, matrix, rank), squares.first])
+    found = decompose(matrix, rank)
     values = found.values[found.values > 0]
-    shares = np.minimum(np.cumsum(values**2) / energy, 1.0)
+    shares = np.minimum(np.cumsum(values**2) / found.energy, 1.0)
     return small_table(
         spark,
         zip(range(1, rank + 1), values, shares),

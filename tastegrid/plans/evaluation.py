@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.ridge import ImplicitLoss
-from tastegrid.operators.catalogue import Catalogue
 from tastegrid.operators.errors import error_by_band, error_quantiles, weighted_error
-from tastegrid.operators.factors import fill_missing, restrict_to, with_scores
+from tastegrid.operators.factors import restrict_to, with_scores
 from tastegrid.operators.list_quality import list_accuracy
 from tastegrid.operators.matching import percentile_ranks, top_matches
 from tastegrid.operators.plays import PAIR, latest_updates, scale_counts
-from tastegrid.operators.popularity import song_audiences
+from tastegrid.operators.popularity import popular_unheard, song_audiences
 from tastegrid.plans.inputs import (
     LIST_LENGTH,
     PLAY_REG,
@@ -21,12 +20,14 @@ from tastegrid.plans.inputs import (
 from tastegrid.plans.recommendations import LIST_COLUMNS, stored_model
 from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.scratch import materialize
-from tastegrid.sources.tables import PLAY_RANK, Tables
+from tastegrid.sources.tables import Tables
 
 
-def implicit_weighted_error(spark: SparkSession, folder: str) -> DataFrame:
+def implicit_weighted_error(
+    spark: SparkSession, folder: str, model: str | None = None
+) -> DataFrame:
     """Measure the weighted error on the history and the feed's new pairs, beside a zero model."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, model=model)
     history, stats = weighted_history(tables)
     later = scale_counts(later_cells(tables, history), stats.scale)
 
@@ -42,11 +43,13 @@ def implicit_weighted_error(spark: SparkSession, folder: str) -> DataFrame:
     return errors.where(F.lit(stats.cells > 0))
 
 
-def implicit_full_loss(spark: SparkSession, folder: str, reg: float = PLAY_REG) -> DataFrame:
+def implicit_full_loss(
+    spark: SparkSession, folder: str, reg: float = PLAY_REG, model: str | None = None
+) -> DataFrame:
     """Split the training loss into its parts: played pairs, all other pairs, and the penalty."""
-    tables = Tables(spark, folder)
-    matrix, _ = weight_matrix(tables, PLAY_RANK)
-    songs = matrix.panel(tables.play_factors("song"), PLAY_RANK)
+    tables = Tables(spark, folder, model=model)
+    matrix, _ = weight_matrix(tables, tables.rank)
+    songs = matrix.panel(tables.play_factors("song"), tables.rank)
     fit = matrix.measure(songs, ImplicitLoss(reg), tables.play_factors("user"))
     return small_table(
         spark,
@@ -55,49 +58,52 @@ def implicit_full_loss(spark: SparkSession, folder: str, reg: float = PLAY_REG)
     )
 
 
-def error_by_activity(spark: SparkSession, folder: str) -> DataFrame:
+def error_by_activity(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Break the error on the feed's new pairs down by how well known listener and song were.
 
     A band is the power of ten at or below the number of cells in the history, or 0 for none.
     """
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, model=model)
     history, stats = weighted_history(tables)
     later = scale_counts(later_cells(tables, history), stats.scale)
     return error_by_band(_scored(tables, later), history).where(F.lit(stats.cells > 0))
 
 
 def approx_error_quantiles(
-    spark: SparkSession, folder: str, percentiles: tuple[int, ...] = (1, 25, 50, 75, 90, 99)
+    spark: SparkSession,
+    folder: str,
+    percentiles: tuple[int, ...] = (1, 25, 50, 75, 90, 99),
+    model: str | None = None,
 ) -> DataFrame:
     """Show the spread of counts, scores and errors over the cells, which a mean can hide."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, model=model)
     cells, _ = weighted_history(tables)
     return error_quantiles(_scored(tables, cells), percentiles)
 
 
-def ranking_metrics(spark: SparkSession, folder: str, count: int = LIST_LENGTH) -> DataFrame:
+def ranking_metrics(
+    spark: SparkSession, folder: str, count: int = LIST_LENGTH, model: str | None = None
+) -> DataFrame:
     """Score the model's lists and a popularity chart by the unheard songs that the feed brought."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, model=model)
     users, songs, heard = stored_model(tables)
     heard = materialize(heard)
     relevant = materialize(_discoveries(tables, users, heard).select(PAIR))
-    judged = restrict_to(users, relevant.select("user_id").distinct())
-    # The chart is a model of rank 1, in which every listener is [1] and every song [its audience].
-    audiences = song_audiences(heard).select("song_id", F.array(F.col("audience").cast("double")))
-    chart = fill_missing(audiences.toDF("id", "factors"), songs.rows.select("id"), 1)
+    judged = materialize(relevant.select("user_id").distinct())
+    catalogue = songs.rows.select(F.col("id").alias("song_id"))
+    audiences = materialize(catalogue.join(song_audiences(heard), "song_id", "left").fillna(0))
 
-    def judge(method: str, queries: DataFrame, catalogue: Catalogue) -> DataFrame:
-        lists = top_matches(queries, catalogue, count, heard).toDF(*LIST_COLUMNS)
+    def judge(method: str, lists: DataFrame) -> DataFrame:
         return list_accuracy(lists, relevant, count).select(F.lit(method).alias("method"), "*")
 
-    indifferent = judged.withColumn("factors", F.array(F.lit(1.0)))
-    popularity = judge("popularity", indifferent, Catalogue(materialize(chart), 1))
-    return judge("model", judged, songs).union(popularity)
+    by_score = top_matches(restrict_to(users, judged), songs, count, heard).toDF(*LIST_COLUMNS)
+    by_audience = popular_unheard(judged, audiences, heard, count)
+    return judge("model", by_score).union(judge("popularity", by_audience))
 
 
-def mean_percentile_rank(spark: SparkSession, folder: str) -> DataFrame:
+def mean_percentile_rank(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Find how far down the model's ranking each listener's later plays stood, from 0 to 1."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, model=model)
     users, songs, heard = stored_model(tables)
     heard = materialize(heard)
     played = _discoveries(tables, users, heard).select(*PAIR, "score", "play_count")
@@ -107,10 +113,11 @@ def mean_percentile_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored(tables: Tables, cells: DataFrame) -> DataFrame:
-    return with_scores(cells, tables.play_factors("user"), tables.play_factors("song"), PLAY_RANK)
+    return with_scores(cells, tables.play_factors("user"), tables.play_factors("song"), tables.rank)
 
 
 def _discoveries(tables: Tables, users: DataFrame, heard: DataFrame) -> DataFrame:
     """The feed's pairs that the model could have recommended, with their counts and scores."""
     unheard = latest_updates(tables.read("play_updates")).join(heard, PAIR, "left_anti")
-    return with_scores(unheard, users, tables.play_factors("song"), PLAY_RANK).where("has_vectors")
+    songs = tables.play_factors("song")
+    return with_scores(unheard, users, songs, tables.rank).where("has_vectors")

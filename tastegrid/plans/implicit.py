@@ -21,50 +21,61 @@ from tastegrid.sources.store import Store
 from tastegrid.sources.tables import PLAY_RANK, Tables
 
 
-def implicit_solve_songs(spark: SparkSession, folder: str, reg: float = PLAY_REG) -> DataFrame:
+def implicit_solve_songs(
+    spark: SparkSession, folder: str, reg: float = PLAY_REG, model: str | None = None
+) -> DataFrame:
     """Give every song its best vector against the stored listener vectors."""
-    tables = Tables(spark, folder)
-    matrix, _ = weight_matrix(tables, PLAY_RANK)
+    tables = Tables(spark, folder, model=model)
+    matrix, _ = weight_matrix(tables, tables.rank)
+    users = tables.play_factors("user")
     counts, solved = run_together(
         spark,
         [
             partial(matrix.column_panel, F.count("*").cast("double")),
-            partial(matrix.solve_songs, tables.play_factors("user"), ImplicitLoss(reg), PLAY_RANK),
+            partial(matrix.solve_songs, users, ImplicitLoss(reg), tables.rank),
         ],
     )
     rows = solved.beside(counts).to_frame()
     return rows.select(
         F.col("id").alias("song_id"),
-        F.get("factors", PLAY_RANK).cast("bigint").alias("cells"),
-        F.slice("factors", 1, PLAY_RANK).alias("factors"),
+        F.get("factors", tables.rank).cast("bigint").alias("cells"),
+        F.slice("factors", 1, tables.rank).alias("factors"),
     )
 
 
-def implicit_normal_equations(spark: SparkSession, folder: str, reg: float = PLAY_REG) -> DataFrame:
+def implicit_normal_equations(
+    spark: SparkSession, folder: str, reg: float = PLAY_REG, model: str | None = None
+) -> DataFrame:
     """Inspect each played song's linear system, to find those that huge counts make fragile."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, model=model)
     weights = weighted_history(tables)[0].withColumnRenamed("weight", "value")
     listeners = restrict_to(tables.play_factors("user"), tables.listeners)
-    systems = describe_systems(weights, listeners, "song", ImplicitLoss(reg), PLAY_RANK)
+    systems = describe_systems(weights, listeners, "song", ImplicitLoss(reg), tables.rank)
     return systems.withColumnRenamed("id", "song_id")
 
 
-def implicit_solve_listeners(spark: SparkSession, folder: str, reg: float = PLAY_REG) -> DataFrame:
+def implicit_solve_listeners(
+    spark: SparkSession, folder: str, reg: float = PLAY_REG, model: str | None = None
+) -> DataFrame:
     """Give every listener their best vector against the stored song vectors."""
-    tables = Tables(spark, folder)
-    matrix, _ = weight_matrix(tables, PLAY_RANK)
-    songs = matrix.panel(tables.play_factors("song"), PLAY_RANK)
+    tables = Tables(spark, folder, model=model)
+    matrix, _ = weight_matrix(tables, tables.rank)
+    songs = matrix.panel(tables.play_factors("song"), tables.rank)
     return matrix.solve_users(songs, ImplicitLoss(reg)).withColumnRenamed("id", "user_id")
 
 
 def implicit_fit_warm_start(
-    spark: SparkSession, folder: str, iterations: int = ITERATIONS, reg: float = PLAY_REG
+    spark: SparkSession,
+    folder: str,
+    iterations: int = ITERATIONS,
+    reg: float = PLAY_REG,
+    model: str | None = None,
 ) -> DataFrame:
     """Train from the stored listener vectors, and return every listener's and song's new vector."""
-    tables = Tables(spark, folder)
-    matrix, _ = weight_matrix(tables, PLAY_RANK)
+    tables = Tables(spark, folder, model=model)
+    matrix, _ = weight_matrix(tables, tables.rank)
     start = tables.play_factors("user")
-    return fit_factors(matrix, start, ImplicitLoss(reg), PLAY_RANK, iterations).stacked()
+    return fit_factors(matrix, start, ImplicitLoss(reg), tables.rank, iterations).stacked()
 
 
 def implicit_fit_random_start(
@@ -89,23 +100,24 @@ def implicit_fit_to_convergence(
     max_iterations: int = 20,
     min_gain: float = 0.01,
     reg: float = PLAY_REG,
+    model: str | None = None,
 ) -> DataFrame:
     """Train until an iteration cuts the loss by at most the share ``min_gain``; store the model.
 
     Starts from the stored listener vectors, writes ``users`` and ``songs``, and returns the trace.
     """
-    tables = Tables(spark, folder)
-    matrix, _ = weight_matrix(tables, PLAY_RANK)
+    tables = Tables(spark, folder, model=model)
+    matrix, _ = weight_matrix(tables, tables.rank)
     start = tables.play_factors("user")
-    steps = iterate_factors(matrix, start, ImplicitLoss(reg), PLAY_RANK, max_iterations)
+    steps = iterate_factors(matrix, start, ImplicitLoss(reg), tables.rank, max_iterations)
     rows, previous = [], None
-    for iteration, (model, fit) in enumerate(steps, 1):
+    for iteration, (trained, fit) in enumerate(steps, 1):
         converged = previous is not None and fit.loss >= (1 - min_gain) * previous.loss
         rows.append((iteration, fit.loss, fit.train_error, converged))
         if converged:
             break
         previous = fit
-    store = Store(spark, output).put(users=model.users, songs=model.songs)
+    store = Store(spark, output).put(users=trained.users, songs=trained.songs)
     store.commit(iterations=iteration, converged=converged, loss=fit.loss)
     schema = "iteration int, loss double, train_error double, converged boolean"
     return small_table(spark, rows, schema)

@@ -2,15 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.operators.lines import (
-    accepted_rows,
-    parse_play_lines,
-    parse_point_lines,
-    quarantined_lines,
-)
+from tastegrid.operators.lines import accepted_rows, quarantined_lines
 from tastegrid.operators.plays import audit_reports
-from tastegrid.plans.inputs import raw_lines
-from tastegrid.runtime.scratch import materialize
+from tastegrid.plans.inputs import parsed_plays, parsed_points
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import FEATURES, Tables
 
@@ -28,9 +22,7 @@ def play_lines_ingest(
     song tables, or run from 1 to the two sizes in ``shape``. Writes ``accepted``, whose ``line_id``
     keeps the reading order, and ``quarantine``, with each bad line's text and reason.
     """
-    tables = Tables(spark, folder, shape)
-    lines = raw_lines(tables, "play_lines", text)
-    return _publish(parse_play_lines(lines, tables.listeners, tables.songs), Store(spark, output))
+    return _publish(parsed_plays(Tables(spark, folder, shape), text), Store(spark, output))
 
 
 def point_lines_ingest(
@@ -43,10 +35,10 @@ def point_lines_ingest(
     """Turn comma-separated lines into labelled feature vectors and give each line a status.
 
     Reads the files at ``text``, or else the ``point_lines`` table. Writes the ``accepted`` points,
-    and ragged or non-numeric lines to ``quarantine``.
+    and ragged or non-numeric lines to ``quarantine``. A ``width`` of 0 means that of most lines.
     """
-    lines = raw_lines(Tables(spark, folder), "point_lines", text)
-    return _publish(parse_point_lines(lines, width), Store(spark, output))
+    parsed, _ = parsed_points(Tables(spark, folder), text, width)
+    return _publish(parsed, Store(spark, output))
 
 
 def play_counts_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +48,5 @@ def play_counts_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _publish(parsed: DataFrame, store: Store) -> DataFrame:
-    parsed = materialize(parsed)
     store.put(accepted=accepted_rows(parsed), quarantine=quarantined_lines(parsed)).commit()
     return parsed.drop("line")

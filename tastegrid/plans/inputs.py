@@ -1,9 +1,12 @@
 """The views of the input tables, and the default settings, that several jobs share."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.lookups import look_up
+from tastegrid.operators.lines import parse_play_lines, parse_point_lines, usual_width
+from tastegrid.operators.lookups import HotKeys, look_up
 from tastegrid.operators.matrix import SparseMatrix, arrange
 from tastegrid.operators.plays import (
     PAIR,
@@ -18,7 +21,7 @@ from tastegrid.runtime.scratch import materialize
 from tastegrid.sources.store import Store
 from tastegrid.sources.stored_matrix import StoredMatrix
 from tastegrid.sources.tables import Tables
-from tastegrid.sources.text import read_lines
+from tastegrid.sources.text import Parser, read_lines, scan_lines
 
 ITERATIONS = 5
 PLAY_REG = 0.8
@@ -27,9 +30,22 @@ TRAIN_FRACTION = 0.8
 LIST_LENGTH = 10
 
 
-def raw_lines(tables: Tables, name: str, text: str | None) -> DataFrame:
-    """The lines of the text files at ``text`` if given, else those of the named table."""
-    return read_lines(tables.spark, text) if text else tables.read(name)
+def parsed_lines(tables: Tables, name: str, text: str | None, parse: Parser) -> DataFrame:
+    """Parse and store the lines of the text files at ``text``, or else those of the named table."""
+    return read_lines(tables.spark, text, parse) if text else materialize(parse(tables.read(name)))
+
+
+def parsed_plays(tables: Tables, text: str | None) -> DataFrame:
+    """Every play-count line with its status, cheap to read again."""
+    parse = partial(parse_play_lines, listeners=tables.listeners, songs=tables.songs)
+    return parsed_lines(tables, "play_lines", text, parse)
+
+
+def parsed_points(tables: Tables, text: str | None, width: int) -> tuple[DataFrame, int]:
+    """Every point line with its status, and the ``width``; 0 stands for that of most lines."""
+    if not width:
+        width = usual_width(scan_lines(tables.spark, text) if text else tables.read("point_lines"))
+    return parsed_lines(tables, "point_lines", text, partial(parse_point_lines, width=width)), width
 
 
 def history_cells(tables: Tables) -> DataFrame:
@@ -40,7 +56,9 @@ def history_cells(tables: Tables) -> DataFrame:
 def history_matrix(tables: Tables, value: Column, width: int) -> SparseMatrix:
     """The history laid out for passes, each cell holding a ``value`` of its ``play_count``."""
     # The layout leaves out unknown listeners by itself, which saves a shuffle of the cells.
-    cells = look_up(latest_counts(tables.read("play_counts")), tables.songs, "song_id", "left_semi")
+    reports = tables.read("play_counts")
+    hits = HotKeys(reports, "song_id")
+    cells = look_up(latest_counts(reports), tables.songs, "song_id", "left_semi", hot=hits)
     return arrange(cells.withColumn("value", value), "value", tables.listeners, tables.songs, width)
 
 

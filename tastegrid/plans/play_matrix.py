@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import DEFAULT_SEED
-from tastegrid.operators.lines import format_play_lines, parse_play_fields
+from tastegrid.operators.lines import (
+    accepted_rows,
+    format_play_lines,
+    parse_position_lines,
+    quarantined_lines,
+)
 from tastegrid.operators.lookups import look_up_sides
 from tastegrid.operators.numbering import number_rows
 from tastegrid.operators.plays import (
@@ -31,14 +36,14 @@ from tastegrid.plans.inputs import (
     TRAIN_FRACTION,
     history_cells,
     open_matrix,
-    raw_lines,
+    parsed_lines,
     weighted_history,
 )
 from tastegrid.runtime.frames import small_table
-from tastegrid.runtime.scratch import materialize, scratch_path
+from tastegrid.runtime.scratch import materialize
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
-from tastegrid.sources.stored_matrix import CELLS, StoredMatrix
+from tastegrid.sources.stored_matrix import StoredMatrix
 from tastegrid.sources.tables import Tables
 from tastegrid.sources.text import write_lines
 
@@ -64,22 +69,25 @@ def play_matrix_build(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def play_matrix_from_lines(
-    spark: SparkSession, folder: str, text: str | None = None, shape: tuple[int, ...] = ()
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    text: str | None = None,
+    shape: tuple[int, ...] = (),
 ) -> DataFrame:
     """Load play-count lines whose ids are positions from 1, as an export's are, into a matrix.
 
     Reads the files at ``text``, or else the ``play_lines`` table. Unless a ``shape`` is given, the
     matrix reaches up to the highest listener and song id. Each cell comes with its position from 0,
-    and with the preference and confidence that training uses.
+    and with the preference and confidence that training uses. The job writes the ``cells``, and
+    each malformed line or line outside the shape to ``quarantine``, with its reason.
     """
     tables = Tables(spark, folder)
     shape = shape or (_highest_id(tables.listeners), _highest_id(tables.songs))
-    parsed = parse_play_fields(raw_lines(tables, "play_lines", text))
-    is_inside = F.col("user_id").between(1, shape[0]) & F.col("song_id").between(1, shape[1])
-    reports = materialize(parsed.select("line_id", *PAIR, "play_count", "flaw"))
-    cells = materialize(latest_counts(reports.where(F.col("flaw").isNull() & is_inside)))
+    parsed = parsed_lines(tables, "play_lines", text, partial(parse_position_lines, shape=shape))
+    cells = materialize(latest_counts(accepted_rows(parsed)))
     stats = MatrixStats(*shape, *cells.agg(F.count("*"), F.sum("play_count")).first())
-    return rebase_ids(scale_counts(cells, stats.scale)).select(
+    placed = rebase_ids(scale_counts(cells, stats.scale)).select(
         "user_index",
         "song_index",
         "play_count",
@@ -87,32 +95,33 @@ def play_matrix_from_lines(
         preference(F.col("play_count")).alias("preference"),
         confidence(F.col("weight")).alias("confidence"),
     )
+    store = Store(spark, output).put(cells=placed, quarantine=quarantined_lines(parsed))
+    return store.commit(alpha=stats.alpha, matrix=asdict(stats)).read("cells")
 
 
 def play_matrix_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the feed into the stored matrix, and show what that made of each cell of the history.
 
-    The first run stores the history as version 1. A merge is one commit, and one that would change
-    nothing commits nothing, so the job can be stopped or repeated at any time.
+    The first run stores the history, and later ones take in what has changed in it and in the id
+    tables. A merge is one commit, and one that would change nothing commits nothing, so the job can
+    be stopped or repeated at any time.
     """
     matrix = merge_feed(Tables(spark, folder), Store(spark, output))
-    history = Store(spark, matrix.store.location, version=1).read(CELLS)
+    cells = scale_counts(matrix.cells, matrix.stats.scale)
     outcome = (
         F.when(F.col("old_count").isNull(), "inserted")
         .when(F.col("old_count") == F.col("play_count"), "unchanged")
         .otherwise("updated")
     )
-    return (
-        scale_counts(matrix.cells, matrix.stats.scale)
-        .join(history.select(*PAIR, F.col("play_count").alias("old_count")), PAIR, "left")
-        .select(*PAIR, "play_count", "weight", "old_count", outcome.alias("outcome"))
+    return cells.withColumnRenamed("history_count", "old_count").select(
+        *PAIR, "play_count", "weight", "old_count", outcome.alias("outcome")
     )
 
 
 def merge_feed(tables: Tables, store: Store) -> StoredMatrix:
     """Bring the matrix in ``store`` up to date with ``play_counts`` and ``play_updates``."""
     matrix = open_matrix(tables, store)
-    if matrix.merge(latest_updates(tables.read("play_updates"))) is not None:
+    if matrix.merge(latest_updates(tables.read("play_updates")), is_small=False) is not None:
         store.commit()
     return matrix
 
@@ -120,16 +129,17 @@ def merge_feed(tables: Tables, store: Store) -> StoredMatrix:
 def play_matrix_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Renumber ids to matrix positions and write the cells as sorted tab-separated text.
 
-    Other tools read this output, so it is three plain, new folders: ``lines``, with positions from
-    1, and the Parquet id maps ``listeners`` and ``songs``, with positions from 0.
+    Other tools read this output, so it is three plain folders: ``lines``, with positions from 1,
+    and the Parquet id maps ``listeners`` and ``songs``, with positions from 0. Each run writes them
+    to a new subfolder, and once they are complete commits its location as the fact ``export``.
     """
-    tables = Tables(spark, folder)
-    output = output or scratch_path(spark)
+    tables, store = Tables(spark, folder), Store(spark, output)
+    export = f"{store.location}/{store.new_folder('export')}"
 
     def write_id_map(ids: DataFrame, index: str, name: str) -> DataFrame:
         positions = number_rows(ids, ids.columns, index)
-        positions.write.parquet(f"{output}/{name}")
-        return spark.read.schema(positions.schema).parquet(f"{output}/{name}")
+        positions.write.parquet(f"{export}/{name}")
+        return spark.read.schema(positions.schema).parquet(f"{export}/{name}")
 
     cells, listeners, songs = run_together(
         spark,
@@ -142,7 +152,8 @@ def play_matrix_export(spark: SparkSession, folder: str, output: str | None = No
     placed = look_up_sides(cells, listeners, songs, "inner")
     placed = placed.select(*PAIR, "user_index", "song_index", "play_count")
     numbered = number_rows(placed, ["user_index", "song_index"], "line_number", first=1)
-    write_lines(format_play_lines(numbered), f"{output}/lines")
+    write_lines(format_play_lines(numbered), f"{export}/lines")
+    store.commit(export=export)
     return numbered
 
 

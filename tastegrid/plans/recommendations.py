@@ -25,60 +25,75 @@ from tastegrid.plans.inputs import (
 )
 from tastegrid.runtime.scratch import materialize
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import PLAY_RANK, Tables
+from tastegrid.sources.tables import Tables
 
 LIST_COLUMNS = ("user_id", "place", "song_id", "score")
 
 
 def recommend_top_songs(
-    spark: SparkSession, folder: str, output: str | None = None, count: int = LIST_LENGTH
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    count: int = LIST_LENGTH,
+    model: str | None = None,
 ) -> DataFrame:
     """Store the best unheard songs of every listener whom the stored model can score."""
-    lists = stored_model_lists(Tables(spark, folder), count)
+    lists = stored_model_lists(Tables(spark, folder, model=model), count)
     return Store(spark, output).put(lists=lists).commit().read("lists")
 
 
 def approx_top_songs(
-    spark: SparkSession, folder: str, count: int = LIST_LENGTH, recall: float = DEFAULT_RECALL
+    spark: SparkSession,
+    folder: str,
+    count: int = LIST_LENGTH,
+    recall: float = DEFAULT_RECALL,
+    model: str | None = None,
 ) -> DataFrame:
     """List nearly the best unheard songs, scoring only a shortlist for each listener."""
-    users, songs, heard = stored_model(Tables(spark, folder))
+    users, songs, heard = stored_model(Tables(spark, folder, model=model))
     return near_top_matches(users, songs, count, heard, recall).toDF(*LIST_COLUMNS)
 
 
-def song_top_audience(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
+def song_top_audience(
+    spark: SparkSession, folder: str, count: int = 20, model: str | None = None
+) -> DataFrame:
     """For each song, list the listeners who have not heard it and should like it most."""
-    users, songs, heard = stored_model(Tables(spark, folder))
-    scorable = Catalogue(nonzero_factors(songs.rows), PLAY_RANK)
+    tables = Tables(spark, folder, model=model)
+    users, songs, heard = stored_model(tables)
+    scorable = Catalogue(nonzero_factors(songs.rows), tables.rank)
     return top_queries(users, scorable, count, heard).toDF("song_id", "place", "user_id", "score")
 
 
 def recommendation_exposure(
-    spark: SparkSession, folder: str, count: int = LIST_LENGTH
+    spark: SparkSession, folder: str, count: int = LIST_LENGTH, model: str | None = None
 ) -> DataFrame:
     """Show how often, and how high, the stored model's lists place each song of the catalogue."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, model=model)
     return list_exposure(stored_model_lists(tables, count), tables.read("songs"))
 
 
 def recommend_popular_fallback(
-    spark: SparkSession, folder: str, count: int = LIST_LENGTH
+    spark: SparkSession, folder: str, count: int = LIST_LENGTH, model: str | None = None
 ) -> DataFrame:
     """Give listeners without a usable vector the unheard songs with the largest audiences."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, model=model)
     heard = materialize(history_cells(tables).select(PAIR))
     scorable = nonzero_factors(tables.play_factors("user")).select(F.col("id").alias("user_id"))
-    unscorable = tables.listeners.join(scorable, "user_id", "left_anti")
+    unscorable = materialize(tables.listeners.join(scorable, "user_id", "left_anti"))
     return popular_unheard(unscorable, song_audiences(heard), heard, count)
 
 
 def explain_recommendations(
-    spark: SparkSession, folder: str, count: int = 3, reg: float = PLAY_REG
+    spark: SparkSession,
+    folder: str,
+    count: int = 3,
+    reg: float = PLAY_REG,
+    model: str | None = None,
 ) -> DataFrame:
     """Name the played songs that contribute most to each listener's top recommendation."""
-    tables = Tables(spark, folder)
-    matrix, _ = weight_matrix(tables, PLAY_RANK)
-    return explain_top_song(matrix, tables.play_factors("song"), PLAY_RANK, reg, count)
+    tables = Tables(spark, folder, model=model)
+    matrix, _ = weight_matrix(tables, tables.rank)
+    return explain_top_song(matrix, tables.play_factors("song"), tables.rank, reg, count)
 
 
 def recommend_learned(
@@ -108,7 +123,7 @@ def stored_model(tables: Tables) -> tuple[DataFrame, Catalogue, DataFrame]:
     """The listeners whom the stored model can score, its songs, and the pairs already heard."""
     return (
         nonzero_factors(tables.play_factors("user")),
-        Catalogue(tables.play_factors("song"), PLAY_RANK),
+        Catalogue(tables.play_factors("song"), tables.rank),
         heard_pairs(tables.read("play_counts")),
     )
 
@@ -124,5 +139,5 @@ def lists_from_model(
 ) -> DataFrame:
     """The lists of a model of ``matrix``, over the listeners and songs that have cells."""
     active, heard = matrix.as_queries(users)
-    played = materialize(restrict_to(songs, matrix.cells.select("song_id").distinct()))
+    played = materialize(restrict_to(songs, matrix.played_songs()))
     return top_matches(active, Catalogue(played, rank), count, heard).toDF(*LIST_COLUMNS)

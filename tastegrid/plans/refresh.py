@@ -27,27 +27,28 @@ def recommendation_refresh(
     iterations: int = ITERATIONS,
     reg: float = PLAY_REG,
     count: int = LIST_LENGTH,
+    model: str | None = None,
 ) -> DataFrame:
     """Merge the feed, retrain, and publish new vectors and recommendation lists together.
 
-    The store ``output/matrix`` holds the cells. For each state of them, ``output/model`` gets one
-    version of ``users``, ``songs`` and ``lists``, trained from the version before or at first from
-    the stored listener vectors. Readers see the old version until the new one is complete, and a
-    rerun publishes nothing twice.
+    The store ``output/matrix`` holds the cells. For each state of them and of the id tables,
+    ``output/model`` gets a version of ``users``, ``songs`` and ``lists``, trained from the version
+    before or at first from the stored listener vectors. Readers see the old version until the new
+    one is complete, and a rerun publishes nothing twice.
     """
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, model=model)
     output = output or scratch_path(spark)
     stored = merge_feed(tables, Store(spark, f"{output}/matrix"))
     store = Store(spark, f"{output}/model")
     recipe = {"matrix": stored.store.version, "iterations": iterations, "reg": reg, "count": count}
     if store.facts.get("recipe") != recipe:
-        counts = arrange(stored.cells, "play_count", tables.listeners, tables.songs, PLAY_RANK)
+        counts = arrange(stored.cells, "play_count", tables.listeners, tables.songs, tables.rank)
         matrix = counts.scaled(stored.stats.scale)
         start = store.read("users") if "users" in store else tables.play_factors("user")
-        model = fit_factors(matrix, start, ImplicitLoss(reg), PLAY_RANK, iterations)
-        store.put(users=model.users, songs=model.songs)
+        trained = fit_factors(matrix, start, ImplicitLoss(reg), tables.rank, iterations)
+        store.put(users=trained.users, songs=trained.songs)
         users, songs = store.read("users"), store.read("songs")
-        store.put(lists=lists_from_model(matrix, users, songs, PLAY_RANK, count))
+        store.put(lists=lists_from_model(matrix, users, songs, tables.rank, count))
         store.commit(recipe=recipe, alpha=stored.stats.alpha)
     return store.read("lists")
 

@@ -29,12 +29,12 @@ from tastegrid.operators.linear import (
     summarise_subsets,
     usable_points,
 )
-from tastegrid.operators.lines import accepted_rows, parse_point_lines, quarantined_lines
+from tastegrid.operators.lines import accepted_rows, quarantined_lines
 from tastegrid.operators.matrix import arrange
 from tastegrid.operators.numbering import number_rows
 from tastegrid.operators.popularity import song_audiences
 from tastegrid.operators.sparse_regression import WORKING_WIDTH, fit_sparse_ridge
-from tastegrid.plans.inputs import history_cells, raw_lines
+from tastegrid.plans.inputs import history_cells, parsed_points
 from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.log import log
 from tastegrid.runtime.scratch import materialize, scratch_path
@@ -59,10 +59,10 @@ def regression_train_from_files(
     """Turn raw comma-separated lines into a stored linear model, trained by gradient descent.
 
     Reads the files at ``text``, or else the ``point_lines`` table. Writes ``quarantine`` and the
-    ``model`` with its training error. The model is empty if the weights stop being finite.
+    ``model`` with its training error. The model is empty if the weights stop being finite. A
+    ``width`` of 0 means that of most lines.
     """
-    lines = raw_lines(Tables(spark, folder), "point_lines", text)
-    parsed = materialize(parse_point_lines(lines, width))
+    parsed, width = parsed_points(Tables(spark, folder), text, width)
     error = squared_error(accepted_rows(parsed), width)
     origin = Step.origin(width)
     *_, last = origin, *descend(error, origin, iterations, step_size)

@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 from tastegrid.functions.draws import DEFAULT_SEED
 from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.alternating import iterate_factors
-from tastegrid.operators.lines import accepted_rows, parse_play_lines, quarantined_lines
-from tastegrid.operators.matrix import FactorModel, Fit, SparseMatrix, arrange
+from tastegrid.operators.lines import accepted_rows, quarantined_lines
+from tastegrid.operators.matrix import Fit, Panel, SparseMatrix, arrange, narrowed
 from tastegrid.operators.plays import latest_counts, matrix_stats, scale_counts
 from tastegrid.operators.splits import TRAIN_FOLD, VALIDATION_FOLD, hold_out
 from tastegrid.operators.svd import decompose, working_width
-from tastegrid.plans.inputs import ITERATIONS, PLAY_REG, TRAIN_FRACTION, raw_lines, weight_matrix
+from tastegrid.plans.inputs import (
+    ITERATIONS,
+    PLAY_REG,
+    TRAIN_FRACTION,
+    parsed_plays,
+    weight_matrix,
+    weighted_history,
+)
 from tastegrid.plans.play_matrix import put_split
 from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.log import log
@@ -70,9 +77,9 @@ def implicit_train_from_files(
         matrix = matrix.holding_out(VALIDATION_FOLD)
         if not run.history:
             start = decompose(matrix, rank).as_model()
-            run.write(start)
+            run.write(start.song_panel, start.users)
             run.commit(0, matrix.measure(start.song_panel, loss, store.read("users")))
-        run.train(matrix, store.read("users"), loss, rank, iterations)
+        run.train(narrowed(matrix, rank), store.read("users"), loss, rank, iterations)
     return run.finish().drop("run", "seconds")
 
 
@@ -82,21 +89,32 @@ def implicit_fit_checkpointed(
     output: str | None = None,
     iterations: int = ITERATIONS,
     reg: float = PLAY_REG,
+    model: str | None = None,
+    train_fraction: float = 1.0,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train on all play counts up to iteration ``iterations``, continuing any run in ``output``.
+    """Train on the play counts up to iteration ``iterations``, continuing any run in ``output``.
 
-    A first run starts from the stored listener vectors. Returns the history, with the ``run`` that
-    computed each iteration.
+    A first run starts from the stored listener vectors, at their rank. Returns the history, with
+    the ``run`` that computed each iteration. With a ``train_fraction`` below 1 the other cells are
+    held out, and the history has their ``validation_error`` too.
     """
-    tables, store = Tables(spark, folder), Store(spark, output)
-    store.require_settings(rank=PLAY_RANK, reg=reg)
-    run = _Run(store)
+    tables, store = Tables(spark, folder, model=model), Store(spark, output)
+    store.require_settings(rank=tables.rank, reg=reg, train_fraction=train_fraction, seed=seed)
+    run, validates = _Run(store), train_fraction < 1
     if run.last_iteration < iterations:
-        matrix, stats = weight_matrix(tables, PLAY_RANK)
+        if validates:
+            cells, stats = weighted_history(tables)
+            dealt = hold_out(cells, stats.cells, train_fraction, seed)
+            matrix = arrange(dealt, "weight", tables.listeners, tables.songs, tables.rank)
+            matrix = matrix.holding_out(VALIDATION_FOLD)
+        else:
+            matrix, stats = weight_matrix(tables, tables.rank)
         store.facts.update(alpha=stats.alpha, matrix=asdict(stats))
         start = store.read("users") if run.history else tables.play_factors("user")
-        run.train(matrix, start, ImplicitLoss(reg), PLAY_RANK, iterations)
-    return run.finish().select("iteration", "run", "train_error", "loss")
+        run.train(matrix, start, ImplicitLoss(reg), tables.rank, iterations)
+    history = run.finish().select("iteration", "run", "train_error", "loss", "validation_error")
+    return history if validates else history.drop("validation_error")
 
 
 def implicit_fit_resume(
@@ -115,8 +133,7 @@ def implicit_fit_resume(
 def _prepare_cells(
     tables: Tables, store: Store, text: str | None, train_fraction: float, seed: int
 ) -> None:
-    lines = raw_lines(tables, "play_lines", text)
-    parsed = materialize(parse_play_lines(lines, tables.listeners, tables.songs))
+    parsed = parsed_plays(tables, text)
     cells = materialize(latest_counts(accepted_rows(parsed)))
     stats = matrix_stats(cells, tables.listeners, tables.songs)
     log.info("read %s, alpha=%s", stats, stats.alpha)
@@ -143,13 +160,12 @@ class _Run:
         done = max(self.last_iteration, 0)
         if done == until:
             return
-        steps = iterate_factors(matrix, start, loss, rank, until - done)
-        for iteration, (model, fit) in enumerate(steps, done + 1):
-            self.write(model)
+        steps = iterate_factors(matrix, start, loss, rank, until - done, save=self.write)
+        for iteration, (_, fit) in enumerate(steps, done + 1):
             self.commit(iteration, fit)
 
-    def write(self, model: FactorModel) -> None:
-        self.store.put(users=model.users, songs=model.songs)
+    def write(self, songs: Panel, users: DataFrame) -> None:
+        self.store.put(users=users, songs=songs.to_frame())
 
     def commit(self, iteration: int, fit: Fit) -> None:
         started, self._clock = self._clock, time.monotonic()

@@ -29,11 +29,11 @@ def random_start_vectors(spark: SparkSession, folder: str, seed: int = DEFAULT_S
     )
 
 
-def factor_gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def factor_gram_matrix(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """List the Gram matrix of each side's stored play vectors, which every solve starts from."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, model=model)
     grams = run_together(
-        spark, [partial(gram_matrix, tables.play_factors(side), PLAY_RANK) for side in OPPOSITE]
+        spark, [partial(gram_matrix, tables.play_factors(side), tables.rank) for side in OPPOSITE]
     )
     rows = (
         (side, i, j, value)
@@ -43,15 +43,15 @@ def factor_gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, rows, "side string, i int, j int, product_sum double")
 
 
-def project_play_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def project_play_matrix(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Sum the stored vectors by play count: a taste profile per listener, an audience per song."""
-    tables = Tables(spark, folder)
-    matrix = history_matrix(tables, F.col("play_count"), PLAY_RANK)
+    tables = Tables(spark, folder, model=model)
+    matrix = history_matrix(tables, F.col("play_count"), tables.rank)
     songs, audiences, totals = run_together(
         spark,
         [
-            partial(matrix.panel, tables.play_factors("song"), PLAY_RANK),
-            partial(matrix.transposed_times, tables.play_factors("user"), PLAY_RANK),
+            partial(matrix.panel, tables.play_factors("song"), tables.rank),
+            partial(matrix.transposed_times, tables.play_factors("user"), tables.rank),
             partial(matrix.column_panel, F.sum("value")),
         ],
     )
@@ -59,15 +59,15 @@ def project_play_matrix(spark: SparkSession, folder: str) -> DataFrame:
     tastes = matrix.times(songs.map_rows(lambda rows: np.column_stack([rows, np.ones(len(rows))])))
     return (
         stack_sides(tastes, audiences.beside(totals).to_frame())
-        .withColumn("total_count", F.get("factors", PLAY_RANK))
+        .withColumn("total_count", F.get("factors", tables.rank))
         .where(F.col("total_count") > 0)
-        .select("side", "id", "total_count", F.slice("factors", 1, PLAY_RANK).alias("profile"))
+        .select("side", "id", "total_count", F.slice("factors", 1, tables.rank).alias("profile"))
     )
 
 
-def score_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def score_pairs(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Predict the stored model's preference for the pair of every distinct feed row."""
-    tables = Tables(spark, folder)
+    tables = Tables(spark, folder, model=model)
     pairs = tables.read("play_updates").select("update_id", *PAIR).distinct()
     users, songs = tables.play_factors("user"), tables.play_factors("song")
-    return with_scores(pairs, users, songs, PLAY_RANK, repeats=True)
+    return with_scores(pairs, users, songs, tables.rank, repeats=True)

@@ -15,6 +15,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def qualified(self, path: str) -> str:
         """The full URI of ``path``, which means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toString()

@@ -11,8 +11,16 @@ BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
 LISTENERS_PER_TASK = "spark.tastegrid.listenersPerTask"
 # How many vectors of each side meet in one tile when neither side is broadcast.
 TILE_ROWS = "spark.tastegrid.tileRows"
-
-_DEFAULTS = {BROADCAST_BYTES: 128 << 20, LISTENERS_PER_TASK: 1_000_000, TILE_ROWS: 65_536}
+# How many listeners or songs share a partition of a stored table that the feed keeps current.
+IDS_PER_PARTITION = "spark.tastegrid.idsPerPartition"
+
+_DEFAULTS = {
+    BROADCAST_BYTES: 128 << 20,
+    LISTENERS_PER_TASK: 1_000_000,
+    TILE_ROWS: 65_536,
+    IDS_PER_PARTITION: 50_000,
+}
+_MAX_PARTITIONS = 16_384
 _MAX_TASKS_PER_CORE = 64
 
 
@@ -23,6 +31,7 @@ class Limits:
     broadcast_bytes: int
     listeners_per_task: int
     tile_rows: int
+    ids_per_partition: int
     cores: int
     shuffle_tasks: int
 
@@ -36,6 +45,7 @@ class Limits:
             broadcast_bytes=setting(BROADCAST_BYTES),
             listeners_per_task=setting(LISTENERS_PER_TASK),
             tile_rows=setting(TILE_ROWS),
+            ids_per_partition=setting(IDS_PER_PARTITION),
             cores=cores,
             shuffle_tasks=max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))),
         )
@@ -48,6 +58,10 @@ class Limits:
         """Tasks of bounded size, and enough of them for so many ``jobs`` to fill the cores."""
         return max(2, pieces(self.cores, jobs), pieces(listeners, self.listeners_per_task))
 
+    def partitions(self, ids: int) -> int:
+        """Into how many partitions to cut a stored table about so many listeners or songs."""
+        return min(pieces(ids, self.ids_per_partition), _MAX_PARTITIONS)
+
     def tile_tasks(self, tiles: int) -> int:
         """About one task per tile, within a bound on the tasks per core."""
         return max(self.cores, min(tiles, _MAX_TASKS_PER_CORE * self.cores))
@@ -60,7 +74,7 @@ def is_broadcast_by_spark(table: DataFrame) -> bool:
 
 
 def is_plain_scan(frame: DataFrame) -> bool:
-    """Whether ``frame`` only picks rows and columns of a stored table, so is cheap to read twice."""
+    """Whether ``frame`` only picks rows and columns of a stored table, so is cheap to reread."""
     node = frame._jdf.queryExecution().optimizedPlan()
     while node.nodeName() in ("Project", "Filter") and node.outputSet().subsetOf(node.inputSet()):
         node = node.child()

@@ -9,7 +9,8 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,12 +42,15 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends."""
-    folder = OwnFolder(spark, _application_folder(spark).location)
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., Any]]:
+    """Remove the scratch tables made inside the block when it ends.
+
+    The block gets ``keep``: tables made by ``keep(function, *arguments)`` outlast it.
+    """
+    folder, outside = OwnFolder(spark, _application_folder(spark).location), copy_context()
     token = _scoped_folder.set(folder)
     try:
-        yield
+        yield outside.run
     finally:
         _scoped_folder.reset(token)
         folder.remove()
@@ -58,14 +62,15 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     Later plans prune the table's columns and choose their joins by its true size.
     """
     spark = spark or frame.sparkSession
-    return _stored(frame, spark, scratch_path(spark))
+    path = scratch_path(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Keep the table that ``steps`` end in, and remove the scratch tables made on the way."""
-    path = scratch_path(spark)
-    with scratch_scope(spark):
-        return _stored(steps(), spark, path)
+    with scratch_scope(spark) as keep:
+        return keep(materialize, steps())
 
 
 def freeze_partitions(frame: DataFrame) -> DataFrame:
@@ -77,11 +82,6 @@ def freeze_partitions(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _stored(frame: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def _application_folder(spark: SparkSession) -> OwnFolder:
     with _application_folders_lock:
         parent = shared_folder(spark)

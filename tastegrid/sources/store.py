@@ -7,14 +7,15 @@ nothing is ever overwritten or deleted. One job writes to a store at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import Any, Self, TypedDict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastegrid.operators.lookups import look_up
 from tastegrid.runtime.files import Files
 from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.scratch import scratch_path
@@ -22,13 +23,15 @@ from tastegrid.runtime.threads import run_together
 
 # This many additions of like size are rewritten as one, so a table keeps few folders.
 _FOLDERS_PER_REWRITE = 8
+_PARTITION = "partition"
 
 
 class _Part(TypedDict):
-    """A folder of a table, and how many writes went into it."""
+    """A folder of a table, how many writes went into it, and into how many partitions it is cut."""
 
     folder: str
     additions: int
+    partitions: int
 
 
 class _Table(TypedDict):
@@ -54,6 +57,7 @@ class Store:
         self.version = self._latest_version() if version is None else version
         self.facts: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
+        self._added: dict[str, _Part] = {}
         if self.version:
             commit = json.loads(self._files.read_text(self._commit_path(self.version)))
             self.facts, self._tables = commit["facts"], commit["tables"]
@@ -64,16 +68,21 @@ class Store:
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or those ``matching`` some values of its key columns.
 
-        Matching comes first, so a few keys cost a scan of the table but no shuffle of it.
+        Matching must include the first key column. It comes before anything else, so a few keys
+        cost a scan of their partitions and no shuffle.
         """
         table = self._tables[name]
         first, *later = table["parts"]
+        scan = partial(self._scan, name, matching=matching, touched=self._touched(name, matching))
         if not (table["key"] and later):
-            return self._scan(name, table["parts"], matching)
+            return scan(table["parts"])
         # The first folder is by far the largest, so it is filtered instead of regrouped.
-        replaced = self._scan(name, later, matching).select(table["key"])
-        kept = self._scan(name, [first], matching).join(replaced, table["key"], "left_anti")
-        return self._newest(name, later, matching).unionByName(kept)
+        kept = scan([first]).join(scan(later).select(table["key"]), table["key"], "left_anti")
+        return self._newest(name, later, scan).unionByName(kept)
+
+    def read_added(self, name: str) -> DataFrame:
+        """The rows that this object last added to a table."""
+        return self._scan(name, [self._added[name]])
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """The table's current rows, or none if nothing was written to it yet."""
@@ -81,9 +90,15 @@ class Store:
 
     def put(self, **tables: DataFrame) -> Self:
         """Replace the named tables."""
-        writes = [partial(self._write, name, frame) for name, frame in tables.items()]
-        for (name, frame), part in zip(tables.items(), run_together(self.spark, writes)):
-            self._tables[name] = {"schema": frame.schema.jsonValue(), "key": [], "parts": [part]}
+        run_together(self.spark, [partial(self.put_keyed, *table) for table in tables.items()])
+        return self
+
+    def put_keyed(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), partitions: int = 1
+    ) -> Self:
+        """Replace a table by ``rows``, one per ``key``, partitioned by its first column's hash."""
+        self._added[name] = part = self._write(name, rows, key, partitions)
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "key": list(key), "parts": [part]}
         return self
 
     def append(self, name: str, rows: DataFrame) -> Self:
@@ -95,14 +110,18 @@ class Store:
 
         Only the new rows are written, so the cost follows their number and not the table's size.
         """
-        if name in self:
-            self._tables[name]["parts"].append(self._write(name, rows))
-        else:
-            self.put(**{name: rows})
+        if name not in self:
+            return self.put_keyed(name, rows, key)
+        self._added[name] = self._write(name, rows)
+        self._tables[name]["parts"].append(self._added[name])
         self._tables[name]["key"] = list(key)
         self._rewrite_small_parts(name)
         return self
 
+    def new_folder(self, name: str) -> str:
+        """An unused path below ``location``, for the next version."""
+        return f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+
     def commit(self, **facts: Any) -> Self:
         """Publish all writes so far, with ``facts`` added, as the next version."""
         merged = {**self.facts, **facts}
@@ -117,24 +136,57 @@ class Store:
         if saved != settings:
             raise ValueError(f"{self.location} was started with {saved}, not {settings}")
 
-    def _write(self, name: str, frame: DataFrame, additions: int = 1) -> _Part:
-        folder = f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        frame.write.parquet(f"{self.location}/{folder}")
-        return {"folder": folder, "additions": additions}
-
-    def _scan(self, name: str, parts: list[_Part], matching: DataFrame | None) -> DataFrame:
+    def _write(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), partitions: int = 1
+    ) -> _Part:
+        folder, writer = self.new_folder(name), rows.write
+        if partitions > 1:
+            placed = rows.withColumn(_PARTITION, _partition_of(key[0], partitions))
+            writer = placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        writer.parquet(f"{self.location}/{folder}")
+        return {"folder": folder, "additions": 1, "partitions": partitions}
+
+    def _touched(self, name: str, matching: DataFrame | None) -> list[int] | None:
+        """The partitions that ``matching`` can lie in, or ``None`` for all."""
+        table = self._tables[name]
+        partitions = table["parts"][0]["partitions"]
+        if matching is None or partitions == 1:
+            return None
+        numbers = matching.select(_partition_of(table["key"][0], partitions)).distinct()
+        return [number for (number,) in numbers.collect()]
+
+    def _scan(
+        self,
+        name: str,
+        parts: list[_Part],
+        matching: DataFrame | None = None,
+        touched: list[int] | None = None,
+    ) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
-        folders = (f"{self.location}/{part['folder']}" for part in parts)
-        rows = self.spark.read.schema(schema).parquet(*folders)
+
+        def load(*chosen: _Part) -> DataFrame:
+            folders = [f"{self.location}/{part['folder']}" for part in chosen]
+            if chosen[0]["partitions"] == 1:
+                return self.spark.read.schema(schema).parquet(*folders)
+            rows = self.spark.read.schema(f"{schema.toDDL()}, {_PARTITION} int").parquet(*folders)
+            return rows if touched is None else rows.where(F.col(_PARTITION).isin(touched))
+
+        plain = [part for part in parts if part["partitions"] == 1]
+        groups = [[part] for part in parts if part["partitions"] > 1] + [plain] * bool(plain)
+        rows = reduce(DataFrame.union, (load(*group).select(schema.names) for group in groups))
         if matching is None:
             return rows
+        if len(matching.columns) == 1 < len(self._tables[name]["key"]):
+            return look_up(rows, matching, *matching.columns, "left_semi").select(schema.names)
         return rows.join(matching, matching.columns, "left_semi").select(schema.names)
 
-    def _newest(self, name: str, parts: list[_Part], matching: DataFrame | None) -> DataFrame:
+    def _newest(
+        self, name: str, parts: list[_Part], scan: Callable[[list[_Part]], DataFrame]
+    ) -> DataFrame:
         key = self._tables[name]["key"]
         if not key or len(parts) == 1:
-            return self._scan(name, parts, matching)
-        scans = (self._scan(name, [part], matching) for part in parts)
+            return scan(parts)
+        scans = (scan([part]) for part in parts)
         numbered = (
             rows.select(*key, F.struct("*").alias("row"), F.lit(order).alias("order"))
             for order, rows in enumerate(scans)
@@ -143,13 +195,19 @@ class Store:
         return versions.agg(F.max_by("row", "order").alias("row")).select("row.*")
 
     def _rewrite_small_parts(self, name: str) -> None:
-        parts = self._tables[name]["parts"]
+        """Merge additions of like size, and fold them into the first folder if they outgrow it."""
+        parts, key = self._tables[name]["parts"], self._tables[name]["key"]
+        partitions = parts[0]["partitions"]
         while len(parts) > _FOLDERS_PER_REWRITE:
             tail = parts[-_FOLDERS_PER_REWRITE:]
             if tail[0]["additions"] != tail[-1]["additions"]:
                 return
-            additions = sum(part["additions"] for part in tail)
-            parts[-len(tail) :] = [self._write(name, self._newest(name, tail, None), additions)]
+            newest = self._newest(name, tail, partial(self._scan, name))
+            parts[-len(tail) :] = [self._write(name, newest, key, partitions)]
+            parts[-1]["additions"] = sum(part["additions"] for part in tail)
+            first, *later = (self._files.size(f"{self.location}/{p['folder']}") for p in parts)
+            if key and sum(later) > first:
+                parts[:] = [self._write(name, self.read(name), key, partitions)]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:012d}.json"
@@ -163,3 +221,7 @@ class Store:
             else:
                 step //= 2
         return version
+
+
+def _partition_of(column: str, partitions: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(partitions)).cast("int")

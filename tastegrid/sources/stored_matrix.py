@@ -1,13 +1,15 @@
-"""The play matrix as a stored table that takes in the live feed."""
+"""The play matrix as a stored table that takes in the live feed and follows its other inputs."""
 
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.errors import sum_or_zero
-from tastegrid.operators.plays import PAIR, MatrixStats, keep_known, latest_counts, matrix_stats
-from tastegrid.runtime.scratch import materialize
+from tastegrid.operators.plays import PAIR, MatrixStats, keep_known, latest_counts
+from tastegrid.runtime.limits import Limits
+from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
 
 CELLS = "cells"
@@ -17,12 +19,19 @@ CELLS = "cells"
 _MAX_TURNOVER = 1_000.0
 
 
+def fingerprint(table: DataFrame) -> list[int | None]:
+    """A table's number of rows, their checksum in any order, and its first column's maximum."""
+    return list(table.agg(F.count("*"), F.bit_xor(F.xxhash64("*")), F.max(table[0])).first())
+
+
 class StoredMatrix:
-    """The ``cells`` table of a store, with the facts ``matrix`` and ``alpha``.
+    """The ``cells`` table of a store, with the facts ``matrix``, ``alpha`` and ``inputs``.
 
-    A cell keeps its raw ``play_count``, and the ``played_at`` and ``update_id`` of the feed row
-    that set it. Weights are counts times the stored alpha, so a merge rescales all of them without
-    rewriting any. The caller commits the store.
+    The table has every pair with a usable count. Ids are checked on reading, so a song that is
+    withdrawn or added needs no rewrite. A cell keeps its raw ``play_count``, the ``history_count``
+    that the reports alone give, and if it ``is_streamed``, the ``played_at`` and ``update_id`` of
+    its feed row and the ``replaced_count``. Weights are counts times the stored alpha, so a merge
+    rescales all of them without rewriting any. The caller commits the store.
     """
 
     def __init__(self, store: Store, listeners: DataFrame, songs: DataFrame):
@@ -30,7 +39,7 @@ class StoredMatrix:
 
     @property
     def cells(self) -> DataFrame:
-        return self.store.read(CELLS)
+        return self._known(self.store.read(CELLS))
 
     @property
     def stats(self) -> MatrixStats:
@@ -38,51 +47,58 @@ class StoredMatrix:
 
     @property
     def history_stats(self) -> MatrixStats:
-        """The figures before any feed row was merged."""
+        """The figures of the reports alone, without the feed."""
         return MatrixStats(**self.store.facts["history_matrix"])
 
-    def cells_of(self, keys: DataFrame) -> DataFrame:
-        """The cells of some listeners, songs or pairs."""
-        return self.store.read(CELLS, matching=keys)
+    @property
+    def recounts(self) -> int:
+        """How often the figures were added up afresh. Running sums over the cells should follow."""
+        return self.store.facts["recounts"]
+
+    def cells_of(self, users: DataFrame) -> DataFrame:
+        """The cells of some listeners, read from their partitions only."""
+        return self._known(self.store.read(CELLS, matching=users))
 
     def open(self, reports: DataFrame) -> bool:
-        """Fill a new table from play-count ``reports``. Returns false if it already existed."""
-        if CELLS in self.store:
-            grown = replace(self.stats, listeners=self.listeners.count(), songs=self.songs.count())
-            self._record(grown, self.store.facts["turnover"])
+        """Take in the play-count ``reports`` and the id tables. Returns false if none changed."""
+        before = self.store.facts.get("inputs", {})
+        history = reports.select("line_id", *PAIR, "play_count")
+        tables = {"listeners": self.listeners, "songs": self.songs, "history": history}
+        states = run_together(self.store.spark, [partial(fingerprint, t) for t in tables.values()])
+        self.store.facts["inputs"] = inputs = dict(zip(tables, states))
+        if inputs == before:
             return False
-        cells = keep_known(latest_counts(reports), self.listeners, self.songs).selectExpr(
-            "*", "CAST(NULL AS BIGINT) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS played_at"
-        )
-        self.store.put(**{CELLS: cells})
+        if inputs["history"] != before.get("history"):
+            self._take_history(history, before.get("history"))
         self._recount()
-        self.store.facts["history_matrix"] = asdict(self.stats)
         return True
 
-    def merge(self, latest: DataFrame) -> DataFrame | None:
-        """Upsert those of ``latest_updates`` that are later than the stored cell, and return them.
+    def merge(self, latest: DataFrame, is_small: bool = True) -> DataFrame | None:
+        """Upsert those of ``latest_updates`` that are later than the stored cell; return the known.
 
-        Returns ``None`` if there are none, as when a batch is applied for the second time.
+        Returns ``None`` if there are none, as when a batch is applied for the second time. A batch
+        that ``is_small`` first narrows the stored cells to its own pairs.
         """
-        latest = materialize(keep_known(latest, self.listeners, self.songs))
-        order = F.struct("played_at", "update_id")
-        stored = self.cells_of(latest.select(PAIR)).select(
+        order = F.struct("is_streamed", "played_at", "update_id")
+        stored = self.store.read(CELLS, matching=latest.select(PAIR) if is_small else None).select(
             *PAIR,
-            F.col("play_count").alias("old_count"),
-            order.alias("old_order"),
+            "history_count",
+            F.col("play_count").alias("replaced_count"),
+            order.alias("order"),
         )
-        is_later = F.col("old_count").isNull() | (order > F.col("old_order"))
-        changes = materialize(latest.join(stored, PAIR, "left").where(is_later).drop("old_order"))
+        offered = latest.withColumn("is_streamed", F.lit(True)).join(stored, PAIR, "left")
+        later = offered.where(F.col("order").isNull() | (order > F.col("order"))).drop("order")
+        written = self.store.upsert(CELLS, later, PAIR).read_added(CELLS)
+        changes = self._known(written)
         changed, replaced, added, removed = changes.agg(
             F.count("*"),
-            F.count("old_count"),
+            F.count("replaced_count"),
             sum_or_zero(F.col("play_count")),
-            sum_or_zero(F.col("old_count")),
+            sum_or_zero(F.col("replaced_count")),
         ).first()
-        if not changed:
+        if not changed and written.isEmpty():
             return None
 
-        self.store.upsert(CELLS, changes.drop("old_count"), PAIR)
         total = self.stats.total_count + added - removed
         turnover = self.store.facts["turnover"] + removed
         if turnover > _MAX_TURNOVER * total:
@@ -92,8 +108,48 @@ class StoredMatrix:
             self._record(replace(self.stats, cells=cells, total_count=total), turnover)
         return changes
 
+    def _take_history(self, history: DataFrame, before: list[int | None] | None) -> None:
+        """Put the reports beneath the feed's cells; only the later ones if the rest is the same."""
+        is_old = (F.col("line_id") <= (before and before[-1])).eqNullSafe(True)
+        if before and fingerprint(history.where(is_old)) == before:
+            counts = latest_counts(history.where(~is_old))
+            stored = self.store.read(CELLS, matching=counts.select(PAIR))
+            self.store.upsert(CELLS, _beneath(counts, stored), PAIR)
+        else:
+            cells = _beneath(latest_counts(history), self.store.read(CELLS) if before else None)
+            listeners, *_ = self.store.facts["inputs"]["listeners"]
+            partitions = Limits.of(self.store.spark).partitions(listeners)
+            self.store.put_keyed(CELLS, cells, PAIR, partitions)
+
+    def _known(self, cells: DataFrame) -> DataFrame:
+        return keep_known(cells, self.listeners, self.songs)
+
     def _recount(self) -> None:
-        self._record(matrix_stats(self.cells, self.listeners, self.songs), turnover=0.0)
+        shape = [self.store.facts["inputs"][side][0] for side in ("listeners", "songs")]
+        counts = F.col("play_count"), F.col("history_count")
+        sums = self.cells.agg(*(add(n) for n in counts for add in (F.count, sum_or_zero))).first()
+        self._record(MatrixStats(*shape, *sums[:2]), turnover=0.0)
+        self.store.facts["history_matrix"] = asdict(MatrixStats(*shape, *sums[2:]))
+        self.store.facts["recounts"] = self.store.facts.get("recounts", 0) + 1
 
     def _record(self, stats: MatrixStats, turnover: float) -> None:
         self.store.facts.update(matrix=asdict(stats), alpha=stats.alpha, turnover=turnover)
+
+
+def _beneath(counts: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Cells of the history's ``counts``, except that streamed ``stored`` ones keep their own."""
+    history = counts.withColumnRenamed("play_count", "history_count")
+    feed = {"play_count": "double", "update_id": "bigint", "played_at": "timestamp_ntz"}
+    if stored is None:
+        both = history.withColumns({name: F.lit(None).cast(kind) for name, kind in feed.items()})
+    else:
+        both = history.join(stored.where("is_streamed").select(*PAIR, *feed), PAIR, "full")
+    return both.selectExpr(
+        *PAIR,
+        "coalesce(play_count, history_count) AS play_count",
+        "update_id",
+        "played_at",
+        "play_count IS NOT NULL AS is_streamed",
+        "history_count",
+        "double(NULL) AS replaced_count",
+    )

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.sources.store import Store
+
 LINES_SCHEMA = "line_id bigint, file_name string, line string"
 
 SCHEMAS = {
@@ -36,11 +39,13 @@ class Tables:
     """Reads the tables under ``folder`` with their declared schemas.
 
     A ``shape`` of so many listeners and songs, numbered from 1, can stand in for those two tables.
+    The store of a trained ``model`` can stand in for the play vectors.
     """
 
     spark: SparkSession
     folder: str
     shape: Sequence[int] = ()
+    model: str | None = None
 
     def __post_init__(self) -> None:
         if len(self.shape) not in (0, 2):
@@ -66,14 +71,30 @@ class Tables:
         """The declared columns of the play matrix: ``song_id``."""
         return self._ids("songs", "song_id", axis=1)
 
+    @cached_property
+    def rank(self) -> int:
+        """The length of the stored play model's vectors."""
+        found = self.model and self.play_factors("song").first()
+        return len(found.factors) if found else PLAY_RANK
+
     def play_factors(self, side: str) -> DataFrame:
         """The stored play model's vectors for side "user" or "song", as ``id, factors``."""
+        if self.model:
+            return self._trained.read(f"{side}s").select("id", "factors")
         return self._factors(side, "play_factors")
 
     def rating_factors(self, side: str) -> DataFrame:
         """The stored rating model's vectors for side "user" or "song", as ``id, factors``."""
         return self._factors(side, "rating_factors").where(F.col("factors").isNotNull())
 
+    @cached_property
+    def _trained(self) -> Store:
+        """Opened once, so that both sides come from one version even while training goes on."""
+        store = Store(self.spark, self.model)
+        if "users" not in store or "songs" not in store:
+            raise ValueError(f"{self.model} holds no committed model")
+        return store
+
     def _ids(self, name: str, column: str, axis: int) -> DataFrame:
         if self.shape:
             return self.spark.range(1, self.shape[axis] + 1).toDF(column)

@@ -1,32 +1,41 @@
 """Headerless text files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.operators.numbering import number_runs
+from tastegrid.operators.numbering import number_runs, row_in_task
+from tastegrid.runtime.scratch import materialize
 
-# Spark numbers part files with five digits; more files than that no longer sort by name.
-_MAX_ORDERED_FILES = 100_000
+Parser = Callable[[DataFrame], DataFrame]
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """A file, folder or pattern as ``line_id, file_name, line``.
+def scan_lines(spark: SparkSession, location: str) -> DataFrame:
+    """A file, folder or pattern as ``line_id, file_name, line``. Only a line feed ends a line.
 
-    ``line_id`` counts from 1 through the files in name order, however Spark splits them. Only a
-    line feed ends a line.
+    Here ``line_id`` is still the line's place in its file split, for ``number_runs``.
     """
     # Spark reports names as in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(location, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("run")
+    return spark.read.text(location, lineSep="\n").select(
+        F.struct(split, row_in_task()).alias("line_id"),
         name.alias("file_name"),
         F.col("value").alias("line"),
     )
-    numbered = number_runs(lines, ["path", "split"], "line_id", first=1)
-    return numbered.select("line_id", "file_name", "line")
+
+
+def read_lines(
+    spark: SparkSession, location: str, parse: Parser = lambda lines: lines
+) -> DataFrame:
+    """What ``parse`` makes of each line, computed and stored once.
+
+    ``line_id`` counts from 1 through the files in name order, however Spark splits them.
+    """
+    return number_runs(materialize(parse(scan_lines(spark, location))), "line_id", first=1)
 
 
 def write_lines(lines: DataFrame, location: str) -> None:
-    """Write one column of ordered lines to a new folder whose files keep that order by name."""
-    lines.coalesce(_MAX_ORDERED_FILES).write.option("maxRecordsPerFile", 0).text(location)
+    """Write one column of lines to a new folder, one file for each partition and in their order."""
+    lines.write.option("maxRecordsPerFile", 0).text(location)

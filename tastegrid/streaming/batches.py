@@ -2,10 +2,8 @@
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from tastegrid.kernels.batches import Batches, to_array, windows
 from tastegrid.runtime.log import log
 from tastegrid.runtime.scratch import materialize, scratch_scope
 from tastegrid.sources.store import Store
@@ -49,19 +47,6 @@ def follow(
         query.stop()
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """The stream without later copies of a ``key``, however late they come.
-
-    Spark sends all copies to the task that holds the key's state, so each task thins its own first.
-    """
-
-    def thin(batches: Batches) -> Batches:
-        for batch in windows(batches):
-            yield batch.take(np.unique(to_array(batch[key]), return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
-
-
 def add_totals(store: Store, name: str, increments: DataFrame, key: str) -> DataFrame:
     """For each key of ``increments``, its figures plus those already in the named table."""
     if name not in store:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.alternating import fold_in
-from tastegrid.operators.factors import restrict_to, stack_sides
-from tastegrid.operators.matrix import arrange
+from tastegrid.operators.factors import stack_sides
 from tastegrid.operators.plays import latest_updates, scale_counts
 from tastegrid.plans.inputs import PLAY_REG, open_matrix
 from tastegrid.runtime.scratch import materialize
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import PLAY_RANK, Tables
+from tastegrid.sources.stored_matrix import fingerprint
+from tastegrid.sources.tables import Tables
 from tastegrid.streaming.batches import FILES_PER_BATCH, follow
+from tastegrid.streaming.live_model import LiveModel
 
 
 def stream_fold_in(
@@ -22,24 +23,31 @@ def stream_fold_in(
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     reg: float = PLAY_REG,
+    model: str | None = None,
 ) -> DataFrame:
     """Refresh a listener's vector against the stored song vectors whenever their cells change.
 
     Alpha stays that of the history. Each batch commits its changes to ``cells`` and ``vectors``
-    together.
+    together. If it starts with another history, other ids, song vectors or ``reg`` than it last
+    ran with, it first solves all the feed's listeners again.
     """
-    tables, store = Tables(spark, folder), Store(spark, output)
-    matrix = open_matrix(tables, store)
+    tables, store = Tables(spark, folder, model=model), Store(spark, output)
+    matrix, songs = open_matrix(tables, store), tables.play_factors("song")
 
-    def refresh(updates: DataFrame, _: int) -> None:
-        changes = matrix.merge(latest_updates(updates))
-        if changes is None or not matrix.history_stats.cells:
-            return
-        users, songs = _touched(changes, "user_id"), tables.play_factors("song")
+    def solved(touched: DataFrame) -> DataFrame:
+        has_alpha = F.lit(matrix.history_stats.cells > 0)
+        users = materialize(touched.select("user_id").where(has_alpha).distinct())
         cells = scale_counts(matrix.cells_of(users), matrix.history_stats.scale)
-        solved = fold_in(cells, users, tables.songs, songs, ImplicitLoss(reg), PLAY_RANK)
-        store.upsert("vectors", solved.withColumnRenamed("id", "user_id"), ["user_id"])
+        vectors = fold_in(cells, users, tables.songs, songs, ImplicitLoss(reg), tables.rank)
+        return vectors.withColumnRenamed("id", "user_id")
+
+    def refresh(updates: DataFrame, _: int) -> None:
+        if (changes := matrix.merge(latest_updates(updates))) is not None:
+            store.upsert("vectors", solved(changes), ["user_id"])
 
+    recipe = {**store.facts["inputs"], "song_vectors": fingerprint(songs), "reg": reg}
+    if store.facts.setdefault("recipe", recipe) != recipe:
+        store.put(vectors=solved(matrix.cells.where("is_streamed"))).commit(recipe=recipe)
     follow(tables.stream("play_updates", files_per_batch), store, refresh, interval)
     return store.read_or_empty("vectors", "user_id bigint, cells bigint, factors array<double>")
 
@@ -51,47 +59,25 @@ def stream_model_refresh(
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     reg: float = PLAY_REG,
+    model: str | None = None,
 ) -> DataFrame:
     """Keep the whole stored model fresh: re-solve a batch's songs, and then its listeners.
 
     Each such vector is the exact minimiser over all of its cells at the current alpha, so solving
     never raises the loss. Returns the whole model, with the ``batch`` that last solved each vector,
-    if any did.
+    if any did. Ids that have left the listener or song table leave the model when the job starts.
     """
-    tables, store = Tables(spark, folder), Store(spark, output)
+    tables, store = Tables(spark, folder, model=model), Store(spark, output)
+    store.require_settings(rank=tables.rank)
     matrix = open_matrix(tables, store)
-    if "users" not in store:
-        _copy_model(tables, store)
+    live = LiveModel(tables, matrix, reg)
+    if live.is_stale:
+        live.rebuild()
+        store.commit()
 
     def refresh(updates: DataFrame, batch: int) -> None:
-        changes = matrix.merge(latest_updates(updates))
-        if changes is None:
-            return
-        alpha, loss = matrix.stats.scale, ImplicitLoss(reg)
-        songs = _touched(changes, "song_id")
-        audiences = scale_counts(matrix.cells_of(songs), alpha)
-        columns = arrange(audiences, "weight", tables.listeners, songs, PLAY_RANK)
-        solved = columns.solve_songs(store.read("users"), loss, PLAY_RANK).to_frame()
-        store.upsert("songs", _solved_in(solved, batch), ["id"])
-
-        users = _touched(changes, "user_id")
-        cells = scale_counts(matrix.cells_of(users), alpha)
-        solved = fold_in(cells, users, tables.songs, store.read("songs"), loss, PLAY_RANK)
-        store.upsert("users", _solved_in(solved, batch), ["id"])
+        if (changes := matrix.merge(latest_updates(updates))) is not None:
+            live.absorb(changes, batch)
 
     follow(tables.stream("play_updates", files_per_batch), store, refresh, interval)
     return stack_sides(store.read("users"), store.read("songs"))
-
-
-def _copy_model(tables: Tables, store: Store) -> None:
-    users = restrict_to(tables.play_factors("user"), tables.listeners)
-    songs = restrict_to(tables.play_factors("song"), tables.songs)
-    store.put(users=_solved_in(users, None), songs=_solved_in(songs, None)).commit()
-
-
-def _touched(changes: DataFrame, side: str) -> DataFrame:
-    return materialize(changes.select(side).distinct())
-
-
-def _solved_in(factors: DataFrame, batch: int | None) -> DataFrame:
-    return factors.select("id", "factors", F.lit(batch).cast("bigint").alias("batch"))

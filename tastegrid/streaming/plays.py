@@ -7,12 +7,13 @@ from tastegrid.operators.errors import cell_error, sum_or_zero
 from tastegrid.operators.factors import with_scores
 from tastegrid.operators.lines import accepted_rows, parse_play_lines, quarantined_lines
 from tastegrid.operators.plays import PAIR, keep_known, keep_positive, latest_updates, matrix_stats
-from tastegrid.plans.inputs import history_cells, open_matrix
+from tastegrid.plans.inputs import history_cells
 from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.scratch import materialize
 from tastegrid.sources.store import Store
-from tastegrid.sources.tables import PLAY_RANK, Tables
-from tastegrid.streaming.batches import FILES_PER_BATCH, add_totals, first_deliveries, follow
+from tastegrid.sources.stored_matrix import StoredMatrix
+from tastegrid.sources.tables import Tables
+from tastegrid.streaming.batches import FILES_PER_BATCH, add_totals, follow
 
 _REPORT_SCHEMA = (
     "file_name string, accepted bigint, blank bigint, malformed bigint, unknown_id bigint,"
@@ -84,7 +85,7 @@ def stream_matrix_stats(
     The figures move by what each batch adds and replaces in the stored ``cells``.
     """
     tables, store = Tables(spark, folder), Store(spark, output)
-    matrix = open_matrix(tables, store)
+    matrix = StoredMatrix(store, tables.listeners, tables.songs)
 
     def figures() -> DataFrame:
         stats = matrix.stats
@@ -95,6 +96,8 @@ def stream_matrix_stats(
         matrix.merge(latest_updates(updates))
         store.put(stats=figures())
 
+    if matrix.open(tables.read("play_counts")):
+        store.put(stats=figures()).commit()
     follow(tables.stream("play_updates", files_per_batch), store, merge, interval)
     return figures()
 
@@ -105,13 +108,14 @@ def stream_daily_error(
     output: str | None = None,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    model: str | None = None,
 ) -> DataFrame:
     """Track the stored model's weighted error on the feed by day of play, to see when to retrain.
 
     Each ``update_id`` counts once, under the day it was played or else received. Alpha is taken
     from the history when the job first runs. The table ``days`` holds the figures.
     """
-    tables, store = Tables(spark, folder), Store(spark, output)
+    tables, store = Tables(spark, folder, model=model), Store(spark, output)
     if "alpha" not in store.facts:
         stats = matrix_stats(history_cells(tables), tables.listeners, tables.songs)
         store.commit(alpha=stats.scale)
@@ -126,7 +130,7 @@ def stream_daily_error(
         known = keep_known(pairs, tables.listeners, tables.songs)
         error = cell_error(F.col("play_count") * store.facts["alpha"], F.col("score"))
         tallies = (
-            with_scores(known, users, songs, PLAY_RANK)
+            with_scores(known, users, songs, tables.rank)
             .groupBy("play_date")
             .agg(
                 F.sum("updates").alias("updates"),
@@ -139,5 +143,5 @@ def stream_daily_error(
         store.upsert("days", days.withColumn("weighted_error", mean), ["play_date"])
 
     feed = keep_positive(tables.stream("play_updates", files_per_batch))
-    follow(first_deliveries(feed, "update_id"), store, measure, interval)
+    follow(feed.dropDuplicates(["update_id"]), store, measure, interval)
     return store.read_or_empty("days", _DAYS_SCHEMA).drop("total_error")

@@ -78,6 +78,8 @@ def datasets(tmp_path_factory):
     def load(name):
         if name in made_up:
             return Dataset(write_tables(tmp_path_factory.mktemp(name), made_up[name]()))
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
         return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], name))
 
     return load

@@ -1,6 +1,7 @@
 """Small tables full of odd rows. All of it, corrupted lines included, is made up for the tests."""
 
 import math
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -70,6 +71,19 @@ def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def copy_tables(source: str, folder: Path, **changes: Callable[[list[tuple]], list[tuple]]) -> str:
+    """Link the tables of ``source`` into ``folder``, but pass the named ones through a change."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        original, copy = Path(source, f"{name}.parquet"), folder / f"{name}.parquet"
+        if name in changes:
+            rows = list(zip(*pq.read_table(original).to_pydict().values()))
+            pq.write_table(to_arrow(name, changes[name](rows)), copy)
+        else:
+            copy.symlink_to(original)
+    return str(folder)
+
+
 def to_arrow(name: str, rows: list[tuple]) -> pa.Table:
     fields = [field.split() for field in SCHEMAS[name].split(",")]
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in fields])

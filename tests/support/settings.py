@@ -6,5 +6,6 @@ NO_BROADCAST = {
     limits.BROADCAST_BYTES: "0",
     limits.TILE_ROWS: "24",
     limits.LISTENERS_PER_TASK: "40",
+    limits.IDS_PER_PARTITION: "30",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

@@ -8,6 +8,7 @@ from tastegrid.runtime.frames import small_table
 from tastegrid.sources.store import Store
 from tests.support import dense
 from tests.support.compare import assert_rows, matrix_of, rows_of, sides_of
+from tests.support.odd_tables import copy_tables
 
 
 def test_singular_values_and_explained_shares(spark, data):
@@ -31,6 +32,15 @@ def test_start_vectors_are_the_singular_vectors(spark, data, output):
     assert Store(spark, output).read("songs").count() == len(data.songs)
 
 
+@pytest.mark.parametrize("count", [1e7, 3e7])
+def test_one_huge_count_leaves_the_other_songs_their_vectors(spark, datasets, tmp_path, count):
+    sample = datasets("sf0.001")
+    spike = (10**12, sample.users[0], sample.songs[0], count)
+    data = dense.Dataset(copy_tables(sample.folder, tmp_path, play_counts=lambda r: [*r, spike]))
+    stacked = decomposition.svd_start_vectors(spark, data.folder)
+    assert_decomposes(data.weights, *sides_of(stacked, data.users, data.songs, 40), tolerance=1e-3)
+
+
 def assert_decomposes(weights, x, y, tolerance=1e-5):
     matrix, values = np.nan_to_num(weights), dense.svd(weights, x.shape[1])[1]
     np.testing.assert_allclose(x.T @ x, np.diag(values > 0), atol=tolerance)

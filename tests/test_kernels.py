@@ -6,9 +6,9 @@ from hypothesis import strategies as st
 
 from tastegrid.kernels import equations
 from tastegrid.kernels.batches import offsets_of, to_matrix
-from tastegrid.kernels.ranking import best_matches
+from tastegrid.kernels.ranking import Matches, best_matches
 from tastegrid.kernels.ridge import ImplicitLoss, ObservedLoss, solve_rows, solve_stack
-from tastegrid.kernels.shortlists import near_best_matches
+from tastegrid.kernels.shortlists import Shortlists
 from tastegrid.kernels.sparse import SparseRows
 from tests.support import dense
 
@@ -82,7 +82,7 @@ def test_best_matches_equal_a_full_sort_and_copies_tie(random, size, count, copi
 
 
 @pytest.mark.parametrize("spread", [0.1, 10.0], ids=["tight tastes", "no structure"])
-def test_shortlists_keep_their_recall_and_fill_every_list(spread):
+def test_shortlists_keep_their_recall(spread):
     random = np.random.default_rng(0)
     tastes = random.normal(size=(8, 16))[random.integers(8, size=3_000)]
     queries = tastes + spread * random.normal(size=tastes.shape)
@@ -90,8 +90,11 @@ def test_shortlists_keep_their_recall_and_fill_every_list(spread):
     heard = random.random((3_000, 400)) < np.where(np.arange(3_000) % 100, 0.02, 0.98)[:, None]
     barred = sparse_rows(np.where(heard, 1.0, np.nan))
     exact = best_matches(queries, candidates, 10, barred)
-    near = near_best_matches(queries, candidates, 10, barred, recall=0.97)
-    assert np.array_equal(np.bincount(near.rows), np.bincount(exact.rows))
+    asked = exact.rows < 1_000
+    answers = queries[exact.rows[asked]], candidates[exact.columns[asked]]
+    index = Shortlists.calibrated(queries[1_000:2_000], *answers, recall=0.97, seed=0)
+    near = Matches.concatenate(index.search(queries, candidates, 10, barred))
+    assert index.listed(candidates).mean() < (0.1 if spread < 1 else 0.9)
     assert not heard[near.rows, near.columns].any()
     assert np.isin(near.rows * 400 + near.columns, exact.rows * 400 + exact.columns).mean() > 0.94
 

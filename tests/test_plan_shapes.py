@@ -3,15 +3,19 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest.mock import Mock
 
 import pytest
 
 from tastegrid.kernels.ridge import ImplicitLoss
+from tastegrid.operators import approximate
 from tastegrid.operators.matrix import arrange
-from tastegrid.plans import recommendations, similarity
-from tastegrid.plans.inputs import history_cells
-from tastegrid.runtime.limits import BROADCAST_BYTES
+from tastegrid.plans import evaluation, recommendations, similarity
+from tastegrid.plans.inputs import history_cells, open_matrix
+from tastegrid.runtime.limits import BROADCAST_BYTES, IDS_PER_PARTITION
+from tastegrid.sources.store import Store
 from tastegrid.sources.tables import Tables
+from tests.support.compare import cells_of
 from tests.support.settings import NO_BROADCAST
 
 
@@ -48,7 +52,10 @@ def test_songs_are_broadcast_only_within_the_limit_and_then_nothing_is_shuffled(
         recommendations.recommendation_exposure,
         recommendations.song_top_audience,
         recommendations.recommend_popular_fallback,
+        recommendations.approx_top_songs,
         similarity.co_listened_songs,
+        similarity.approx_similar_listeners,
+        evaluation.mean_percentile_rank,
     ],
 )
 def test_searches_have_no_product_and_no_unlimited_window(spark, quirky, configured, settings, job):
@@ -57,3 +64,26 @@ def test_searches_have_no_product_and_no_unlimited_window(spark, quirky, configu
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
     windows = re.findall(r"^\(\d+\) Window$", plan, re.MULTILINE)
     assert len(re.findall(r"row_number\(\), \d+, Partial", plan)) == len(windows)
+
+
+def test_a_few_listeners_read_only_their_partitions(spark, quirky, configured):
+    with configured({IDS_PER_PARTITION: "10"}):
+        matrix = open_matrix(Tables(spark, quirky.folder), Store(spark, None))
+    cells = matrix.cells_of(spark.range(3, 4).toDF("user_id"))
+    assert len({path.split("/")[-2] for path in matrix.store.read("cells").inputFiles()}) > 8
+    assert re.search(r"PartitionFilters: \[.*partition#\d+ = \d+", plan_of(cells))
+    theirs = {(u, s): n for (u, s), n in quirky.heard.items() if u == 3 and s in quirky.songs}
+    assert cells_of(cells, "play_count") == theirs
+
+
+def test_the_popularity_baseline_scores_nothing(spark, quirky):
+    plan = plan_of(evaluation.ranking_metrics(spark, quirky.folder))
+    assert len(re.findall(r"^\(\d+\) MapInArrow", plan, re.MULTILINE)) == 1
+
+
+def test_a_listener_travels_once_to_regions_that_share_a_tile(spark, quirky, monkeypatch):
+    scan = Mock(wraps=approximate.scan_tiles)
+    monkeypatch.setattr(approximate, "scan_tiles", scan)
+    similarity.approx_similar_listeners(spark, quirky.folder, count=3)
+    visits = scan.call_args.args[0].collect()
+    assert len(visits[0].regions) > 1 and len({visit.id for visit in visits}) == len(visits)

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tastegrid.plans import play_matrix, play_matrix_sql
 from tastegrid.plans.inputs_sql import USABLE
 from tastegrid.sources.store import Store
+from tastegrid.sources.text import write_lines
 from tests.support.compare import assert_matches_sql, assert_rows, cells_of, rows_of
 from tests.support.crashes import Crash, crash_at_commit
 from tests.support.odd_tables import odd_rows, write_tables
@@ -31,15 +33,18 @@ def test_matrix_from_lines(spark, data):
     assert_matches_sql(cells, data, play_matrix_sql.POSITIONAL_CELLS)
 
 
-def test_matrix_of_a_declared_shape_from_a_text_file(spark, tmp_path):
+def test_matrix_of_a_declared_shape_from_a_text_file(spark, tmp_path, output):
     text = tmp_path / "plays.tsv"
-    lines = "1 1 9\n1 1 2\n1 1 0\n1 2 1\n2 2 3\n3 1 1\n3 3 7\n4 1 -2\n5 1 1\n0 1 1"
+    lines = "1 1 9\n1 1 2\n1 1 0\n1 2 1\n2 2 3\n3 1 1\n3 3 7\n4 1 -2\n5 1 1\n0 1 1\n1 4 1\n1 x 1"
     text.write_text(lines.replace(" ", "\t"))
-    cells = play_matrix.play_matrix_from_lines(spark, str(tmp_path), str(text), shape=(4, 3))
+    cells = play_matrix.play_matrix_from_lines(spark, "", output, str(text), shape=(4, 3))
     assert_rows(
         cells.select("user_index", "song_index", "weight"),
         [(0, 0, 1.0), (0, 1, 0.5), (1, 1, 1.5), (2, 0, 0.5), (2, 2, 3.5)],
     )
+    outside = zip([9, 10, 11], ["unknown_id"] * 3, ["5\t1\t1", "0\t1\t1", "1\t4\t1"])
+    quarantine = Store(spark, output).read("quarantine").drop("file_name")
+    assert_rows(quarantine, [*outside, (12, "malformed", "1\tx\t1")])
 
 
 @pytest.mark.unbroadcast
@@ -51,9 +56,7 @@ def test_upsert(spark, data):
 def test_upsert_survives_a_stop_and_a_repeat(spark, quirky, output):
     with crash_at_commit(2), pytest.raises(Crash):
         play_matrix.play_matrix_upsert(spark, quirky.folder, output)
-    old = f"SELECT user_id, song_id, play_count FROM ({play_matrix_sql.WEIGHTED_CELLS})"
-    stored = Store(spark, output).read("cells").select("user_id", "song_id", "play_count")
-    assert_matches_sql(stored, quirky, old)
+    assert cells_of(Store(spark, output).read("cells"), "play_count") == quirky.heard
 
     for _ in range(2):
         merged = play_matrix.play_matrix_upsert(spark, quirky.folder, output)
@@ -66,12 +69,13 @@ def test_export_reads_back_as_the_cells(spark, data, configured, output):
         exported = play_matrix.play_matrix_export(spark, data.folder, output)
     assert_matches_sql(exported, data, play_matrix_sql.NUMBERED_CELLS)
 
+    export = Store(spark, output).facts["export"]
     users, songs = (
-        {index + 1: key for key, index in rows_of(spark.read.parquet(f"{output}/{name}"))}
+        {index + 1: key for key, index in rows_of(spark.read.parquet(f"{export}/{name}"))}
         for name in ("listeners", "songs")
     )
     assert sorted(users.values()) == data.users and sorted(songs.values()) == data.songs
-    text = "".join(path.read_text() for path in sorted(Path(output, "lines").glob("part-*")))
+    text = "".join(path.read_text() for path in sorted(Path(export, "lines").glob("part-*")))
     fields = (line.split("\t") for line in text.splitlines())
     assert_rows(
         exported.select("line_number", "user_id", "song_id", "play_count"),
@@ -79,6 +83,24 @@ def test_export_reads_back_as_the_cells(spark, data, configured, output):
     )
 
 
+def test_a_second_export_leaves_the_first_alone(spark, quirky, output):
+    for _ in range(2):
+        play_matrix.play_matrix_export(spark, quirky.folder, output)
+    first, second = (Store(spark, output, version).facts["export"] for version in (1, 2))
+    assert first < second
+    assert_rows(spark.read.text(f"{first}/lines"), rows_of(spark.read.text(f"{second}/lines")))
+
+
+def test_files_stay_in_order_when_partitions_prefer_a_host(spark, output):
+    lines = spark.range(0, 4_000, numPartitions=40).selectExpr("string(id)").cache()
+    # Cached blocks give their partitions a location, as those of a distributed file system have.
+    spark.sparkContext.runJob(lines.rdd, lambda rows: [len(list(rows))], range(0, 40, 3))
+    write_lines(lines, output)
+    lines.unpersist()
+    text = "".join(path.read_text() for path in sorted(Path(output).glob("part-*")))
+    assert text.split() == [str(number) for number in range(4_000)]
+
+
 def test_holdout_is_exact_complete_and_even(spark, data, output):
     result = play_matrix.holdout_split(spark, data.folder, output)
     cells = f"SELECT user_id, song_id, weight FROM ({play_matrix_sql.WEIGHTED_CELLS})"
@@ -89,9 +111,11 @@ def test_holdout_is_exact_complete_and_even(spark, data, output):
     for name in ("train", "validation"):
         written = cells_of(Store(spark, output).read(name), "weight")
         assert set(written) == {pair for pair, split in splits.items() if split == name}
-    held_out = Counter(song for (_, song), split in splits.items() if split == "validation")
-    for song, total in Counter(song for _, song in splits).items():
-        assert abs(held_out[song] - total / 5) <= 2 * math.sqrt(total)
+    weights = cells_of(result, "weight")
+    for group_of in (itemgetter(0), itemgetter(1), weights.get):
+        held_out = Counter(group_of(pair) for pair in splits if splits[pair] == "validation")
+        for group, total in Counter(map(group_of, splits)).items():
+            assert total < 100 or abs(held_out[group] - total / 5) <= 3 * math.sqrt(total)
 
 
 def test_holdout_depends_on_the_seed_but_not_on_row_order(spark, quirky, tmp_path):

@@ -4,14 +4,16 @@ import numpy as np
 import pytest
 
 from tastegrid.operators import sparse_regression
-from tastegrid.operators.linear import Subsets, squared_errors, usable_points
+from tastegrid.operators.linear import PointSummary, Subsets, squared_errors, usable_points
 from tastegrid.operators.subspace import Subspace
 from tastegrid.plans import ingest_sql, regression, regression_sql
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import Tables
+from tastegrid.streaming.regression import stream_least_squares
 from tests.support import dense
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.crashes import Crash, crash_at_commit
+from tests.support.odd_tables import copy_tables
 
 
 def test_training_job(spark, data, output):
@@ -61,6 +63,46 @@ def test_least_squares_takes_the_shortest_weights(spark, data):
     assert_rows(regression.linear_least_squares(spark, data.folder), dense.least_squares(data))
 
 
+def in_milliseconds(points):
+    return [(*row[:3], row[3] and [(row[3][0] or 0) * 1e12, *row[3][1:]]) for row in points]
+
+
+def with_an_outlier(points):
+    return [*points, (10**6, 2, 1.0, [1e13] + [0.0] * 31)]
+
+
+@pytest.mark.parametrize("change", [in_milliseconds, with_an_outlier])
+def test_a_huge_feature_hides_no_other(spark, quirky, tmp_path, change):
+    data = dense.Dataset(copy_tables(quirky.folder, tmp_path, labeled_points=change))
+    _, features, labels = data.points
+    # Features 6 and 7 are equal and of ordinary size, so this scaling keeps the shortest weights.
+    sizes = np.array([1e12] + [1.0] * 31)
+    best = np.linalg.pinv(features / sizes, rcond=1e-12) @ labels / sizes
+    for job in (regression.linear_least_squares, stream_least_squares):
+        _, weights, _, errors = np.array(sorted(rows_of(job(spark, data.folder)))).T
+        np.testing.assert_allclose(weights * sizes, best * sizes, atol=1e-8)
+        np.testing.assert_allclose(errors, dense.mse(features, labels, best), rtol=1e-9)
+    assert_cross_validated(spark, data, tolerance=1e-6)
+
+
+def test_collinear_features_of_unlike_size_get_the_shortest_weights():
+    a, b = np.random.default_rng(0).normal(size=(2, 50))
+    rows = np.column_stack([1e9 * a, 2e9 * a, b, 1e3 * b, 5e9 * a + b])
+    weights = PointSummary(50, np.linalg.qr(rows, mode="r")).solve()
+    np.testing.assert_allclose(weights, [1, 2, 1 / 1_000_001, 1e3 / 1_000_001], rtol=1e-4)
+
+
+def test_the_width_can_be_taken_from_the_lines(spark, tmp_path, output):
+    text = tmp_path / "points.csv"
+    text.write_text("only,two\n1,,2\n,1,3\n\n\n\n\n\n1,1,5\n,,\n")
+    model = regression.regression_train_from_files(
+        spark, "", output, str(text), width=0, iterations=1
+    )
+    assert_rows(model.select("feature", "weight"), [(0, 1.75), (1, 2.0)])
+    quarantine = Store(spark, output).read("quarantine")
+    assert_rows(quarantine, [(1, "points.csv", "wrong_width", "only,two")])
+
+
 def test_descent_over_two_runs(spark, data, output):
     _, features, labels = data.points
     steps = list(dense.descent(features, labels))
@@ -129,6 +171,10 @@ def test_points_too_wide_to_summarise_are_scanned_with_the_same_answers(spark, q
 
 
 def test_cross_validation(spark, data):
+    assert_cross_validated(spark, data)
+
+
+def assert_cross_validated(spark, data, tolerance=1e-8):
     points, features, labels = data.points
     folds, errors = np.array([point["point_id"] % 5 for point in points]), {}
     for reg in (0.0001, 0.001, 0.01, 0.1, 1.0) if points else ():
@@ -136,7 +182,7 @@ def test_cross_validation(spark, data):
         errors[reg] = ((labels - (features * np.array(fits)[folds]).sum(axis=1)) ** 2).mean()
     best = min(errors, key=errors.get, default=None)
     expected = [(reg, len(points), error, reg == best) for reg, error in errors.items()]
-    assert_rows(regression.linear_cross_validation(spark, data.folder), expected)
+    assert_rows(regression.linear_cross_validation(spark, data.folder), expected, tolerance)
 
 
 @pytest.mark.unbroadcast

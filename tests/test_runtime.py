@@ -27,10 +27,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     outer = materialize(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope(spark) as keep:
         (inner,) = run_together(spark, [lambda: materialize(spark.range(5))])
-        assert inner.count() == 5
-    assert outer.count() == 3
+        kept = keep(materialize, inner)
+    assert (outer.count(), kept.count()) == (3, 5)
     with pytest.raises(Exception, match="FILE_NOT_EXIST"):
         inner.count()
 

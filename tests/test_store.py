@@ -46,3 +46,13 @@ def test_many_upserts_and_appends_keep_every_row_in_few_folders(spark, output, t
     assert_rows(some, [(1, keyed[1]), (101, None)])
     assert_rows(store.read("log"), log)
     assert len({os.path.dirname(path) for path in store.read("log").inputFiles()}) == 5
+    assert not any("/v000001-" in path for path in store.read("keyed").inputFiles())
+
+
+def test_partitions_survive_upserts_and_rewrites(spark, output, table):
+    store = Store(spark, output).put_keyed("keyed", table(), ["id"], partitions=3)
+    for number in range(9):
+        store.upsert("keyed", table((number % 4, f"v{number}")), ["id"])
+    assert_rows(store.read("keyed", matching=spark.range(2)), [(0, "v8"), (1, "v5")])
+    assert_rows(store.read("keyed", matching=spark.range(0)), [])
+    assert any("partition=" in path for path in store.read("keyed").inputFiles())

@@ -1,10 +1,20 @@
+from itertools import product
+
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tastegrid.kernels.ridge import solve_rows
+from tastegrid.operators import numbering
+from tastegrid.operators.matrix import histories
+from tastegrid.operators.plays import PAIR
 from tastegrid.plans import ingest_sql, training
+from tastegrid.plans.evaluation import implicit_weighted_error
+from tastegrid.plans.recommendations import recommend_top_songs
+from tastegrid.plans.vectors import score_pairs
 from tastegrid.sources.store import Store
 from tests.support import dense
-from tests.support.compare import assert_rows, cells_of, matrix_of, rows_of
+from tests.support.compare import assert_rows, cells_of, lists_of, matrix_of, rows_of
 from tests.support.crashes import Crash, crash_at_commit
 
 
@@ -50,6 +60,60 @@ def test_main_job_needs_only_a_text_file_and_a_shape(spark, tmp_path, output):
     assert_rows(store.read("quarantine"), [(8, "plays.tsv", "unknown_id", "5\t1\t1")])
 
 
+def test_listeners_are_solved_once_per_iteration_and_lines_stored_once(
+    spark, tmp_path, output, monkeypatch
+):
+    solved, stored = spark.sparkContext.accumulator(0), []
+
+    def counting_solve(rows, *arguments):
+        solved.add(rows.height)
+        return solve_rows(rows, *arguments)
+
+    def noting_write(writer, path):
+        stored.append(writer._df.columns)
+        write(writer, path)
+
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(histories, "solve_rows", counting_solve)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    monkeypatch.delattr(numbering, "freeze_partitions")
+    text = tmp_path / "plays.tsv"
+    text.write_text("".join(f"{1 + n % 9}\t{1 + n % 7}\t{1 + n}\n" for n in range(30)))
+    training.implicit_train_from_files(spark, "", output, str(text), shape=(9, 7), rank=2)
+    assert solved.value == 5 * 9
+    assert sum("line" in columns and "reason" not in columns for columns in stored) == 1
+
+
+def test_a_trained_model_scores_recommends_and_starts_another(spark, quirky, tmp_path, output):
+    text = tmp_path / "plays.tsv"
+    text.write_text("".join(f"{user}\t{song}\t{n}\n" for (user, song), n in quirky.heard.items()))
+    training.implicit_train_from_files(
+        spark, quirky.folder, output, str(text), rank=8, iterations=1
+    )
+    store = Store(spark, output)
+    x = matrix_of(store.read("users"), quirky.users, 8)
+    y = matrix_of(store.read("songs"), quirky.songs, 8)
+    scores = dict(zip(product(quirky.users, quirky.songs), (x @ y.T).ravel()))
+
+    for *pair, score in rows_of(score_pairs(spark, quirky.folder, output).select(*PAIR, "score")):
+        assert score == pytest.approx(scores.get(tuple(pair), 0.0))
+    for user, entries in lists_of(recommend_top_songs(spark, quirky.folder, model=output)).items():
+        unheard = [scores[user, song] for song in quirky.songs if (user, song) not in quirky.heard]
+        assert [score for _, score in entries] == pytest.approx(sorted(unheard)[::-1][:10])
+    errors = implicit_weighted_error(spark, quirky.folder, output).where("split = 'train'")
+    assert_rows(errors.select("weighted_error"), [(dense.weighted_error(quirky.weights, x, y),)])
+
+    history = training.implicit_fit_checkpointed(
+        spark, quirky.folder, iterations=1, model=output, train_fraction=0.8
+    )
+    splits = (cells_of(store.read(name), "weight") for name in ("train", "validation"))
+    train, held = map(quirky.matrix, splits)
+    (further,) = dense.implicit_steps(train, x, 1)
+    assert history.first().validation_error == pytest.approx(dense.weighted_error(held, *further))
+    with pytest.raises(ValueError, match="no committed model"):
+        score_pairs(spark, quirky.folder, str(tmp_path))
+
+
 def assert_trained(history, store, data, rank, iterations):
     typed = data.sql(f"{ingest_sql.TYPED_PLAY_LINES} ORDER BY line_id").to_pylist()
     accepted = (row for row in typed if row["status"] == "ok")
