@@ -47,7 +47,7 @@ def _scan(block: pa.Table) -> pa.Table:
     block = block.sort_by("order")
     places = block.select(PLACE).flatten()
     by_place = pc.sort_indices(places, [(name, "ascending") for name in places.column_names])
-    ages, lcp = np.argsort(to_array(by_place)).tolist(), np.array(block["lcp"])
+    ages, lcp = np.argsort(to_array(by_place)).tolist(), to_array(block["lcp"]).copy()
     from_left, open_right = _sweep(ages, lcp.tolist())
     from_right, open_left = _sweep(ages[::-1], [0, *lcp[:0:-1].tolist()])
 
