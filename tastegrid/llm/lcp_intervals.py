@@ -24,7 +24,7 @@ _BLOCKS_PER_TASK = 8
 
 
 def longest_earlier_repeats(suffixes: DataFrame, blocks_per_merge: int = 2_048) -> DataFrame:
-    """Replace ``lcp`` in a ``suffix_array`` by ``repeat``: the most symbols shared with an earlier suffix.
+    """Replace a ``suffix_array``'s ``lcp`` by ``repeat``: the most shared with an earlier suffix.
 
     Earlier means by sequence and position. The array is scanned in bounded blocks. Of an interval
     that reaches a block's border only the earliest suffix is still open, so those few meet again
@@ -35,7 +35,8 @@ def longest_earlier_repeats(suffixes: DataFrame, blocks_per_merge: int = 2_048)
     waiting, settled = suffixes.withColumns({"repeat": F.lit(0), "is_open": F.lit(True)}), []
     while True:
         blocks = waiting.withColumn("block", F.expr(f"order DIV {width}"))
-        scanned = materialize(blocks.groupBy("block").applyInArrow(_scan, blocks.schema.toNullable()))
+        schema = blocks.schema.toNullable()
+        scanned = materialize(blocks.groupBy("block").applyInArrow(_scan, schema))
         if width >= total:
             return reduce(DataFrame.union, settled, scanned).drop("lcp", "is_open", "block")
         settled.append(scanned.where("NOT is_open"))
@@ -43,7 +44,7 @@ def longest_earlier_repeats(suffixes: DataFrame, blocks_per_merge: int = 2_048)
 
 
 def _scan(block: pa.Table) -> pa.Table:
-    """Raise ``repeat`` within a block, and give each open row its ``lcp`` with the open row before."""
+    """Raise ``repeat`` within a block, and give each open row its ``lcp`` with the one before."""
     block = block.sort_by("order")
     places = block.select(PLACE).flatten()
     by_place = pc.sort_indices(places, [(name, "ascending") for name in places.column_names])
@@ -62,7 +63,7 @@ def _scan(block: pa.Table) -> pa.Table:
 def _sweep(ages: Sequence[int], lcps: Sequence[int]) -> tuple[list[int], list[int]]:
     """What each row shares with an earlier suffix among the rows before it, and who is left open.
 
-    The stack holds the nested intervals around the current row: their depths, and earliest suffixes.
+    The stack holds the nested intervals around the current row, by depth and earliest suffix.
     """
     shared, stack = [], []
     for age, lcp in zip(ages, lcps):

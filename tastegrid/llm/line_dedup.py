@@ -2,7 +2,7 @@
 
 A document is the sequence of its non-blank lines, and equal lines share an id. A line that occurs
 once can be in no repeat, so it just ends the suffixes before it. All copies of a run are neighbours
-in the suffix array, in an interval whose longest common prefixes cover the run. The deepest interval
+in the suffix array, in an interval whose longest common prefixes cover the run. The deepest one
 that also holds an earlier suffix gives the maximal repeated run at each line, which is deleted.
 """
 
@@ -53,7 +53,7 @@ def remove_repeated_runs(
     Lines end at line feeds and are compared exactly. The first occurrence of a line is never
     deleted, and a short line only as part of a longer run. A whole copy is left blank, or goes with
     ``drop_emptied``. Every other row stays with its other columns, and a null text stays null. Null
-    ids come last, equal ids go by a hash of the text, and rows equal in id and text are one document
+    ids come last, equal ids go by the text's hash, and rows equal in id and text are one document
     and get the same result. A ``count_column`` holds the number of non-blank lines deleted.
     """
     cuts = materialize(
@@ -118,7 +118,8 @@ def _with_needed_lines(lines: DataFrame, min_chars: int, min_lines: int) -> Data
     length = F.max("position").over(stretch) - F.col("position") + 1
     chars = F.max(F.col("offset") + F.col("chars")).over(stretch) - F.col("offset")
     begun = F.count("*").over(stretch.orderBy("offset").rangeBetween(0, min_chars - 1))
-    needed = F.when((chars >= min_chars) & (length >= min_lines), F.greatest(begun, F.lit(min_lines)))
+    is_enough = (chars >= min_chars) & (length >= min_lines)
+    needed = F.when(is_enough, F.greatest(begun, F.lit(min_lines)))
     return placed.select(*PLACE, "symbol", length.alias("length"), needed.alias("needed"))
 
 

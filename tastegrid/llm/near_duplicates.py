@@ -24,7 +24,7 @@ from tastegrid.runtime.scratch import materialize, materialize_outcome
 
 @dataclass(frozen=True)
 class Nearness:
-    """Texts are linked if their shingles of ``words`` words have ``percent`` of their union in common.
+    """Texts are linked if they share ``percent`` of all their shingles of ``words`` words.
 
     For a much lower percentage, give the ``sketch`` shorter bands.
     """
@@ -59,7 +59,8 @@ def near_duplicate_groups(
     columns are ignored.
     """
     return materialize_outcome(
-        documents.sparkSession, lambda: _groups(documents.select("doc_id", "text"), nearness, blocks)
+        documents.sparkSession,
+        lambda: _groups(documents.select("doc_id", "text"), nearness, blocks),
     )
 
 
@@ -130,7 +131,8 @@ def _link_classes(
 
     roots = clusters.select(F.col("component").alias("id"), "component").distinct()
     suspects = texts_of(clusters.union(roots).toDF("id", "group"))
-    sets = materialize(suspects.select("group", "id", map_texts(full_sets, "binary").alias("payload")))
+    payload = map_texts(full_sets, "binary").alias("payload")
+    sets = materialize(suspects.select("group", "id", payload))
     by_sets = Linker(sets.drop("group"), nearness.confirmed, blocks, by_rare_shingles)
     return by_sets.components(sets.select("group", "id", F.length("payload").alias("bytes")))
 
@@ -184,11 +186,15 @@ def _prefix_groups(texts: DataFrame, nearness: Nearness) -> DataFrame:
 
     shingle = F.explode(map_texts(listed, "array<bigint>")).alias("group")
     shingles = materialize(texts.select("id", shingle))
-    counted = attach(shingles, shingles.groupBy("group").count().where("count > 1"), "group", "left")
+    frequencies = shingles.groupBy("group").count().where("count > 1")
+    counted = attach(shingles, frequencies, "group", "left")
     in_set = Window.partitionBy("id")
     by_frequency = in_set.orderBy(F.desc_nulls_last("count"), "group")
     ranked = counted.withColumns(
-        {"left": F.row_number().over(by_frequency).cast("bigint"), "size": F.count("*").over(in_set)}
+        {
+            "left": F.row_number().over(by_frequency).cast("bigint"),
+            "size": F.count("*").over(in_set),
+        }
     )
     left, size, percent = F.col("left"), F.col("size"), nearness.percent
     prefixes = materialize(ranked.where((F.col("count") > 1) & (100 * left >= percent * size)))

@@ -150,7 +150,7 @@ class CollisionIndex:
         self.values = np.take_along_axis(projected, self.rows, axis=1)
 
     def search(self, ids: np.ndarray, points: np.ndarray, k: int) -> list["Search"]:
-        """Widen each query's windows until its ``k`` best verified vectors lie within the radius."""
+        """Widen each query's windows until its ``k`` best verified vectors are in the radius."""
         centres = self._project(points)
         firsts = self._positions(centres, "left")
         searches = [Search(self, k, *query) for query in zip(ids, points, centres.T, firsts.T)]

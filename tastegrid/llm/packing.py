@@ -72,7 +72,8 @@ def cut_documents(
             )
 
     texts = documents.select(F.col("doc_id").cast("bigint"), clean_text())
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return texts.mapInArrow(cut, schema)
 
 
 def place_pieces(cut: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> DataFrame:
@@ -122,7 +123,7 @@ def _places(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked(stored: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """``length, rank, row``. A frequent length is ranked in many shards, each after the one before."""
+    """``length, rank, row``. A frequent length is ranked in many shards, one after another."""
     spark = stored.sparkSession
     shard_rows = pieces(sum(histogram.values()), _SHARDS_PER_TASK * Limits.of(spark).shuffle_tasks)
     shards = ((length, pieces(count, shard_rows)) for length, count in histogram.items())

@@ -115,7 +115,7 @@ def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
 def _pack_large(
     lengths: np.ndarray, counts: np.ndarray, capacity: int, groups: int
 ) -> Iterator[Pattern]:
-    """Pieces are ranked from the longest, and each place of a configuration takes a range of ranks."""
+    """Pieces are ranked from the longest; each place of a configuration takes a range of ranks."""
     ends = np.cumsum(counts)
     firsts = np.unique(np.arange(groups) * ends[-1] // groups)
     rounded = lengths[ends.searchsorted(firsts, "right")]

@@ -21,7 +21,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's statistics, and whether the rules and trees learnt from ``labels`` keep it."""
+    """Each document's statistics, and whether the rules and the trees of ``labels`` keep it."""
     documents = _texts(spark, folder)
     model = fit_quality_model(documents, read_table(spark, folder, "labels"))
     return assess_quality(documents, model).drop("text")
@@ -36,7 +36,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the runs of lines that occurred before, and how many lines went."""
+    """Each text without the runs of lines that occurred before, and how many lines went."""
     return remove_repeated_runs(_texts(spark, folder), count_column="n_removed_lines")
 
 
@@ -110,13 +110,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(
     spark: SparkSession, folder: str, vocabulary: str = secret_scan.VOCABULARY
 ) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the fixed kinds."""
+    """Each text's secrets as ``kind:start:end``, with counts and a digest of the fixed kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     kinds = secret_scan.BASE_KINDS
     return secret_scan.find_secrets(_texts(spark, folder), vocabulary).select(

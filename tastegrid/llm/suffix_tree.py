@@ -64,9 +64,10 @@ class Walk:
         self.entries, self.contexts = self.symbols, np.roll(self.symbols, 1)
 
     def longer_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where a run one word longer could be frequent, since both its shorter runs are; its key."""
+        """The places and keys of runs one word longer, where both shorter runs are frequent."""
         places = np.flatnonzero((self.contexts >= 0) & (self.entries >= 0))
-        return places, self.contexts[places].astype(np.int64) * self._alphabet + self.symbols[places]
+        contexts = self.contexts[places].astype(np.int64)
+        return places, contexts * self._alphabet + self.symbols[places]
 
     def descend(self, keys: np.ndarray) -> None:
         """Go on to the next level. No context reaches back into the text before."""

@@ -57,6 +57,6 @@ def plain_rows(keyed: DataFrame, **changes: Column) -> DataFrame:
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a table of fixed width with a row per key: broadcast if its count allows, else salted."""
+    """Join a fixed-width table with a row per key: broadcast if its count allows, else salted."""
     table = table if is_plain_scan(table) else materialize(table)
     return look_up(rows, table, key, how, size=table.count())

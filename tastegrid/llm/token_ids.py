@@ -1,4 +1,4 @@
-"""The ids of texts under a ``tokenizers`` file, encoding each distinct word of a batch only once."""
+"""The ids of texts under a ``tokenizers`` file, encoding each distinct word of a batch once."""
 
 import os
 
@@ -40,7 +40,8 @@ class TextEncoder:
         may_follow[::_WORDS_PER_CALL] = False
         calls = np.append(offsets[:-1][~may_follow], len(data))
         ids = self._encode_each(cut_bytes(np.diff(calls), data).view(pa.string())).flatten()
-        return nest(np.diff(offsets_of(self._token_bytes[to_array(ids)]).searchsorted(offsets)), ids)
+        covered = offsets_of(self._token_bytes[to_array(ids)])
+        return nest(np.diff(covered.searchsorted(offsets)), ids)
 
     def _encode_each(self, texts: pa.StringArray) -> pa.ListArray:
         encode = self._tokenizer.encode_batch_fast
@@ -60,7 +61,8 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(is_start)
     last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     low, high = _THREE_BYTE_LEADS
-    is_start[spaces] = (last > _SPACE) & (second != _TWO_BYTE_LEAD) & ((third < low) | (third > high))
+    may_be_space = (second == _TWO_BYTE_LEAD) | ((third >= low) & (third <= high))
+    is_start[spaces] = (last > _SPACE) & ~may_be_space
     return is_start
 
 

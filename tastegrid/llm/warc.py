@@ -35,7 +35,9 @@ PAYLOAD_LENGTH = "Payload-Length"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _RECORDS = (
     "file string, offset bigint, size bigint, headers map<string, string>, payload binary,"

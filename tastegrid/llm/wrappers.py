@@ -41,7 +41,7 @@ class Term:
         return term
 
     def match(self, element: Element) -> int:
-        """Generalise this term until it describes ``element`` too; return how many terms are new."""
+        """Generalise this term to describe ``element`` too; return how many terms are new."""
         if element.tag == TEXT:
             self._count(1, len(element.text), element.linked, element.digest)
             return 0

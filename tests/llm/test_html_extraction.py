@@ -21,12 +21,15 @@ PAGES = "page_id bigint, url string, html string"
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}"
     "</h1><p>{noise}</p></header>{body}<aside>{noise}</aside><footer>{noise}</footer></article>"
-    "<section id=comments>{comments}</section></main><form><p>{noise}</form><footer>{fixed}</footer>",
-    "named": "<form><div class='page has-sidebar'><div id=topMenu>{menu}</div><div class=cookie-bar>"
+    "<section id=comments>{comments}</section></main><form><p>{noise}</form><footer>{fixed}"
+    "</footer>",
+    "named": "<form><div class='page has-sidebar'><div id=topMenu>{menu}</div>"
+    "<div class=cookie-bar>"
     "<p>{fixed}</div><div class=post><h1 class=title>{title}</h1><div class=entry>{body}<div class="
     "'ad wide'>{noise}</div></div></div><div class=comment-list>{comments}</div></div></form>",
-    "opaque": "<div class=qa>{menu}</div><div class=qb><div class=qc><h1>{title}</h1>{body}<div class="
-    "qd>{fixed}</div><ul>{menu}</ul></div><div class=qe><p>{noise}</div></div><div class=qf>{comments}"
+    "opaque": "<div class=qa>{menu}</div><div class=qb><div class=qc><h1>{title}</h1>{body}"
+    "<div class=qd>{fixed}</div><ul>{menu}</ul></div><div class=qe><p>{noise}</div></div>"
+    "<div class=qf>{comments}"
     "</div><div class=qg><p>{fixed} {fixed} {fixed}</div>",
     "nameless": "<div><ul>{menu}</ul></div><div><h1>{title}</h1>{body}</div><div>{noise}</div>",
     "table": "<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<td>{noise}<tr><td>{fixed}",
@@ -39,7 +42,8 @@ def site(layout, pages=6):
     fixed = prose(rng, 120)
     for _ in range(pages):
         title, *paragraphs = [prose(rng, n, n) for n in [5, *rng.choices(range(30, 60), k=4)]]
-        comments = (f"<div class=qz><b>Al</b><p>{prose(rng, 50)}</div>" for _ in range(rng.randrange(9)))
+        remarks = (prose(rng, 50) for _ in range(rng.randrange(9)))
+        comments = (f"<div class=qz><b>Al</b><p>{remark}</div>" for remark in remarks)
         page = LAYOUTS[layout].format(
             menu="".join(f"<li><a href=/>{prose(rng, 2)}</a>" for _ in range(rng.randint(2, 7))),
             title=title,
@@ -105,10 +109,16 @@ def test_it_takes_the_wrapper_to_see_through_opaque_markup():
         ("<p>a<b>b</b> &amp;lt; &eacute;&#x1F642;&nbsp;c<br>d < e", ["ab &lt; é🙂 c d < e"]),
         ("<P title='>'>a<script>s='</p>'</SCRIPT>b<!-- <p>x -->c<style>", ["abc"]),
         ("<article>a<hr>b<ul><li>c<li>d</ul>e<p><a href=x>f</a></article>", list("abcdef")),
-        ("<article><p>a <span class=ad>x</span>b<p hidden>y<table><tr><td>c<td>d", ["a b", "c", "d"]),
+        (
+            "<article><p>a <span class=ad>x</span>b<p hidden>y<table><tr><td>c<td>d",
+            ["a b", "c", "d"],
+        ),
         ("<nav>menu<article><h1>Title</h1><p>text", ["Title", "text"]),
         ("<nav>menu</nav><div class=ad>buy</div><article></article><footer>end", []),
-        ("<main><h1>T</h1><section><p>one one</section><section><p>two</section>", ["T", "one one", "two"]),
+        (
+            "<main><h1>T</h1><section><p>one one</section><section><p>two</section>",
+            ["T", "one one", "two"],
+        ),
         ("<p>cut <a href='", ["cut"]),
     ],
 )
@@ -117,7 +127,10 @@ def test_markup(page, blocks):
 
 
 def test_mismatches_become_optional_and_repeated_groups_and_slots():
-    pages = ["<h1>Shop</h1><dl><dt>a<dd>1</dl>", "<h1>Shop</h1><p>Sale<dl><dt>b<dd>2<dt>c<dd>3</dl>"]
+    pages = [
+        "<h1>Shop</h1><dl><dt>a<dd>1</dl>",
+        "<h1>Shop</h1><p>Sale<dl><dt>b<dd>2<dt>c<dd>3</dl>",
+    ]
     wrapper = wrapper_of(pages)
     assert wrapper.expression() == (
         "<body><h1>#text</h1>(<p>#text</p>)?<dl>(<dt>#text</dt><dd>#text</dd>)+</dl></body>"
@@ -126,7 +139,7 @@ def test_mismatches_become_optional_and_repeated_groups_and_slots():
     assert sorted(constants) == [1, 2]
 
 
-TAGS = ["<p>", "</p>", "<div>", "</div>", "<h2>", "<ul>", "<li>", "</ul>", "<b>", "text", "<", "<pre>"]
+TAGS = "<p> </p> <div> </div> <h2> <ul> <li> </ul> <b> text < <pre>".split()
 
 
 @settings(deadline=None, database=None)

@@ -31,7 +31,8 @@ def pieces_of(rows, capacity):
 def assert_tight(placed, capacity, slack):
     """Gapless sequences within their capacity, and hardly more of them than the tokens need."""
     filled = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(placed.select("sequence_id", "offset", "length"))):
+    places = rows_of(placed.select("sequence_id", "offset", "length"))
+    for sequence, offset, length in sorted(places):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values()) <= capacity and list(filled) == list(range(len(filled)))
@@ -45,7 +46,8 @@ def sequences(patterns):
 def test_the_job_packs_every_piece(spark, sample):
     placed = packed_pieces(spark, sample)
     expected = pieces_of(read_rows(sample, "documents", "doc_id", "text"), 1_024)
-    assert_rows(placed.drop("sequence_id", "offset"), [(*p[:4], zlib.crc32(p[4])) for p in expected])
+    checksums = [(*piece, zlib.crc32(ids)) for *piece, ids in expected]
+    assert_rows(placed.drop("sequence_id", "offset"), checksums)
     assert_tight(placed, 1_024, slack=0.005)
 
 

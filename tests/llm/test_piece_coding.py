@@ -31,7 +31,8 @@ def unigram_file(scores, collapses_spaces=False):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        numbers = b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        return field(1, field(1, text.encode()) + numbers)
 
     pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{value:02X}>", 0, 6) for value in range(256))]
     pieces += [piece(text, score, 1) for text, score in scores.items()]
@@ -41,7 +42,8 @@ def unigram_file(scores, collapses_spaces=False):
 
 
 def test_the_job_gives_the_ids_of_the_library(spark, sample, library):
-    rows = [(i, library.encode(text)) for i, text in read_rows(sample, "documents", "doc_id", "text")]
+    texts = read_rows(sample, "documents", "doc_id", "text")
+    rows = [(i, library.encode(text)) for i, text in texts]
     found = sorted(map(tuple, sentencepiece_ids(spark, sample).collect()))
     assert found == [(i, len(ids), ids, True) for i, ids in sorted(rows)]
 
@@ -49,7 +51,8 @@ def test_the_job_gives_the_ids_of_the_library(spark, sample, library):
 def test_odd_rows_and_hard_merges_without_broadcasts(spark, configured, library, model):
     rng = random.Random(11)
     surfaces = [piece.piece for piece in model.pieces]
-    glued = ["".join(rng.choices(surfaces[: rng.choice([300, 3_000, None])], k=40)) for _ in range(300)]
+    pools = (surfaces[: rng.choice([300, 3_000, None])] for _ in range(300))
+    glued = ["".join(rng.choices(pool, k=40)) for pool in pools]
     runs = [f"a{character * n}b" for character in " -=.*_a\t" for n in range(1, 50)]
     rows = [row for row in odd_documents() if "xxxx" not in (row[1] or "")]
     rows += enumerate(glued + runs)

@@ -42,7 +42,8 @@ def test_odd_rows_are_counted_one_by_one_and_kept_without_labels(spark, configur
     rows = [*odd_documents(), *enumerate([*tangled, half, half[:-3], "a b c", "a b c"])]
     frame = documents(spark, rows)
     with configured(TINY_BATCHES):
-        model = fit_quality_model(frame, table(spark, [(None, 1), (1, None), (2, 7), (-1, 0)], LABELS))
+        unusable = table(spark, [(None, 1), (1, None), (2, 7), (-1, 0)], LABELS)
+        model = fit_quality_model(frame, unusable)
         result = assess_quality(frame, model)
         expected = [(i, *counted(text), not counted(text)[-1]) for i, text in rows]
         assert_rows(result.select("doc_id", *COUNTS, "kept"), expected)

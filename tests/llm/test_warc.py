@@ -31,7 +31,8 @@ ODD_PAGES = [
 def described(pages):
     payloads = [(i, (html or "").encode()) for i, _, html in pages]
     for i, payload in payloads:
-        first = min((j for j, other in payloads if other == payload and j is not None), default=None)
+        holders = [j for j, other in payloads if other == payload and j is not None]
+        first = min(holders, default=None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         yield i, len(payload), digest, *(("response", None) if i == first else ("revisit", first))
 
@@ -44,12 +45,14 @@ def test_the_job_describes_every_page(spark, sample, tmp_path):
 def test_each_record_is_one_gzip_member_and_revisits_resolve(spark, configured, tmp_path):
     location = str(tmp_path / "with space%20")
     with configured(NO_BROADCAST | TINY_BATCHES):
-        manifest = write_warc(table(spark, ODD_PAGES, PAGES), location, min_revisit_bytes=1).collect()
+        pages = table(spark, ODD_PAGES, PAGES)
+        manifest = write_warc(pages, location, min_revisit_bytes=1).collect()
     records = read_warc(spark, location).collect()
     assert sum(row.records for row in manifest) == len(records) == len(ODD_PAGES)
     assert sum(row.bytes for row in manifest) == sum(record.size for record in records)
     for record in records:
-        member = Path(record.file.removeprefix("file:")).read_bytes()[record.offset :][: record.size]
+        archive = Path(record.file.removeprefix("file:")).read_bytes()
+        member = archive[record.offset : record.offset + record.size]
         head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
         assert record.error is None and head.startswith(b"WARC/1.1\r\nWARC-Type: re")
         assert len(rest) == int(record.headers["content-length"]) + 4
