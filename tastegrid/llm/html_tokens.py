@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
 # Marks on a label: the markup says that the element is page furniture, or that it is a header.
@@ -54,6 +55,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"(?<![^\W_])[^\W\d_]*+\d++[^\W_]++")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SERIAL_OR_SIGN = re.compile(r"\d{3,}|[^\w-]", re.ASCII)
+_BREAK = "\N{LINE SEPARATOR}"
 # As in browsers, elements nested deeper than this become siblings.
 _MAX_DEPTH = 100
 
@@ -61,7 +64,8 @@ _MAX_DEPTH = 100
 class Element:
     """A block, or a ``TEXT`` token of which ``linked`` characters are in links.
 
-    Its label is its tag, its first class and its mark: what pages of one template have in common.
+    Its label is what pages of one template have in common: its mark, tag and first class, and for
+    a plain box the tag that it begins with.
     """
 
     def __init__(self, tag: str, name: str = "", mark: str = ""):
@@ -81,12 +85,9 @@ class Element:
 
     @cached_property
     def label(self) -> str:
-        if self.name:
-            return f"{self.mark}{self.tag}.{self.name}"
-        # Nameless boxes are told apart by what they begin with.
-        if self.tag in _BOXES and self.children:
-            return f"{self.mark}{self.tag}:{self.children[0].tag}"
-        return self.mark + self.tag
+        name = f".{self.name}" if self.name else ""
+        start = f":{self.children[0].tag}" if self.tag in _BOXES and self.children else ""
+        return f"{self.mark}{self.tag}{name}{start}"
 
 
 class _Open(NamedTuple):
@@ -106,9 +107,7 @@ def parse_page(page: str) -> Element:
         at, (slash, tag, attributes) = match.end(), match.groups("")
         tag = tag.lower()
         if tag in ("br", "hr"):
-            _add_text(stack[-1], " ")
-            if tag == "hr":
-                stack[-1].element.open_text = None
+            _break_line(stack[-1].element, ends_block=tag == "hr")
         elif not tag or tag in _VOID or tag in _IGNORED:
             continue
         elif slash:
@@ -138,6 +137,17 @@ def _add_text(inside: _Open, raw: str) -> None:
         block.open_text.linked += len(" ".join(text.split()))
 
 
+def _break_line(block: Element, ends_block: bool) -> None:
+    """One break is a space inside a text. Two in a row leave an empty line, which ends it."""
+    if block.open_text is None:
+        return
+    trailing = takewhile(str.isspace, reversed(block.open_text.parts))
+    if ends_block or _BREAK in trailing:
+        block.open_text = None
+    else:
+        block.open_text.parts.append(_BREAK)
+
+
 def _open(stack: list[_Open], tag: str, attributes: str) -> None:
     name, mark = _describe(tag, attributes)
     if tag in _BLOCKS:
@@ -166,7 +176,7 @@ def _close(stack: list[_Open], tag: str) -> None:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's first class or id without digits, and its mark."""
+    """An element's first class or id without serial numbers, and its mark."""
     mark = FURNITURE if tag in _FURNITURE_TAGS else HEADER if tag == "header" else ""
     if not attributes:
         return "", mark
@@ -182,4 +192,4 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
     elif words & _HEADER_WORDS and tag not in HEADINGS:
         mark = mark or HEADER
     first = next(iter(" ".join(names).split()), "")
-    return re.sub(r"[^A-Za-z_-]", "", first)[:40], mark
+    return _SERIAL_OR_SIGN.sub("", first)[:40], mark

@@ -11,8 +11,11 @@ from tastegrid.llm.wrappers import Term
 _MIN_CONSTANT_MATCHES = 3
 # A slot with this share of its characters in links is a menu.
 _MENU_LINK_SHARE = 0.8
-# How much text weighs in the search for the article, if constant or inside an article or main tag.
-_CONSTANT_WEIGHT, _DECLARED_WEIGHT = 0.01, 10.0
+# How much text weighs in the search for the article if it is constant, if it stands under a
+# headline, and if it is inside an article or main tag.
+_CONSTANT_WEIGHT, _HEADED_WEIGHT, _DECLARED_WEIGHT = 0.01, 3.0, 10.0
+# A box of bare text with less than this share of such text among its siblings is a paragraph.
+_PARAGRAPH_SHARE = 0.7
 _DECLARED = frozenset(["article", "main"])
 # Elements that are parts of an article rather than all of it.
 _PARTS = PROSE | set("details dl figure hgroup ol ul".split())
@@ -23,17 +26,17 @@ _LABEL = re.compile(rf"([{FURNITURE}{HEADER}]?)([^.:]*)(\.?)")
 class Slot:
     """A term of a wrapper, judged by all the text that it has matched on its site."""
 
-    def __init__(self, term: Term, root: "Slot | None" = None):
-        self.term, self.root = term, root or self
+    def __init__(self, term: Term, parent: "Slot | None" = None):
+        self.term, self.parent, self.root = term, parent, parent.root if parent else self
         self.mark, self.tag, self.is_named = _LABEL.match(term.label).groups()
-        self.slots = {inner.label: Slot(inner, self.root) for inner in term.terms}
+        self.slots = {inner.label: Slot(inner, self) for inner in term.terms}
         self.unlinked = term.chars - term.linked + sum(s.unlinked for s in self.slots.values())
         self.inner_tags = set().union(*({s.tag} | s.inner_tags for s in self.slots.values()))
 
     def pair(self, element: Element) -> Iterator[tuple[Element, "Slot"]]:
         """The element's children with their slots. One that the site never had is judged alone."""
         for child in element.children:
-            yield child, self.slots.get(child.label) or Slot(Term.of(child), self.root)
+            yield child, self.slots.get(child.label) or Slot(Term.of(child), self)
 
     @cached_property
     def is_furniture(self) -> bool:
@@ -59,17 +62,41 @@ class Slot:
     def is_menu(self) -> bool:
         return self.term.linked >= _MENU_LINK_SHARE * self.term.chars
 
+    @cached_property
+    def has_headline(self) -> bool:
+        """Whether it is or holds a top heading that is not known to be the same on every page."""
+        if self.tag == "h1":
+            return self.varies or self.term.matches == 1 or not self.root.varies
+        inner = (s for s in self.slots.values() if not s.is_furniture or s.is_article_header)
+        return any(slot.has_headline for slot in inner)
+
     @property
-    def is_repeated(self) -> bool:
-        return self.term.label in self.term.returns
+    def is_article_header(self) -> bool:
+        return self.mark == HEADER and self.parent is not self.root
 
     @cached_property
     def is_part(self) -> bool:
         """Whether it is a paragraph, list, data table or the like, and not a region of the page."""
         if self.tag in _TABLE_PARTS:
             return self.inner_tags <= _TABLE_PARTS | {TEXT, "caption"}
-        is_paragraph = self.is_repeated and self.inner_tags == {TEXT}
-        return self.tag in _PARTS or is_paragraph
+        if not (self.parent and self.tag == "div" and self.inner_tags == {TEXT}):
+            return self.tag in _PARTS
+        is_repeated = self.term.label in self.term.returns
+        return is_repeated or self.unlinked < _PARAGRAPH_SHARE * self.parent.boxed_text
+
+    @cached_property
+    def boxed_text(self) -> int:
+        return sum(slot.unlinked for slot in self.slots.values() if slot.inner_tags == {TEXT})
+
+    @cached_property
+    def headed_body(self) -> "Slot | None":
+        """The largest slot inside it, if a far smaller one beside that has the page's headline."""
+        shown = [s for s in self.slots.values() if not s.is_furniture or s.is_article_header]
+        body = max(shown, key=lambda slot: (slot.unlinked, slot.term.label), default=None)
+        # At the top of a page seen once, a boxed heading is more likely the name of the site.
+        titles = (s for s in shown if self.parent or s.tag == "h1" or s.term.matches > 1)
+        is_titled = any(s.has_headline and 4 * s.unlinked < body.unlinked for s in titles)
+        return body if is_titled else None
 
     @cached_property
     def prose(self) -> float:
@@ -91,7 +118,7 @@ def main_blocks(page: Element, wrapper: Slot) -> list[str]:
         (parent, above), (_, article) = path[articles[0] - 1 : articles[0] + 1]
         twins = (child for child, _ in above.pair(parent) if child.label == article.term.label)
         return [block for twin in twins for block in _blocks(twin, article, declared=True)]
-    while len(path) > 1 and _belongs_to_parent(path[-1][1], *path[-2]):
+    while len(path) > 1 and _belongs_to_parent(path):
         path = path[:-1]
     return list(_blocks(*path[-1], declared=False))
 
@@ -101,21 +128,25 @@ def _regions(path: Path, weight: float) -> Iterator[tuple[float, Path]]:
     element, slot = path[-1]
     weight = _DECLARED_WEIGHT if slot.tag in _DECLARED else weight
     if not slot.is_part:
-        yield weight * slot.prose / slot.term.matches, path
+        is_headed = _is_under_headline(slot) if slot.parent else "h1" in slot.slots
+        yield weight * _HEADED_WEIGHT**is_headed * slot.prose / slot.term.matches, path
     for child, inner in slot.pair(element):
         if child.tag != TEXT and not inner.is_furniture:
             yield from _regions((*path, (child, inner)), weight)
 
 
-def _belongs_to_parent(slot: Slot, parent: Element, above: Slot) -> bool:
+def _is_under_headline(slot: Slot) -> bool:
+    """Whether a region holds a headline, or is the body beside one."""
+    return slot.has_headline or slot is slot.parent.headed_body
+
+
+def _belongs_to_parent(path: Path) -> bool:
     """Whether a region is one of several sections, or the body under a headline beside it."""
-    if "h1" in slot.inner_tags or slot.tag == "main":
+    (parent, above), (element, slot) = path[-2:]
+    if slot.has_headline or slot.tag == "main":
         return False
-    if slot.is_repeated or above.is_part or slot.tag == "section":
-        return True
-    beside = (inner for _, inner in above.pair(parent) if inner.mark != FURNITURE)
-    is_page = above is above.root
-    return any(s.varies and (s.tag == "h1" or "h1" in s.inner_tags and not is_page) for s in beside)
+    has_twins = sum(child.label == element.label for child in parent.children) > 1
+    return has_twins or above.is_part or slot.tag == "section" or _is_under_headline(slot)
 
 
 def _blocks(element: Element, slot: Slot, declared: bool, in_header: bool = False) -> Iterator[str]:
@@ -129,5 +160,5 @@ def _blocks(element: Element, slot: Slot, declared: bool, in_header: bool = Fals
                 yield child.text
         elif not inner.is_furniture:
             yield from _blocks(child, inner, declared, in_header and child.tag not in HEADINGS)
-        elif inner.mark == HEADER and slot is not slot.root:
+        elif inner.is_article_header:
             yield from _blocks(child, inner, declared, in_header=True)

@@ -17,7 +17,7 @@ from tests.support.settings import NO_BROADCAST
 
 PAGES = "page_id bigint, url string, html string"
 
-# Made-up sites. In the last three, no tag or name tells the article from what surrounds it.
+# Made-up sites. But for the first two, no tag or name tells the article from what surrounds it.
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}"
     "</h1><p>{noise}</p></header>{body}<aside>{noise}</aside><footer>{noise}</footer></article>"
@@ -33,6 +33,8 @@ LAYOUTS = {
     "</div><div class=qg><p>{fixed} {fixed} {fixed}</div>",
     "nameless": "<div><ul>{menu}</ul></div><div><h1>{title}</h1>{body}</div><div>{noise}</div>",
     "table": "<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<td>{noise}<tr><td>{fixed}",
+    "numbered": "<div class=c1><h1>Site</h1></div><div class=c2><div class=c3><h1>{title}</h1>"
+    "</div><div class=c4>{body}</div></div><div class=c5><h3>Replies</h3><p>{noise}{body}</div>",
 }
 
 
@@ -119,6 +121,9 @@ def test_it_takes_the_wrapper_to_see_through_opaque_markup():
             "<main><h1>T</h1><section><p>one one</section><section><p>two</section>",
             ["T", "one one", "two"],
         ),
+        ("<div>one<br>two <br> <br>three</div>", ["one two", "three"]),
+        ("<div><div id=p1>one</div><div id=p2>two</div></div>", ["one", "two"]),
+        ("<div><h1>T</h1><div class=text><p>long text</div></div><p>x", ["T", "long text"]),
         ("<p>cut <a href='", ["cut"]),
     ],
 )
