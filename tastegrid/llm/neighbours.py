@@ -23,6 +23,8 @@ from tastegrid.runtime.scratch import materialize
 
 # A window reaches this many radii to either side of the query.
 _HALF_WIDTH = 1.2
+# Relative to the query. It takes in all its copies, however their projections were rounded.
+_FIRST_RADIUS = 1e-12
 # Queries whose collision counts are held at once.
 _QUERY_BATCH = 128
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -183,7 +185,8 @@ class Search:
         positions: np.ndarray,
     ):
         self.index, self.k, self.query_id, self.point = index, k, query_id, point
-        self.centres, self.lows, self.highs, self.radius = centres, positions, positions, 0.0
+        self.centres, self.lows, self.highs = centres, positions, positions
+        self.radius = _FIRST_RADIUS * np.abs(point).max()
         self.collisions = np.zeros(len(index.ids), np.int32)
         self.unverified = index.ids != query_id
         self.rows, self.distances = np.empty(0, np.int64), np.empty(0)
