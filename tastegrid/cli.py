@@ -9,7 +9,8 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +21,9 @@ from tastegrid.runtime.session import build_session
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every public function of a session and a folder in the job packages, by name."""
-    modules = (
+def find_jobs(modules: Iterable[ModuleType] = ()) -> dict[str, Job]:
+    """Every public function of a session and a folder in ``modules``, or in the job packages."""
+    modules = modules or (
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
@@ -31,16 +32,17 @@ def find_jobs() -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_")
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Iterable[ModuleType] = ()) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="tastegrid", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(modules).items()):
         about = inspect.getdoc(job).replace("``", "")
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -55,9 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Iterable[ModuleType] = ()) -> None:
     """Run the named job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
