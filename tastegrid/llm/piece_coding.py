@@ -33,7 +33,6 @@ from tastegrid.llm.texts import (
     sliced_batches,
     text_slices,
 )
-from tastegrid.operators.lookups import HotKeys, look_up
 from tastegrid.runtime.limits import Limits, pieces
 from tastegrid.runtime.scratch import materialize, materialize_outcome
 
@@ -54,7 +53,7 @@ def load_model(path: str = MODEL) -> PieceModel:
 
 
 def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """One row per input row: ``doc_id, ids, round_trip``, the last true if the ids decode to the text.
+    """For each input row ``doc_id``, ``ids`` and ``round_trip``: whether they decode to the text.
 
     The ids are those of the SentencePiece library, with two exceptions. The character U+2581, which
     the library confuses with a space, is written as bytes. And no piece spans a cut in an unbroken
@@ -87,8 +86,8 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
             same = pc.equal(decode(ids), batch["text"].cast(pa.binary()))
             yield to_batch(doc_id=batch["doc_id"], ids=ids, round_trip=same)
 
-    keys = documents.select(document_key())
-    wanted = documents.select(document_key(), map_texts(rare_words, "array<bigint>").alias("hashes"))
+    rare_hashes = map_texts(rare_words, "array<bigint>").alias("hashes")
+    wanted = documents.select(document_key(), rare_hashes)
     answers = materialize(
         wanted.select("document", F.explode(F.array_distinct("hashes")).alias("hash"))
         .join(lexicon.where(~is_frequent), "hash")
@@ -97,9 +96,11 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     )
     # Texts cross the shuffle compressed, at about half of what Spark's own codec leaves.
     rows = documents.select(
-        document_key(), F.col("doc_id").cast("bigint"), map_texts(_compressed, "binary").alias("text")
+        document_key(),
+        F.col("doc_id").cast("bigint"),
+        map_texts(_compressed, "binary").alias("text"),
     )
-    answered = look_up(rows, answers, "document", "left", hot=HotKeys(keys, "document"))
+    answered = rows.join(answers, "document", "left")
     schema = "doc_id bigint, ids array<int>, round_trip boolean"
     return answered.select("doc_id", "text", "rare").mapInArrow(assemble, schema)
 
@@ -126,7 +127,8 @@ def _split(texts: pa.StringArray, prefix: str, joinable: np.ndarray) -> Words:
         for word in np.flatnonzero(np.diff(bounds) > MAX_WORD_BYTES):
             start, end = bounds[word : word + 2]
             characters = np.flatnonzero(data[start:end] >> 6 != 0b10)
-            is_start[start + characters[np.diff(characters // MAX_WORD_BYTES, prepend=0) > 0]] = True
+            cuts = characters[np.diff(characters // MAX_WORD_BYTES, prepend=0) > 0]
+            is_start[start + cuts] = True
         return is_start
 
     texts = texts.cast(pa.string())
@@ -163,8 +165,9 @@ def _least_broadcast_count(lexicon: DataFrame) -> int:
 
 
 def _find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of each wanted value, or -1."""
-    places = ascending.searchsorted(wanted, "right") - 1
+    """The position of each wanted value, or -1. Searching in order spares the processor's cache."""
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[order] = ascending.searchsorted(wanted[order], "right") - 1
     return np.where(ascending[places] == wanted, places, -1) if len(ascending) else places
 
 
@@ -176,7 +179,7 @@ def _compressed(texts: pa.StringArray) -> pa.BinaryArray:
 def _expanded(batches: Batches) -> Iterator[pa.RecordBatch]:
     expand = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        for rows in text_slices(batch["text"], SLICE_BYTES // 3):
+        for rows in text_slices(batch["text"], SLICE_BYTES // 4):
             texts = pa.array([expand(text) for text in to_array(batch["text"][rows])], pa.string())
             yield batch[rows].set_column(batch.schema.get_field_index("text"), "text", texts)
 

@@ -1,22 +1,27 @@
 """Segmentation of words into pieces as a relational lattice, with built-in functions only.
 
 The substrings of each word are joined to the piece table. The matches are the edges of the word's
-lattice, and a higher-order ``aggregate`` folds Viterbi over them.
+lattice, and a higher-order ``aggregate`` folds Viterbi over them: it keeps the best edge into each
+position, and follows those back from the end.
 
-For a unigram model the best path has the highest sum of log-probabilities. BPE scores are merge
-ranks, which do not add up. There a step from one piece to the next is allowed only if no merge
-across their border would have come first, and the one path that remains is what merging gives.
+In a unigram model the best edge has the highest sum of log-probabilities behind it. BPE scores are
+merge ranks, which do not add up. There an edge beats the best one so far if it is the merge that
+would absorb it, given the best edge before that one. This gives exactly the ids that merging does.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.piece_model import ABSENT, NEVER_MERGED, PIECES, PieceModel
+from tastegrid.llm.piece_model import PIECES, PieceModel
 from tastegrid.operators.lookups import look_up
 from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.scratch import materialize
 
-_PATH = "struct<score:double, tails:array<int>, ids:array<int>>"
+# Spark copies a fold's state at every step, which costs little for numbers and much for structs. So
+# the state holds an edge as one number, its *step*: its node, its id plus one, and its size.
+_NODE_SHIFT, _ID_SHIFT = 36, 12
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -25,61 +30,79 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     If it is partitioned by word, the edges are made and grouped without a shuffle.
     """
     pieces = materialize(small_table(words.sparkSession, model.pieces, PIECES))
-    longest = max(len(piece.piece) for piece in model.pieces)
-    start, end, length = F.col("start"), F.col("end"), F.length("word")
+    longest = F.lit(max(len(piece.piece) for piece in model.pieces))
+    end, size = F.col("end"), F.col("size")
     substrings = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
+        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(end, longest))))
+        .withColumn("piece", F.substring("word", end - size + 1, size))
     )
     matches = look_up(substrings, pieces, "piece", "left", size=len(model.pieces))
     # A single character is always an edge: if it has no piece, its bytes have.
-    edges = matches.where(F.col("id").isNotNull() | (end == start + 1))
-    whole = F.array(F.lit(NEVER_MERGED))
-    edge = F.struct(
-        "end",
-        "start",
-        "id",
-        F.coalesce("weight", F.lit(model.unknown_weight)).alias("weight"),
-        "rank",
-        F.coalesce(start + F.col("split"), F.lit(ABSENT)).alias("border"),
-        F.coalesce("heads", whole).alias("heads"),
-        F.coalesce("tails", whole).alias("tails"),
+    edges = matches.where(F.col("id").isNotNull() | (size == 1))
+    step = F.expr(f"""
+        shiftleft(coalesce(node, 0L), {_NODE_SHIFT}) + shiftleft(coalesce(id + 1, 0L), {_ID_SHIFT})
+        + size AS step
+    """)
+    if model.is_bpe:
+        bounds = f"shiftleft(low + 0L, {_NODE_SHIFT})", f"shiftleft(high + 1L, {_NODE_SHIFT})"
+        scoring = [F.col("suffix"), F.expr(bounds[0]).alias("low"), F.expr(bounds[1]).alias("high")]
+    else:
+        scoring = [F.coalesce("weight", F.lit(model.unknown_weight)).alias("weight")]
+    lattices = edges.groupBy(words.columns).agg(
+        F.sort_array(F.collect_list(F.struct("end", "size", step, *scoring))).alias("edges")
     )
-    lattices = edges.groupBy(words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*words.columns, _best_path(F.col("edges"), model).alias("ids"))
+    viterbi = _best_by_merges if model.is_bpe else _best_by_weights
+    ids = viterbi(F.col("edges"), lambda best: _ids_on_path(best, model))
+    return lattices.select(*words.columns, ids.alias("ids"))
+
+
+def _best_by_weights(edges: Column, finish: Callable[[Column], Column]) -> Column:
+    """Each best edge is kept with the weight of its whole path. On a tie the longer edge wins."""
+
+    def relax(best: Column, edge: Column) -> Column:
+        total = edge.weight + F.coalesce(F.get(best, edge.end - edge.size - 1).total, F.lit(0.0))
+        entry = F.struct(edge.step.alias("step"), total.alias("total"))
+        return _relaxed(best, edge, entry, total >= best[edge.end - 1].total)
 
+    nothing = F.array().cast("array<struct<step:bigint, total:double>>")
+    return F.aggregate(edges, nothing, relax, lambda best: finish(best.step))
 
-def _best_path(edges: Column, model: PieceModel) -> Column:
-    """Fold over the edges by end and start; entry n of the state is the best path to position n."""
 
+def _best_by_merges(edges: Column, finish: Callable[[Column], Column]) -> Column:
     def relax(best: Column, edge: Column) -> Column:
-        before, rival = best[edge.start], F.get(best, edge.end)
-        score = before.score + edge.weight
-        wins = rival.isNull() | (score > rival.score)
-        if model.is_bpe:
-            wins &= ~_merges_across(edges, before, edge)
-        ids = F.concat(before.ids, _edge_ids(edge, model))
-        path = F.struct(score.alias("score"), edge.tails.alias("tails"), ids.alias("ids"))
-        return F.when(wins, F.concat(F.slice(best, 1, edge.end), F.array(path))).otherwise(best)
+        has_right_part = _size(best[edge.end - 1]) == edge.suffix
+        before = best[edge.end - edge.suffix - 1]
+        has_left_part = (before >= edge.low) & (before < edge.high)
+        return _relaxed(best, edge, edge.step, has_right_part & has_left_part)
+
+    return F.aggregate(edges, F.array().cast("array<bigint>"), relax, finish)
 
-    nothing = F.array(F.struct(F.lit(0.0), F.array(), F.array()).cast(_PATH))
-    return F.aggregate(edges, nothing, relax, lambda best: F.element_at(best, -1).ids)
+
+def _relaxed(best: Column, edge: Column, entry: Column, wins: Column) -> Column:
+    """Edges come by end and size, so a single character opens each position."""
+    return (
+        F.when(edge.size == 1, F.array_append(best, entry))
+        .when(wins, F.array_append(F.slice(best, 1, edge.end - 1), entry))
+        .otherwise(best)
+    )
 
 
-def _merges_across(edges: Column, before: Column, edge: Column) -> Column:
-    """Whether some merge finds both its parts at the border; on equal ranks the leftmost wins."""
+def _ids_on_path(best: Column, model: PieceModel) -> Column:
+    def step_back(ends: Column, position: Column) -> Column:
+        leads_on = position == ends[0] - _size(best[ends[0] - 1])
+        return F.when(leads_on, F.array_prepend(ends, position)).otherwise(ends)
 
-    def comes_first(merge: Column) -> Column:
-        left_part_lasts = F.get(before.tails, edge.start - merge.start - 1) > merge.rank
-        right_part_lasts = F.get(edge.heads, merge.end - edge.start - 1) >= merge.rank
-        return (merge.border == edge.start) & left_part_lasts & right_part_lasts
+    def ids_into(end: Column) -> Column:
+        number = F.shiftright(best[end - 1] % (1 << _NODE_SHIFT), _ID_SHIFT).cast("int") - 1
+        digits = F.regexp_extract_all(F.hex(F.substring("word", end, 1)), F.lit("(..)"))
+        byte_ids = F.expr(f"array({', '.join(map(str, model.byte_ids))})")
+        fallback = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
+        return F.when(number >= 0, F.array(number)).otherwise(fallback)
 
-    return (edge.start > 0) & F.exists(edges, comes_first).eqNullSafe(True)
+    ends = F.aggregate(F.sequence(F.size(best), F.lit(1)), F.array(F.size(best)), step_back)
+    return F.flatten(F.transform(ends, ids_into))
 
 
-def _edge_ids(edge: Column, model: PieceModel) -> Column:
-    digits = F.regexp_extract_all(F.hex(F.substring("word", edge.start + 1, 1)), F.lit("(..)"))
-    byte_ids = F.lit(model.byte_ids)
-    fallback = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
-    return F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(fallback)
+def _size(step: Column) -> Column:
+    return step.bitwiseAND((1 << _ID_SHIFT) - 1)

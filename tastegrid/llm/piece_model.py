@@ -1,5 +1,7 @@
 """A SentencePiece model file as the table of pieces that a lattice is built from."""
 
+import math
+from bisect import bisect_left
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -7,12 +9,7 @@ from typing import NamedTuple, Self
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-PIECES = (
-    "piece string, id int, weight double, rank int, split int, heads array<int>, tails array<int>"
-)
-# Merge ranks that no merge has: that of a finished piece, and of a symbol that never exists.
-NEVER_MERGED = 2**31 - 1
-ABSENT = -1
+PIECES = "piece string, id int, weight double, suffix int, node int, low int, high int"
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PENALTY = 10.0
@@ -26,19 +23,19 @@ _UNIGRAM, _BPE = 1, 2
 class Piece(NamedTuple):
     """A piece with plain spaces, and what Viterbi needs to know of it.
 
-    A unigram piece has its log-probability as ``weight``. A BPE piece has the ``rank`` of the merge
-    that makes it and the length of that merge's left part as ``split``. While it is being built,
-    its first symbol grows; ``heads[n - 1]`` is the rank at which a first symbol of n characters is
-    merged further. ``tails`` says the same of its last symbol.
+    A unigram piece's ``weight`` is its log-probability. A BPE piece is merged from a left part and
+    a right part of ``suffix`` characters. Pieces form a forest, each under its right part, in which
+    ``node`` is the piece's place. A text ends in the left part when the merge is due exactly if
+    the node of its final last piece lies from ``low`` to ``high``.
     """
 
     piece: str
     id: int
-    weight: float = 0.0
-    rank: int | None = None
-    split: int | None = None
-    heads: list[int] | None = None
-    tails: list[int] | None = None
+    weight: float
+    suffix: int = 0
+    node: int = 0
+    low: int = 0
+    high: int = 0
 
 
 @dataclass(frozen=True)
@@ -64,18 +61,19 @@ class PieceModel:
         rewrites = normalizer.get(_CHARACTER_MAP) or normalizer.get(_COLLAPSE_SPACES, True)
         if rewrites or not all(map(processor.is_byte, byte_ids)):
             raise ValueError("the model must leave text unnormalised and fall back on bytes")
-        if kind not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX) or _USER_SYMBOLS in trainer:
+        is_unusual = trainer.get(_SPACE_AS_SUFFIX) or _USER_SYMBOLS in trainer
+        if is_unusual or kind not in (_UNIGRAM, _BPE):
             raise ValueError("the model must be plain unigram or BPE, without user-defined symbols")
 
         ids = list(range(processor.vocab_size()))
-        special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
+        special = processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte
         ids = [i for i, *flags in zip(ids, *(test(ids) for test in special)) if not any(flags)]
         texts = [text.replace(_SPACE_MARK, " ") for text in processor.id_to_piece(ids)]
         pieces = list(map(Piece, texts, ids, processor.get_score(ids)))
         known = {piece.id: piece.piece.encode() for piece in pieces}
         known |= {i: bytes([value]) for value, i in enumerate(byte_ids)}
         return cls(
-            pieces=_with_merge_histories(pieces) if kind == _BPE else pieces,
+            pieces=_with_merges(pieces) if kind == _BPE else pieces,
             surfaces=[known.get(i, b"") for i in range(processor.vocab_size())],
             byte_ids=byte_ids,
             is_bpe=kind == _BPE,
@@ -85,7 +83,7 @@ class PieceModel:
     @property
     def unknown_weight(self) -> float:
         """The weight of a character that has no piece."""
-        return 0.0 if self.is_bpe else min(p.weight for p in self.pieces) - _UNKNOWN_PENALTY
+        return min(p.weight for p in self.pieces) - _UNKNOWN_PENALTY
 
     def joinable_bytes(self) -> np.ndarray:
         """For every two bytes, whether they can stand side by side in one piece or character."""
@@ -96,30 +94,47 @@ class PieceModel:
         return joinable
 
 
-def _with_merge_histories(pieces: list[Piece]) -> list[Piece]:
-    """Replay the merges inside each piece. One that they cannot reach is never used, and dropped."""
-    order = {score: rank for rank, score in enumerate(sorted({-p.weight for p in pieces}))}
-    ranks = {p.piece: order[-p.weight] for p in pieces}
-    reachable = []
-    for text, number, *_ in pieces:
-        symbols, rank, split = list(text), ABSENT, None
-        heads, tails = [ABSENT] * len(text), [ABSENT] * len(text)
-        while merges := [
-            (ranks[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks
-        ]:
-            if min(merges)[0] < rank:
-                raise ValueError(f"the piece {text!r} is ranked before a part that it is made of")
-            rank, at = min(merges)
-            split = len(symbols[at])
-            if at == 0:
-                heads[split - 1] = rank
-            if at == len(symbols) - 2:
-                tails[len(symbols[-1]) - 1] = rank
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        if len(symbols) == 1:
-            heads[-1] = tails[-1] = NEVER_MERGED
-            reachable.append(Piece(text, number, 0.0, rank, split, heads, tails))
-    return reachable
+def _with_merges(pieces: list[Piece]) -> list[Piece]:
+    """Describe each piece's last merge. A piece that merging cannot reach is dropped.
+
+    A piece's *lineage* lists what its last symbol has been; later merged siblings sort first.
+    So a left part and all that absorb it only after a given rank are neighbours in sorted order.
+    """
+    scores = {piece.piece: piece.weight for piece in pieces}
+    lineages = {text: ((0.0, text),) for text in scores if len(text) == 1}
+    parts = {text: found for text in scores if (found := _last_merge(text, scores))}
+    for text in sorted(parts, key=len):
+        if not all(part in lineages for part in parts[text]):
+            raise ValueError(f"the piece {text!r} holds a character that is no piece")
+        lineages[text] = (*lineages[parts[text][1]], (scores[text], text))
+    # Node 0 is that of a character without a piece.
+    nodes = sorted([(), *lineages.values()])
+
+    def described(piece: Piece) -> Piece:
+        placed = piece._replace(node=bisect_left(nodes, lineages[piece.piece]))
+        if piece.piece not in parts:
+            return placed
+        left, right = parts[piece.piece]
+        low = bisect_left(nodes, lineages[left])
+        end = bisect_left(nodes, (*lineages[left], (piece.weight,)))
+        return placed._replace(suffix=len(right), low=low, high=end - 1)
+
+    return [described(piece) for piece in pieces if piece.piece in lineages]
+
+
+def _last_merge(text: str, scores: dict[str, float]) -> tuple[str, str] | None:
+    """The two symbols from which merging finally makes ``text``, if it gets that far."""
+    symbols, latest = list(text), -math.inf
+    while merges := [
+        (-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores
+    ]:
+        if min(merges)[0] < latest:
+            raise ValueError(f"the piece {text!r} is ranked before a part that it is made of")
+        if len(symbols) == 2:
+            return symbols[0], symbols[1]
+        latest, at = min(merges)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return None
 
 
 def _fields(message: bytes) -> dict[int, int | bytes]:
