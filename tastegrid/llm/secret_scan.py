@@ -6,7 +6,7 @@ three or more characters per token, while a random key takes fewer than two.
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -94,6 +94,11 @@ class Scanner:
                         found[row].append(Span(kind, *match.span(), match.start(match.lastindex)))
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
+    def redact(self, texts: pa.StringArray) -> pa.StringArray:
+        """Each text with placeholders for its secrets, or null if it has none."""
+        pairs = zip(texts, self.scan(texts))
+        return pa.array([_covered(t.as_py(), s) if s else None for t, s in pairs], pa.string())
+
     def is_random(self, candidate: str) -> bool:
         """Whether what is left without known digests and names tokenises as poorly as noise."""
         rest = _KNOWN.sub("", candidate)
@@ -120,8 +125,12 @@ def find_secrets(
     Spans of different kinds may overlap. A null or empty text has none, and each row is scanned
     alone, whatever its id.
     """
-    spans = _spans(documents.sparkSession, vocabulary, max_chars_per_token)
-    return documents.withColumn("secrets", spans)
+
+    def spans(scanner: Scanner, texts: pa.StringArray) -> pa.Array:
+        return pa.array(scanner.scan(texts), pa.list_(_SPAN))
+
+    found = _scanned(documents.sparkSession, vocabulary, max_chars_per_token, spans, _SPANS)
+    return documents.withColumn("secrets", found)
 
 
 def redact_secrets(
@@ -133,30 +142,34 @@ def redact_secrets(
 
     The name of an assignment stays. So do all rows, null texts and all other columns.
     """
-    spans = _spans(documents.sparkSession, vocabulary, max_chars_per_token)
-    holes = F.transform(spans, lambda s: F.struct(s.secret_start.alias("at"), s.end.alias("end")))
-
-    def cover(done: Column, hole: Column) -> Column:
-        clear = F.substring("text", done.end + 1, hole.at - done.end)
-        parts = F.when(hole.at < done.end, done.parts).otherwise(F.array_append(done.parts, clear))
-        return F.struct(parts.alias("parts"), F.greatest(done.end, hole.end).alias("end"))
-
-    def finish(done: Column) -> Column:
-        parts = F.array_append(done.parts, F.substr("text", done.end + 1))
-        return F.when(done.end > 0, F.array_join(parts, PLACEHOLDER)).otherwise(F.col("text"))
-
-    nothing = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
-    return documents.withColumn("text", F.aggregate(F.sort_array(holes), nothing, cover, finish))
-
-
-def _spans(spark: SparkSession, vocabulary: str, max_chars_per_token: float) -> Column:
+    redacted = _scanned(
+        documents.sparkSession, vocabulary, max_chars_per_token, Scanner.redact, "string"
+    )
+    return documents.withColumn("text", F.coalesce(redacted, "text"))
+
+
+def _scanned(
+    spark: SparkSession,
+    vocabulary: str,
+    max_chars_per_token: float,
+    compute: Callable[[Scanner, pa.StringArray], pa.Array],
+    schema: str,
+) -> Column:
     rank_file = spark.sparkContext.broadcast(read_tokenizer_file(vocabulary))
 
-    @F.arrow_udf(_SPANS)
+    @F.arrow_udf(schema)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(rank_file.value, max_chars_per_token)
         for texts in batches:
-            for rows in text_slices(texts):
-                yield pa.array(scanner.scan(texts[rows]), pa.list_(_SPAN))
+            yield from (compute(scanner, texts[rows]) for rows in text_slices(texts))
 
     return scan(clean_text())
+
+
+def _covered(text: str, spans: list[Span]) -> str:
+    clear, covered_to = [], 0
+    for start, end in sorted((span.secret_start, span.end) for span in spans):
+        if start >= covered_to:
+            clear.append(text[covered_to:start])
+        covered_to = max(covered_to, end)
+    return PLACEHOLDER.join([*clear, text[covered_to:]])
