@@ -27,6 +27,7 @@ _WRAPPERS = "host string, pages bigint, wrapper binary"
 _WRAPPER_ROWS = pa.schema({"host": pa.string(), "pages": pa.int64(), "wrapper": pa.binary()})
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)"
 _TERMS_PER_TASK = 100_000
+_HOSTS_PER_BATCH = 1_000
 _SALTS = 64
 _CACHED_WRAPPERS = 64
 
@@ -76,24 +77,33 @@ class _Site:
         self.host, self.pages, self.room = host, 0, max_terms
         self.wrapper: Term | None = Term("body")
 
-    def grown(self, pages: int, terms: float) -> None:
-        self.pages, self.room = self.pages + pages, self.room - terms
-        if self.room < 0:
+    def add_page(self, html: pa.StringScalar) -> int:
+        """Align one more page, and return how many terms that took."""
+        return self._grown(1, self.wrapper.match(parse_page(html.as_py())) if self.wrapper else 0)
+
+    def add_wrapper(self, pages: int, stored: bytes | None) -> None:
+        if stored is None:
             self.wrapper = None
+        self._grown(pages, self.wrapper.merge(Term.from_bytes(stored)) if self.wrapper else 0)
 
     def row(self) -> dict[str, object]:
         stored = self.wrapper and self.wrapper.to_bytes()
         return {"host": self.host, "pages": self.pages, "wrapper": stored}
 
+    def _grown(self, pages: int, terms: int) -> int:
+        self.pages, self.room = self.pages + pages, self.room - terms
+        if self.room < 0:
+            self.wrapper = None
+        return terms
+
 
 def _align_pages(batches: Batches, max_terms: int) -> Batches:
     sites, held = {}, 0
     for batch in batches:
         for host, page in zip(batch["host"].to_pylist(), batch["html"]):
-            site = sites.get(host) or sites.setdefault(host, _Site(host, max_terms))
-            added = site.wrapper.match(parse_page(page.as_py())) if site.wrapper else 0
-            held += added + (not site.pages)
-            site.grown(1, added)
+            if host not in sites:
+                sites[host], held = _Site(host, max_terms), held + 1
+            held += sites[host].add_page(page)
             if held > _TERMS_PER_TASK:
                 yield pa.RecordBatch.from_pylist([s.row() for s in sites.values()], _WRAPPER_ROWS)
                 sites, held = {}, 0
@@ -106,10 +116,9 @@ def _align_wrappers(batches: Batches, max_terms: int) -> Batches:
     for host, parts in groupby(rows, itemgetter(0)):
         site = _Site(host, max_terms)
         for _, pages, stored in parts:
-            is_regular = site.wrapper and stored
-            site.grown(pages, site.wrapper.merge(Term.from_bytes(stored)) if is_regular else 1e18)
+            site.add_wrapper(pages, stored)
         finished.append(site.row())
-        if len(finished) == 1_000:
+        if len(finished) == _HOSTS_PER_BATCH:
             yield pa.RecordBatch.from_pylist(finished, _WRAPPER_ROWS)
             finished = []
     yield pa.RecordBatch.from_pylist(finished, _WRAPPER_ROWS)

@@ -12,7 +12,6 @@ A label occurs once among the terms of a block, which makes an alignment a singl
 
 import json
 import zlib
-from collections.abc import Iterator
 from typing import Self
 
 from tastegrid.llm.html_tokens import TEXT, Element
@@ -60,13 +59,6 @@ class Term:
             term.returns |= theirs.returns
         return len(self.terms) - known + sum(term.merge(theirs) for term, theirs in aligned)
 
-    def walk(self) -> Iterator[Self]:
-        """This term and all inside it."""
-        waiting = [self]
-        while waiting:
-            yield (term := waiting.pop())
-            waiting += term.terms
-
     def expression(self) -> str:
         """The regular expression, over a page's tags and ``#text`` tokens."""
         if self.label == TEXT:

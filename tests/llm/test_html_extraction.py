@@ -140,8 +140,9 @@ def test_mismatches_become_optional_and_repeated_groups_and_slots():
     assert wrapper.expression() == (
         "<body><h1>#text</h1>(<p>#text</p>)?<dl>(<dt>#text</dt><dd>#text</dd>)+</dl></body>"
     )
-    constants = [t.matches for t in wrapper.walk() if t.label == TEXT and t.digest is not None]
-    assert sorted(constants) == [1, 2]
+    heading, _, entries = wrapper.terms
+    assert heading.by_label[TEXT].digest is not None
+    assert [term.by_label[TEXT].digest for term in entries.terms] == [None, None]
 
 
 TAGS = "<p> </p> <div> </div> <h2> <ul> <li> </ul> <b> text < <pre>".split()
