@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.runtime.frames import small_table
-from tastegrid.runtime.limits import Limits, is_broadcast_by_spark, is_plain_scan
+from tastegrid.runtime.limits import Limits, hashed_row_bytes, is_broadcast_by_spark, is_plain_scan
 from tastegrid.runtime.scratch import materialize, scratch_scope
 
 SAMPLE_FRACTION = 0.01
 
 # A key with fewer sampled rows than this is no burden on a task, whatever its share.
 _MIN_SAMPLED_ROWS = 3
-# What a row costs in a broadcast hash table besides its values, in words of eight bytes.
-_ROW_OVERHEAD = 8
 # Types that cannot be hashed, or that a retried task may compute to other bits or in another order.
 _UNFIT_FOR_SALT = re.compile("double|float|array|map|variant")
 
@@ -67,8 +65,8 @@ def look_up(
     salt. Finding those keys runs the steps before ``rows`` once more. Where that is dear, or the
     join is repeated, pass the ``hot`` keys of a stored table with like keys.
     """
-    fitting_rows = Limits.of(rows.sparkSession).broadcast_rows(len(table.columns) + _ROW_OVERHEAD)
-    if size is not None and size <= fitting_rows:
+    room = Limits.of(rows.sparkSession).broadcast_bytes
+    if size is not None and size * hashed_row_bytes(table) <= room:
         return rows.join(F.broadcast(table), key, how)
     salts = None if is_broadcast_by_spark(table) else (hot or HotKeys(rows, key)).salts
     if salts is None:

@@ -20,6 +20,7 @@ _DEFAULTS = {
     TILE_ROWS: 65_536,
     IDS_PER_PARTITION: 50_000,
 }
+_HASHED_ROW_OVERHEAD = 64
 _MAX_PARTITIONS = 16_384
 _MAX_TASKS_PER_CORE = 64
 
@@ -73,6 +74,11 @@ def is_broadcast_by_spark(table: DataFrame) -> bool:
     return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def hashed_row_bytes(table: DataFrame) -> int:
+    """What a row of fixed width takes in the hash table of a broadcast join."""
+    return table._jdf.schema().defaultSize() + _HASHED_ROW_OVERHEAD
+
+
 def is_plain_scan(frame: DataFrame) -> bool:
     """Whether ``frame`` only picks rows and columns of a stored table, so is cheap to reread."""
     node = frame._jdf.queryExecution().optimizedPlan()
