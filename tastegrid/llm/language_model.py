@@ -10,22 +10,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.batches import Batches, to_array, to_batch, to_lists
+from tastegrid.kernels.batches import Batches, list_entries, to_array, to_batch, to_lists
+from tastegrid.kernels.sparse import run_starts
 from tastegrid.llm.suffix_tree import Level, State, Walk, grow_states, tokenize
 from tastegrid.llm.texts import (
     clean_text,
     map_texts,
     mix,
     nest,
+    release_memory,
     run_sums,
     sliced_batches,
     to_structs,
 )
 from tastegrid.operators.lookups import look_up
+from tastegrid.runtime.broadcasts import shared_for_pass
 from tastegrid.runtime.limits import Limits, pieces
 from tastegrid.runtime.scratch import materialize
 
@@ -120,7 +122,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def or_zero(name: str) -> Column:
         return F.coalesce(name, F.lit(0))
 
-    part = map_texts(score_frequent, "n_tokens bigint, base double, gain double, rare array<string>")
+    schema = "n_tokens bigint, base double, gain double, rare array<string>"
+    part = map_texts(score_frequent, schema)
     scored = materialize(
         documents.select("doc_id", part.alias("part")).select(
             F.monotonically_increasing_id().alias("row"), "doc_id", "part.*"
@@ -156,7 +159,6 @@ def _next_level(texts: DataFrame, levels: list[Level], least: int, shards: int)
 
     Most runs are rare, so their counts travel as one pair of lists per shard instead of as rows.
     """
-    known = texts.sparkSession.sparkContext.broadcast([level.keys for level in levels])
 
     def count(batches: Batches) -> Batches:
         frequent_words, *longer = known.value
@@ -169,20 +171,27 @@ def _next_level(texts: DataFrame, levels: list[Level], least: int, shards: int)
             order = np.argsort(homes, kind="stable")
             used, sizes = np.unique(homes, return_counts=True)
             yield to_batch(
-                shard=used.astype(np.int64),
+                shard=used.astype(np.int32),
                 keys=to_lists(sizes, keys[order]),
                 counts=to_lists(sizes, counts[order].astype(np.int32)),
             )
 
     def add(lists: pa.Table) -> pa.Table:
-        rows = pa.table({name: pc.list_flatten(lists[name]) for name in ("keys", "counts")})
-        totals = rows.group_by("keys", use_threads=False).aggregate([("counts", "sum")])
-        return totals.filter(pc.field("counts_sum") >= least)
-
-    partial = texts.mapInArrow(count, "shard bigint, keys array<bigint>, counts array<int>")
-    level = _collected(partial.groupBy("shard").applyInArrow(add, "keys bigint, counts_sum bigint"))
-    known.destroy()
-    return level
+        frequent = _frequent(list_entries(lists["keys"]), list_entries(lists["counts"]), least)
+        release_memory()
+        return frequent
+
+    with shared_for_pass(texts.sparkSession, [level.keys for level in levels]) as known:
+        partial = texts.mapInArrow(count, "shard int, keys array<bigint>, counts array<int>")
+        by_shard = partial.repartitionById(shards, "shard").groupBy("shard")
+        return _collected(by_shard.applyInArrow(add, "key bigint, count bigint"))
+
+
+def _frequent(keys: np.ndarray, counts: np.ndarray, least: int) -> pa.Table:
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
+    return pa.table({"key": keys[order[starts[totals >= least]]], "count": totals[totals >= least]})
 
 
 def _collected(entries: DataFrame) -> Level:

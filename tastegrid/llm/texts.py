@@ -59,11 +59,21 @@ def sliced_batches(batches: Batches, limit: int = SLICE_BYTES) -> Batches:
         yield from (batch[rows] for rows in text_slices(batch["text"], limit))
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
-    """Consecutive ranges of rows that hold about ``limit`` bytes each. No text is cut."""
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows that hold about ``limit`` bytes each. No text is cut.
+
+    After the last one, the memory that working on them has left free is released.
+    """
     starts = offsets_of(byte_lengths(texts) + _BYTES_PER_ROW)[:-1]
     firsts = np.flatnonzero(np.diff(starts // limit, prepend=-1))
-    return [slice(*rows) for rows in pairwise([*firsts.tolist(), len(texts)])]
+    yield from (slice(*rows) for rows in pairwise([*firsts.tolist(), len(texts)]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand free memory back to the system. A reused worker would otherwise keep its peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
