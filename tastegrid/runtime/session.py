@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Tasks exchange large Arrow batches with Python, which can stall a loopback TCP connection.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Iterative jobs repeat more plans than the usual cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and isolating them makes every compilation ask for some.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
