@@ -9,14 +9,16 @@ that also holds an earlier suffix gives the maximal repeated run at each line, w
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastegrid.kernels.batches import to_array
 from tastegrid.llm.lcp_intervals import longest_earlier_repeats
 from tastegrid.llm.suffix_array import PLACE, suffix_array
 from tastegrid.llm.tables import attach, document_key, keyed_rows, plain_rows
-from tastegrid.llm.texts import WHITE_SPACE, clean_text
-from tastegrid.operators.lookups import look_up
+from tastegrid.llm.texts import WHITE_SPACE, map_texts, nest, split_lines, to_structs
 from tastegrid.runtime.scratch import materialize, materialize_outcome
 
 MIN_CHARS = 50
@@ -75,27 +77,29 @@ def remove_repeated_runs(
     changes = {"text": F.coalesce(shortened(affected, "runs"), text)}
     if count_column:
         changes[count_column] = F.coalesce("removed", F.lit(0))
-    rows = look_up(keyed_rows(documents), cuts, "document", "left")
+    rows = keyed_rows(documents).join(cuts, "document", "left")
     if drop_emptied:
-        rows = rows.where(F.col("runs").isNull() | (F.col("removed") < F.size(_filled_lines(text))))
+        filled = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
+        rows = rows.where(F.col("runs").isNull() | (F.col("removed") < F.size(filled)))
     return plain_rows(rows, **changes)
 
 
-def _filled_lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-
-
 def _repeated_lines(documents: DataFrame) -> DataFrame:
     """``sequence, position, chars, symbol`` of the lines that occur more than once."""
 
-    def describe(line: Column) -> Column:
-        return F.struct(F.unhex(F.md5(line)).alias("digest"), F.length(line).alias("chars"))
+    def describe(texts: pa.StringArray) -> pa.ListArray:
+        distinct, codes, counts = split_lines(texts)
+        digests = map(xxhash.xxh3_128_digest, to_array(distinct.cast(pa.binary())))
+        lines = to_structs(digest=pa.array(digests, pa.binary()), chars=pc.utf8_length(distinct))
+        return nest(counts, lines.take(codes))
 
-    filled = _filled_lines(clean_text())
+    described = map_texts(describe, "array<struct<digest:binary, chars:int>>")
+    # For a plain explode Spark would add a filter that describes every text a second time.
     lines = materialize(
-        documents.select(document_key(), F.transform(filled, describe).alias("lines"))
-        .select(F.col("document").alias("sequence"), F.posexplode_outer("lines"))
-        .select("sequence", F.col("pos").alias("position"), "col.*")
+        documents.select(document_key(), described.alias("lines"))
+        .select("document", F.posexplode_outer("lines"))
+        .select("document", "pos", "col.*")
+        .toDF(*PLACE, "digest", "chars")
     ).where("position IS NOT NULL")
     repeated = lines.groupBy("digest").count().where("count > 1")
     line_ids = repeated.select("digest", F.monotonically_increasing_id().alias("symbol"))

@@ -9,18 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import DEFAULT_SEED, random_bits
-from tastegrid.kernels.batches import list_lengths, to_array, to_matrix, to_vectors
+from tastegrid.kernels.batches import to_array, to_matrix, to_vectors
 from tastegrid.llm.boosting import Boosting, Forest, fit_forest
 from tastegrid.llm.tables import attach
 from tastegrid.llm.texts import (
     Words,
     byte_lengths,
-    encode_words,
     joined_bytes,
     map_texts,
     run_numbers,
     run_remainders,
     run_sums,
+    split_lines,
     split_words,
     to_structs,
 )
@@ -115,7 +115,7 @@ def statistics(texts: pa.StringArray) -> dict[str, np.ndarray]:
         return per_text(run_sums(hits, byte_lengths(vocabulary)))
 
     own_codes, n_distinct_words = _number_within_texts(words)
-    lines = _lines_with_words(texts)
+    lines = split_lines(texts)
     return {
         "n_words": words.counts,
         "word_chars": per_text(pc.utf8_length(vocabulary)),
@@ -151,13 +151,6 @@ def _features(counts: Mapping[str, np.ndarray]) -> np.ndarray:
     return np.column_stack([counts[a] / np.maximum(counts[b], 1) for a, b, _ in FEATURES])
 
 
-def _lines_with_words(texts: pa.StringArray) -> Words:
-    lists = pc.split_pattern(texts, "\n")
-    lines = lists.flatten()
-    filled = byte_lengths(pc.ascii_ltrim_whitespace(lines)) > 0
-    return encode_words(lines.filter(filled), run_sums(filled, list_lengths(lists)))
-
-
 def _number_within_texts(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Codes that are equal for equal words of one text only, and each text's number of them."""
     size = max(len(words.vocabulary), 1)

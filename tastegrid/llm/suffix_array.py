@@ -1,16 +1,24 @@
 """A suffix array and its longest common prefixes, built on the cluster by prefix doubling.
 
-Round k ranks every suffix by its first 2^k symbols, from the ranks of its two halves (Manber and
-Myers, SIAM Journal on Computing 1993). Each round is one range-partitioned sort whose key ends in
-the position, so even a third of all suffixes being equal leaves the tasks level.
+Once suffixes are ranked by their first h symbols, the ranks at i and i + h rank them by 2h (Manber
+and Myers, SIAM Journal on Computing 1993). Two refinements save shuffles (Dementiev, Kärkkäinen,
+Mehnert and Sanders, JEA 2008): one sort does several doublings at once, and a suffix is set aside
+as soon as it has been compared to its end.
+
+Sorts are partitioned by range on a key that ends in the position, so the tasks stay level even if
+a third of all suffixes are equal.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.kernels.batches import Batches, to_array
+from tastegrid.kernels.batches import Batches, list_entries, to_array
 from tastegrid.runtime.frames import small_table
 from tastegrid.runtime.scratch import materialize, materialize_outcome
 
@@ -18,85 +26,114 @@ PLACE = ["sequence", "position"]
 
 # The rank of what follows the end of a suffix.
 _END = -1
+# A sort tells suffixes apart by their ``key``, within the classes of their old ``rank``.
+_LEVELS = ("rank", "key")
 
 
-def suffix_array(symbols: DataFrame) -> DataFrame:
+def suffix_array(symbols: DataFrame, doublings_per_sort: int = 3) -> DataFrame:
     """Add ``order`` and ``lcp`` to a stored table of ``sequence, position, symbol, length``.
 
     Each row starts a suffix of ``length`` symbols at consecutive positions of its sequence; symbols
     are numbers from 0. ``order`` counts the suffixes from 0 in lexicographic order, equal ones by
     sequence and position. ``lcp`` is the number of leading symbols shared with the suffix before.
     """
-    return materialize_outcome(symbols.sparkSession, lambda: _sorted_suffixes(symbols))
+    parts = 1 << doublings_per_sort
+    return materialize_outcome(symbols.sparkSession, lambda: _sorted_suffixes(symbols, parts))
 
 
-def _sorted_suffixes(symbols: DataFrame) -> DataFrame:
+def _sorted_suffixes(symbols: DataFrame, parts: int) -> DataFrame:
     longest = symbols.agg(F.max("length")).first()[0] or 0
-    in_sequence = Window.partitionBy("sequence").orderBy("position")
-    ranked, classes, levels = symbols.withColumn("rank", F.col("symbol")), None, []
+    in_sequence = Window.partitionBy("sequence")
+    by_position = in_sequence.orderBy("position")
+    columns = [*symbols.columns, "longest", "rank"]
+    ranked = symbols.withColumns(
+        {"longest": F.max("length").over(in_sequence), "rank": F.lit(0).cast("bigint")}
+    )
+    known, compared, settled, keys = 1, "symbol", [], {}
     while True:
-        known = 1 << len(levels)
-        following = F.when(F.col("length") > known, F.lead("rank", known).over(in_sequence))
-        halves = ranked.select(*symbols.columns, "rank", following.otherwise(_END).alias("next"))
-        refined, refined_classes = _rank_pairs(halves)
-        # Once a doubling splits no class, no later one can.
-        if refined_classes == classes:
-            break
-        levels.append(ranked.select(*PLACE, "rank"))
-        ranked, classes = refined, refined_classes
-        if 2 * known >= longest:
-            break
-    return _with_common_prefixes(ranked, levels).select(*symbols.columns, "order", "lcp")
-
-
-def _rank_pairs(halves: DataFrame) -> tuple[DataFrame, int]:
-    """Sort by ``rank, next`` into ``order``, and count the distinct pairs.
-
-    The new ``rank`` of a row is the order of the first row with its pair. Tasks number their own
-    ranges, and one summary per range tells which classes go on from the range before.
-    """
-    key = ["rank", "next", *PLACE]
-    ranged = halves.repartitionByRange(*key).sortWithinPartitions(*key)
+        ahead = (
+            F.when(F.col("length") > step, F.lead(compared, step).over(by_position))
+            for step in range(known, parts * known, known)
+        )
+        key = F.array(compared, *(rank.otherwise(_END) for rank in ahead)).alias("key")
+        keyed = ranked.where(F.col("longest") >= known).select(*columns, key)
+        numbered = _sorted_ranges(keyed.where(F.col("length") >= known))
+        refined, has_split = _refine(numbered)
+        keys[known], refined = numbered.select(*PLACE, "key"), refined.select(*columns, "order")
+        known, compared = parts * known, "rank"
+        ranked = reduce(DataFrame.union, settled, refined)
+        # Once a sort splits no class, no later one can.
+        if known > longest or not has_split:
+            return _with_common_prefixes(ranked, keys).select(*symbols.columns, "order", "lcp")
+        settled.append(refined.where(F.col("length") < known))
+
+
+def _sorted_ranges(keyed: DataFrame) -> DataFrame:
+    """Store whole classes sorted by ``key``, in ranges that each task numbers on its own."""
+    order = [F.col("key")[0], "key", *PLACE]
+    ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("range", F.spark_partition_id())
-    schema = f"{ranged.schema.toNullable().toDDL()}, index bigint, start bigint"
-    numbered = materialize(ranged.mapInArrow(_number_range, schema))
+    numbers = "index bigint, rank_start bigint, key_start bigint"
+    return materialize(
+        ranged.mapInArrow(_number_range, f"{ranged.schema.toNullable().toDDL()}, {numbers}")
+    )
+
 
-    pair = F.struct("rank", "next")
-    summaries = numbered.groupBy("range").agg(
-        F.count("*"), F.count_if(F.expr("index = start")), F.max("start"), F.min(pair), F.max(pair)
+def _refine(numbered: DataFrame) -> tuple[DataFrame, bool]:
+    """Give sorted ranges their new ``rank`` and ``order``, and say whether any class was split.
+
+    A suffix's rank is the order of the first one in its class. One summary per range tells which
+    classes go on from the range before.
+    """
+
+    def ends(level: str) -> Column:
+        return F.struct(F.min(level), F.max(level), F.max(f"{level}_start")).alias(level)
+
+    is_split = F.bool_or(F.expr("key_start > rank_start")).alias("is_split")
+    summary = F.count("*").alias("size"), is_split, *map(ends, _LEVELS)
+    ranges = sorted(numbered.groupBy("range").agg(*summary).collect())
+    shifts = list(accumulate((each.size for each in ranges), initial=0))
+    firsts = [list(_first_starts((each[level] for each in ranges), shifts)) for level in _LEVELS]
+    table = small_table(
+        numbered.sparkSession,
+        zip((each.range for each in ranges), shifts, *firsts),
+        "range int, shift bigint, first_rank bigint, first_key bigint",
     )
-    shifts, offset, classes, open_pair, open_rank = [], 0, 0, None, 0
-    for number, size, distinct, last_start, first_pair, last_pair in sorted(summaries.collect()):
-        goes_on = first_pair == open_pair
-        first_rank = open_rank if goes_on else offset
-        shifts.append((number, offset, first_rank))
-        open_pair, open_rank = last_pair, offset + last_start if last_start else first_rank
-        offset, classes = offset + size, classes + distinct - goes_on
-
-    table = small_table(halves.sparkSession, shifts, "range int, shift bigint, first_rank bigint")
-    ranked = numbered.join(F.broadcast(table), "range").select(
-        *halves.drop("rank", "next").columns,
-        F.expr("if(start = 0, first_rank, shift + start) AS rank"),
-        F.expr("shift + index AS order"),
+    old, new = (f"if({level}_start = 0, first_{level}, shift + {level}_start)" for level in _LEVELS)
+    refined = numbered.join(F.broadcast(table), "range").selectExpr(
+        *numbered.drop("rank").columns,
+        f"rank + {new} - {old} AS rank",
+        f"rank + shift + index - {old} AS order",
     )
-    return ranked, classes
+    return refined, firsts[0] != firsts[1] or any(each.is_split for each in ranges)
+
+
+def _first_starts(ends: Iterable[tuple], shifts: list[int]) -> Iterator[int]:
+    """Where the run of each range's first value starts, which may be in an earlier range."""
+    open_value, open_start = None, 0
+    for (first_value, last_value, last_start), shift in zip(ends, shifts):
+        start = open_start if first_value == open_value else shift
+        open_value, open_start = last_value, shift + last_start if last_start else start
+        yield start
 
 
 def _number_range(batches: Batches) -> Batches:
-    """Add each row's ``index`` in its sorted range, and the index where its pair first occurs."""
-    seen, start, previous = 0, 0, [_END, _END]
+    """Add each row's ``index`` in its sorted range, and those where its rank and its key start."""
+    seen, last = 0, dict.fromkeys(_LEVELS, (None, 0))
     for batch in filter(len, batches):
-        pairs = np.column_stack([to_array(batch["rank"]), to_array(batch["next"])])
-        is_new = (pairs != np.vstack([previous, pairs[:-1]])).any(axis=1)
-        indexes = seen + np.arange(len(pairs))
-        starts = np.maximum.accumulate(np.where(is_new, indexes, start))
-        seen, start, previous = seen + len(pairs), starts[-1], pairs[-1]
-        batch = batch.append_column("index", pa.array(indexes))
-        yield batch.append_column("start", pa.array(starts))
+        indexes = seen + np.arange(batch.num_rows)
+        seen, batch = seen + batch.num_rows, batch.append_column("index", pa.array(indexes))
+        for level, entries in zip(_LEVELS, (to_array(batch["rank"]), list_entries(batch["key"]))):
+            values, (previous, start) = entries.reshape(batch.num_rows, -1), last[level]
+            is_new = np.append(np.any(values[0] != previous), np.diff(values, axis=0).any(axis=1))
+            starts = np.maximum.accumulate(np.where(is_new, indexes, start))
+            last[level] = values[-1], starts[-1]
+            batch = batch.append_column(f"{level}_start", pa.array(starts))
+        yield batch
 
 
-def _with_common_prefixes(ranked: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Compare each suffix with the one before, by the ranks of ever shorter prefixes.
+def _with_common_prefixes(ranked: DataFrame, keys: dict[int, DataFrame]) -> DataFrame:
+    """Compare each suffix with the one before, by the ``keys`` of ever shorter parts.
 
     Most neighbours are equal or differ at once, and need no lookup.
     """
@@ -108,11 +145,12 @@ def _with_common_prefixes(ranked: DataFrame, levels: list[DataFrame]) -> DataFra
     pairs = materialize(pairs.withColumn("lcp", plain))
 
     open_pairs = pairs.where("lcp IS NULL").withColumn("lcp", F.lit(0))
-    for level, ranks in reversed(list(enumerate(levels))):
+    for size, table in sorted(keys.items(), reverse=True):
         for prefix, name in (("", "mine"), ("before.", "theirs")):
             at = F.expr(f"at_sequence = {prefix}sequence AND at_position = {prefix}position + lcp")
-            found = open_pairs.join(ranks.toDF("at_sequence", "at_position", "found"), at, "left")
+            found = open_pairs.join(table.toDF("at_sequence", "at_position", "found"), at, "left")
             open_pairs = found.withColumnRenamed("found", name).drop("at_sequence", "at_position")
-        step = F.when(F.col("mine") == F.col("theirs"), 1 << level).otherwise(0)
+        first_unequal = F.array_position(F.zip_with("mine", "theirs", lambda a, b: a != b), True)
+        step = size * F.coalesce(first_unequal.cast("int") - 1, F.lit(0))
         open_pairs = open_pairs.withColumn("lcp", F.col("lcp") + step).drop("mine", "theirs")
     return pairs.where("lcp IS NOT NULL").unionByName(open_pairs)

@@ -71,7 +71,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def release_memory() -> None:
-    """Hand free memory back to the system. A reused worker would otherwise keep its peak for good."""
+    """Hand free memory back to the system. A reused worker would otherwise keep its peak."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 
@@ -104,6 +104,14 @@ def split_words(texts: pa.StringArray) -> Words:
     return encode_words(words.filter(present), run_sums(present, list_lengths(lists)))
 
 
+def split_lines(texts: pa.StringArray) -> Words:
+    """The lines between line feeds that hold a word, as if they were words themselves."""
+    lists = pc.split_pattern(texts, "\n")
+    lines = lists.flatten()
+    filled = (byte_lengths(lines) > 0) & ~to_array(pc.ascii_is_space(lines))
+    return encode_words(lines.filter(filled), run_sums(filled, list_lengths(lists)))
+
+
 def cut_words(texts: pa.StringArray, find_starts: Callable[[np.ndarray], np.ndarray]) -> Words:
     """Cut texts, losing no byte, wherever ``find_starts`` marks one of their joined bytes."""
     data, offsets = joined_bytes(texts), offsets_of(byte_lengths(texts))

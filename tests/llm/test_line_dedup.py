@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from os.path import commonprefix
 
 import pytest
@@ -14,18 +15,18 @@ from tests.support.settings import NO_BROADCAST
 
 
 def scanned_in_order(rows, min_chars=MIN_CHARS, min_lines=1):
-    """``doc_id, text, removed`` by remembering every shortest run that was seen so far."""
-    seen, results = set(), {}
+    """``doc_id, text, removed`` by comparing each line's sequel with all its earlier sequels."""
+    sequels, results = defaultdict(list), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines = (text or "").split("\n")
         filled, gone = [n for n, line in enumerate(lines) if words_of(line)], set()
-        for start in range(len(filled)):
-            for end in range(start + min_lines, len(filled) + 1):
-                run = tuple(lines[n] for n in filled[start:end])
-                if sum(map(len, run)) >= min_chars:
-                    gone.update(range(start, end) if run in seen else ())
-                    seen.add(run)
-                    break
+        compared = [lines[n] for n in filled]
+        for start, line in enumerate(compared):
+            shared = (commonprefix([compared[start:], earlier]) for earlier in sequels[line])
+            run = max(shared, key=len, default=[])
+            if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+                gone.update(range(start, start + len(run)))
+            sequels[line].append(compared[start:])
         cut = {n for at in gone for n in range(filled[at], filled[at + (at + 1 in gone)] + 1)}
         kept = "\n".join(line for n, line in enumerate(lines) if n not in cut)
         results[doc_id, text] = (doc_id, text and kept, len(gone))
@@ -37,7 +38,8 @@ def test_the_job_equals_a_scan_in_order(spark, sample):
     assert_rows(deduplicated_lines(spark, sample), expected)
 
 
-def test_suffixes_are_sorted_with_their_common_prefixes_and_repeats(spark, configured):
+@pytest.mark.parametrize("doublings", [1, 3])
+def test_suffixes_are_sorted_with_their_common_prefixes_and_repeats(spark, configured, doublings):
     rng = random.Random(8)
     sequences = [[rng.choice([0, 0, 5, 9]) for _ in range(rng.randint(1, 12))] for _ in range(30)]
     sequences += [[0] * 21, [0] * 20 + [5], sequences[0], sequences[0]]
@@ -46,7 +48,7 @@ def test_suffixes_are_sorted_with_their_common_prefixes_and_repeats(spark, confi
     shared = [0, *(len(commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:]))]
     schema = "sequence bigint, position int, symbol bigint, length int"
     with configured(SEVERAL_TASKS):
-        result = suffix_array(small_table(spark, sorted(rows), schema))
+        result = suffix_array(small_table(spark, sorted(rows), schema), doublings)
     assert_rows(result, [(*row, at, lcp) for at, (row, lcp) in enumerate(zip(rows, shared))])
 
     def repeat(suffix, *place):
