@@ -45,8 +45,8 @@ FEATURES = (
 )
 
 _REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_VERDICT = {"base_failed": "boolean", "kept": "boolean", "quality_score": "double"}
-_COLUMNS = dict.fromkeys(_REPORTED, "bigint") | _VERDICT
+_OUTCOME = {"base_failed": "boolean", "kept": "boolean", "quality_score": "double"}
+_COLUMNS = dict.fromkeys(_REPORTED, "bigint") | _OUTCOME
 _REPEAT_WINDOW = 3
 
 
@@ -61,7 +61,8 @@ def fit_quality_model(
 
     The examples are drawn by a hash of their ids, so any layout of the tables gives the same model.
     Labels with a null, another value or an unknown id are ignored, and several labels of one id are
-    averaged. Without any example the model is undecided, and keeps every text.
+    averaged. Texts that fail the base rules are no examples, as the trees never judge their like.
+    Without any example the model is undecided, and keeps every text.
     """
     draw = random_bits(seed, F.col("doc_id"))
     chosen = (
@@ -72,14 +73,21 @@ def fit_quality_model(
         .orderBy(draw)
         .limit(max_examples)
     )
-    features = map_texts(lambda texts: to_vectors(_features(statistics(texts))), "array<double>")
+
+    def describe(texts: pa.StringArray) -> pa.StructArray:
+        counts = statistics(texts)
+        return to_structs(features=to_vectors(_features(counts)), passes=~_fails_base(counts))
+
+    described = map_texts(describe, "features array<double>, passes boolean")
     examples = (
         attach(documents.select("doc_id", "text"), chosen, "doc_id")
-        .select("doc_id", "label", features.alias("features"))
+        .select("doc_id", "label", described.alias("text"))
+        .select("doc_id", "label", "text.*")
         .orderBy(draw, "features")
         .limit(max_examples)
         .toArrow()
     )
+    examples = examples.filter(examples["passes"])
     trends = np.array([trend for *_, trend in FEATURES])
     matrix = to_matrix(examples["features"], len(FEATURES))
     return fit_forest(matrix, to_array(examples["label"]), trends, boosting)
@@ -134,9 +142,7 @@ def statistics(texts: pa.StringArray) -> dict[str, np.ndarray]:
 def _assessment(model: Forest, min_score: float) -> Column:
     def assess(texts: pa.StringArray) -> pa.StructArray:
         counts = statistics(texts)
-        repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
-        failed = (counts["n_words"] < MIN_WORDS) | repetitive
-        scores = model.probabilities(_features(counts))
+        failed, scores = _fails_base(counts), model.probabilities(_features(counts))
         return to_structs(
             **{name: counts[name] for name in _REPORTED},
             base_failed=failed,
@@ -147,6 +153,11 @@ def _assessment(model: Forest, min_score: float) -> Column:
     return map_texts(assess, ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items()))
 
 
+def _fails_base(counts: Mapping[str, np.ndarray]) -> np.ndarray:
+    is_repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
+    return (counts["n_words"] < MIN_WORDS) | is_repetitive
+
+
 def _features(counts: Mapping[str, np.ndarray]) -> np.ndarray:
     return np.column_stack([counts[a] / np.maximum(counts[b], 1) for a, b, _ in FEATURES])
 
