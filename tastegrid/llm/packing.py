@@ -55,8 +55,8 @@ def cut_documents(
 
     def cut(batches: Batches) -> Batches:
         encoder = None
-        # Larger slices repeat fewer words.
-        for batch in sliced_batches(batches, 2 * SLICE_BYTES):
+        # Smaller slices leave room for the tokenizer and the words that it remembers.
+        for batch in sliced_batches(batches, SLICE_BYTES // 2):
             encoder = encoder or TextEncoder(tokenizer_file.value)
             ids, totals = with_end(encoder.encode(batch["text"]), end_id)
             counts = -(-totals // capacity)

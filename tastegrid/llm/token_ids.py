@@ -1,18 +1,20 @@
-"""The ids of texts under a ``tokenizers`` file, encoding each distinct word of a batch once."""
+"""The ids of texts under a ``tokenizers`` file, encoding each distinct word of a task once."""
 
 import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tastegrid.kernels.batches import list_lengths, offsets_of, to_array
 from tastegrid.llm.texts import byte_lengths, cut_bytes, cut_words, joined_bytes, nest
 
-_SPACE = ord(" ")
+_SPACE, _LINE_FEED, _COMMA, _STOP = _CUT_BEFORE = b" \n,."
 # The first bytes of all white space beyond ASCII: of two bytes, and of three.
 _TWO_BYTE_LEAD, _THREE_BYTE_LEADS = 0xC2, (0xE1, 0xE3)
 _WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 500_000
 
 
 class TextEncoder:
@@ -25,13 +27,22 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text, exactly as the tokenizer gives them for the whole text."""
         if self._token_bytes is None:
             return self._encode_each(texts)
-        words = cut_words(texts, _word_starts)
-        return words.spell(self._encode_words(words.vocabulary))
+        words = cut_words(texts, lambda data: _word_starts(data) | _punctuation_starts(data))
+        places = to_array(pc.index_in(words.vocabulary, self._words).fill_null(-1))
+        is_new = places < 0
+        places = np.where(is_new, len(self._words) + np.cumsum(is_new) - 1, places)
+        new_words = words.vocabulary.filter(is_new)
+        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        # Frequent words come early, so those are the ones to remember.
+        self._words = pa.concat_arrays([self._words, new_words])[:_REMEMBERED_WORDS]
+        self._ids = ids[:_REMEMBERED_WORDS]
+        return words.spell(ids.take(places))
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """Encode many words per call, and part their ids again by the bytes that each id covers."""
@@ -56,8 +67,8 @@ def with_end(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces that follow something other than white space. No byte-level token spans them."""
-    is_start = data == _SPACE
+    """The spaces and line feeds that begin white space. No byte-level token spans such a place."""
+    is_start = (data == _SPACE) | (data == _LINE_FEED)
     spaces = np.flatnonzero(is_start)
     last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     low, high = _THREE_BYTE_LEADS
@@ -66,6 +77,12 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return is_start
 
 
+def _punctuation_starts(data: np.ndarray) -> np.ndarray:
+    """The commas and stops after an ASCII letter, before which a byte-level token always ends."""
+    before = np.roll(data, 1) | 0x20
+    return ((data == _COMMA) | (data == _STOP)) & (before >= ord("a")) & (before <= ord("z"))
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     """The bytes that each id covers, if the tokenizer is a plain byte-level BPE."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
@@ -78,7 +95,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(byte in vocabulary for byte in pre_tokenizers.ByteLevel.alphabet())
-        and not any(t.lstrip or t.rstrip or " " in t.content for t in added.values())
+        and not any(t.lstrip or t.rstrip or t.single_word for t in added.values())
+        and not any(set(t.content.encode()) & set(_CUT_BEFORE) for t in added.values())
     )
     if not is_plain:
         return None

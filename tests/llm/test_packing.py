@@ -77,10 +77,12 @@ def test_equal_rows_are_placed_apart_and_bad_lengths_refused(spark):
 @pytest.mark.parametrize("file", [TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_words_once_changes_no_id(file):
     rng, contents = random.Random(13), read_tokenizer_file(file)
-    parts = [*"ab1.é漢🙂'\n\t\r\x1c\x85\xa0 　   ", "'s", " the", "<|endoftext|>"]
+    parts = [*"abZ1.,é漢🙂'\n\t\r\x1c\x85\xa0 　   ", "'s", " the", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3_000)]
     expected = Tokenizer.from_buffer(contents).encode_batch(texts, add_special_tokens=False)
-    assert TextEncoder(contents).encode(pa.array(texts)).to_pylist() == [e.ids for e in expected]
+    encoder = TextEncoder(contents)
+    for rows in (slice(1), slice(2_000), slice(1_000, None), slice(5)):
+        assert encoder.encode(pa.array(texts[rows])).to_pylist() == [e.ids for e in expected[rows]]
 
 
 @settings(deadline=None, database=None)
