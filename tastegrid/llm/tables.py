@@ -18,10 +18,17 @@ SCHEMAS = {
 }
 
 _LAST_ID = 2**63 - 1
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of ``<folder>/<name>.parquet``."""
+    """The declared columns of ``<folder>/<name>.parquet``.
+
+    Spark's usual batches are far too large for whole documents, and are held outside the heap and
+    again in Python. So this also bounds the session's batches, unless it has a bound of its own.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

@@ -64,8 +64,9 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
     After the last one, the memory that working on them has left free is released.
     """
-    starts = offsets_of(byte_lengths(texts) + _BYTES_PER_ROW)[:-1]
-    firsts = np.flatnonzero(np.diff(starts // limit, prepend=-1))
+    offsets = offsets_of(byte_lengths(texts) + _BYTES_PER_ROW)
+    numbers = offsets[:-1] * round(offsets[-1] / limit) // max(offsets[-1], 1)
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
     yield from (slice(*rows) for rows in pairwise([*firsts.tolist(), len(texts)]))
     release_memory()
 
