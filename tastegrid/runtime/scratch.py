@@ -18,6 +18,8 @@ from tastegrid.runtime.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _application_folders_lock = threading.Lock()
 _scoped_folder: ContextVar[OwnFolder | None] = ContextVar("scoped_folder", default=None)
@@ -68,9 +70,17 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
 
 
 def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Keep the table that ``steps`` end in, and remove the scratch tables made on the way."""
-    with scratch_scope(spark) as keep:
-        return keep(materialize, steps())
+    """Keep the table that ``steps`` end in, but no scratch table or shuffle made on the way.
+
+    Spark would otherwise hold on to shuffle files until its next garbage collection.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope(spark) as keep:
+            return keep(materialize, steps())
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def freeze_partitions(frame: DataFrame) -> DataFrame:

@@ -1,9 +1,16 @@
+import time
 from unittest.mock import Mock
 
 import pytest
 
 from tastegrid.runtime.limits import is_broadcast_by_spark
-from tastegrid.runtime.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
+from tastegrid.runtime.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    materialize_outcome,
+    scratch_scope,
+    shared_folder,
+)
 from tastegrid.runtime.threads import run_together
 
 
@@ -44,3 +51,21 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(size).count for size in range(9)]) == list(range(9))
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_an_outcome_leaves_no_shuffle_behind(spark):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+
+    def shuffles():
+        return set(tracker.shuffleStatuses().keys().mkString(" ").split())
+
+    def steps():
+        return materialize(spark.range(100).repartition(3)).selectExpr("id % 7").distinct()
+
+    before = shuffles()
+    outcome = materialize_outcome(spark, steps)
+    deadline = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffles() <= before
+    assert outcome.count() == 7
