@@ -88,7 +88,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
 
     rare_hashes = map_texts(rare_words, "array<bigint>").alias("hashes")
     wanted = documents.select(document_key(), rare_hashes)
-    answers = materialize(
+    answers = (
         wanted.select("document", F.explode(F.array_distinct("hashes")).alias("hash"))
         .join(lexicon.where(~is_frequent), "hash")
         .groupBy("document")
@@ -100,7 +100,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
         F.col("doc_id").cast("bigint"),
         map_texts(_compressed, "binary").alias("text"),
     )
-    answered = rows.join(answers, "document", "left")
+    answered = rows.join(materialize_outcome(spark, lambda: answers), "document", "left")
     schema = "doc_id bigint, ids array<int>, round_trip boolean"
     return answered.select("doc_id", "text", "rare").mapInArrow(assemble, schema)
 
