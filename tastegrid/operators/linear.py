@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import DEFAULT_SEED, random_bits
 from tastegrid.functions.numbers import is_finite
-from tastegrid.functions.vectors import all_finite
+from tastegrid.functions.vectors import all_finite, dot
 from tastegrid.kernels.batches import to_array, to_matrix
 from tastegrid.kernels.draws import uniform_draws
 from tastegrid.operators.catalogue import Catalogue
@@ -53,6 +53,16 @@ def predict_linear(points: DataFrame, models: DataFrame, width: int) -> DataFram
     )
 
 
+def with_predictions(points: DataFrame, model: DataFrame) -> DataFrame:
+    """Add each point's ``prediction`` under a model of one ``feature, weight`` row per feature.
+
+    The points may have no null feature. The weights become constants, so nothing is joined.
+    """
+    weights = to_array(model.select("feature", "weight").toArrow().sort_by("feature")["weight"])
+    prediction = dot("features", "_weights", len(weights)).alias("prediction")
+    return points.withColumn("_weights", F.lit(weights)).select(*points.columns, prediction)
+
+
 def mean_squared_error(predictions: DataFrame) -> DataFrame:
     """Each model's number of ``points``, ``mse`` and ``bias``, the mean residual."""
     residual = F.col("residual")

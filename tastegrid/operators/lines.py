@@ -67,9 +67,13 @@ def parse_position_lines(lines: DataFrame, shape: Sequence[int]) -> DataFrame:
 
 
 def usual_width(lines: DataFrame) -> int:
-    """The number of features that most lines with a comma have, the smaller on a tie; else 1."""
-    commas = _commas()
-    return lines.where(commas > 0).agg(F.mode(commas, deterministic=True)).first()[0] or 1
+    """The number of features that most numeric lines have, the larger on a tie; 1 without any.
+
+    Lines without a comma or with a bad field have no say, however many they are.
+    """
+    numeric = _with_numbers(lines).where((F.col("commas") > 0) & _is_numeric())
+    votes = numeric.groupBy("commas").count()
+    return votes.agg(F.max_by("commas", F.struct("count", "commas"))).first()[0] or 1
 
 
 def parse_point_lines(lines: DataFrame, width: int) -> DataFrame:
@@ -78,15 +82,14 @@ def parse_point_lines(lines: DataFrame, width: int) -> DataFrame:
     ``status`` is the first of blank, wrong_width, not_numeric and ok that applies. ``label`` and
     ``features`` are set for ok lines only.
     """
-    typed = lines.withColumns({"commas": _commas(), "numbers": parse_decimal_list(F.col("line"))})
     status = (
         F.when(strip_padding(F.col("line")) == "", "blank")
         .when(F.col("commas") != width, "wrong_width")
-        .when(F.forall("numbers", F.isnotnull) & all_finite("numbers"), "ok")
+        .when(_is_numeric(), "ok")
         .otherwise("not_numeric")
     )
     values = {"label": F.get("numbers", width), "features": F.slice("numbers", 1, width)}
-    return _with_status(typed, status, values)
+    return _with_status(_with_numbers(lines), status, values)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -106,8 +109,13 @@ def format_play_lines(cells: DataFrame) -> DataFrame:
     return cells.select(F.concat_ws("\t", *fields).alias("line"))
 
 
-def _commas() -> Column:
-    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+    return lines.withColumns({"commas": commas, "numbers": parse_decimal_list(F.col("line"))})
+
+
+def _is_numeric() -> Column:
+    return F.forall("numbers", F.isnotnull) & all_finite("numbers")
 
 
 def _with_play_status(checked: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from tastegrid.operators.linear import (
     summarise,
     summarise_subsets,
     usable_points,
+    with_predictions,
 )
 from tastegrid.operators.lines import accepted_rows, quarantined_lines
 from tastegrid.operators.matrix import arrange
@@ -45,6 +46,7 @@ from tastegrid.sources.tables import FEATURES, Tables
 WEIGHT_SCHEMA = "feature int, weight double, points bigint, mse double"
 
 _TRACE_SCHEMA = "iteration int, run int, mse double, weight_length double, move_length double"
+_PREDICTION_SCHEMA = "line_id bigint, width int, label double, prediction double"
 
 
 def regression_train_from_files(
@@ -60,19 +62,43 @@ def regression_train_from_files(
 
     Reads the files at ``text``, or else the ``point_lines`` table. Writes ``quarantine`` and the
     ``model`` with its training error. The model is empty if the weights stop being finite. A
-    ``width`` of 0 means that of most lines.
+    ``width`` of 0 means that of most numeric lines.
     """
     parsed, width = parsed_points(Tables(spark, folder), text, width)
-    error = squared_error(accepted_rows(parsed), width)
-    origin = Step.origin(width)
-    *_, last = origin, *descend(error, origin, iterations, step_size)
-    model = weight_table(spark, error, last.weights).select(
-        "feature", "weight", "points", F.lit(last.iteration).alias("iterations"), "mse"
-    )
+    model = _descended(accepted_rows(parsed), width, iterations, step_size)
     Store(spark, output).put(model=model, quarantine=quarantined_lines(parsed)).commit()
     return model
 
 
+def regression_train_then_predict(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    text: str | None = None,
+    iterations: int = MAX_ITERATIONS,
+    step_size: float = STEP_SIZE,
+) -> DataFrame:
+    """Train on comma-separated lines of unknown width, and predict them from the saved model.
+
+    Reads the files at ``text``, or else the ``point_lines`` table. The points are the numeric lines
+    with the commonest number of fields. That number, label included, is the ``width`` column of the
+    ``model`` and the ``predictions``. Other lines go to ``quarantine``. Without points, or if the
+    weights stop being finite, there is no model and nothing is predicted.
+    """
+    parsed, features = parsed_points(Tables(spark, folder), text, width=0)
+    points, width = accepted_rows(parsed), F.lit(features + 1).alias("width")
+    model = _descended(points, features, iterations, step_size).select("*", width)
+    store = Store(spark, output)
+    if model.isEmpty():
+        store.withdraw("model")
+        predictions = small_table(spark, [], _PREDICTION_SCHEMA)
+    else:
+        predicted = with_predictions(points, store.put(model=model).read("model"))
+        predictions = predicted.select("line_id", width, "label", "prediction")
+    store.put(predictions=predictions, quarantine=quarantined_lines(parsed))
+    return store.commit().read("predictions")
+
+
 def linear_least_squares(spark: SparkSession, folder: str, width: int = FEATURES) -> DataFrame:
     """Fit the linear model exactly, in one pass; of equally good weights, take the shortest."""
     summary = summarise(_points(spark, folder, width), width)
@@ -240,5 +266,13 @@ def weight_table(spark: SparkSession, error: SquaredError, weights: np.ndarray)
     return small_table(spark, rows, WEIGHT_SCHEMA)
 
 
+def _descended(points: DataFrame, width: int, iterations: int, step_size: float) -> DataFrame:
+    error, origin = squared_error(points, width), Step.origin(width)
+    *_, last = origin, *descend(error, origin, iterations, step_size)
+    return weight_table(points.sparkSession, error, last.weights).select(
+        "feature", "weight", "points", F.lit(last.iteration).alias("iterations"), "mse"
+    )
+
+
 def _points(spark: SparkSession, folder: str, width: int) -> DataFrame:
     return usable_points(Tables(spark, folder).read("labeled_points"), width)

@@ -118,6 +118,11 @@ class Store:
         self._rewrite_small_parts(name)
         return self
 
+    def withdraw(self, name: str) -> Self:
+        """Leave a table out of the next version. Earlier versions keep it."""
+        self._tables.pop(name, None)
+        return self
+
     def new_folder(self, name: str) -> str:
         """An unused path below ``location``, for the next version."""
         return f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"

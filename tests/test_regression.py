@@ -1,3 +1,6 @@
+import re
+from itertools import repeat
+from statistics import multimode
 from unittest.mock import patch
 
 import numpy as np
@@ -103,6 +106,44 @@ def test_the_width_can_be_taken_from_the_lines(spark, tmp_path, output):
     assert_rows(quarantine, [(1, "points.csv", "wrong_width", "only,two")])
 
 
+def test_predictions_come_from_the_saved_model(spark, data, output):
+    predictions = regression.regression_train_then_predict(spark, data.folder, output)
+    numeric = {row["line_id"]: numbers_in(row["line"]) for row in data.rows("point_lines")}
+    width = max(multimode(len(row) for row in numeric.values() if len(row) > 1), default=2)
+    points = {line: row for line, row in numeric.items() if len(row) == width}
+    table = np.array(list(points.values())).reshape(-1, width)
+    features, labels, expected = table[:, :-1], table[:, -1], []
+    if points:
+        *_, (_, weights, _, _) = dense.descent(features, labels)
+        expected = zip(points, repeat(width), labels, features @ weights)
+        saved = Store(spark, output).read("model").select("feature", "weight", "width", "mse")
+        error = dense.mse(features, labels, weights)
+        assert_rows(saved, [(i, w, width, error) for i, w in enumerate(weights)])
+    assert_rows(predictions, expected)
+
+
+def numbers_in(line):
+    fields = [field.strip(" \t\r") or "0" for field in line.split(",")]
+    is_decimal = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII).fullmatch
+    is_numeric = all(is_decimal(field) and np.isfinite(float(field)) for field in fields)
+    return [float(field) for field in fields] if is_numeric else []
+
+
+def test_only_numeric_lines_choose_the_width_and_the_wider_wins_a_tie(spark, tmp_path, output):
+    def run(name, lines):
+        (tmp_path / name).write_text(lines)
+        text = str(tmp_path / name)
+        return regression.regression_train_then_predict(spark, "", output, text, iterations=3)
+
+    # The bad lines here are made up for the test.
+    assert_rows(run("tie", "a,b\na,b\n1,1e999\n7\n7\n\n1,2\n1,,2\n"), [(8, 3, 2.0, 2.0)])
+    assert Store(spark, output).read("quarantine").count() == 6
+    for name, lines in (("words", "a,b\n7\n"), ("diverging", "1e150,1e150\n")):
+        assert run(name, lines).isEmpty()
+        assert "model" not in Store(spark, output)
+    assert "model" in Store(spark, output, version=1)
+
+
 def test_descent_over_two_runs(spark, data, output):
     _, features, labels = data.points
     steps = list(dense.descent(features, labels))
