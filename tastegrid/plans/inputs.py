@@ -42,7 +42,7 @@ def parsed_plays(tables: Tables, text: str | None) -> DataFrame:
 
 
 def parsed_points(tables: Tables, text: str | None, width: int) -> tuple[DataFrame, int]:
-    """Every point line with its status, and the ``width``; 0 stands for that of most lines."""
+    """Every point line with its status, and the ``width``; 0 stands for the ``usual_width``."""
     if not width:
         width = usual_width(scan_lines(tables.spark, text) if text else tables.read("point_lines"))
     return parsed_lines(tables, "point_lines", text, partial(parse_point_lines, width=width)), width
@@ -62,15 +62,15 @@ def history_matrix(tables: Tables, value: Column, width: int) -> SparseMatrix:
     return arrange(cells.withColumn("value", value), "value", tables.listeners, tables.songs, width)
 
 
-def feed_cells(tables: Tables) -> DataFrame:
-    """The cells that ``play_updates`` alone gives: ``user_id, song_id, play_count``."""
-    latest = latest_updates(tables.read("play_updates")).select(*PAIR, "play_count")
+def feed_cells(tables: Tables, feed: str | None = None) -> DataFrame:
+    """``user_id, song_id, play_count`` by ``play_updates`` alone, or by such rows at ``feed``."""
+    latest = latest_updates(tables.read("play_updates", feed)).select(*PAIR, "play_count")
     return keep_known(latest, tables.listeners, tables.songs)
 
 
-def later_cells(tables: Tables, history: DataFrame) -> DataFrame:
+def later_cells(tables: Tables, history: DataFrame, feed: str | None = None) -> DataFrame:
     """The feed's cells for pairs that ``history`` lacks, which a model of it has never seen."""
-    return feed_cells(tables).join(history, PAIR, "left_anti")
+    return feed_cells(tables, feed).join(history, PAIR, "left_anti")
 
 
 def weighted_history(tables: Tables) -> tuple[DataFrame, MatrixStats]:

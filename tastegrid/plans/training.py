@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import DEFAULT_SEED
+from tastegrid.functions.vectors import zeros
 from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.alternating import iterate_factors
+from tastegrid.operators.factors import fill_missing
 from tastegrid.operators.lines import accepted_rows, quarantined_lines
 from tastegrid.operators.matrix import Fit, Panel, SparseMatrix, arrange, narrowed
 from tastegrid.operators.plays import latest_counts, matrix_stats, scale_counts
@@ -24,6 +26,7 @@ from tastegrid.plans.inputs import (
     ITERATIONS,
     PLAY_REG,
     TRAIN_FRACTION,
+    later_cells,
     parsed_plays,
     weight_matrix,
     weighted_history,
@@ -69,20 +72,56 @@ def implicit_train_from_files(
         _prepare_cells(tables, store, text, train_fraction, seed)
 
     run, loss = _Run(store), ImplicitLoss(reg)
-    if store.facts["matrix"]["cells"] and run.last_iteration < iterations:
-        train = store.read("train").withColumn("fold", F.lit(TRAIN_FOLD))
-        cells = train.union(store.read("validation").withColumn("fold", F.lit(VALIDATION_FOLD)))
-        width = rank if run.history else working_width(rank)
-        matrix = arrange(cells, "weight", tables.listeners, tables.songs, width)
-        matrix = matrix.holding_out(VALIDATION_FOLD)
+    if not store.facts["matrix"]["cells"]:
+        run.write_zeros(tables, rank)
+    elif run.last_iteration < iterations:
+        matrix = _split_matrix(tables, store, rank if run.history else working_width(rank))
         if not run.history:
             start = decompose(matrix, rank).as_model()
-            run.write(start.song_panel, start.users)
-            run.commit(0, matrix.measure(start.song_panel, loss, store.read("users")))
+            run.begin(matrix, start.song_panel, start.users, loss)
         run.train(narrowed(matrix, rank), store.read("users"), loss, rank, iterations)
     return run.finish().drop("run", "seconds")
 
 
+def implicit_retrain(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    model: str | None = None,
+    validation: str | None = None,
+    iterations: int = ITERATIONS,
+    reg: float = PLAY_REG,
+) -> DataFrame:
+    """Train a model of any rank further on all play counts, and return its errors by iteration.
+
+    Iteration 0 measures the start, which is ``model`` or else the stored vectors, with zeros for
+    missing ids. ``validation`` locates Parquet rows like those of ``play_updates``; their pairs
+    that the history lacks are measured but never trained on. The job writes ``train``,
+    ``validation``, ``users``, ``songs`` and ``history``, so its output can be the next start.
+    Without a cell to train on, the history is empty and all vectors are zero.
+    """
+    tables, store = Tables(spark, folder, model=model), Store(spark, output)
+    rank = tables.rank
+    store.require_settings(model=model, validation=validation, rank=rank, reg=reg)
+    if "train" not in store:
+        train, stats = weighted_history(tables)
+        unseen = later_cells(tables, train, validation) if validation else train.limit(0)
+        store.put(train=train, validation=scale_counts(unseen, stats.scale))
+        store.commit(alpha=stats.alpha, matrix=asdict(stats))
+
+    run, loss = _Run(store), ImplicitLoss(reg)
+    if not store.facts["matrix"]["cells"]:
+        run.write_zeros(tables, rank)
+    elif run.last_iteration < iterations:
+        matrix = _split_matrix(tables, store, rank)
+        if not run.history:
+            users = fill_missing(tables.play_factors("user"), tables.listeners, rank)
+            run.begin(matrix, matrix.panel(tables.play_factors("song"), rank), users, loss)
+        run.train(matrix, store.read("users"), loss, rank, iterations)
+    figures = "train_cells", "validation_cells", "train_error", "validation_error", "loss"
+    return run.finish().select("iteration", F.lit(rank).alias("factor_rank"), *figures)
+
+
 def implicit_fit_checkpointed(
     spark: SparkSession,
     folder: str,
@@ -141,6 +180,13 @@ def _prepare_cells(
     store.put(quarantine=quarantined_lines(parsed)).commit(alpha=stats.alpha, matrix=asdict(stats))
 
 
+def _split_matrix(tables: Tables, store: Store, width: int) -> SparseMatrix:
+    train = store.read("train").withColumn("fold", F.lit(TRAIN_FOLD))
+    cells = train.unionByName(store.read("validation").withColumn("fold", F.lit(VALIDATION_FOLD)))
+    matrix = arrange(cells, "weight", tables.listeners, tables.songs, width)
+    return matrix.holding_out(VALIDATION_FOLD)
+
+
 class _Run:
     """One process's share of a training job, recorded in ``store``."""
 
@@ -154,6 +200,13 @@ class _Run:
     def last_iteration(self) -> int:
         return self.history[-1]["iteration"] if self.history else -1
 
+    def begin(
+        self, matrix: SparseMatrix, songs: Panel, users: DataFrame, loss: ImplicitLoss
+    ) -> None:
+        """Save and measure the start as iteration 0."""
+        self.write(songs, users)
+        self.commit(0, matrix.measure(songs, loss, self.store.read("users")))
+
     def train(
         self, matrix: SparseMatrix, start: DataFrame, loss: ImplicitLoss, rank: int, until: int
     ) -> None:
@@ -167,6 +220,13 @@ class _Run:
     def write(self, songs: Panel, users: DataFrame) -> None:
         self.store.put(users=users, songs=songs.to_frame())
 
+    def write_zeros(self, tables: Tables, rank: int) -> None:
+        """Save the best model of a matrix without cells, unless an earlier run did."""
+        if "users" not in self.store:
+            sides = tables.listeners, tables.songs
+            users, songs = (ids.toDF("id").withColumn("factors", zeros(rank)) for ids in sides)
+            self.store.put(users=users, songs=songs)
+
     def commit(self, iteration: int, fit: Fit) -> None:
         started, self._clock = self._clock, time.monotonic()
         entry = {

@@ -51,8 +51,10 @@ class Tables:
         if len(self.shape) not in (0, 2):
             raise ValueError("a shape is a number of listeners and a number of songs")
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+    def read(self, name: str, location: str | None = None) -> DataFrame:
+        """The named table, or rows of its schema from another ``location``."""
+        location = location or f"{self.folder}/{name}.parquet"
+        return self.spark.read.schema(SCHEMAS[name]).parquet(location)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, oldest first, including those that land later."""
@@ -74,7 +76,7 @@ class Tables:
     @cached_property
     def rank(self) -> int:
         """The length of the stored play model's vectors."""
-        found = self.model and self.play_factors("song").first()
+        found = self.model and self.play_factors("song").union(self.play_factors("user")).first()
         return len(found.factors) if found else PLAY_RANK
 
     def play_factors(self, side: str) -> DataFrame:

@@ -145,6 +145,19 @@ def implicit_steps(
         yield x, y
 
 
+def retraining(
+    data: Dataset, x: np.ndarray, y: np.ndarray, later: Cells, iterations: int = 5
+) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """The figures by iteration from ``x`` and ``y`` on, and the last vectors."""
+    train = data.weights
+    held = np.where(has_cell(train), np.nan, data.matrix(later) * alpha(data.counts))
+    sizes, history = (x.shape[1], has_cell(train).sum(), has_cell(held).sum()), []
+    for iteration, model in enumerate([(x, y), *implicit_steps(train, x, iterations)]):
+        errors = weighted_error(train, *model), weighted_error(held, *model)
+        history.append((iteration, *sizes, *errors, implicit_loss(train, *model)))
+    return history if has_cell(train).any() else [], *model
+
+
 def fold_in(data: Dataset) -> list[tuple[int, int, np.ndarray]]:
     """The feed's listeners, their numbers of cells and their vectors against the stored songs."""
     if not has_cell(data.counts).any():
