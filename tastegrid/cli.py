@@ -47,7 +47,7 @@ def build_parser(modules: Iterable[ModuleType] = ()) -> argparse.ArgumentParser:
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
-        command.add_argument("folder", help="the folder of input tables")
+        command.add_argument("folder", help="the folder of input tables, or of a saved model")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument("--result", help="a new folder for the returned rows, as Parquet")
@@ -72,11 +72,12 @@ def main(arguments: Sequence[str] | None = None, modules: Iterable[ModuleType] =
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = parameter.annotation
+    kind, is_required = parameter.annotation, parameter.default is parameter.empty
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=next(iter(typing.get_args(kind)), kind),
         nargs="+" if typing.get_origin(kind) is tuple else None,
         default=parameter.default,
-        help=None if parameter.default is None else "default: %(default)s",
+        required=is_required,
+        help=None if is_required or parameter.default is None else "default: %(default)s",
     )
