@@ -12,7 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tastegrid.kernels.ridge import ImplicitLoss, Loss
+from tastegrid.operators.factors import restrict_to
+from tastegrid.operators.lookups import look_up
 from tastegrid.operators.matrix import FactorModel, Fit, Panel, SparseMatrix, arrange
+from tastegrid.runtime.scratch import materialize
 
 
 def fit_factors(
@@ -59,6 +62,34 @@ def fold_in(
     return matrix.solve_users(matrix.panel(fixed, rank), loss)
 
 
+def admit_newcomers(
+    cells: DataFrame,
+    ids: tuple[DataFrame, DataFrame],
+    known: tuple[DataFrame, DataFrame],
+    loss: Loss,
+    rank: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Factor tables for exactly the listener and song ``ids``, given the ``known`` ones of each.
+
+    Known vectors stay. New songs are solved against the known listeners, and then new listeners
+    against all songs. Of the weighted ``cells`` between the ids, only the newcomers' are laid out.
+    """
+
+    def divide(side: int, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        wanted, factors = ids[side].toDF("id"), known[side].select("id", "factors")
+        new = materialize(wanted.join(factors, "id", "left_anti").toDF(key))
+        their_cells = look_up(cells, new, key, "left_semi", size=new.count())
+        return restrict_to(factors, wanted), new, their_cells
+
+    users, new_users, histories = divide(0, "user_id")
+    songs, new_songs, audiences = divide(1, "song_id")
+    if not new_songs.isEmpty():
+        matrix = arrange(audiences, "weight", ids[0], new_songs, rank)
+        songs = songs.union(matrix.solve_songs(users, loss, rank).to_frame())
+    folded = fold_in(histories, new_users, ids[1], songs, loss, rank)
+    return users.union(folded.select("id", "factors")), songs
+
+
 def require_iterations(iterations: int) -> None:
     """Refuse to train without an iteration, as there would be no song vectors."""
     if iterations < 1:
