@@ -19,6 +19,7 @@ from tastegrid.llm.lcp_intervals import longest_earlier_repeats
 from tastegrid.llm.suffix_array import PLACE, suffix_array
 from tastegrid.llm.tables import attach, document_key, keyed_rows, plain_rows
 from tastegrid.llm.texts import WHITE_SPACE, map_texts, nest, split_lines, to_structs
+from tastegrid.operators.lookups import look_up
 from tastegrid.runtime.scratch import materialize, materialize_outcome
 
 MIN_CHARS = 50
@@ -58,10 +59,9 @@ def remove_repeated_runs(
     ids come last, equal ids go by the text's hash, and rows equal in id and text are one document
     and get the same result. A ``count_column`` holds the number of non-blank lines deleted.
     """
+    stretches = repeated_runs(documents, min_chars, min_lines)
     cuts = materialize(
-        repeated_runs(documents, min_chars, min_lines)
-        .groupBy("document")
-        .agg(
+        stretches.groupBy("document").agg(
             F.sort_array(F.collect_list(F.array("start", "end"))).alias("runs"),
             F.sum(F.col("end") - F.col("start")).alias("removed"),
         )
@@ -77,7 +77,8 @@ def remove_repeated_runs(
     changes = {"text": F.coalesce(shortened(affected, "runs"), text)}
     if count_column:
         changes[count_column] = F.coalesce("removed", F.lit(0))
-    rows = keyed_rows(documents).join(cuts, "document", "left")
+    # Counting a row for each stretch bounds the lists too. If they fit, no text is shuffled.
+    rows = look_up(keyed_rows(documents), cuts, "document", "left", size=stretches.count())
     if drop_emptied:
         filled = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
         rows = rows.where(F.col("runs").isNull() | (F.col("removed") < F.size(filled)))

@@ -59,12 +59,14 @@ def test_suffixes_are_sorted_with_their_common_prefixes_and_repeats(spark, confi
     assert_rows(repeats.select("sequence", "position", "repeat"), [repeat(*s) for s in suffixes])
 
 
-def test_a_worked_case_and_odd_rows(spark):
+def test_a_worked_case_and_odd_rows(spark, configured):
     passage = prose(random.Random(9), 60, per_line=60)
     first = f"{passage}\nYours,\nAda"
     rows = [(2, f"Hello\n{passage}\n \nYours,\n\nBob\nAda"), (1, first), (3, first)]
     frame = documents(spark, [*rows, *odd_documents()])
     result = remove_repeated_runs(frame, count_column="n")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange hashpartitioning" not in str(result._jdf.queryExecution().executedPlan())
     worked = [(1, first, 0), (2, "Hello\n\nBob\nAda", 2), (3, "", 3)]
     assert result.columns == [*frame.columns, "n"]
     assert_rows(result.select("doc_id", "text", "n"), worked + scanned_in_order(odd_documents()))
