@@ -20,7 +20,7 @@ from tastegrid.llm.wrappers import Term
 from tastegrid.operators.lookups import look_up
 from tastegrid.runtime.scratch import materialize
 
-# A host whose pages need more terms than this has no common template.
+# A wrapper that grows beyond so many terms has its rarest names generalised.
 MAX_TERMS = 5_000
 
 _WRAPPERS = "host string, pages bigint, wrapper binary"
@@ -29,13 +29,15 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)"
 _TERMS_PER_TASK = 100_000
 _HOSTS_PER_BATCH = 1_000
 _SALTS = 64
+_RARE_MATCHES = 3
 _CACHED_WRAPPERS = 64
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """``host, pages, wrapper`` from ``url, html``; ``Term.from_bytes`` reads a wrapper.
 
-    The wrapper is null for a host whose pages have too little in common to fit ``max_terms``.
+    Every page is aligned, and every host gets a wrapper. Beyond ``max_terms``, siblings that differ
+    only in rare names share a term; a wrapper that is still larger then is kept as it is.
     Pages whose url names no host belong to none.
     """
     hosted = pages.select(_host(), clean_text("html")).where("host IS NOT NULL")
@@ -71,30 +73,38 @@ def _host() -> Column:
 
 
 class _Site:
-    """A host's wrapper while it grows. Once it has grown too large, it stays null."""
+    """A host's wrapper while it grows."""
 
     def __init__(self, host: str, max_terms: int):
-        self.host, self.pages, self.room = host, 0, max_terms
-        self.wrapper: Term | None = Term("body")
+        self.host, self.pages, self.wrapper = host, 0, Term("body")
+        self.size, self.max_terms, self.limit = 0, max_terms, max_terms
 
     def add_page(self, html: pa.StringScalar) -> int:
-        """Align one more page, and return how many terms that took."""
-        return self._grown(1, self.wrapper.match(parse_page(html.as_py())) if self.wrapper else 0)
+        """Align one more page, and return by how many terms the wrapper has grown."""
+        return self._grown(1, self.wrapper.match(parse_page(html.as_py())))
 
-    def add_wrapper(self, pages: int, stored: bytes | None) -> None:
-        if stored is None:
-            self.wrapper = None
-        self._grown(pages, self.wrapper.merge(Term.from_bytes(stored)) if self.wrapper else 0)
+    def add_wrapper(self, pages: int, stored: bytes) -> None:
+        self._grown(pages, self.wrapper.merge(Term.from_bytes(stored)))
 
     def row(self) -> dict[str, object]:
-        stored = self.wrapper and self.wrapper.to_bytes()
-        return {"host": self.host, "pages": self.pages, "wrapper": stored}
+        # Rare names that came after a block was generalised are treated like those before.
+        self.wrapper.generalise(_RARE_MATCHES, crowds=False)
+        return {"host": self.host, "pages": self.pages, "wrapper": self.wrapper.to_bytes()}
 
     def _grown(self, pages: int, terms: int) -> int:
-        self.pages, self.room = self.pages + pages, self.room - terms
-        if self.room < 0:
-            self.wrapper = None
-        return terms
+        before = self.size
+        self.pages, self.size = self.pages + pages, self.size + terms
+        if self.size > self.limit:
+            self._shrink()
+        return self.size - before
+
+    def _shrink(self) -> None:
+        """Generalise the rarest names first. What stays large is tried again at twice its size."""
+        least, most = _RARE_MATCHES, max(term.matches for term in self.wrapper.walk())
+        while 2 * self.size > self.max_terms and least <= _RARE_MATCHES * most:
+            self.wrapper.generalise(least)
+            self.size, least = len(self.wrapper.walk()), 2 * least
+        self.limit = max(self.max_terms, 2 * self.size)
 
 
 def _align_pages(batches: Batches, max_terms: int) -> Batches:

@@ -56,6 +56,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"(?<![^\W_])[^\W\d_]*+\d++[^\W_]++")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SERIAL_OR_SIGN = re.compile(r"\d{3,}|[^\w-]", re.ASCII)
+_NAME_IN_LABEL = re.compile(r"\.[^:]*")
 _BREAK = "\N{LINE SEPARATOR}"
 # As in browsers, elements nested deeper than this become siblings.
 _MAX_DEPTH = 100
@@ -123,6 +124,11 @@ def parse_page(page: str) -> Element:
     return root
 
 
+def any_name(label: str) -> str:
+    """The label for such an element whatever it is named. One without a name stays as it is."""
+    return _NAME_IN_LABEL.sub(".*", label, count=1)
+
+
 def _add_text(inside: _Open, raw: str) -> None:
     if not raw:
         return

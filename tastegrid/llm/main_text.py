@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 from functools import cached_property
 
-from tastegrid.llm.html_tokens import FURNITURE, HEADER, HEADINGS, PROSE, TEXT, Element
+from tastegrid.llm.html_tokens import FURNITURE, HEADER, HEADINGS, PROSE, TEXT, Element, any_name
 from tastegrid.llm.wrappers import Term
 
 # Text that was the same in so many matches, and in all of them, belongs to the template.
@@ -36,7 +36,8 @@ class Slot:
     def pair(self, element: Element) -> Iterator[tuple[Element, "Slot"]]:
         """The element's children with their slots. One that the site never had is judged alone."""
         for child in element.children:
-            yield child, self.slots.get(child.label) or Slot(Term.of(child), self)
+            known = self.slots.get(child.label) or self.slots.get(any_name(child.label))
+            yield child, known or Slot(Term.of(child), self)
 
     @cached_property
     def is_furniture(self) -> bool:
@@ -115,8 +116,8 @@ def main_blocks(page: Element, wrapper: Slot) -> list[str]:
     _, path = max(_regions(((page, wrapper),), 1.0), key=lambda region: region[0])
     articles = [depth for depth, (_, slot) in enumerate(path) if slot.tag == "article"]
     if articles:
-        (parent, above), (_, article) = path[articles[0] - 1 : articles[0] + 1]
-        twins = (child for child, _ in above.pair(parent) if child.label == article.term.label)
+        (parent, _), (element, article) = path[articles[0] - 1 : articles[0] + 1]
+        twins = (child for child in parent.children if child.label == element.label)
         return [block for twin in twins for block in _blocks(twin, article, declared=True)]
     while len(path) > 1 and _belongs_to_parent(path):
         path = path[:-1]

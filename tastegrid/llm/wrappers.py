@@ -7,14 +7,19 @@ is aligned with the wrapper so far, and each mismatch generalises it:
 - a tag that the other side lacks becomes an optional group;
 - a tag that was matched before starts a square, so everything since becomes a repeated group.
 
-A label occurs once among the terms of a block, which makes an alignment a single scan.
+A label occurs once among the terms of a block, which makes an alignment a single scan. Names that
+belong to single pages, such as ids made from titles, can be generalised to one term for any name.
 """
 
 import json
 import zlib
+from collections import Counter
 from typing import Self
 
-from tastegrid.llm.html_tokens import TEXT, Element
+from tastegrid.llm.html_tokens import TEXT, Element, any_name
+
+# Up to so many rare names of one tag in one block may be variants of a template.
+_MAX_VARIANTS = 8
 
 
 class Term:
@@ -59,6 +64,32 @@ class Term:
             term.returns |= theirs.returns
         return len(self.terms) - known + sum(term.merge(theirs) for term, theirs in aligned)
 
+    def walk(self) -> list[Self]:
+        """All terms inside this one, at any depth."""
+        return [inner for term in self.terms for inner in (term, *term.walk())]
+
+    def generalise(self, least: int, crowds: bool = True) -> None:
+        """Merge named terms with under ``least`` matches into their block's term for any name.
+
+        With ``crowds``, such a term is made where many are rare. All counts and texts are kept.
+        """
+        rare = {term.label: any_name(term.label) for term in self.terms if term.matches < least}
+        sizes = Counter(rare.values() if crowds else ())
+        wider = {
+            label: general
+            for label, general in rare.items()
+            if label != general and (general in self.by_label or sizes[general] > _MAX_VARIANTS)
+        }
+        if wider:
+            for term in self.terms:
+                term.label = wider.get(term.label, term.label)
+                term.returns = {wider.get(label, label) for label in term.returns}
+            merged = type(self)(self.label)
+            merged.merge(self)
+            self.terms, self.by_label = merged.terms, merged.by_label
+        for term in self.terms:
+            term.generalise(least, crowds)
+
     def expression(self) -> str:
         """The regular expression, over a page's tags and ``#text`` tokens."""
         if self.label == TEXT:

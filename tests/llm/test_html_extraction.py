@@ -1,12 +1,13 @@
 import html
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastegrid.llm.html_extraction import extract_main_text, infer_wrappers
+from tastegrid.llm.html_extraction import MAX_TERMS, extract_main_text, infer_wrappers
 from tastegrid.llm.html_tokens import TEXT, parse_page
 from tastegrid.llm.main_text import Slot, main_blocks
 from tastegrid.llm.queries import page_main_text
@@ -90,14 +91,35 @@ def test_each_host_gets_its_own_wrapper_and_odd_rows_their_own(spark, configured
         assert_rows(result, [(*row[:2], "\n\n".join(case[2])) for row, case in zip(rows, cases)])
 
 
-def test_a_host_without_a_template_falls_back_on_single_pages(spark):
+def test_a_host_without_common_names_keeps_a_small_wrapper(spark):
     rows = [(i, "//a.example", f"<div class={'x' * i}><p>text {i}</div>") for i in range(1, 30)]
     pages = table(spark, rows, PAGES)
     wrappers = infer_wrappers(pages, max_terms=40)
-    assert_rows(wrappers, [("a.example", 29, None)])
+    assert_rows(wrappers.select("host", "pages"), [("a.example", 29)])
+    wrapper = Term.from_bytes(wrappers.first().wrapper)
+    assert wrapper.matches == 29 and len(wrapper.walk()) <= 40
     assert_rows(extract_main_text(pages, wrappers), [(i, url, f"text {i}") for i, url, _ in rows])
 
 
+def test_an_opaque_host_gives_the_same_texts_over_the_limit_as_under_it(spark):
+    cases = []
+    for i, (page, blocks) in enumerate(site("opaque", 1_200)):
+        page = page.replace("<h1>", f"<section id=s{'-'.join(str(i))}><h1>")
+        page = page.replace("<div class=qd>", "</section><div class=qd>")
+        cases += [("//slugs.example", page, blocks)]
+    tags = product(["div", "section", "blockquote", "figure"], repeat=6)
+    odd = "".join(f"<{'><'.join(nested)}></{'></'.join(nested[::-1])}>" for nested in tags)
+    assert len(wrapper_of([odd]).walk()) > MAX_TERMS
+    cases += [("//odd.example", *page) for page in [(odd, []), *site("opaque")]]
+    pages = table(spark, [(i, *case[:2]) for i, case in enumerate(cases)], PAGES)
+    expected = [(i, url, "\n\n".join(blocks)) for i, (url, _, blocks) in enumerate(cases)]
+    for limit in (MAX_TERMS, 10**6):
+        wrappers = infer_wrappers(pages, limit)
+        assert_rows(extract_main_text(pages, wrappers), expected)
+        stored = wrappers.where("host = 'slugs.example'").first().wrapper
+        assert (len(Term.from_bytes(stored).walk()) > MAX_TERMS) == (limit > MAX_TERMS)
+
+
 def test_it_takes_the_wrapper_to_see_through_opaque_markup():
     page, article = next(site("opaque"))
     assert alone(page) != article
