@@ -1,12 +1,12 @@
 """Language-model scores of documents, from a probabilistic suffix tree learnt on a corpus.
 
-The root of the tree is the table of all words and their counts. It grows with the corpus and stays
-distributed. A run of words can enter the levels above only with a set share of all tokens, so each
-level has at most the inverse of that share in entries, and can be broadcast.
+The root of the tree is the table of all words and their counts. It and the levels above it grow
+with the corpus and stay distributed. For scoring, the most frequent words and runs are broadcast up
+to a checked size, and the others reach their documents through a join.
 """
 
-import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels.batches import Batches, list_entries, to_array, to_batch, to_lists
 from tastegrid.kernels.sparse import run_starts
-from tastegrid.llm.suffix_tree import Level, State, Walk, grow_states, tokenize
+from tastegrid.llm.key_filter import KeyFilter
+from tastegrid.llm.suffix_tree import Walk, pruned_gains, run_keys, smooth_level, tokenize
 from tastegrid.llm.texts import (
     clean_text,
     map_texts,
-    mix,
     nest,
     release_memory,
+    run_numbers,
     run_sums,
     sliced_batches,
     to_structs,
@@ -29,9 +30,11 @@ from tastegrid.llm.texts import (
 from tastegrid.operators.lookups import look_up
 from tastegrid.runtime.broadcasts import shared_for_pass
 from tastegrid.runtime.limits import Limits, pieces
-from tastegrid.runtime.scratch import materialize
+from tastegrid.runtime.scratch import materialize, materialize_outcome
 
 _TOKENS_PER_SHARD = 2_000_000
+# Every Python worker of an executor holds its own copy of the frequent words and runs.
+_BROADCAST_SHARE = 8
 
 
 @dataclass(frozen=True)
@@ -39,13 +42,12 @@ class TreeSettings:
     """What the tree may hold, and how it is smoothed and pruned.
 
     Contexts have up to ``depth`` words. A run of words is a candidate if it has ``min_count``
-    occurrences and ``min_share`` of all tokens. The root adds ``pseudo_count`` to every word and to
-    one unknown word. See ``grow_states`` for the rest.
+    occurrences, whatever the size of the corpus. The root adds ``pseudo_count`` to every word and
+    to one unknown word. See ``smooth_level`` and ``pruned_gains`` for the rest.
     """
 
     depth: int = 3
     min_count: int = 5
-    min_share: float = 1e-6
     pseudo_count: float = 0.1
     prior_weight: float = 20.0
     min_divergence: float = 3.0
@@ -55,15 +57,16 @@ class TreeSettings:
 class LanguageModel:
     """A ``vocabulary`` of ``word, count`` over ``tokens`` training tokens, and the tree above it.
 
-    A word with count c has the probability (c + ``pseudo_count``) / ``mass`` at the root.
+    A word with count c has the probability (c + ``pseudo_count``) / ``mass`` at the root. The tree
+    is the table of ``pruned_gains``, with a filter for each level that has contexts.
     """
 
     vocabulary: DataFrame
     tokens: int
     pseudo_count: float
     mass: float
-    frequent_words: Level
-    states: list[State]
+    gains: DataFrame
+    filters: list[KeyFilter]
 
 
 def fit_language_model(
@@ -78,18 +81,27 @@ def fit_language_model(
     counts = texts.mapInArrow(_count_words, "word string, count bigint")
     vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
     distinct, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    least = max(settings.min_count, math.ceil(settings.min_share * tokens))
-
-    frequent = vocabulary.where(F.col("count") >= least).select(F.xxhash64("word"), "count")
-    levels = [_collected(frequent)]
-    shards = max(Limits.of(texts.sparkSession).shuffle_tasks, pieces(tokens, _TOKENS_PER_SHARD))
-    while len(levels) <= settings.depth and len(levels[-1].keys):
-        levels.append(_next_level(texts, levels, least, shards))
-
     mass = tokens + settings.pseudo_count * (distinct + 1)
-    root = (levels[0].counts + settings.pseudo_count) / mass
-    states = grow_states(levels, root, settings.prior_weight, settings.min_divergence)
-    return LanguageModel(vocabulary, tokens, settings.pseudo_count, mass, levels[0], states)
+    spark, filters = texts.sparkSession, []
+    shards = max(Limits.of(spark).shuffle_tasks, pieces(tokens, _TOKENS_PER_SHARD))
+
+    def grow() -> DataFrame:
+        words = vocabulary.where(F.col("count") >= settings.min_count).select(
+            F.xxhash64("word").alias("key"),
+            F.lit(None).cast("bigint").alias("suffix"),
+            "count",
+            ((F.col("count") + settings.pseudo_count) / mass).alias("probability"),
+        )
+        levels = [materialize(words)]
+        while len(levels) <= settings.depth and not levels[-1].isEmpty():
+            filters.append(KeyFilter.of(levels[-1]))
+            runs = _next_level(texts, filters, settings.min_count, shards)
+            smoothed = partial(smooth_level, runs, levels[-1], settings.prior_weight)
+            levels.append(materialize_outcome(spark, smoothed))
+        return pruned_gains(levels, settings.min_divergence)
+
+    gains = materialize_outcome(spark, grow)
+    return LanguageModel(vocabulary, tokens, settings.pseudo_count, mass, gains, filters)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -101,28 +113,49 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     own, and other columns are ignored.
     """
     pseudo_count, mass = model.pseudo_count, model.mass
-    hashes, counts = model.frequent_words
+
+    def or_zero(name: str) -> Column:
+        return F.coalesce(name, F.lit(0))
+
+    at_root = F.log10((or_zero("count") + pseudo_count) / mass)
+    frequent_words = model.vocabulary.where(_fits_broadcast(model.vocabulary))
+    is_frequent = _fits_broadcast(model.gains)
+    rare_gains = model.gains.where(~is_frequent).select("key", "gain")
     tree = documents.sparkSession.sparkContext.broadcast(
-        (hashes, np.log10((counts + pseudo_count) / mass), [tuple(state) for state in model.states])
+        (
+            _collected(frequent_words.select(F.xxhash64("word"), at_root)),
+            _collected(model.gains.where(is_frequent).select("key", "gain")),
+            KeyFilter.of(rare_gains),
+            model.filters,
+        )
     )
 
     def score_frequent(texts: pa.StringArray) -> pa.StructArray:
-        frequent_words, root, states = tree.value
+        root, frequent_gains, rare_filter, filters = tree.value
         tokens = tokenize(texts)
-        walk = Walk(tokens, frequent_words)
-        is_rare = walk.symbols < 0
+        walk, rows = Walk(tokens), run_numbers(tokens.counts)
+        base, is_rare = (each[tokens.codes] for each in _values_of(walk.words, *root))
+        gains, owners, wanted = np.zeros(len(rows)), [], []
+        for level in [*filters, None]:
+            own, is_missing = _values_of(walk.keys, *frequent_gains)
+            gains[walk.places] += own
+            is_wanted = is_missing & rare_filter.passes(walk.keys)
+            owners.append(rows[walk.places[is_wanted]])
+            wanted.append(walk.keys[is_wanted])
+            if level is not None:
+                walk.descend(level)
+        owners, wanted = np.concatenate(owners), np.concatenate(wanted)
+        order = np.argsort(owners, kind="stable")
         rare = tokens.vocabulary.take(tokens.codes[is_rare])
         return to_structs(
             n_tokens=tokens.counts,
-            base=run_sums(np.append(root, 0)[walk.symbols], tokens.counts),
-            gain=run_sums(walk.gains(states), tokens.counts),
+            base=run_sums(base, tokens.counts),
+            gain=run_sums(gains, tokens.counts),
             rare=nest(run_sums(is_rare, tokens.counts), rare),
+            runs=to_lists(np.bincount(owners, minlength=len(texts)), wanted[order]),
         )
 
-    def or_zero(name: str) -> Column:
-        return F.coalesce(name, F.lit(0))
-
-    schema = "n_tokens bigint, base double, gain double, rare array<string>"
+    schema = "n_tokens bigint, base double, gain double, rare array<string>, runs array<bigint>"
     part = map_texts(score_frequent, schema)
     scored = materialize(
         documents.select("doc_id", part.alias("part")).select(
@@ -135,16 +168,21 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         .groupBy("row")
         .agg(
             F.count_if(F.col("count").isNull()).alias("unknown"),
-            F.sum(F.log10((or_zero("count") + pseudo_count) / mass)).alias("rare_base"),
+            F.sum(at_root).alias("rare_base"),
         )
     )
+    rare_runs = scored.select("row", F.explode("runs").alias("key"))
+    run_scores = (
+        look_up(rare_runs, rare_gains, "key").groupBy("row").agg(F.sum("gain").alias("rare_gain"))
+    )
     base = F.col("base") + or_zero("rare_base")
-    return scored.join(rare_scores, "row", "left").select(
+    joined = scored.join(rare_scores, "row", "left").join(run_scores, "row", "left")
+    return joined.select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - or_zero("unknown")).alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + F.col("gain") + or_zero("rare_gain")).alias("score"),
     )
 
 
@@ -154,45 +192,78 @@ def _count_words(batches: Batches) -> Batches:
         yield to_batch(word=tokens.vocabulary, count=np.bincount(tokens.codes))
 
 
-def _next_level(texts: DataFrame, levels: list[Level], least: int, shards: int) -> Level:
-    """Count the runs that are one word longer, and keep those with ``least`` occurrences.
+def _next_level(texts: DataFrame, filters: list[KeyFilter], least: int, shards: int) -> DataFrame:
+    """Count the runs that are one word longer, and store those with ``least`` occurrences.
 
-    Most runs are rare, so their counts travel as one pair of lists per shard instead of as rows.
+    Most runs are rare, so their counts travel as one set of lists per shard instead of as rows.
     """
 
     def count(batches: Batches) -> Batches:
-        frequent_words, *longer = known.value
         for batch in sliced_batches(batches):
-            walk = Walk(tokenize(batch["text"]), frequent_words)
-            for level in longer:
+            walk = Walk(tokenize(batch["text"]))
+            for level in known.value:
                 walk.descend(level)
-            keys, counts = np.unique(walk.longer_keys()[1], return_counts=True)
-            homes = (mix(keys.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+            firsts, counts = _totals(walk.keys, np.ones(len(walk.keys), np.int8))
+            homes = (walk.keys[firsts] % shards).astype(np.min_scalar_type(shards))
             order = np.argsort(homes, kind="stable")
             used, sizes = np.unique(homes, return_counts=True)
             yield to_batch(
                 shard=used.astype(np.int32),
-                keys=to_lists(sizes, keys[order]),
+                contexts=to_lists(sizes, walk.contexts[firsts[order]]),
+                suffixes=to_lists(sizes, walk.suffixes[firsts[order]]),
                 counts=to_lists(sizes, counts[order].astype(np.int32)),
             )
 
     def add(lists: pa.Table) -> pa.Table:
-        frequent = _frequent(list_entries(lists["keys"]), list_entries(lists["counts"]), least)
+        columns = (list_entries(lists[name]) for name in ("contexts", "suffixes", "counts"))
+        frequent = _frequent(*columns, least)
         release_memory()
         return frequent
 
-    with shared_for_pass(texts.sparkSession, [level.keys for level in levels]) as known:
-        partial = texts.mapInArrow(count, "shard int, keys array<bigint>, counts array<int>")
-        by_shard = partial.repartitionById(shards, "shard").groupBy("shard")
-        return _collected(by_shard.applyInArrow(add, "key bigint, count bigint"))
+    packed = "shard int, contexts array<bigint>, suffixes array<bigint>, counts array<int>"
+    runs = "key bigint, context bigint, suffix bigint, count bigint"
+    with shared_for_pass(texts.sparkSession, filters) as known:
+        by_shard = texts.mapInArrow(count, packed).repartitionById(shards, "shard").groupBy("shard")
+        return materialize(by_shard.applyInArrow(add, runs))
 
 
-def _frequent(keys: np.ndarray, counts: np.ndarray, least: int) -> pa.Table:
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
-    return pa.table({"key": keys[order[starts[totals >= least]]], "count": totals[totals >= least]})
+def _frequent(
+    contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray, least: int
+) -> pa.Table:
+    keys = run_keys(contexts, suffixes)
+    firsts, totals = _totals(keys, counts)
+    runs = pa.table({"key": keys, "context": contexts, "suffix": suffixes})
+    return runs.take(firsts[totals >= least]).append_column("count", [totals[totals >= least]])
 
 
-def _collected(entries: DataFrame) -> Level:
-    return Level(*map(to_array, entries.toDF("key", "count").toArrow().sort_by("key").columns))
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct key, and the sum of its counts."""
+    order = np.argsort(keys)
+    starts = run_starts(keys[order]) if len(keys) else order
+    return order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
+def _fits_broadcast(entries: DataFrame) -> Column:
+    """Whether ``count`` reaches the power of two from which all entries can be broadcast."""
+    room = Limits.of(entries.sparkSession).broadcast_rows(1) // _BROADCAST_SHARE
+    sizes = entries.groupBy(F.length(F.bin("count"))).count()
+    for bits, size in sorted(sizes.collect(), reverse=True):
+        if (room := room - size) < 0:
+            return F.col("count") >= 1 << bits
+    return F.lit(True)
+
+
+def _collected(entries: DataFrame) -> tuple[np.ndarray, ...]:
+    return tuple(map(to_array, entries.toDF("key", "value").toArrow().sort_by("key").columns))
+
+
+def _values_of(
+    wanted: np.ndarray, ascending: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each wanted key or else 0, and which keys are missing."""
+    if not len(ascending):
+        return np.zeros(len(wanted)), np.ones(len(wanted), bool)
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    places[order] = ascending.searchsorted(wanted[order], "right") - 1
+    is_missing = ascending[places] != wanted
+    return np.where(is_missing, 0, values[places]), is_missing

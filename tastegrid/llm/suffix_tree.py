@@ -1,18 +1,22 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, Machine Learning 1996).
 
-The tree is kept as one ``Level`` of arrays per length of context. Level 0 lists the frequent words,
-and level d the frequent runs of d + 1 words. An entry is both a next word after its context, which
-is an entry of the level before, and a context for the level after.
+The tree is grown from one table per *level*. Level 0 lists words, and level d runs of d + 1 words.
+A run is both a next word after its ``context``, and a context for the level after. Its ``key`` is a
+64-bit hash of the keys of that context and of its ``suffix``, the run without its oldest word.
 """
 
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tastegrid.kernels.batches import to_array
-from tastegrid.llm.texts import Words, hash_strings, split_words
+from tastegrid.llm.key_filter import KeyFilter
+from tastegrid.llm.texts import Words, hash_strings, mix, split_words
+from tastegrid.operators.lookups import HotKeys, look_up
+from tastegrid.runtime.scratch import materialize
 
 # The token after a text's last word, and the context of its first. No word can be equal to it.
 END = " "
@@ -20,116 +24,92 @@ END = " "
 _TINY = 1e-300
 
 
-class Level(NamedTuple):
-    """Entries with their ascending ``keys`` and their ``counts`` in the training texts.
+def tokenize(texts: pa.StringArray) -> Words:
+    """The words of each text, with A to Z in lower case, and then ``END``."""
+    vocabulary, codes, counts = split_words(pc.ascii_lower(texts))
+    with_end = pa.concat_arrays([vocabulary, pa.array([END], vocabulary.type)])
+    return Words(with_end, np.insert(codes, np.cumsum(counts), len(vocabulary)), counts + 1)
 
-    The key of a word is its hash, and that of a longer run is its context's entry times the number
-    of frequent words, plus its last word's entry.
-    """
 
-    keys: np.ndarray
-    counts: np.ndarray
+def run_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of the runs with these contexts and suffixes."""
+    return mix(mix(contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)
 
 
-class State(NamedTuple):
-    """What the contexts of one length change in the log10 probability given by the next shorter.
+class Walk:
+    """Follows ever longer runs of the tokens of some texts, as far as the tree may have them.
 
-    ``listed`` is the change for each entry of ``keys``, and ``unlisted`` that for any other word
-    after each context. Both are 0 where the context is not ``retained``.
+    The runs of the current level have the ``keys``, and end in the tokens at ``places``.
     """
 
-    keys: np.ndarray
-    listed: np.ndarray
-    unlisted: np.ndarray
-    retained: np.ndarray
+    def __init__(self, tokens: Words):
+        self._is_end = tokens.codes == len(tokens.vocabulary) - 1
+        self.words = hash_strings(tokens.vocabulary)
+        self.places, self.keys = np.arange(len(tokens.codes)), self.words[tokens.codes]
+        self.contexts = self.suffixes = None
 
+    def descend(self, level: KeyFilter) -> None:
+        """Go on to the runs whose context and suffix both pass the current ``level``'s filter.
 
-def tokenize(texts: pa.StringArray) -> Words:
-    """The words of each text, with A to Z in lower case, and then ``END``."""
-    vocabulary, codes, counts = split_words(pc.ascii_lower(texts))
-    with_end = pa.concat_arrays([vocabulary, pa.array([END], vocabulary.type)])
-    return Words(with_end, np.insert(codes, np.cumsum(counts), len(vocabulary)), counts + 1)
+        No context reaches back into the text before, except for its end token alone.
+        """
+        keys, passes = np.zeros(len(self._is_end), np.int64), np.zeros(len(self._is_end), bool)
+        keys[self.places], passes[self.places] = self.keys, level.passes(self.keys)
+        is_context = passes if self.contexts is None else passes & ~self._is_end
+        self.places = np.flatnonzero(passes & np.roll(is_context, 1))
+        self.contexts, self.suffixes = keys[self.places - 1], keys[self.places]
+        self.keys = run_keys(self.contexts, self.suffixes)
 
 
-class Walk:
-    """Follows ever longer contexts of all the tokens of some texts, as far as the tree has them.
+def smooth_level(runs: DataFrame, shorter: DataFrame, prior_weight: float) -> DataFrame:
+    """Add the ``probability`` of each run's last word, given the smoothed level before.
 
-    ``entries`` has, for each token, the entry of the current level that ends in it, or -1.
+    A context was ``seen`` so many times. Its counts are mixed with ``prior_weight`` tokens drawn
+    from its ``parent``, the context without its oldest word, whose probability is ``inherited``.
     """
+    contexts = shorter.selectExpr("key AS context", "count AS seen", "suffix AS parent")
+    suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited")
+    in_context = look_up(runs, contexts, "context")
+    joined = look_up(in_context, suffixes, "suffix", hot=HotKeys(runs, "suffix"))
+    mixed = (F.col("count") + prior_weight * F.col("inherited")) / (F.col("seen") + prior_weight)
+    return joined.withColumn("probability", mixed)
 
-    def __init__(self, tokens: Words, frequent_words: np.ndarray):
-        self._alphabet = len(frequent_words)
-        self._is_end = tokens.codes == len(tokens.vocabulary) - 1
-        self.symbols = _find(frequent_words, hash_strings(tokens.vocabulary))[tokens.codes]
-        self.entries, self.contexts = self.symbols, np.roll(self.symbols, 1)
-
-    def longer_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """The places and keys of runs one word longer, where both shorter runs are frequent."""
-        places = np.flatnonzero((self.contexts >= 0) & (self.entries >= 0))
-        contexts = self.contexts[places].astype(np.int64)
-        return places, contexts * self._alphabet + self.symbols[places]
-
-    def descend(self, keys: np.ndarray) -> None:
-        """Go on to the next level. No context reaches back into the text before."""
-        places, wanted = self.longer_keys()
-        self.entries = np.full(len(self.symbols), -1, np.int32)
-        self.entries[places] = _find(keys, wanted)
-        self.contexts = np.roll(np.where(self._is_end, -1, self.entries), 1)
-
-    def gains(self, states: list[State]) -> np.ndarray:
-        """Each token's log10 probability in its longest retained context, less that at the root."""
-        gains = np.zeros(len(self.symbols))
-        for keys, listed, unlisted, _ in states:
-            step = np.append(unlisted, 0)[self.contexts]
-            self.descend(keys)
-            is_listed = self.entries >= 0
-            step[is_listed] = listed[self.entries[is_listed]]
-            gains += step
-        return gains
-
-
-def grow_states(
-    levels: list[Level], root: np.ndarray, prior_weight: float, min_divergence: float
-) -> list[State]:
-    """Smooth each context's distribution, and retain those that differ from their parent's.
-
-    ``root`` has the probabilities of the frequent words without context. A context's counts are
-    mixed with ``prior_weight`` tokens drawn from its parent, the context without its oldest word.
-    The words that it does not list share the remaining probability as they do in the parent.
+
+def pruned_gains(levels: list[DataFrame], min_divergence: float) -> DataFrame:
+    """``key, count, gain, is_context`` of the retained contexts and of the runs that they list.
 
     A context passes if its count times its Kullback-Leibler divergence from the parent is at least
     ``min_divergence`` nats per listed word. The suffixes of such a context are retained with it.
+
+    The gains of all runs in a text add up to its log10 probability less that at the root: a context
+    counts as if an unlisted word followed, and a listed run makes up the difference.
     """
-    states, parents = [], []
-    alphabet, probabilities, suffixes = max(len(root), 1), root, None
-    for shorter, level in zip(levels, levels[1:]):
-        contexts, symbols = np.divmod(level.keys, alphabet)
-        parents.append(suffixes)
-        if suffixes is None:
-            suffixes = symbols
-        else:
-            suffixes = shorter.keys.searchsorted(suffixes[contexts] * alphabet + symbols)
-        inherited = probabilities[suffixes]
-        seen = shorter.counts[contexts]
-        probabilities = (level.counts + prior_weight * inherited) / (seen + prior_weight)
-
-        size = len(shorter.keys)
-        rest = np.maximum(1 - np.bincount(contexts, probabilities, size), _TINY)
-        parent_rest = np.maximum(1 - np.bincount(contexts, inherited, size), _TINY)
-        listed, unlisted = np.log10(probabilities / inherited), np.log10(rest / parent_rest)
-        divergence = np.bincount(contexts, probabilities * listed, size) + rest * unlisted
-        cost = min_divergence * np.bincount(contexts, minlength=size)
-        passes = shorter.counts * divergence * np.log(10) > cost
-        states.append(State(level.keys, listed, unlisted, passes))
-
-    for depth in reversed(range(len(states))):
-        keys, listed, unlisted, retained = states[depth]
-        listed *= retained[keys // alphabet]
-        unlisted *= retained
-        if depth:
-            states[depth - 1].retained[parents[depth][retained]] = True
-    return states
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return to_array(pc.index_in(wanted, pa.array(keys)).fill_null(-1))
+    parts = [levels[0].selectExpr("key", "count", "0D AS gain", "false AS is_context").limit(0)]
+    retained = None
+    for level in reversed(levels[1:]):
+        contexts = _tested_contexts(level, min_divergence)
+        if retained is not None:
+            parents = retained.selectExpr("parent AS context", "true AS is_parent").distinct()
+            contexts = contexts.join(parents, "context", "left")
+            contexts = contexts.withColumn("passes", F.expr("passes OR is_parent"))
+        retained = materialize(contexts.where("passes").drop("passes", "is_parent"))
+        listed = look_up(level, retained.select("context", "unlisted"), "context")
+        parts += [
+            retained.selectExpr("context", "seen", "unlisted", "true"),
+            listed.selectExpr("key", "count", "log10(probability / inherited) - unlisted", "false"),
+        ]
+    by_key = reduce(DataFrame.union, parts).groupBy("key")
+    return by_key.agg(F.max("count"), F.sum("gain"), F.max("is_context")).toDF(*parts[0].columns)
+
+
+def _tested_contexts(level: DataFrame, min_divergence: float) -> DataFrame:
+    """The words that a context does not list share what is left as they do in the parent."""
+    own, inherited = F.col("probability"), F.col("inherited")
+    rest, parent_rest = (F.greatest(1 - F.sum(each), F.lit(_TINY)) for each in (own, inherited))
+    divergence = F.sum(own * F.ln(own / inherited)) + rest * F.ln(rest / parent_rest)
+    return level.groupBy("context").agg(
+        F.max("seen").alias("seen"),
+        F.max("parent").alias("parent"),
+        F.log10(rest / parent_rest).alias("unlisted"),
+        (F.max("seen") * divergence > min_divergence * F.count("*")).alias("passes"),
+    )

@@ -8,6 +8,7 @@ import pytest
 
 from tastegrid.llm.language_model import TreeSettings, fit_language_model, score_documents
 from tastegrid.llm.queries import language_model_scores
+from tastegrid.runtime.limits import BROADCAST_BYTES
 from tests.llm.corpus import TINY_BATCHES, documents, odd_documents, read_rows, words_of
 from tests.support.compare import assert_rows, rows_of
 from tests.support.settings import NO_BROADCAST
@@ -18,13 +19,13 @@ class PlainTree:
 
     def __init__(self, texts, settings=TreeSettings()):
         self.settings, self.runs, self.listed = settings, Counter(), defaultdict(set)
-        for text in texts:
+        for text, copies in Counter(texts).items():
             for context, word in self.steps(text):
-                self.runs.update((*context[at:], word) for at in range(len(context) + 1))
+                self.runs.update({(*context[at:], word): copies for at in range(len(context) + 1)})
         self.words = {run[0]: count for run, count in self.runs.items() if len(run) == 1}
         self.tokens = sum(self.words.values())
         for (*context, word), count in self.runs.items():
-            if context and count >= max(settings.min_count, settings.min_share * self.tokens):
+            if context and count >= settings.min_count:
                 self.listed[tuple(context)].add(word)
         self.rests = cache(self.rests)
         passing = filter(self.diverges, list(self.listed))
@@ -85,7 +86,7 @@ def test_the_job_equals_the_plain_tree_and_beats_its_root_on_held_out_texts(spar
 
 
 def test_contexts_are_as_long_as_they_need_to_be_and_odd_rows_are_scored(spark, configured):
-    rng, settings = random.Random(15), TreeSettings(min_share=1e-4)
+    rng, settings = random.Random(15), TreeSettings()
     training = [(i, chain_text(rng)) for i in range(100)] + odd_documents()[:10]
     rows = [(1, chain_text(rng)), *odd_documents()]
     tree = PlainTree([text for _, text in training], settings)
@@ -99,7 +100,19 @@ def test_contexts_are_as_long_as_they_need_to_be_and_odd_rows_are_scored(spark,
         model = fit_language_model(documents(spark, training), settings)
         scores = score_documents(documents(spark, rows), model)
         assert_rows(scores, [(i, *tree.scores(text)) for i, text in rows])
-    assert 1 + sum(state.retained.sum() for state in model.states) == len(tree.retained)
+    assert 1 + model.gains.where("is_context").count() == len(tree.retained)
+
+
+def test_five_occurrences_make_a_context_among_millions_of_tokens(spark, configured):
+    texts = [" ".join(map(str, range(1_000)))] * 6_000 + ["1 rare phrase 2"] * 5
+    rows = list(enumerate(["1 rare phrase 2", "rare 2 3 4", "0 1 rare"]))
+    tree = PlainTree(texts)
+    assert ("rare",) in tree.retained and "rare" in tree.listed["1",]
+    # There is room to broadcast the runs of the long text, but not the rare ones.
+    with configured({BROADCAST_BYTES: str(3_005 * 128)}):
+        model = fit_language_model(documents(spark, list(enumerate(texts))))
+        scores = score_documents(documents(spark, rows), model)
+        assert_rows(scores, [(i, *tree.scores(text)) for i, text in rows])
 
 
 def test_no_rows(spark, no_rows):
