@@ -49,6 +49,8 @@ _KNOWN = re.compile(
 )
 # A part of a name, path or date between separators: a word or camel case, perhaps with a number.
 _NAME_PART = re.compile(r"\d*+(?:[A-Z]*+|[a-z]*+(?:[A-Z]{1,5}[a-z]{3,}+)*+|[A-Z][a-z]*+)\d*+")
+# So many letters of one case are longer than words tend to be, and are left to the token count.
+_LONG_RUN = re.compile(r"[a-z]{20}|[A-Z]{20}")
 _SEPARATORS = re.compile(r"[+/_=-]+")
 # How the vocabulary expects text to be split before merging.
 _PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,12 +106,21 @@ class Scanner:
         rest = _KNOWN.sub("", candidate)
         if len(rest) < _PATTERNS[RANDOM][1]:
             return False
-        noise = "".join(part for part in _SEPARATORS.split(rest) if not _NAME_PART.fullmatch(part))
-        if len(set(noise)) < _MIN_DISTINCT_CHARACTERS:
+        noise = "".join(part for part in _SEPARATORS.split(rest) if not self._is_name(part))
+        return self._is_noise(noise)
+
+    def _is_name(self, part: str) -> bool:
+        """A long run is judged alone, so that a long word cannot hide a key beside it."""
+        if not _NAME_PART.fullmatch(part):
+            return False
+        return not (_LONG_RUN.search(part) and self._is_noise(part))
+
+    def _is_noise(self, text: str) -> bool:
+        if len(set(text)) < _MIN_DISTINCT_CHARACTERS:
             return False
-        stretches = (noise[at : at + _STRETCH] for at in range(0, len(noise), _STRETCH))
+        stretches = (text[at : at + _STRETCH] for at in range(0, len(text), _STRETCH))
         tokens = sum(len(self._encoding.encode_ordinary(stretch)) for stretch in stretches)
-        return len(noise) <= self._max_chars_per_token * tokens
+        return len(text) <= self._max_chars_per_token * tokens
 
 
 def find_secrets(

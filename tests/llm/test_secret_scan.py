@@ -69,6 +69,21 @@ def test_random_strings_are_exposed(scanner, prefix, alphabet, length):
     assert len(flagged(scanner, keys)) >= 0.95 * len(keys)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+@pytest.mark.parametrize("form", ["{}", "key_live_{}", "7{}42"])
+def test_most_keys_of_one_case_are_exposed(scanner, alphabet, form):
+    rng = random.Random(16)
+    # The keys are made up. About one in ten in lower case tokenises as well as a rare word does.
+    keys = [form.format("".join(rng.choices(alphabet, k=32))) for _ in range(200)]
+    assert len(flagged(scanner, keys)) >= 0.85 * len(keys)
+
+
+def test_a_long_word_is_no_key_and_hides_none(scanner):
+    words = ["internationalization", "ELECTROENCEPHALOGRAPHICALLY", "getelementsbytagname2"]
+    keys = [f"{word}_{KEY}" for word in words]
+    assert flagged(scanner, words + keys) == keys
+
+
 def test_digests_and_identifiers_are_not(scanner):
     digest = hashlib.sha256(b"public")
     harmless = [
