@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole documents.
 
 Texts are cut into *words* wherever no piece could span the cut, and every distinct word of the
-corpus is segmented once, by ``piece_lattice``. The ids of frequent words are broadcast, up to a
-checked size. Those of the other words reach their documents through a join.
+corpus is segmented once, by ``piece_lattice`` or ``long_words``. The ids of frequent words are
+broadcast, up to a checked size. Those of the other words reach their documents through a join.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.batches import Batches, list_lengths, to_array, to_batch, to_lists
+from tastegrid.llm.long_words import segment_long_words
 from tastegrid.llm.piece_lattice import segment_words
 from tastegrid.llm.piece_model import PieceModel
 from tastegrid.llm.tables import document_key, read_tokenizer_file
@@ -37,9 +38,9 @@ from tastegrid.runtime.limits import Limits, pieces
 from tastegrid.runtime.scratch import materialize, materialize_outcome
 
 MODEL = "piece_bpe_32k.model"
-# A lattice costs the square of its word's length, so longer unbroken words are cut.
-MAX_WORD_BYTES = 1_024
 
+# The relational fold costs the square of a word's length, so longer words take the linear one.
+_LONG_WORD_BYTES = 1_024
 _WORD_BYTES_PER_TASK = 400_000
 # Every Python worker of an executor holds its own copy of the frequent words.
 _BROADCAST_SHARE = 4
@@ -55,10 +56,9 @@ def load_model(path: str = MODEL) -> PieceModel:
 def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """For each input row ``doc_id``, ``ids`` and ``round_trip``: whether they decode to the text.
 
-    The ids are those of the SentencePiece library, with two exceptions. The character U+2581, which
-    the library confuses with a space, is written as bytes. And no piece spans a cut in an unbroken
-    word of over ``MAX_WORD_BYTES``. A null or empty text has no ids. Null and repeated document ids
-    are carried along, and other columns are ignored.
+    The ids are those of the SentencePiece library, with one exception: the character U+2581, which
+    the library confuses with a space, is written as bytes. A null or empty text has no ids. Null
+    and repeated document ids are carried along, and other columns are ignored.
     """
     spark = documents.sparkSession
     split = partial(_split, prefix=model.prefix, joinable=model.joinable_bytes())
@@ -121,20 +121,10 @@ def decode_ids(ids: Column | str, model: PieceModel) -> Column:
 
 def _split(texts: pa.StringArray, prefix: str, joinable: np.ndarray) -> Words:
     def find_starts(data: np.ndarray) -> np.ndarray:
-        is_start = ~joinable.ravel()[np.roll(data, 1).astype(np.uint16) << 8 | data]
-        is_start[firsts] = True
-        bounds = np.append(np.flatnonzero(is_start), len(data))
-        for word in np.flatnonzero(np.diff(bounds) > MAX_WORD_BYTES):
-            start, end = bounds[word : word + 2]
-            characters = np.flatnonzero(data[start:end] >> 6 != 0b10)
-            cuts = characters[np.diff(characters // MAX_WORD_BYTES, prepend=0) > 0]
-            is_start[start + cuts] = True
-        return is_start
+        return ~joinable.ravel()[np.roll(data, 1).astype(np.uint16) << 8 | data]
 
     texts = texts.cast(pa.string())
     texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(prefix, texts, ""))
-    sizes = byte_lengths(texts)
-    firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
     return cut_words(texts, find_starts)
 
 
@@ -148,9 +138,14 @@ def _lexicon(documents: DataFrame, model: PieceModel, split: Splitter) -> DataFr
 
     counts = documents.select(clean_text()).mapInArrow(count, "word string, count bigint")
     words = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    size = words.agg(F.sum(F.octet_length("word"))).first()[0] or 0
+    sizes = words.agg(F.sum(F.octet_length("word")), F.max(F.octet_length("word"))).first()
+    size, longest = (value or 0 for value in sizes)
     tasks = max(Limits.of(words.sparkSession).cores, pieces(size, _WORD_BYTES_PER_TASK))
-    segmented = segment_words(words.repartition(tasks, "word").sortWithinPartitions("word"), model)
+    is_long = F.octet_length("word") > _LONG_WORD_BYTES
+    short, long = (words.where(kind).repartition(tasks, "word") for kind in (~is_long, is_long))
+    segmented = segment_words(short.sortWithinPartitions("word"), model)
+    if longest > _LONG_WORD_BYTES:
+        segmented = segmented.union(segment_long_words(long, model))
     return segmented.select(F.xxhash64("word").alias("hash"), "count", "ids")
 
 

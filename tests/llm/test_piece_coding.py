@@ -54,8 +54,9 @@ def test_odd_rows_and_hard_merges_without_broadcasts(spark, configured, library,
     pools = (surfaces[: rng.choice([300, 3_000, None])] for _ in range(300))
     glued = ["".join(rng.choices(pool, k=40)) for pool in pools]
     runs = [f"a{character * n}b" for character in " -=.*_a\t" for n in range(1, 50)]
-    rows = [row for row in odd_documents() if "xxxx" not in (row[1] or "")]
-    rows += enumerate(glued + runs)
+    unbroken = [unit * 3_001 for unit in ("-", "=", " ", "the", "éa", "🙂")]
+    unbroken += ["".join(rng.choices(letters, k=5_000)) for letters in ("ACGT", "aenrst")]
+    rows = [*odd_documents(), *enumerate(glued + runs + unbroken)]
     with configured(NO_BROADCAST | TINY_BATCHES):
         found = encode_documents(documents(spark, rows), model).collect()
     expected = [(i, library.encode(text or ""), True) for i, text in rows]
@@ -74,6 +75,7 @@ def test_a_unigram_model_takes_the_most_probable_path(spark):
     texts = {"".join(rng.choices("abc▁", k=rng.randint(1, 5))) for _ in range(150)}
     model_file = unigram_file({text: -rng.randrange(1, 2**14) / 1_024 for text in sorted(texts)})
     rows = [(i, "".join(rng.choices("aabbcc é", k=40))) for i in range(100)]
+    rows += [(100, "".join(rng.choices("abc", k=20_000)))]
     library = SentencePieceProcessor(model_proto=model_file)
     found = encode_documents(documents(spark, rows), PieceModel.parse(model_file)).collect()
     assert sorted(map(tuple, found)) == [(i, library.encode(text), True) for i, text in rows]
