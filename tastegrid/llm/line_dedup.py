@@ -23,23 +23,32 @@ from tastegrid.operators.lookups import look_up
 from tastegrid.runtime.scratch import materialize, materialize_outcome
 
 MIN_CHARS = 50
+# A line in so many documents is no chance repeat, however short it is.
+COMMON_DOCUMENTS = 10
 
 
 def repeated_runs(
-    documents: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1
+    documents: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_lines: int = 1,
+    common_documents: int = COMMON_DOCUMENTS,
 ) -> DataFrame:
     """The maximal stretches that repeat earlier lines: ``document, start, end``.
 
     ``document`` is a ``document_key``; positions count non-blank lines from 0, end exclusive. A
     line is in a stretch if it belongs to a run of at least ``min_lines`` lines and ``min_chars``
     characters that also starts earlier: in a document with a smaller key, or further up in its own.
+    A run needs no ``min_chars`` if each of its lines occurs in ``common_documents`` documents.
     """
     if min_chars < 1 or min_lines < 1:
         raise ValueError("a run has at least one line and one character")
 
     def steps() -> DataFrame:
-        lines = materialize(_with_needed_lines(_repeated_lines(documents), min_chars, min_lines))
-        return _merged(longest_earlier_repeats(suffix_array(lines)).where("repeat >= needed"))
+        repeated = _repeated_lines(documents, common_documents)
+        lines = materialize(_with_needed_lines(repeated, min_chars, min_lines))
+        deleted = F.expr("IF(repeat >= needed, repeat, least(repeat, common))")
+        copies = longest_earlier_repeats(suffix_array(lines)).withColumn("repeat", deleted)
+        return _merged(copies.where(F.col("repeat") >= min_lines))
 
     return materialize_outcome(documents.sparkSession, steps)
 
@@ -50,16 +59,18 @@ def remove_repeated_runs(
     min_lines: int = 1,
     count_column: str | None = None,
     drop_emptied: bool = False,
+    common_documents: int = COMMON_DOCUMENTS,
 ) -> DataFrame:
     """Delete the ``repeated_runs`` from ``text``, with the blank lines inside them.
 
     Lines end at line feeds and are compared exactly. The first occurrence of a line is never
-    deleted, and a short line only as part of a longer run. A whole copy is left blank, or goes with
-    ``drop_emptied``. Every other row stays with its other columns, and a null text stays null. Null
-    ids come last, equal ids go by the text's hash, and rows equal in id and text are one document
-    and get the same result. A ``count_column`` holds the number of non-blank lines deleted.
+    deleted, and a short line only as part of a longer run or if ``common_documents`` hold it. A
+    whole copy is left blank, or goes with ``drop_emptied``. Every other row stays with its other
+    columns, and a null text stays null. Null ids come last, equal ids go by the text's hash, and
+    rows equal in id and text are one document and get the same result. A ``count_column`` holds the
+    number of non-blank lines deleted.
     """
-    stretches = repeated_runs(documents, min_chars, min_lines)
+    stretches = repeated_runs(documents, min_chars, min_lines, common_documents)
     cuts = materialize(
         stretches.groupBy("document").agg(
             F.sort_array(F.collect_list(F.array("start", "end"))).alias("runs"),
@@ -85,8 +96,8 @@ def remove_repeated_runs(
     return plain_rows(rows, **changes)
 
 
-def _repeated_lines(documents: DataFrame) -> DataFrame:
-    """``sequence, position, chars, symbol`` of the lines that occur more than once."""
+def _repeated_lines(documents: DataFrame, common_documents: int) -> DataFrame:
+    """``sequence, position, chars, symbol, is_common`` of the lines that occur more than once."""
 
     def describe(texts: pa.StringArray) -> pa.ListArray:
         distinct, codes, counts = split_lines(texts)
@@ -102,15 +113,19 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
         .select("document", "pos", "col.*")
         .toDF(*PLACE, "digest", "chars")
     ).where("position IS NOT NULL")
-    repeated = lines.groupBy("digest").count().where("count > 1")
-    line_ids = repeated.select("digest", F.monotonically_increasing_id().alias("symbol"))
+    in_documents = lines.groupBy("digest", "sequence").count()
+    repeated = in_documents.groupBy("digest").agg(
+        F.sum("count").alias("count"), (F.count("*") >= common_documents).alias("is_common")
+    )
+    symbol = F.monotonically_increasing_id().alias("symbol")
+    line_ids = repeated.where("count > 1").select("digest", symbol, "is_common")
     return attach(lines, line_ids, "digest").drop("digest").distinct()
 
 
 def _with_needed_lines(lines: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     """Add each suffix's ``length``, and how many of its lines are ``needed`` to make a run.
 
-    The latter is null if the whole suffix is too short.
+    The latter is null if the whole suffix is too short. It begins with so many ``common`` lines.
     """
     in_document = Window.partitionBy("sequence").orderBy("position")
     placed = lines.withColumns(
@@ -125,7 +140,10 @@ def _with_needed_lines(lines: DataFrame, min_chars: int, min_lines: int) -> Data
     begun = F.count("*").over(stretch.orderBy("offset").rangeBetween(0, min_chars - 1))
     is_enough = (chars >= min_chars) & (length >= min_lines)
     needed = F.when(is_enough, F.greatest(begun, F.lit(min_lines)))
-    return placed.select(*PLACE, "symbol", length.alias("length"), needed.alias("needed"))
+    onwards = stretch.orderBy(F.desc("position"))
+    next_rare = F.min(F.when(~F.col("is_common"), F.col("position"))).over(onwards)
+    common = F.coalesce(next_rare - F.col("position"), length).alias("common")
+    return placed.select(*PLACE, "symbol", length.alias("length"), needed.alias("needed"), common)
 
 
 def _merged(copies: DataFrame) -> DataFrame:

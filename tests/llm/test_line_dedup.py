@@ -1,11 +1,12 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import takewhile
 from os.path import commonprefix
 
 import pytest
 
 from tastegrid.llm.lcp_intervals import longest_earlier_repeats
-from tastegrid.llm.line_dedup import MIN_CHARS, remove_repeated_runs
+from tastegrid.llm.line_dedup import COMMON_DOCUMENTS, MIN_CHARS, remove_repeated_runs
 from tastegrid.llm.queries import deduplicated_lines
 from tastegrid.llm.suffix_array import suffix_array
 from tastegrid.runtime.frames import small_table
@@ -17,6 +18,7 @@ from tests.support.settings import NO_BROADCAST
 def scanned_in_order(rows, min_chars=MIN_CHARS, min_lines=1):
     """``doc_id, text, removed`` by comparing each line's sequel with all its earlier sequels."""
     sequels, results = defaultdict(list), {}
+    holders = Counter(line for _, text in set(rows) for line in set((text or "").split("\n")))
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines = (text or "").split("\n")
         filled, gone = [n for n, line in enumerate(lines) if words_of(line)], set()
@@ -24,7 +26,9 @@ def scanned_in_order(rows, min_chars=MIN_CHARS, min_lines=1):
         for start, line in enumerate(compared):
             shared = (commonprefix([compared[start:], earlier]) for earlier in sequels[line])
             run = max(shared, key=len, default=[])
-            if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+            if sum(map(len, run)) < min_chars:
+                run = list(takewhile(lambda each: holders[each] >= COMMON_DOCUMENTS, run))
+            if len(run) >= min_lines:
                 gone.update(range(start, start + len(run)))
             sequels[line].append(compared[start:])
         cut = {n for at in gone for n in range(filled[at], filled[at + (at + 1 in gone)] + 1)}
@@ -82,6 +86,16 @@ def test_runs_of_short_lines_without_broadcasts(spark, configured):
         assert_rows(result.select("doc_id", "text", "n"), scanned_in_order(rows, 7, 2))
 
 
+def test_a_short_line_goes_if_many_documents_hold_it(spark):
+    notice = "All rights reserved."
+    own = [f"own {i}" for i in range(COMMON_DOCUMENTS)]
+    ends = ["\nYes." * COMMON_DOCUMENTS, *["\nYes."] * (COMMON_DOCUMENTS - 2), ""]
+    rows = [(i, f"{own[i]}\n{notice}{end}") for i, end in enumerate(ends)]
+    result = remove_repeated_runs(documents(spark, [*rows, rows[0]]), count_column="n")
+    later = [(i, own[i] + end, 1) for i, end in enumerate(ends) if i]
+    assert_rows(result.select("doc_id", "text", "n"), [(*rows[0], 0)] * 2 + later)
+
+
 def test_a_run_cannot_be_empty(spark):
     with pytest.raises(ValueError, match="at least one line"):
         remove_repeated_runs(documents(spark, []), min_chars=0)
