@@ -22,6 +22,9 @@ from tastegrid.operators.lookups import look_up
 from tastegrid.runtime.limits import Limits, pieces
 from tastegrid.runtime.scratch import materialize
 
+# A shuffled tile is held whole anyway, so its queries are scored in fewer and larger steps.
+_TILE_SPAN = 8
+
 
 class Tile(NamedTuple):
     """Some queries and some catalogue rows, neither empty. Catalogue rows are in order of id."""
@@ -104,7 +107,7 @@ class Catalogue:
         shared = queries.sparkSession.sparkContext.broadcast(catalogue)
 
         def scan_batches(batches: Batches) -> Batches:
-            return _apply(kernel, batches, rank, shared.value)
+            return _apply(kernel, windows(batches), rank, shared.value)
 
         if excluded is not None:
             lists = self._exclusion_lists(excluded)
@@ -139,7 +142,8 @@ def scan_tiles(
     def scan_group(batches: Batches) -> Batches:
         rows = pa.Table.from_batches(batches)
         others = rows.filter(pc.invert(rows["is_query"])).sort_by("id")
-        yield from _apply(kernel, rows.filter(rows["is_query"]).to_batches(), rank, others)
+        asking = windows(rows.filter(rows["is_query"]).to_batches(), _TILE_SPAN)
+        yield from _apply(kernel, asking, rank, others)
 
     # Empty tasks cost next to nothing, and spare ones keep two tiles from hashing to the same task.
     tasks = Limits.of(queries.sparkSession).tile_tasks(8 * tiles)
@@ -166,7 +170,7 @@ def _apply(
     kernel: Kernel, batches: Iterable[pa.RecordBatch], rank: int, others: pa.Table
 ) -> Batches:
     catalogue = others, to_array(others["id"]), to_matrix(others["factors"], rank)
-    for batch in windows(batches):
+    for batch in batches:
         if others.num_rows:
             queries = batch, to_array(batch["id"]), to_matrix(batch["factors"], rank)
             yield from kernel(Tile(*queries, *catalogue))
