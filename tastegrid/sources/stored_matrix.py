@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.errors import sum_or_zero
+from tastegrid.operators.lookups import look_up
 from tastegrid.operators.plays import PAIR, MatrixStats, keep_known, latest_counts
 from tastegrid.runtime.limits import Limits
+from tastegrid.runtime.scratch import materialize
 from tastegrid.runtime.threads import run_together
 from tastegrid.sources.store import Store
 
@@ -57,7 +59,8 @@ class StoredMatrix:
 
     def cells_of(self, users: DataFrame) -> DataFrame:
         """The cells of some listeners, read from their partitions only."""
-        return self._known(self.store.read(CELLS, matching=users))
+        known = materialize(users.join(self.listeners, "user_id", "left_semi"))
+        return self._of_known_songs(self.store.read(CELLS, matching=known))
 
     def open(self, reports: DataFrame) -> bool:
         """Take in the play-count ``reports`` and the id tables. Returns false if none changed."""
@@ -124,6 +127,10 @@ class StoredMatrix:
     def _known(self, cells: DataFrame) -> DataFrame:
         return keep_known(cells, self.listeners, self.songs)
 
+    def _of_known_songs(self, cells: DataFrame) -> DataFrame:
+        known = look_up(cells, self.songs, "song_id", "left_semi", size=self.stats.songs)
+        return known.select(cells.columns)
+
     def _recount(self) -> None:
         shape = [self.store.facts["inputs"][side][0] for side in ("listeners", "songs")]
         counts = F.col("play_count"), F.col("history_count")

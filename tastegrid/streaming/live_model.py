@@ -1,6 +1,6 @@
 """A stored factor model that takes in changed cells at the cost of what they touch."""
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -53,23 +53,24 @@ class LiveModel:
         users = partial(renew, "user", self._tables.listeners, stats.listeners)
         run_together(store.spark, [users, partial(renew, "song", self._tables.songs, stats.songs)])
         audiences = _counted(self._matrix.cells, "play_count", store.read("users"))
-        sums = audience_sums(audiences, self._rank)
-        store.put_keyed(_SUMS, sums, ["id"], limits.partitions(stats.songs))
+        store.put_keyed(_SUMS, self._summed(audiences), ["id"], limits.partitions(stats.songs))
         store.facts["sums_recounts"] = self._matrix.recounts
 
     def absorb(self, changes: DataFrame, batch: int) -> None:
         """Solve the songs and then the listeners of the ``changes`` that a merge just returned."""
         users, songs = (_distinct(changes, side) for side in PAIR)
-        cells = materialize(self._matrix.cells_of(users.toDF("user_id")))
+        theirs = self._matrix.cells_of(users.toDF("user_id"))
+        cells = materialize(theirs.select(*PAIR, "play_count"))
         heard = _distinct(cells, "song_id")
         if self.is_stale or (batch + 1) % _BATCHES_PER_REBUILD == 0:
             self.rebuild()
             changes = changes.limit(0)
         before = materialize(self._store.read("users", matching=users))
-        recounted = [_counted(changes, n, before) for n in ("play_count", "-replaced_count")]
+        recounts = _counted(changes, "explode(array(play_count, -replaced_count))", before)
+        recounted = materialize(self._summed(recounts))
 
         alpha, facts = self._matrix.stats.scale, self._store.facts
-        sums = self._moved_sums(songs, recounted)
+        sums = materialize(self._moved_sums(songs, recounted))
         solved = solve_from_sums(sums, np.array(facts["user_gram"]), alpha, self._loss)
         self._replace("song", self._store.read("songs", matching=songs), solved, batch)
 
@@ -78,11 +79,15 @@ class LiveModel:
         solved = solve_side(weights, materialize(fixed), "user", self._loss, self._rank, gram)
         after = self._replace("user", before, solved, batch)
 
-        moved = [_counted(cells, "-play_count", before), _counted(cells, "play_count", after)]
-        self._store.upsert(_SUMS, self._moved_sums(heard, recounted + moved), ["id"])
+        moved = self._summed(_exchanged(cells, before, after))
+        self._store.upsert(_SUMS, self._moved_sums(heard, recounted.union(moved)), ["id"])
 
-    def _moved_sums(self, songs: DataFrame, differences: list[DataFrame]) -> DataFrame:
-        steps = audience_sums(reduce(DataFrame.union, differences), self._rank)
+    def _summed(self, attached: DataFrame) -> DataFrame:
+        """Every task sends on sums for all the songs it has seen, so few and large ones do it."""
+        tasks = Limits.of(self._store.spark).tasks(self._matrix.stats.listeners)
+        return audience_sums(attached.coalesce(tasks), self._rank)
+
+    def _moved_sums(self, songs: DataFrame, steps: DataFrame) -> DataFrame:
         stored = self._store.read(_SUMS, matching=songs)
         return sum_by_id(stored.union(steps), sums_width(self._rank))
 
@@ -106,5 +111,13 @@ def _counted(cells: DataFrame, count: str, users: DataFrame) -> DataFrame:
     return attach_factors(signed, users, "song")
 
 
+def _exchanged(cells: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each cell taken out with its listener's old vector and put in with the new, from one join."""
+    both = after.join(before.selectExpr("id", "factors AS old"), "id", "left")
+    attached = _counted(cells, "play_count", both.withColumn("factors", F.array("old", "factors")))
+    signed = "stack(2, -value, factors[0], value, factors[1]) AS (value, factors)"
+    return attached.selectExpr("id", signed)
+
+
 def _solved_in(factors: DataFrame, batch: int | None) -> DataFrame:
     return factors.select("id", "factors", F.lit(batch).cast("bigint").alias("batch"))
