@@ -42,7 +42,9 @@ def recommendation_refresh(
     store = Store(spark, f"{output}/model")
     recipe = {"matrix": stored.store.version, "iterations": iterations, "reg": reg, "count": count}
     if store.facts.get("recipe") != recipe:
-        counts = arrange(stored.cells, "play_count", tables.listeners, tables.songs, tables.rank)
+        # The layout leaves out unknown listeners by itself.
+        cells = stored.cells_of_known_songs
+        counts = arrange(cells, "play_count", tables.listeners, tables.songs, tables.rank)
         matrix = counts.scaled(stored.stats.scale)
         start = store.read("users") if "users" in store else tables.play_factors("user")
         trained = fit_factors(matrix, start, ImplicitLoss(reg), tables.rank, iterations)

@@ -43,6 +43,11 @@ class StoredMatrix:
     def cells(self) -> DataFrame:
         return self._known(self.store.read(CELLS))
 
+    @property
+    def cells_of_known_songs(self) -> DataFrame:
+        """``cells`` and those of unknown listeners, which saves a shuffle if they do no harm."""
+        return self._of_known_songs(self.store.read(CELLS))
+
     @property
     def stats(self) -> MatrixStats:
         return MatrixStats(**self.store.facts["matrix"])

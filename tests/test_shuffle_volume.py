@@ -1,12 +1,14 @@
 """Cells and vectors are shuffled no more often, and no wider, than a job needs."""
 
 import re
+from unittest.mock import Mock
 
 import numpy as np
 
 from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.least_squares import solve_side
 from tastegrid.operators.reduction import FACTOR_SCHEMA
+from tastegrid.plans import refresh
 from tastegrid.runtime.frames import small_table
 from tests.support.compare import assert_rows, rows_of
 from tests.support.settings import NO_BROADCAST
@@ -30,3 +32,11 @@ def test_cells_meet_broadcast_vectors_after_their_shuffle(spark, configured):
         solved = solve_side(cells, songs, "user", ImplicitLoss(0.8), 3)
         assert shuffled_columns(solved) == [{"id", "song_id", "value"}]
         assert_rows(solved, expected)
+
+
+def test_a_refresh_leaves_unknown_listeners_to_the_layout(spark, quirky, monkeypatch):
+    arrange = Mock(wraps=refresh.arrange)
+    monkeypatch.setattr(refresh, "arrange", arrange)
+    lists = refresh.recommendation_refresh(spark, quirky.folder, iterations=1)
+    assert "listeners.parquet" not in " ".join(arrange.call_args.args[0].inputFiles())
+    assert {row.user_id for row in lists.collect()} <= set(quirky.users)
