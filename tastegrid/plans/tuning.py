@@ -111,9 +111,10 @@ def implicit_cross_validation(
     store = Store(spark, output).put(folds=equal_folds(cells, stats.cells, folds, seed))
     dealt = store.commit(alpha=stats.alpha, seed=seed).read("folds")
     matrix = arrange(dealt, "weight", tables.listeners, tables.songs, PLAY_RANK, fits=folds)
+    start = tables.play_factors("user")
+    matrix = matrix.prepared_for(start)
 
     def validate(fold: int) -> tuple[int, int, int, float, float]:
-        start = tables.play_factors("user")
         fit = _fits(matrix.holding_out(fold), start, PLAY_RANK, reg, iterations)[-1]
         return fold, fit.train_cells, fit.validation_cells, fit.train_error, fit.validation_error
 

@@ -7,8 +7,9 @@ import numpy as np
 
 from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.least_squares import solve_side
+from tastegrid.operators.matrix import HistoryMatrix
 from tastegrid.operators.reduction import FACTOR_SCHEMA
-from tastegrid.plans import refresh
+from tastegrid.plans import refresh, tuning
 from tastegrid.runtime.frames import small_table
 from tests.support.compare import assert_rows, rows_of
 from tests.support.settings import NO_BROADCAST
@@ -40,3 +41,15 @@ def test_a_refresh_leaves_unknown_listeners_to_the_layout(spark, quirky, monkeyp
     lists = refresh.recommendation_refresh(spark, quirky.folder, iterations=1)
     assert "listeners.parquet" not in " ".join(arrange.call_args.args[0].inputFiles())
     assert {row.user_id for row in lists.collect()} <= set(quirky.users)
+
+
+def test_no_fold_shuffles_the_histories_again(spark, quirky, monkeypatch):
+    solve, passes = HistoryMatrix._solve_per_song, []
+
+    def noting_solve(matrix, frame, *arguments):
+        passes.append(frame)
+        return solve(matrix, frame, *arguments)
+
+    monkeypatch.setattr(HistoryMatrix, "_solve_per_song", noting_solve)
+    tuning.implicit_cross_validation(spark, quirky.folder, folds=2, iterations=1)
+    assert [shuffled_columns(frame) for frame in passes] == [[]] * 4
