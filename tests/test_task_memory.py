@@ -62,3 +62,9 @@ def test_a_row_larger_than_a_window_stays_whole():
 def test_a_training_pass_sends_one_row_per_song_and_its_totals():
     task = partial(histories._condense, reader_of(40, ImplicitLoss(0.8)), 1, histories._Wanted())
     assert assert_level(task) == SONGS + 1
+
+
+def test_a_pass_that_measures_the_fit_stays_level():
+    reader = reader_of(40, ImplicitLoss(0.8))
+    task = partial(histories._condense, reader, 1, histories._Wanted(fit=True))
+    assert assert_level(task) == SONGS + 1
