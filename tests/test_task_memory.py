@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tastegrid.kernels.batches import to_batch, windows
+from tastegrid.kernels.batches import to_batch, to_vectors, windows
 from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.matrix import histories
 
@@ -68,3 +68,15 @@ def test_a_pass_that_measures_the_fit_stays_level():
     reader = reader_of(40, ImplicitLoss(0.8))
     task = partial(histories._condense, reader, 1, histories._Wanted(fit=True))
     assert assert_level(task) == SONGS + 1
+
+
+def started_batches(listeners, rank=40, cells=20):
+    """The same listeners, each with a vector."""
+    for batch in history_batches(listeners, cells):
+        yield batch.append_column("factors", to_vectors(np.ones((batch.num_rows, rank))))
+
+
+def test_solving_songs_from_given_vectors_stays_level():
+    reader = reader_of(40, ImplicitLoss(0.8))
+    task = partial(histories._condense, reader, 1, histories._Wanted())
+    assert assert_level(task, started_batches) == SONGS + 1
