@@ -80,3 +80,8 @@ def test_solving_songs_from_given_vectors_stays_level():
     reader = reader_of(40, ImplicitLoss(0.8))
     task = partial(histories._condense, reader, 1, histories._Wanted())
     assert assert_level(task, started_batches) == SONGS + 1
+
+
+def test_a_product_with_a_wide_panel_sends_one_row_per_song():
+    task = partial(histories._add_per_song, reader_of(96))
+    assert assert_level(task) == SONGS
