@@ -85,3 +85,9 @@ def test_solving_songs_from_given_vectors_stays_level():
 def test_a_product_with_a_wide_panel_sends_one_row_per_song():
     task = partial(histories._add_per_song, reader_of(96))
     assert assert_level(task) == SONGS
+
+
+def test_a_start_of_another_rank_stays_level():
+    reader = reader_of(24, ImplicitLoss(0.8))
+    task = partial(histories._condense, reader, 1, histories._Wanted())
+    assert assert_level(task, partial(started_batches, rank=24)) == SONGS + 1
