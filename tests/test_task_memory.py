@@ -91,3 +91,9 @@ def test_a_start_of_another_rank_stays_level():
     reader = reader_of(24, ImplicitLoss(0.8))
     task = partial(histories._condense, reader, 1, histories._Wanted())
     assert assert_level(task, partial(started_batches, rank=24)) == SONGS + 1
+
+
+def test_training_on_long_histories_stays_level():
+    reader = reader_of(40, ImplicitLoss(0.8))
+    task = partial(histories._condense, reader, 1, histories._Wanted())
+    assert assert_level(task, partial(started_batches, cells=60)) == SONGS + 1
