@@ -97,3 +97,9 @@ def test_training_on_long_histories_stays_level():
     reader = reader_of(40, ImplicitLoss(0.8))
     task = partial(histories._condense, reader, 1, histories._Wanted())
     assert assert_level(task, partial(started_batches, cells=60)) == SONGS + 1
+
+
+def test_training_at_a_low_rank_stays_level():
+    reader = reader_of(10, ImplicitLoss(0.8))
+    task = partial(histories._condense, reader, 1, histories._Wanted(fit=True))
+    assert assert_level(task) == SONGS + 1
