@@ -108,3 +108,9 @@ def test_training_at_a_low_rank_stays_level():
 def test_a_product_over_long_rows_stays_level():
     task = partial(histories._add_per_song, reader_of(20))
     assert assert_level(task, partial(history_batches, cells=100)) == SONGS
+
+
+def test_a_pass_that_saves_its_listeners_stays_level():
+    reader = reader_of(40, ImplicitLoss(0.8))
+    task = partial(histories._condense, reader, 1, histories._Wanted(fit=True, users=True))
+    assert assert_level(task) == 60_000 + SONGS + 1
