@@ -10,6 +10,7 @@ import pytest
 
 from tastegrid.kernels.batches import to_batch, to_vectors, windows
 from tastegrid.kernels.ridge import ImplicitLoss
+from tastegrid.operators.catalogue import Catalogue
 from tastegrid.operators.matrix import histories
 
 SONGS = 2_000
@@ -114,3 +115,20 @@ def test_a_pass_that_saves_its_listeners_stays_level():
     reader = reader_of(40, ImplicitLoss(0.8))
     task = partial(histories._condense, reader, 1, histories._Wanted(fit=True, users=True))
     assert assert_level(task) == 60_000 + SONGS + 1
+
+
+def tile_sizes(spark, queries):
+    """The rows and bytes of the queries in each tile, if one task reads them all."""
+
+    def measure(tile):
+        yield to_batch(rows=np.array([len(tile.ids)]), bytes=np.array([tile.batch.nbytes]))
+
+    songs = Catalogue(spark.range(3).selectExpr("id", "array(1D) AS factors"), 1)
+    asking = queries.selectExpr("*", "array(1D) AS factors").coalesce(1)
+    return np.array(songs.scan(asking, measure, "rows bigint, bytes bigint").collect()).T
+
+
+def test_long_lists_of_rated_songs_make_tiles_lower(spark):
+    queries = spark.range(5_000).selectExpr("id", "sequence(1L, 400L) AS excluded")
+    rows, sizes = tile_sizes(spark, queries)
+    assert rows.sum() == 5_000 and sizes.max() < 5 * MEGABYTE
