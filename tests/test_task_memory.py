@@ -132,3 +132,8 @@ def test_long_lists_of_rated_songs_make_tiles_lower(spark):
     queries = spark.range(5_000).selectExpr("id", "sequence(1L, 400L) AS excluded")
     rows, sizes = tile_sizes(spark, queries)
     assert rows.sum() == 5_000 and sizes.max() < 5 * MEGABYTE
+
+
+def test_a_transposed_product_stays_level():
+    task = partial(histories._add_per_song, reader_of(40))
+    assert assert_level(task, started_batches) == SONGS
