@@ -137,3 +137,8 @@ def test_long_lists_of_rated_songs_make_tiles_lower(spark):
 def test_a_transposed_product_stays_level():
     task = partial(histories._add_per_song, reader_of(40))
     assert assert_level(task, started_batches) == SONGS
+
+
+def test_a_wide_product_over_short_rows_stays_level():
+    task = partial(histories._add_per_song, reader_of(96))
+    assert assert_level(task, partial(history_batches, cells=2)) == SONGS
