@@ -9,8 +9,10 @@ import pyarrow as pa
 import pytest
 
 from tastegrid.kernels.batches import to_batch, to_vectors, windows
+from tastegrid.kernels.equations import combine, condense
 from tastegrid.kernels.ridge import ImplicitLoss
 from tastegrid.operators.catalogue import Catalogue
+from tastegrid.operators.factors import group_attached
 from tastegrid.operators.matrix import histories
 
 SONGS = 2_000
@@ -142,3 +144,17 @@ def test_a_transposed_product_stays_level():
 def test_a_wide_product_over_short_rows_stays_level():
     task = partial(histories._add_per_song, reader_of(96))
     assert assert_level(task, partial(history_batches, cells=2)) == SONGS
+
+
+def test_partial_equations_of_many_windows_leave_as_one_row_per_song():
+    loss, vectors = ImplicitLoss(0.8), np.ones((10_000, 40))
+
+    def attached(cells):
+        for ids in np.arange(4 * cells).reshape(-1, len(vectors)):
+            yield to_batch(id=ids % SONGS, value=np.ones(len(ids)), factors=vectors)
+
+    def task(batches):
+        partials = (condense(*group_attached(batch, 40), loss) for batch in windows(batches))
+        return combine(partials, 40, loss)
+
+    assert assert_level(task, attached) == SONGS
