@@ -158,3 +158,8 @@ def test_partial_equations_of_many_windows_leave_as_one_row_per_song():
         return combine(partials, 40, loss)
 
     assert assert_level(task, attached) == SONGS
+
+
+def test_many_listeners_are_scored_in_tiles_of_bounded_height(spark):
+    rows, _ = tile_sizes(spark, spark.range(45_000))
+    assert rows.sum() == 45_000 and rows.max() <= 10_000
