@@ -163,3 +163,9 @@ def test_partial_equations_of_many_windows_leave_as_one_row_per_song():
 def test_many_listeners_are_scored_in_tiles_of_bounded_height(spark):
     rows, _ = tile_sizes(spark, spark.range(45_000))
     assert rows.sum() == 45_000 and rows.max() <= 10_000
+
+
+def test_a_last_pass_that_solves_no_songs_stays_level():
+    reader = reader_of(40, ImplicitLoss(0.8))
+    task = partial(histories._condense, reader, 1, histories._Wanted(True, songs=False, users=True))
+    assert assert_level(task) == 60_000 + 1
