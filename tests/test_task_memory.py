@@ -169,3 +169,8 @@ def test_a_last_pass_that_solves_no_songs_stays_level():
     reader = reader_of(40, ImplicitLoss(0.8))
     task = partial(histories._condense, reader, 1, histories._Wanted(True, songs=False, users=True))
     assert assert_level(task) == 60_000 + 1
+
+
+def test_a_transposed_product_over_long_rows_stays_level():
+    task = partial(histories._add_per_song, reader_of(10))
+    assert assert_level(task, partial(started_batches, rank=10, cells=100)) == SONGS
