@@ -6,7 +6,7 @@ to a checked size, and the others reach their documents through a join.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.kernels.batches import Batches, list_entries, to_array, to_batch, to_lists
 from tastegrid.kernels.sparse import run_starts
+from tastegrid.llm.key_codes import PACKED_SCHEMA, KeyCodes
 from tastegrid.llm.key_filter import KeyFilter
 from tastegrid.llm.suffix_tree import Walk, pruned_gains, run_keys, smooth_level, tokenize
 from tastegrid.llm.texts import (
@@ -27,7 +28,7 @@ from tastegrid.llm.texts import (
     sliced_batches,
     to_structs,
 )
-from tastegrid.operators.lookups import look_up
+from tastegrid.operators.lookups import HotKeys, look_up
 from tastegrid.runtime.broadcasts import shared_for_pass
 from tastegrid.runtime.limits import Limits, pieces
 from tastegrid.runtime.scratch import materialize, materialize_outcome
@@ -35,6 +36,8 @@ from tastegrid.runtime.scratch import materialize, materialize_outcome
 _TOKENS_PER_SHARD = 2_000_000
 # Every Python worker of an executor holds its own copy of the frequent words and runs.
 _BROADCAST_SHARE = 8
+# Rare runs are joined in so many parts, one after another, so that less is on disk at a time.
+_JOIN_PARTS = 3
 
 
 @dataclass(frozen=True)
@@ -77,14 +80,18 @@ def fit_language_model(
     A null or empty text is just the end token, and repeated rows count as often as they occur.
     Without any rows every token is the unknown word, with probability 1.
     """
-    texts = documents.select(clean_text())
+    texts, spark, filters = documents.select(clean_text()), documents.sparkSession, []
     counts = texts.mapInArrow(_count_words, "word string, count bigint")
-    vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    vocabulary = _stored(counts.groupBy("word").agg(F.sum("count").alias("count")))
     distinct, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     mass = tokens + settings.pseudo_count * (distinct + 1)
-    spark, filters = texts.sparkSession, []
     shards = max(Limits.of(spark).shuffle_tasks, pieces(tokens, _TOKENS_PER_SHARD))
 
+    def above(level: DataFrame) -> DataFrame:
+        filters.append(KeyFilter.of(level))
+        runs = _next_level(texts, filters, KeyCodes.of(level), settings.min_count, shards)
+        return smooth_level(runs, level, settings.prior_weight)
+
     def grow() -> DataFrame:
         words = vocabulary.where(F.col("count") >= settings.min_count).select(
             F.xxhash64("word").alias("key"),
@@ -94,10 +101,7 @@ def fit_language_model(
         )
         levels = [materialize(words)]
         while len(levels) <= settings.depth and not levels[-1].isEmpty():
-            filters.append(KeyFilter.of(levels[-1]))
-            runs = _next_level(texts, filters, settings.min_count, shards)
-            smoothed = partial(smooth_level, runs, levels[-1], settings.prior_weight)
-            levels.append(materialize_outcome(spark, smoothed))
+            levels.append(materialize_outcome(spark, partial(above, levels[-1])))
         return pruned_gains(levels, settings.min_divergence)
 
     gains = materialize_outcome(spark, grow)
@@ -163,7 +167,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         )
     )
     rare_words = scored.select("row", F.explode("rare").alias("word"))
-    rare_scores = (
+    rare_scores = _stored(
         look_up(rare_words, model.vocabulary, "word", "left")
         .groupBy("row")
         .agg(
@@ -172,9 +176,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         )
     )
     rare_runs = scored.select("row", F.explode("runs").alias("key"))
-    run_scores = (
-        look_up(rare_runs, rare_gains, "key").groupBy("row").agg(F.sum("gain").alias("rare_gain"))
-    )
+    run_scores = _summed_gains(rare_runs, rare_gains)
     base = F.col("base") + or_zero("rare_base")
     joined = scored.join(rare_scores, "row", "left").join(run_scores, "row", "left")
     return joined.select(
@@ -186,22 +188,43 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _stored(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now, so that its shuffles are off the disk before the next step's begin."""
+    return materialize_outcome(frame.sparkSession, lambda: frame)
+
+
+def _summed_gains(runs: DataFrame, gains: DataFrame) -> DataFrame:
+    """For each ``row``, the ``rare_gain`` of all its runs."""
+    hot, part = HotKeys(runs, "key"), F.pmod("key", F.lit(_JOIN_PARTS))
+
+    def summed(number: int) -> DataFrame:
+        found = look_up(runs.where(part == number), gains.where(part == number), "key", hot=hot)
+        return _stored(found.groupBy("row").agg(F.sum("gain").alias("gain")))
+
+    parts = reduce(DataFrame.union, map(summed, range(_JOIN_PARTS)))
+    return parts.groupBy("row").agg(F.sum("gain").alias("rare_gain"))
+
+
 def _count_words(batches: Batches) -> Batches:
     for batch in sliced_batches(batches):
         tokens = tokenize(batch["text"])
         yield to_batch(word=tokens.vocabulary, count=np.bincount(tokens.codes))
 
 
-def _next_level(texts: DataFrame, filters: list[KeyFilter], least: int, shards: int) -> DataFrame:
+def _next_level(
+    texts: DataFrame, filters: list[KeyFilter], codes: KeyCodes, least: int, shards: int
+) -> DataFrame:
     """Count the runs that are one word longer, and store those with ``least`` occurrences.
 
     Most runs are rare, so their counts travel as one set of lists per shard instead of as rows.
+    Their contexts and suffixes are mostly frequent, and travel as the ``codes`` of their level.
     """
 
     def count(batches: Batches) -> Batches:
+        levels, short = known.value
         for batch in sliced_batches(batches):
             walk = Walk(tokenize(batch["text"]))
-            for level in known.value:
+            for level in levels:
                 walk.descend(level)
             firsts, counts = _totals(walk.keys, np.ones(len(walk.keys), np.int8))
             homes = (walk.keys[firsts] % shards).astype(np.min_scalar_type(shards))
@@ -209,20 +232,21 @@ def _next_level(texts: DataFrame, filters: list[KeyFilter], least: int, shards:
             used, sizes = np.unique(homes, return_counts=True)
             yield to_batch(
                 shard=used.astype(np.int32),
-                contexts=to_lists(sizes, walk.contexts[firsts[order]]),
-                suffixes=to_lists(sizes, walk.suffixes[firsts[order]]),
+                contexts=short.pack(sizes, walk.contexts[firsts[order]]),
+                suffixes=short.pack(sizes, walk.suffixes[firsts[order]]),
                 counts=to_lists(sizes, counts[order].astype(np.int32)),
             )
 
     def add(lists: pa.Table) -> pa.Table:
-        columns = (list_entries(lists[name]) for name in ("contexts", "suffixes", "counts"))
-        frequent = _frequent(*columns, least)
+        _, short = known.value
+        contexts, suffixes = (short.unpack(lists[name]) for name in ("contexts", "suffixes"))
+        frequent = _frequent(contexts, suffixes, list_entries(lists["counts"]), least)
         release_memory()
         return frequent
 
-    packed = "shard int, contexts array<bigint>, suffixes array<bigint>, counts array<int>"
+    packed = f"shard int, contexts {PACKED_SCHEMA}, suffixes {PACKED_SCHEMA}, counts array<int>"
     runs = "key bigint, context bigint, suffix bigint, count bigint"
-    with shared_for_pass(texts.sparkSession, filters) as known:
+    with shared_for_pass(texts.sparkSession, (filters, codes)) as known:
         by_shard = texts.mapInArrow(count, packed).repartitionById(shards, "shard").groupBy("shard")
         return materialize(by_shard.applyInArrow(add, runs))
 

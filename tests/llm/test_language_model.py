@@ -4,8 +4,11 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tastegrid.llm.key_codes import KeyCodes
 from tastegrid.llm.language_model import TreeSettings, fit_language_model, score_documents
 from tastegrid.llm.queries import language_model_scores
 from tastegrid.runtime.limits import BROADCAST_BYTES
@@ -115,6 +118,17 @@ def test_five_occurrences_make_a_context_among_millions_of_tokens(spark, configu
         assert_rows(scores, [(i, *tree.scores(text)) for i, text in rows])
 
 
+@pytest.mark.parametrize(("room", "bytes_per_key"), [(1 << 20, 4), (0, 12)])
+def test_frequent_keys_travel_short_and_all_come_back(spark, configured, room, bytes_per_key):
+    level = spark.range(1, 200).selectExpr("xxhash64(id) AS key", "2000 DIV id AS count")
+    with configured({BROADCAST_BYTES: str(room)}):
+        codes = KeyCodes.of(level)
+    keys = np.append(np.repeat(*zip(*level.collect())), [0, -1, 2**63 - 1, -(2**63)])
+    packed = codes.pack(np.array([5, 0, len(keys) - 5]), keys)
+    assert packed.nbytes < bytes_per_key * len(keys)
+    assert codes.unpack(pa.chunked_array([packed[:1], packed[1:]])).tolist() == keys.tolist()
+
+
 def test_no_rows(spark, no_rows):
     assert_rows(language_model_scores(spark, no_rows), [])
     untrained = fit_language_model(documents(spark, []))
