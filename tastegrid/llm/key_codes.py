@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.batches import to_array
-from tastegrid.llm.texts import cut_bytes, joined_bytes, run_sums, to_structs
+from tastegrid.llm.texts import buckets_of, cut_bytes, joined_bytes, run_sums, to_structs
 from tastegrid.runtime.limits import Limits
 
 PACKED_SCHEMA = "struct<codes: binary, others: binary>"
@@ -37,7 +37,7 @@ class KeyCodes(NamedTuple):
 
     def pack(self, lengths: np.ndarray, keys: np.ndarray) -> pa.StructArray:
         """Cut ``keys`` into values of ``PACKED_SCHEMA`` that hold so many each."""
-        places = keys % len(self.keys)
+        places = buckets_of(keys, len(self.keys))
         is_other = self.keys[places] != keys
         places[is_other] = _NO_CODE
         codes = np.empty(len(keys), _CODE)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.kernels.batches import to_array
+from tastegrid.llm.texts import buckets_of
 from tastegrid.runtime.limits import Limits, pieces
 
 _KEYS_PER_CELL = 2
@@ -30,5 +31,5 @@ class KeyFilter(NamedTuple):
         return cls(cells)
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        cells = self.cells[(keys >> 12) % len(self.cells)]
+        cells = self.cells[buckets_of(keys >> 12, len(self.cells))]
         return (cells >> (keys & 63)) & (cells >> (keys >> 6 & 63)) & 1 == 1

@@ -6,7 +6,7 @@ to a checked size, and the others reach their documents through a join.
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +17,22 @@ from tastegrid.kernels.batches import Batches, list_entries, to_array, to_batch,
 from tastegrid.kernels.sparse import run_starts
 from tastegrid.llm.key_codes import PACKED_SCHEMA, KeyCodes
 from tastegrid.llm.key_filter import KeyFilter
+from tastegrid.llm.key_sums import sum_values, values_of
 from tastegrid.llm.suffix_tree import Walk, pruned_gains, run_keys, smooth_level, tokenize
 from tastegrid.llm.texts import (
+    buckets_of,
     clean_text,
+    cut_bytes,
     map_texts,
     nest,
     release_memory,
     run_numbers,
     run_sums,
     sliced_batches,
+    sort_hashes,
     to_structs,
 )
-from tastegrid.operators.lookups import HotKeys, look_up
+from tastegrid.operators.lookups import look_up
 from tastegrid.runtime.broadcasts import shared_for_pass
 from tastegrid.runtime.limits import Limits, pieces
 from tastegrid.runtime.scratch import materialize, materialize_outcome
@@ -36,8 +40,8 @@ from tastegrid.runtime.scratch import materialize, materialize_outcome
 _TOKENS_PER_SHARD = 2_000_000
 # Every Python worker of an executor holds its own copy of the frequent words and runs.
 _BROADCAST_SHARE = 8
-# Rare runs are joined in so many parts, one after another, so that less is on disk at a time.
-_JOIN_PARTS = 3
+# Counts are graded so finely that little of the room for a broadcast stays unused.
+_GRADES_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -122,9 +126,9 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return F.coalesce(name, F.lit(0))
 
     at_root = F.log10((or_zero("count") + pseudo_count) / mass)
-    frequent_words = model.vocabulary.where(_fits_broadcast(model.vocabulary))
-    is_frequent = _fits_broadcast(model.gains)
-    rare_gains = model.gains.where(~is_frequent).select("key", "gain")
+    is_common, is_frequent = _fits_broadcast(model.vocabulary), _fits_broadcast(model.gains)
+    frequent_words = model.vocabulary.where(is_common)
+    rare_gains = model.gains.where(~is_frequent).selectExpr("key", "gain AS value")
     tree = documents.sparkSession.sparkContext.broadcast(
         (
             _collected(frequent_words.select(F.xxhash64("word"), at_root)),
@@ -138,14 +142,16 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         root, frequent_gains, rare_filter, filters = tree.value
         tokens = tokenize(texts)
         walk, rows = Walk(tokens), run_numbers(tokens.counts)
-        base, is_rare = (each[tokens.codes] for each in _values_of(walk.words, *root))
+        base, is_rare = (each[tokens.codes] for each in values_of(walk.words, *root))
         gains, owners, wanted = np.zeros(len(rows)), [], []
         for level in [*filters, None]:
-            own, is_missing = _values_of(walk.keys, *frequent_gains)
-            gains[walk.places] += own
-            is_wanted = is_missing & rare_filter.passes(walk.keys)
-            owners.append(rows[walk.places[is_wanted]])
-            wanted.append(walk.keys[is_wanted])
+            own, is_wanted = values_of(walk.lookups, *frequent_gains)
+            gains[walk.places] += own[walk.spread]
+            missing = np.flatnonzero(is_wanted)
+            is_wanted[missing] = rare_filter.passes(walk.lookups[missing])
+            chosen = np.flatnonzero(is_wanted[walk.spread])
+            owners.append(rows[walk.places[chosen]])
+            wanted.append(walk.keys[chosen])
             if level is not None:
                 walk.descend(level)
         owners, wanted = np.concatenate(owners), np.concatenate(wanted)
@@ -156,10 +162,10 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             base=run_sums(base, tokens.counts),
             gain=run_sums(gains, tokens.counts),
             rare=nest(run_sums(is_rare, tokens.counts), rare),
-            runs=to_lists(np.bincount(owners, minlength=len(texts)), wanted[order]),
+            runs=cut_bytes(np.bincount(owners, minlength=len(texts)), wanted[order]),
         )
 
-    schema = "n_tokens bigint, base double, gain double, rare array<string>, runs array<bigint>"
+    schema = "n_tokens bigint, base double, gain double, rare array<string>, runs binary"
     part = map_texts(score_frequent, schema)
     scored = materialize(
         documents.select("doc_id", part.alias("part")).select(
@@ -168,15 +174,15 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
     rare_words = scored.select("row", F.explode("rare").alias("word"))
     rare_scores = _stored(
-        look_up(rare_words, model.vocabulary, "word", "left")
+        look_up(rare_words, model.vocabulary.where(~is_common), "word", "left")
         .groupBy("row")
         .agg(
             F.count_if(F.col("count").isNull()).alias("unknown"),
             F.sum(at_root).alias("rare_base"),
         )
     )
-    rare_runs = scored.select("row", F.explode("runs").alias("key"))
-    run_scores = _summed_gains(rare_runs, rare_gains)
+    rare_runs = scored.selectExpr("row", "runs AS keys")
+    run_scores = sum_values(rare_runs, rare_gains).toDF("row", "rare_gain")
     base = F.col("base") + or_zero("rare_base")
     joined = scored.join(rare_scores, "row", "left").join(run_scores, "row", "left")
     return joined.select(
@@ -193,18 +199,6 @@ def _stored(frame: DataFrame) -> DataFrame:
     return materialize_outcome(frame.sparkSession, lambda: frame)
 
 
-def _summed_gains(runs: DataFrame, gains: DataFrame) -> DataFrame:
-    """For each ``row``, the ``rare_gain`` of all its runs."""
-    hot, part = HotKeys(runs, "key"), F.pmod("key", F.lit(_JOIN_PARTS))
-
-    def summed(number: int) -> DataFrame:
-        found = look_up(runs.where(part == number), gains.where(part == number), "key", hot=hot)
-        return _stored(found.groupBy("row").agg(F.sum("gain").alias("gain")))
-
-    parts = reduce(DataFrame.union, map(summed, range(_JOIN_PARTS)))
-    return parts.groupBy("row").agg(F.sum("gain").alias("rare_gain"))
-
-
 def _count_words(batches: Batches) -> Batches:
     for batch in sliced_batches(batches):
         tokens = tokenize(batch["text"])
@@ -227,13 +221,14 @@ def _next_level(
             for level in levels:
                 walk.descend(level)
             firsts, counts = _totals(walk.keys, np.ones(len(walk.keys), np.int8))
-            homes = (walk.keys[firsts] % shards).astype(np.min_scalar_type(shards))
+            homes = buckets_of(walk.keys[firsts], shards).astype(np.min_scalar_type(shards))
             order = np.argsort(homes, kind="stable")
-            used, sizes = np.unique(homes, return_counts=True)
+            firsts, sizes = firsts[order], np.bincount(homes)
+            used, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
             yield to_batch(
                 shard=used.astype(np.int32),
-                contexts=short.pack(sizes, walk.contexts[firsts[order]]),
-                suffixes=short.pack(sizes, walk.suffixes[firsts[order]]),
+                contexts=short.pack(sizes, walk.contexts[firsts]),
+                suffixes=short.pack(sizes, walk.suffixes[firsts]),
                 counts=to_lists(sizes, counts[order].astype(np.int32)),
             )
 
@@ -262,32 +257,21 @@ def _frequent(
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct key, and the sum of its counts."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order]) if len(keys) else order
+    order, ascending = sort_hashes(keys)
+    starts = run_starts(ascending)
     return order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
 def _fits_broadcast(entries: DataFrame) -> Column:
-    """Whether ``count`` reaches the power of two from which all entries can be broadcast."""
+    """Whether ``count`` reaches the grade from which all entries can be broadcast."""
     room = Limits.of(entries.sparkSession).broadcast_rows(1) // _BROADCAST_SHARE
-    sizes = entries.groupBy(F.length(F.bin("count"))).count()
-    for bits, size in sorted(sizes.collect(), reverse=True):
+    grades = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
+    sizes = entries.groupBy(grades).agg(F.max("count"), F.count("*"))
+    for _, highest, size in sorted(sizes.collect(), reverse=True):
         if (room := room - size) < 0:
-            return F.col("count") >= 1 << bits
+            return F.col("count") > highest
     return F.lit(True)
 
 
 def _collected(entries: DataFrame) -> tuple[np.ndarray, ...]:
     return tuple(map(to_array, entries.toDF("key", "value").toArrow().sort_by("key").columns))
-
-
-def _values_of(
-    wanted: np.ndarray, ascending: np.ndarray, values: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The value of each wanted key or else 0, and which keys are missing."""
-    if not len(ascending):
-        return np.zeros(len(wanted)), np.ones(len(wanted), bool)
-    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
-    places[order] = ascending.searchsorted(wanted[order], "right") - 1
-    is_missing = ascending[places] != wanted
-    return np.where(is_missing, 0, values[places]), is_missing

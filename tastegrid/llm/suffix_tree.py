@@ -39,13 +39,15 @@ def run_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 class Walk:
     """Follows ever longer runs of the tokens of some texts, as far as the tree may have them.
 
-    The runs of the current level have the ``keys``, and end in the tokens at ``places``.
+    The runs of the current level have the ``keys``, and end in the tokens at ``places``. The keys
+    equal ``lookups[spread]``, so that a word is looked up once however often it occurs.
     """
 
     def __init__(self, tokens: Words):
         self._is_end = tokens.codes == len(tokens.vocabulary) - 1
         self.words = hash_strings(tokens.vocabulary)
         self.places, self.keys = np.arange(len(tokens.codes)), self.words[tokens.codes]
+        self.lookups, self.spread = self.words, tokens.codes
         self.contexts = self.suffixes = None
 
     def descend(self, level: KeyFilter) -> None:
@@ -54,11 +56,12 @@ class Walk:
         No context reaches back into the text before, except for its end token alone.
         """
         keys, passes = np.zeros(len(self._is_end), np.int64), np.zeros(len(self._is_end), bool)
-        keys[self.places], passes[self.places] = self.keys, level.passes(self.keys)
+        keys[self.places], passes[self.places] = self.keys, level.passes(self.lookups)[self.spread]
         is_context = passes if self.contexts is None else passes & ~self._is_end
         self.places = np.flatnonzero(passes & np.roll(is_context, 1))
         self.contexts, self.suffixes = keys[self.places - 1], keys[self.places]
         self.keys = run_keys(self.contexts, self.suffixes)
+        self.lookups, self.spread = self.keys, slice(None)
 
 
 def smooth_level(runs: DataFrame, shorter: DataFrame, prior_weight: float) -> DataFrame:

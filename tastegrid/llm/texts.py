@@ -145,6 +145,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def buckets_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """``hashes % buckets``, by a division, for which NumPy has much faster code."""
+    return hashes - hashes // buckets * buckets
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of 64-bit hashes, and the hashes in that order.
+
+    Sorting their leading bits with the positions appended takes half the time of ``argsort``, and
+    seldom leaves any for a second sort.
+    """
+    low = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low | np.arange(len(hashes))) & low
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        again = np.argsort(ordered, kind="stable")
+        return order[again], ordered[again]
+    return order, ordered
+
+
 def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each of consecutive runs of ``values``; 0 for an empty run."""
     sums = np.zeros(len(lengths), np.float64 if values.dtype.kind == "f" else np.int64)
