@@ -101,10 +101,12 @@ def iterate_rating_model(
     require_iterations(iterations)
     if not ratings.rated:
         return
+    # Unless stored, a start that is drawn in Python takes a second worker in every task.
+    start = materialize(restrict_to(start, matrix.users))
     user_gram, rated_users = run_together(
         start.sparkSession,
         [
-            partial(gram_matrix, restrict_to(start, matrix.users), rank),
+            partial(gram_matrix, start, rank),
             partial(matrix.transposed_times, start, rank),
         ],
     )

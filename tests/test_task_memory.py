@@ -3,6 +3,7 @@
 import tracemalloc
 from functools import partial
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,12 @@ import pytest
 from tastegrid.kernels.batches import to_batch, to_vectors, windows
 from tastegrid.kernels.equations import combine, condense
 from tastegrid.kernels.ridge import ImplicitLoss
+from tastegrid.operators import ratings
 from tastegrid.operators.catalogue import Catalogue
 from tastegrid.operators.factors import group_attached
 from tastegrid.operators.matrix import histories
+from tastegrid.plans import ratings as rating_jobs
+from tests.test_plan_shapes import plan_of
 
 SONGS = 2_000
 MEGABYTE = 1 << 20
@@ -174,3 +178,16 @@ def test_a_last_pass_that_solves_no_songs_stays_level():
 def test_a_transposed_product_over_long_rows_stays_level():
     task = partial(histories._add_per_song, reader_of(10))
     assert assert_level(task, partial(started_batches, rank=10, cells=100)) == SONGS
+
+
+def start_plans(monkeypatch, job):
+    """The plan of each start whose Gram matrix a rating job computes in Python."""
+    gram_matrix = Mock(wraps=ratings.gram_matrix)
+    monkeypatch.setattr(ratings, "gram_matrix", gram_matrix)
+    job(iterations=1)
+    return [plan_of(call.args[0]) for call in gram_matrix.call_args_list]
+
+
+def test_no_rank_of_a_sweep_needs_a_second_worker_per_task(spark, quirky, monkeypatch):
+    sweep = partial(rating_jobs.explicit_rank_sweep, spark, quirky.folder, (2, 3))
+    assert ["EvalPython" in plan for plan in start_plans(monkeypatch, sweep)] == [False, False]
