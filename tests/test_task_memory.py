@@ -191,3 +191,8 @@ def start_plans(monkeypatch, job):
 def test_no_rank_of_a_sweep_needs_a_second_worker_per_task(spark, quirky, monkeypatch):
     sweep = partial(rating_jobs.explicit_rank_sweep, spark, quirky.folder, (2, 3))
     assert ["EvalPython" in plan for plan in start_plans(monkeypatch, sweep)] == [False, False]
+
+
+def test_training_from_a_drawn_start_needs_no_second_worker_per_task(spark, quirky, monkeypatch):
+    train = partial(rating_jobs.explicit_train_from_ratings, spark, quirky.folder)
+    assert ["EvalPython" in plan for plan in start_plans(monkeypatch, train)] == [False]
